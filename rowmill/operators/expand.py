@@ -1,0 +1,91 @@
+"""Expanding records into typed rows, by a layout that was inferred or declared."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+from rowmill.functions import trees
+from rowmill.functions.documents import DOC, Json
+from rowmill.functions.sql import literal, quoted
+from rowmill.operators.branch import Cell, ElementPolicy, Fork, Node, expand_branches
+from rowmill.operators.normalise import leaf_paths, unnest
+from rowmill.plans.columns import SCALAR_FIELD, RowPlan
+from rowmill.plans.layout import Layout
+
+
+def branch_records(
+    records: DataFrame,
+    plan: RowPlan,
+    keep: Sequence[str],
+    on_bad_element: ElementPolicy = "skip",
+    depth_column: str | None = None,
+) -> DataFrame:
+    """A row per branch of each ``doc``, with the ``keep`` columns and then those of the plan.
+
+    Object-valued keys are struct columns. Keys outside the plan's layout have no effect.
+    ``depth_column`` adds the number of arrays above each row.
+
+    Of equal names on one branch the deepest wins, even if its value is a written null. Without
+    prefixes, equal names are common and unrelated, so there a null hides nothing.
+    """
+
+    def describe(layout: Layout, parent_key: str, depth: int, value: str) -> Node:
+        place = Json(value)
+        cells = [
+            _cell(plan, name, place[key], may_branch=layout.members[key].element is not None)
+            for name, key in plan.cells_of(parent_key, layout)
+        ]
+        if depth_column:
+            own_depth = f"IF({place.is_present}, {depth}, NULL)"
+            cells.append(Cell(depth_column, own_depth, T.IntegerType()))
+        forks = [
+            Fork(place[key].elements, partial(describe, member.element, key, depth + 1))
+            for key, member in layout.items()
+            if member.element is not None
+        ]
+        return Node(place.is_object, cells, forks)
+
+    return expand_branches(records, describe(plan.layout, "", 0, DOC.value), on_bad_element, keep)
+
+
+def _cell(plan: RowPlan, name: str, place: Json, may_branch: bool) -> Cell:
+    value, data_type = plan.read_column(name, place)
+    present = place.is_present
+    if may_branch:
+        value = f"IF({place.is_array}, NULL, {value})"
+        present = f"{present} AND NOT {place.is_array}"
+    return Cell(name, value, data_type, hides=present if plan.prefix else None)
+
+
+def branch_deep_records(
+    records: DataFrame, plan: RowPlan, keep: Sequence[str], ignore: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of ``branch_records``, from a plan whose size does not grow with the depth.
+
+    Every array branches, in the layout or not, except under the root keys in ``ignore``.
+    Elements that are no objects are skipped.
+    """
+    kept = [quoted(name) for name in keep]
+    branches = trees.branch_rows(DOC, plan.prefix, nulls_hide=plan.prefix, ignore=ignore)
+    values = [
+        plan.read_column(name, Json(f"try_element_at(branch.cells, {literal(name)})"))[0]
+        for name in plan.columns
+    ]
+    rows = records.selectExpr(*kept, f"explode({branches}) AS branch").selectExpr(*kept, *values)
+    return rows.toDF(*keep, *plan.columns)
+
+
+def flatten_branches(rows: DataFrame) -> DataFrame:
+    """Make branch rows fully flat. Names may clash, which matters only once one is selected."""
+    return unnest(rows).toDF(*flat_names(rows.schema))
+
+
+def flat_names(branch_schema: T.StructType) -> list[str]:
+    """The flat columns of branch rows: paths joined by underscores, with no dots left."""
+    paths = leaf_paths(branch_schema, through_arrays=True)
+    steps = [path[:-1] if len(path) > 1 and path[-1] == SCALAR_FIELD else path for path in paths]
+    return ["_".join(each).replace(".", "_") for each in steps]

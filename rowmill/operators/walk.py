@@ -1,0 +1,78 @@
+"""One row for every value in every payload, with no schema given."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from rowmill.functions.documents import DOC, Json
+from rowmill.functions.sql import quoted
+from rowmill.functions.trees import NODE, Track, describe_nodes, entries
+
+# Levels that get an explode of their own, which Spark compiles. Anything deeper is finished by
+# the slower, interpreted fold, so this number affects speed only.
+COMPILED_LEVELS = 4
+
+VALUE = Json("value")
+
+
+def walk_values(
+    records: DataFrame, tracks: Sequence[Track], keep: Sequence[str] = (), outer: bool = False
+) -> DataFrame:
+    """A row for each value at any depth beneath the root of ``doc``, without a shuffle.
+
+    Rows have the ``keep`` columns, a column per track, the ``value_kind`` and, for scalars and
+    nulls, the VARIANT ``value``. With ``outer``, an empty payload gives one row without a kind.
+    """
+    kept = [quoted(name) for name in keep]
+    names = [track.name for track in tracks]
+    explode = "posexplode_outer" if outer else "posexplode"
+    roots = records.selectExpr(
+        *kept,
+        *(f"{track.root} AS {track.name}" for track in tracks),
+        f"{explode}(map_entries({DOC.members})) AS (index, child)",
+    )
+    # A value has no kind until it has been opened.
+    nodes = roots.alias("node").selectExpr(
+        *kept,
+        *(f"{track.step} AS {track.name}" for track in tracks),
+        "string(NULL) AS value_kind",
+        "child.value",
+    )
+    for _ in range(COMPILED_LEVELS - 1):
+        nodes = _open_one_level(nodes, tracks, kept)
+
+    scalar = f"IF({NODE.is_object} OR {NODE.is_array}, NULL, node.value) AS value"
+    fields = [*(f"node.{name}" for name in names), f"{NODE.kind} AS value_kind", scalar]
+    rest = describe_nodes(
+        f"struct({', '.join(names)}, value)", tracks, f"struct({', '.join(fields)})"
+    )
+    return nodes.selectExpr(
+        "*", f"explode_outer(IF(value_kind IS NULL, {rest}, NULL)) AS deeper"
+    ).selectExpr(
+        *kept,
+        *(f"IF(deeper IS NULL, {c}, deeper.{c}) AS {c}" for c in [*names, "value_kind", "value"]),
+    )
+
+
+def _open_one_level(nodes: DataFrame, tracks: Sequence[Track], kept: list[str]) -> DataFrame:
+    opened = nodes.selectExpr(
+        "*",
+        f"IF(value_kind IS NULL, {VALUE.members}, NULL) AS members",
+        f"IF(value_kind IS NULL, {VALUE.elements}, NULL) AS elements",
+    ).selectExpr(
+        *kept,
+        *(track.name for track in tracks),
+        "CASE WHEN members IS NOT NULL THEN 'object' WHEN elements IS NOT NULL THEN 'array' "
+        f"ELSE coalesce(value_kind, {VALUE.scalar_kind}) END AS value_kind",
+        "IF(members IS NULL AND elements IS NULL, value, NULL) AS value",
+        # The NULL after the entries is the row in which the value itself carries on.
+        f"posexplode_outer({entries('members', 'elements')} || array(NULL)) AS (index, child)",
+    )
+    return opened.alias("node").selectExpr(
+        *kept,
+        *(f"IF(child IS NULL, node.{t.name}, {t.step}) AS {t.name}" for t in tracks),
+        "IF(child IS NULL, value_kind, NULL) AS value_kind",
+        "IF(child IS NULL, value, child.value) AS value",
+    )
