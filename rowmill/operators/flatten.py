@@ -9,7 +9,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from rowmill.errors import BadFieldList, BadInput
+from rowmill.errors import BadInput
 from rowmill.operators.branch import BAD_ELEMENT, ElementPolicy
 from rowmill.operators.expand import (
     branch_deep_records,
@@ -18,7 +18,7 @@ from rowmill.operators.expand import (
     flatten_branches,
 )
 from rowmill.operators.framing import STANDARD, LineFormat, framed_lines
-from rowmill.operators.normalise import number_clashes, unnest
+from rowmill.operators.normalise import number_clashes, numbered
 from rowmill.operators.projection import FieldList, select_fields
 from rowmill.operators.records import only_records, parse_payloads, records_or_fail
 from rowmill.plans.columns import RowPlan
@@ -138,19 +138,12 @@ def flatten_parsed(
         records = records_or_fail(parsed)
 
     plan = plan_rows(census, options)
-    carried = [*keep, *options.line_format.header]
-    rows = _branch(records, plan, carried, options)
-    if options.normalise:
-        rows = flatten_branches(rows)
-    if options.on_clash == "number":
-        rows = rows.toDF(*number_clashes(rows.columns))
-    selected = select_fields(rows, fields, table)
-
+    rows = _expand(records, plan, keep, options)
     if options.schema is None and options.on_missing == "fail":
-        doubtful = _doubtful_columns(census, plan, options)
-        if doubtful and not _resolves(rows.drop(*doubtful), fields, table):
-            select_fields(rows.drop(*_uncarried(records, plan, carried, options)), fields, table)
-    return selected
+        wanted = (fields if isinstance(fields, str) else " ".join(fields)).lower()
+        if any(name.lower() in wanted for name in _doubtful_columns(census, plan, options)):
+            rows = _carried_columns(rows, _expand(records, replace(plan, raw=True), keep, options))
+    return select_fields(rows, fields, table)
 
 
 def check_input(census: Census, options: FlattenOptions) -> None:
@@ -169,12 +162,20 @@ def plan_rows(census: Census | None, options: FlattenOptions) -> RowPlan:
     return RowPlan(layout.without(options.line_format.header), options.prefix)
 
 
-def _branch(
-    records: DataFrame, plan: RowPlan, carried: Sequence[str], options: FlattenOptions
+def _expand(
+    records: DataFrame, plan: RowPlan, keep: Sequence[str], options: FlattenOptions
 ) -> DataFrame:
+    header = options.line_format.header
     if options.schema is None and plan.depth > MAX_EXPLODED_LEVELS:
-        return branch_deep_records(records, plan, carried, ignore=options.line_format.header)
-    return branch_records(records, plan, carried, options.on_bad_element)
+        rows = branch_deep_records(records, plan, [*keep, *header], ignore=header)
+    else:
+        rows = branch_records(records, plan, [*keep, *header], options.on_bad_element)
+    if options.normalise:
+        rows = flatten_branches(rows)
+    if options.on_clash == "number":
+        # A payload key must not take the name of the date folders either.
+        rows = rows.toDF(*number_clashes(rows.columns, taken={"dt"} - set(keep)))
+    return rows
 
 
 def _doubtful_columns(census: Census, plan: RowPlan, options: FlattenOptions) -> set[str]:
@@ -186,20 +187,12 @@ def _doubtful_columns(census: Census, plan: RowPlan, options: FlattenOptions) ->
     return set(names(plan.schema)) - set(names(RowPlan(certain, plan.prefix).schema))
 
 
-def _resolves(rows: DataFrame, fields: FieldList, table: str) -> bool:
-    try:
-        select_fields(rows, fields, table)
-    except BadFieldList:
-        return False
-    return True
-
-
-def _uncarried(
-    records: DataFrame, plan: RowPlan, carried: Sequence[str], options: FlattenOptions
-) -> set[str]:
-    """The columns for which no row has a value or a written null. This takes another pass."""
-    rows = _branch(records, replace(plan, raw=True), carried, options)
-    names = flat_names(rows.schema) if options.normalise else rows.columns
-    rows = (unnest(rows) if options.normalise else rows).toDF(*(f"c{i}" for i in range(len(names))))
-    counts = rows.selectExpr(*(f"count({slot})" for slot in rows.columns)).first()
-    return set(names) - {name for name, count in zip(names, counts) if count}
+def _carried_columns(rows: DataFrame, raw_rows: DataFrame) -> DataFrame:
+    """Only the columns for which some row has a value or a written null. This takes a pass."""
+    counts = numbered(raw_rows).selectExpr(*(f"count(c{i})" for i in range(len(rows.columns))))
+    carried = [position for position, count in enumerate(counts.first()) if count]
+    return (
+        numbered(rows)
+        .select([f"c{position}" for position in carried])
+        .toDF(*(rows.columns[position] for position in carried))
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ def flatten_structs(table: DataFrame) -> DataFrame:
     Arrays and maps are leaves. Two paths that get the same name raise ``NameClash``.
     """
     names = _flat_names(leaf_paths(table.schema))
-    return _struct_leaves(_numbered(table)).toDF(*names)
+    return _struct_leaves(numbered(table)).toDF(*names)
 
 
 def cross_explode(table: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def cross_explode(table: DataFrame) -> DataFrame:
 
     Columns keep their names and places. A NULL or empty array counts as one NULL element.
     """
-    return _explode_arrays(_numbered(table)).toDF(*table.columns)
+    return _explode_arrays(numbered(table)).toDF(*table.columns)
 
 
 def normalise(table: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def unnest(table: DataFrame) -> DataFrame:
 
     The loop only reads schemas. Its result is one lazy plan without a shuffle.
     """
-    rows = _struct_leaves(_numbered(table))
+    rows = _struct_leaves(numbered(table))
     while any(isinstance(field.dataType, T.ArrayType) for field in rows.schema):
         rows = _struct_leaves(_explode_arrays(rows))
     return rows
@@ -66,9 +66,9 @@ def check_distinct(names: Sequence[str], origins: Sequence[str] | None = None) -
         taken[name.lower()] = origin
 
 
-def number_clashes(names: Sequence[str]) -> Iterator[str]:
-    """The names, with _2, _3, ... added to those that repeat an earlier one, ignoring case."""
-    reserved, used = {name.lower() for name in names}, set()
+def number_clashes(names: Sequence[str], taken: Iterable[str] = ()) -> Iterator[str]:
+    """The names, with _2, _3, ... added to those that are taken or repeated, ignoring case."""
+    reserved, used = {name.lower() for name in names}, set(taken)
     for name in names:
         if name.lower() in used:
             name = next(f"{name}_{n}" for n in count(2) if f"{name.lower()}_{n}" not in reserved)
@@ -77,16 +77,17 @@ def number_clashes(names: Sequence[str]) -> Iterator[str]:
         yield name
 
 
+def numbered(table: DataFrame) -> DataFrame:
+    """The table with its columns named c0, c1, ..., which are safe in SQL and never ambiguous."""
+    return table.toDF(*(f"c{position}" for position in range(len(table.columns))))
+
+
 def _flat_names(paths: list[FieldPath]) -> list[str]:
     names = [path[0] if len(path) == 1 else "_".join(path).replace(".", "_") for path in paths]
     check_distinct(names, [".".join(path) for path in paths])
     return names
 
 
-def _numbered(table: DataFrame) -> DataFrame:
-    return table.toDF(*(f"c{position}" for position in range(len(table.columns))))
-
-
 def _struct_leaves(rows: DataFrame) -> DataFrame:
     if not any(isinstance(field.dataType, T.StructType) for field in rows.schema):
         return rows

@@ -64,8 +64,9 @@ def heavy_tokens(rows: DataFrame, text: str, share: float = 0.002) -> DataFrame:
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(token, {size}) AS sketch"), F.expr("count(*) AS n"))
     )
-    merged = partial.selectExpr(
-        f"approx_top_k_combine(sketch, {size}) AS sketch", "sum(n) AS total_tokens"
+    # Grouped by a constant, so that no tokens give no row: Spark cannot combine zero sketches.
+    merged = partial.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {size}) AS sketch"), F.expr("sum(n) AS total_tokens")
     )
     return merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {most})) AS (token, est_occurrences)", "total_tokens"
