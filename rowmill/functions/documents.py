@@ -1,20 +1,26 @@
-"""Typed access to parsed payloads.
-
-A payload is parsed once into a VARIANT column. Every output value is then its own small
-expression on that column, so Catalyst drops the ones that a field list does not use.
-"""
+"""Payloads of unknown layout: parsing them into VARIANT values, and looking inside those."""
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-from rowmill.functions.sql import literal
+from rowmill.functions.sql import bind, literal
+
+# What producers get away with: single quotes and unquoted keys, but not NaN or Infinity.
+LENIENT_OPTIONS = (
+    "'allowSingleQuotes', 'true', 'allowUnquotedFieldNames', 'true', "
+    "'allowNonNumericNumbers', 'false'"
+)
+
+# Quick tests on the text of ``payload``. They can be true by mistake, but never false.
+MAY_HAVE_EMPTY_ARRAY = r"(payload RLIKE r'\[\s*+\]')"
+MAY_HAVE_NULL_ELEMENT = r"(contains(payload, 'null') AND payload RLIKE r'[\[,]\s*+null\s*+[\],]')"
+MAY_HAVE_BAD_ELEMENT = r"""(payload RLIKE r'\[\s*+[^{\]]|\}\s*+,\s*+(?!\{|"\w++":)')"""
+MAY_GIVE_NO_ROW = r"(payload RLIKE r'\[\s*+[^{]')"
 
 # Keys that the path syntax of ``variant_get`` can spell. Others are looked up in a map.
 _SPELLABLE_KEY = re.compile(r"\w[\w .-]*")
@@ -38,7 +44,7 @@ class Json:
 
     def cast(self, type_name: str) -> str:
         """The value under Spark's casting rules, by which the text "7" is also an integer."""
-        return f"try_variant_get({self.base}, {literal(self.path)}, '{type_name}')"
+        return f"try_variant_get({self.base}, {literal(self.path)}, {literal(type_name)})"
 
     def checked(self, data_type: T.DataType) -> str:
         """The value as a scalar type, if its JSON type agrees. Any value can be read as text."""
@@ -115,11 +121,24 @@ DOC = Json("doc")
 SCALAR_KINDS = ("string", "number", "boolean")
 
 
-def text_field(*keys: str) -> Column:
-    """The payload value under these keys as text, named after the last key."""
-    return F.expr(reduce(Json.__getitem__, keys, DOC).text).alias(keys[-1])
+def parse_document(text: str = "payload") -> str:
+    """SQL for the column ``payload`` as a VARIANT; NULL unless it is exactly one JSON object.
 
-
-def integer_field(*keys: str) -> Column:
-    """The payload integer under these keys, named after the last key; NULL for other types."""
-    return F.expr(reduce(Json.__getitem__, keys, DOC).integer).alias(keys[-1])
+    ``text`` may be SQL that rewrites the payload first.
+    """
+    # Spark stops reading after the first value, so text after the object would go unnoticed.
+    # In an array that must end with the payload's own hash, it cannot.
+    seal = "xxhash64(payload)"
+    array = f"concat('[', {text}, ',', {seal}, ']')"
+    document, last = Json("get(sealed, 0)"), Json("get(sealed, 1)")
+    whole = f"{last.cast('bigint')} = {seal} AND {document.is_object}"
+    return bind(
+        "sealed",
+        f"from_json({array}, 'array<variant>', map({LENIENT_OPTIONS}))",
+        f"IF({whole}, {document.value}, NULL)",
+    )
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of a repeated key count. For VARIANT, Spark has only a session setting."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -10,10 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rowmill.functions.sql import literal
-
-# Unicode sets this noncharacter aside for a program's own use; it is no part of any text.
-MARK = "\ufdd0"
+from rowmill.functions.sql import MARK, literal
 
 _QUOTED = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"

@@ -10,6 +10,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Unicode sets this noncharacter aside for a program's own use, so it is no part of any log text.
+# Names and values that must not be mistaken for data start with it.
+MARK = "\ufdd0"
 
 # The dollar sign is escaped too, or Spark would substitute ``${...}`` inside a key from the data.
 _UNSAFE_IN_LITERAL = re.compile(r"['\\$\x00-\x1f]")
@@ -30,6 +35,15 @@ def literal(text: str) -> str:
     return "'" + _UNSAFE_IN_LITERAL.sub(lambda found: f"\\u{ord(found[0]):04x}", text) + "'"
 
 
+def ddl(data_type: T.DataType) -> str:
+    """A type as SQL, with its field names quoted."""
+    if isinstance(data_type, T.StructType):
+        return f"struct<{','.join(f'{quoted(f.name)}:{ddl(f.dataType)}' for f in data_type)} >"
+    if isinstance(data_type, T.ArrayType):
+        return f"array<{ddl(data_type.elementType)}>"
+    return data_type.simpleString()
+
+
 def bind(name: str, value: str, body: str) -> str:
     """Evaluate ``value`` once, and then ``body``, in which ``name`` stands for it."""
     return f"get(transform(array({value}), {name} -> {body}), 0)"

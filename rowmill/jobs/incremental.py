@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowmill.functions.dates import DATE_FORMAT, is_on_day, parse_date
-from rowmill.functions.documents import DOC, Json, integer_field, text_field
+from rowmill.functions.sql import column
 from rowmill.operators.aggregates import row_count, summarise, valid_sum
 from rowmill.operators.framing import STANDARD
-from rowmill.operators.records import parse_records, record_digest
+from rowmill.operators.records import read_records, record_digest
+from rowmill.plans.types import as_struct
 from rowmill.sources.dated_table import DatedTable, replace_partitions
 from rowmill.sources.snapshots import SnapshotTable
 
@@ -21,42 +22,40 @@ def load_by_event_date(
     lines: DataFrame,
     table: DatedTable,
     folder: str,
-    fields: Sequence[Column],
+    schema: T.StructType | str,
     max_days_late: int = 2,
 ) -> None:
     """Store one folder's records under the UTC date of their ``ts``: ``dt=<date>/folder=<folder>``.
 
-    A record without ``ts``, from after the folder's date or more than ``max_days_late`` before it
-    stays under the folder's date, flagged ``fell_back``. Each source folder has its own subfolder,
-    so late rows join an earlier date without rewriting it, and a reload replaces only its own rows.
+    ``schema`` lists the root keys to store, among them ``ts`` in epoch milliseconds. A record
+    without ``ts``, from after the folder's date or more than ``max_days_late`` before it stays
+    under the folder's date, flagged ``fell_back``. Each source folder has its own subfolder, so
+    late rows join an earlier date without rewriting it, and a reload replaces only its own rows.
     """
     days = [parse_date(folder) - timedelta(late) for late in range(max_days_late + 1)]
     dates = [day.strftime(DATE_FORMAT) for day in days]
-    event_date = F.coalesce(*(F.when(is_on_day(F.col("_ts"), d), dt) for d, dt in zip(days, dates)))
-    rows = (
-        parse_records(lines)
-        .withColumn("_ts", integer_field("ts"))
-        .select(
-            "line_id",
-            *STANDARD.header,
-            *fields,
-            event_date.isNull().alias("fell_back"),
-            F.coalesce(event_date, F.lit(folder)).alias("dt"),
-            F.lit(folder).alias("folder"),
-        )
+    event_date = F.coalesce(*(F.when(is_on_day(F.col("ts"), d), dt) for d, dt in zip(days, dates)))
+    rows = read_records(lines, schema).select(
+        "line_id",
+        *STANDARD.header,
+        *map(column, as_struct(schema).names),
+        event_date.isNull().alias("fell_back"),
+        F.coalesce(event_date, F.lit(folder)).alias("dt"),
+        F.lit(folder).alias("folder"),
     )
     replace_partitions(rows, table.path, ["dt", "folder"], [(date, folder) for date in dates])
 
 
 def append_new_records(
-    lines: DataFrame, table: DatedTable, date: str, fields: Sequence[Column]
+    lines: DataFrame, table: DatedTable, date: str, schema: T.StructType | str
 ) -> None:
-    """Append the records that the table does not hold yet, under any date.
+    """Append the root keys in ``schema`` of the records that no date of the table holds yet.
 
     Copies have the same header fields and payload text. Of new copies, the smallest ``line_id`` is
     stored. Of the table only the ``digest`` column is read, and no stored file is rewritten.
     """
-    records = parse_records(lines).select(
+    fields = map(column, as_struct(schema).names)
+    records = read_records(lines, schema).select(
         record_digest(), F.struct("line_id", *STANDARD.header, *fields).alias("record")
     )
     firsts = records.groupBy("digest").agg(F.min("record").alias("record"))
@@ -84,20 +83,17 @@ class OrderState(SnapshotTable):
 
     @staticmethod
     def _latest_items(lines: DataFrame) -> DataFrame:
-        item = Json("item")
-        numbered = f"struct(index + 1 AS item_no, {item['sku'].integer} AS items_sku)"
-        items = F.expr(
-            f"array_compact(transform({DOC['items'].elements}, "
-            f"(item, index) -> IF({item.is_object}, {numbered}, NULL)))"
+        schema = "orderNo string, ts bigint, status string, items array<struct<sku: bigint>>"
+        numbered = (
+            "array_compact(transform(change.items, (item, index) -> "
+            "IF(item IS NULL, NULL, struct(index + 1 AS item_no, item.sku AS items_sku))))"
         )
-        change = F.struct(integer_field("ts"), "line_id", text_field("status"), items.alias("items"))
         return (
-            parse_records(lines)
-            .select(text_field("orderNo"), change.alias("change"))
+            read_records(lines, schema)
             .where("orderNo IS NOT NULL")
             .groupBy("orderNo")
-            .agg(F.max("change").alias("change"))
-            .select("orderNo", "change.*", F.inline_outer("change.items"))
+            .agg(F.max(F.struct("ts", "line_id", "status", "items")).alias("change"))
+            .selectExpr("orderNo", "change.*", f"inline_outer({numbered})")
             .fillna({"item_no": 0})
             .drop("items")
         )

@@ -10,10 +10,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from rowmill.functions.dates import DATE_FORMAT
-from rowmill.operators.flatten import TOLERANT, FlattenOptions, flatten_parsed
+from rowmill.operators.flatten import TOLERANT, FlattenOptions, flatten_framed
 from rowmill.operators.framing import framed_lines
 from rowmill.operators.projection import FieldList
-from rowmill.operators.records import parse_payloads
 from rowmill.plans.inference import take_census
 from rowmill.plans.reuse import report_frame
 from rowmill.session import side_by_side
@@ -82,11 +81,9 @@ class Intake:
 
     def _write(self, date: str, files: list[Entry], first: bool) -> dict:
         lines = read_logs(self.table.spark, [file.path for file in files])
-        parsed = parse_payloads(framed_lines(lines, self.options.line_format))
-        census = take_census(parsed)
-        rows = flatten_parsed(
-            parsed, self.fields, self.options, table=self.table.name, census=census
-        )
+        framed = framed_lines(lines, self.options.line_format)
+        census = take_census(framed)
+        rows = flatten_framed(framed, self.fields, self.options, table=self.table.name, census=census)
         if first:
             folder = self.table.folder(date)
             self.table.replace(date, rows)

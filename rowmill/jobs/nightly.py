@@ -8,15 +8,17 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowmill.errors import LoadError
+from rowmill.functions.documents import Json
+from rowmill.functions.sql import column, quoted
 from rowmill.jobs.load import attempt
-from rowmill.operators.flatten import STRICT, TOLERANT, FlattenOptions, flatten_parsed
+from rowmill.operators.flatten import STRICT, TOLERANT, FlattenOptions, flatten_framed
 from rowmill.operators.framing import framed_lines
 from rowmill.operators.projection import FieldList, split_names
-from rowmill.operators.records import parse_payloads
 from rowmill.plans.inference import take_census_by
-from rowmill.plans.reuse import collect_bounded, distinct_dates, report_frame
+from rowmill.plans.reuse import MAX_DATES, collect_bounded, distinct_dates, report_frame
 from rowmill.session import scratch_folder, side_by_side
 from rowmill.sources.dated_table import DatedTable, table_name_for
 
@@ -24,6 +26,7 @@ MAX_TABLES = 10_000
 OUTCOME_COLUMNS = "dt string, status string, column_count bigint, row_count bigint, cause string"
 
 _RUN_FAILURES = (LoadError, PySparkException, Py4JJavaError)
+_KEPT_TYPES = {"BIGINT": "bigint", "BOOLEAN": "boolean"}
 
 
 class DailyRuns:
@@ -31,15 +34,15 @@ class DailyRuns:
 
     def __init__(self, lines: DataFrame, options: FlattenOptions = STRICT) -> None:
         self._options = options
-        self._parsed = parse_payloads(framed_lines(lines, options.line_format))
-        self._censuses = take_census_by(self._parsed, "folder")
+        self._framed = framed_lines(lines, options.line_format)
+        self._censuses = take_census_by(self._framed, "folder")
 
     def run(self, table: DatedTable, date: str, fields: FieldList) -> tuple:
         """Replace one date of ``table``. Returns the outcome, as in ``OUTCOME_COLUMNS``."""
 
         def load() -> None:
-            day, census = self._parsed.where(F.col("folder") == date), self._censuses[date]
-            rows = flatten_parsed(day, fields, self._options, table=table.name, census=census)
+            day, census = self._framed.where(F.col("folder") == date), self._censuses[date]
+            rows = flatten_framed(day, fields, self._options, table=table.name, census=census)
             table.replace(date, rows)
 
         outcome = attempt(f"{table.name} {date}", load, _RUN_FAILURES)
@@ -60,6 +63,28 @@ def load_each_date(
     return report_frame(table.spark, outcomes, OUTCOME_COLUMNS)
 
 
+def store_with_own_types(rows: DataFrame, table: DatedTable) -> None:
+    """Store each ``dt`` of some rows with their VARIANT columns typed by that date's values.
+
+    Integers and booleans keep their type; anything else, mixed types included, becomes text. A
+    column without any value on a date is left out there.
+    """
+    loose = [field.name for field in rows.schema if isinstance(field.dataType, T.VariantType)]
+    fixed = [quoted(name) for name in rows.columns if name not in ("dt", *loose)]
+
+    def store(day: Row) -> None:
+        date, *seen = day
+        typed = [
+            f"{Json(quoted(name)).cast(_KEPT_TYPES.get(type_name, 'string'))} AS {quoted(name)}"
+            for name, type_name in zip(loose, seen)
+            if type_name != "VOID"
+        ]
+        table.replace(date, rows.where(F.col("dt") == date).selectExpr(*fixed, *typed))
+
+    types = rows.groupBy("dt").agg(*(F.schema_of_variant_agg(column(name)) for name in loose))
+    side_by_side(table.spark, store, collect_bounded(types, MAX_DATES, "dates"))
+
+
 def run_nightly(lists: DataFrame, logs: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
     """Run the strict daily load for every field list and every date of the list's log.
 
@@ -105,13 +130,13 @@ def load_per_code(lines: DataFrame, output_dir: str, log_name: str) -> DataFrame
     folder = scratch_folder(spark, "by-code")
     # Rebalancing gathers each code's lines into few files, and splits a code that is too large.
     by_code.hint("rebalance", "shelf").write.partitionBy("shelf").parquet(folder)
-    parsed = parse_payloads(framed_lines(spark.read.schema(by_code.schema).parquet(folder)))
-    censuses = take_census_by(parsed, "code")
+    framed = framed_lines(spark.read.schema(by_code.schema).parquet(folder))
+    censuses = take_census_by(framed, "code")
 
     def load(biz_code: str) -> DataFrame:
         table = DatedTable(spark, output_dir, table_name_for(f"{log_name}_{biz_code.lower()}"))
-        own = parsed.where(F.col("shelf") == F.sha1(F.lit(biz_code)))
-        rows = flatten_parsed(own, "*", TOLERANT, keep=["dt"], census=censuses[biz_code])
+        own = framed.where(F.col("shelf") == F.sha1(F.lit(biz_code)))
+        rows = flatten_framed(own, "*", TOLERANT, keep=["dt"], census=censuses[biz_code])
         table.replace_dates(rows)
         return table.row_counts().select(
             F.lit(biz_code), F.lit(table.name), "dt", F.lit(len(rows.columns) - 1), "row_count"

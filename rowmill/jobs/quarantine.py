@@ -10,14 +10,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowmill.operators.fanout import with_fanout
-from rowmill.operators.flatten import TOLERANT, FlattenOptions, flatten_parsed, plan_rows
-from rowmill.operators.framing import reframe_overlong
+from rowmill.operators.flatten import (
+    TOLERANT,
+    FlattenOptions,
+    expand_records,
+    flatten_framed,
+    parse_by_plan,
+    plan_rows,
+)
+from rowmill.operators.framing import (
+    STANDARD,
+    LineFormat,
+    framed_lines,
+    reframe_overlong,
+    split_lines,
+)
+from rowmill.operators.projection import FieldList
 from rowmill.operators.records import (
     MALFORMED,
     UNFRAMED,
-    classify_lines,
-    parse_payloads,
-    parse_records,
+    line_class,
+    only_records,
+    parse_fields,
 )
 from rowmill.operators.validate import fits_schema
 from rowmill.plans.inference import take_census
@@ -25,6 +39,9 @@ from rowmill.plans.reuse import cached
 from rowmill.sources.dated_table import DatedTable, replace_partitions
 from rowmill.sources.logs import read_dated_logs, read_logs
 
+# A field list of no columns, for passes that only count rows.
+_ONLY_ARRAYS = ()
+
 
 class Account(NamedTuple):
     """Where the lines of one date went. ``rowless`` records are valid but give no row."""
@@ -57,24 +74,31 @@ def load_with_quarantine(
     """
     target = DatedTable(spark, output_dir, table)
     options = options.but(on_malformed="drop", on_bad_element="skip")
-    lines = read_dated_logs(spark, input_dir, date, table)
-    with cached(classify_lines(lines, options.line_format)) as classified:
-        census = take_census(classified) if options.schema is None else None
-        target.replace(date, flatten_parsed(classified, "*", options, census=census))
+    lines = split_lines(read_dated_logs(spark, input_dir, date, table), options.line_format)
+    census = take_census(lines) if options.schema is None else None
+    target.replace(date, flatten_framed(lines, "*", options, census=census))
+
+    counted = with_fanout(parse_by_plan(lines, plan_rows(census, options), options, _ONLY_ARRAYS))
+    is_record = F.col("doc").isNotNull()
+    # Of a record only its number of rows is kept, so this cache is small beside the log.
+    audit = counted.select(
+        line_class(is_record).alias("line_class"),
+        F.when(~is_record, F.col("line")).alias("line"),
+        F.when(is_record, F.col("flat_rows" if options.normalise else "branch_rows")).alias("rows"),
+    )
+    with cached(audit):
         trimmed = options.line_format.without_trailing_separators(F.col("line"))
-        rejects = classified.where(F.col("line_class") == UNFRAMED).select(trimmed)
+        rejects = audit.where(F.col("line_class") == UNFRAMED).select(trimmed)
         rejects.write.mode("overwrite").text(target.reject_folder(date))
-        malformed = classified.where(F.col("line_class") == MALFORMED).select("line")
+        malformed = audit.where(F.col("line_class") == MALFORMED).select("line")
         malformed.write.mode("overwrite").text(target.quarantine_folder(date))
-
-        rows = f"IF(doc IS NULL, NULL, {'flat_rows' if options.normalise else 'branch_rows'})"
-        counts = with_fanout(classified, plan_rows(census, options)).selectExpr(
+        counts = audit.selectExpr(
             "count(*)",
             f"count_if(line_class = '{UNFRAMED}')",
             f"count_if(line_class = '{MALFORMED}')",
-            f"count_if({rows} = 0)",
-            f"count_if({rows} > 0)",
-            f"coalesce(sum({rows}), 0)",
+            "count_if(rows = 0)",
+            "count_if(rows > 0)",
+            "coalesce(sum(rows), 0)",
         )
         account = Account(date, *counts.first())
     _check_stored(target, account)
@@ -98,13 +122,12 @@ def load_declared(
 
     Nothing is inferred, so every date gets the same columns whatever producers add.
     """
-    records = parse_records(lines.withColumnRenamed("folder", "dt"))
-    needed = records.select("dt", "line_id", "line", *TOLERANT.line_format.header, "doc")
-    with cached(needed.withColumn("fits", fits_schema(schema))) as checked:
-        options = TOLERANT.but(schema=schema)
-        rows = flatten_parsed(checked.where("fits"), "*", options, keep=["dt", "line_id"])
-        table.replace_dates(rows, dates)
-        table.quarantine(checked.where("NOT fits"), dates)
+    options = TOLERANT.but(schema=schema)
+    framed = framed_lines(lines.withColumnRenamed("folder", "dt"))
+    records = only_records(parse_by_plan(framed, plan_rows(None, options), options))
+    fits = fits_schema(schema)
+    table.replace_dates(expand_records(records.where(fits), options, ["dt", "line_id"]), dates)
+    table.quarantine(records.where(~fits), dates)
 
 
 def load_within_limit(
@@ -115,32 +138,45 @@ def load_within_limit(
     Rows are counted without being produced, so such a record is never expanded. Returns the
     verdict on each record, which is stored beside the table's dates.
     """
-    header = TOLERANT.line_format.header
-    records = parse_records(lines.withColumnRenamed("folder", "dt"))
-    census = take_census(records)
-    needed = records.select("dt", "line_id", "line", *header, "doc")
-    counted = with_fanout(needed, plan_rows(census, TOLERANT))
+    framed = framed_lines(lines.withColumnRenamed("folder", "dt"))
+    plan = plan_rows(take_census(framed), TOLERANT)
+    over_limit = F.col("flat_rows") > max_rows
+
+    def counted(fields: FieldList) -> DataFrame:
+        return with_fanout(only_records(parse_by_plan(framed, plan, TOLERANT, fields)))
+
+    verdicts = counted(_ONLY_ARRAYS).select(
+        "line_id",
+        "branch_rows",
+        "flat_rows",
+        over_limit.alias("over_limit"),
+        "dt",
+        F.when(over_limit, F.col("line")).alias("line"),
+    )
     folder = f"{table.path}/_fanout"
-    with cached(counted.withColumn("over_limit", F.col("flat_rows") > max_rows)) as judged:
-        within = judged.where("NOT over_limit")
-        rows = flatten_parsed(within, "*", TOLERANT, keep=["dt", "line_id"], census=census)
-        table.replace_dates(rows, dates)
-        table.quarantine(judged.where("over_limit"), dates)
-        verdicts = judged.select("line_id", "branch_rows", "flat_rows", "over_limit")
-        verdicts.write.mode("overwrite").orc(folder)
-    return table.spark.read.schema(verdicts.schema).orc(folder)
+    replace_partitions(verdicts, folder, ["dt"], [(date,) for date in dates])
+    stored = table.spark.read.schema(verdicts.schema).orc(folder)
+    table.quarantine(stored.where("over_limit"), dates)
+    rows = expand_records(counted("*").where(~over_limit), TOLERANT, ["dt", "line_id"])
+    table.replace_dates(rows, dates)
+    return stored.drop("dt", "line")
 
 
-def recover_rejects(lines: DataFrame, output_dir: str) -> DataFrame:
+def recover_rejects(
+    lines: DataFrame,
+    output_dir: str,
+    schema: T.StructType | str = T.StructType(),
+    line_format: LineFormat = STANDARD,
+) -> DataFrame:
     """Win back the records that were rejected only because their JSON contains the separator.
 
     They are written to ``<output>/recovered=true`` with the separator in their payload spelt as
     JSON escapes, so that any load takes them as they are. Other lines with too many fields go
-    unchanged to ``recovered=false``. Returns all of them, parsed, with the flag ``recovered``.
+    unchanged to ``recovered=false``. Returns all of them with their fields, the root keys in
+    ``schema`` and the flag ``recovered``.
     """
-    line_format = TOLERANT.line_format
-    examined = parse_payloads(reframe_overlong(lines, line_format))
-    examined = examined.withColumn("recovered", F.col("doc").isNotNull())
+    examined = parse_fields(reframe_overlong(lines, line_format), schema)
+    examined = examined.withColumnRenamed("parsed", "recovered")
     escapes = "".join(f"\\u{ord(character):04x}" for character in line_format.separator)
     payload = F.replace("payload", F.lit(line_format.separator), F.lit(escapes))
     repaired = F.concat_ws(line_format.separator, *line_format.header, payload)

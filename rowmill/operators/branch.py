@@ -10,159 +10,113 @@ read once and nothing is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
-from typing import Literal
+from collections.abc import Iterator
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowmill.functions.sql import all_of, any_of, literal, quoted
-from rowmill.plans.types import convert, widen
+from rowmill.functions.sql import all_of, any_of
+from rowmill.operators.normalise import numbered
+from rowmill.plans.types import convert, number_fields, widen
 
 ElementPolicy = Literal["fail", "skip"]
 BAD_ELEMENT = "a branching array has an element that is no object"
 
 
-@dataclass(frozen=True)
-class Cell:
-    """A non-array value of an object, as SQL. Cells of the same name share an output column.
-
-    Where ``hides`` is true the cell replaces an ancestor's value even if it is NULL itself.
-    Without that condition, only a value that is not NULL replaces it.
-    """
+class _Member(NamedTuple):
+    """A field of the root or of an array element, and the SQL that reaches it."""
 
     name: str
-    value: str
+    sql: str
     data_type: T.DataType
-    hides: str | None = None
-
-
-@dataclass(frozen=True)
-class Fork:
-    """An array value of an object, as SQL, and how to describe one of its elements."""
-
-    elements: str
-    describe: Callable[[str], Node]
-
 
-@dataclass(frozen=True)
-class Node:
-    """The root, or an array element: SQL for whether it is an object, and for what it holds."""
+    @property
+    def is_array(self) -> bool:
+        return isinstance(self.data_type, T.ArrayType)
 
-    is_object: str
-    cells: list[Cell]
-    forks: list[Fork]
 
-
-def branch_explode(table: DataFrame, on_bad_element: ElementPolicy = "fail") -> DataFrame:
+def branch_explode(
+    table: DataFrame, on_bad_element: ElementPolicy = "fail", carry: int = 0
+) -> DataFrame:
     """Expand the array columns of a typed table, and the arrays in their elements, by branch.
 
     Element fields become columns; struct values stay whole, with any arrays inside them. Fields
     of the same name share a column whose type is widened, and the deepest one on a branch that is
     not NULL wins. Apply ``prefix_rename`` first to keep them apart. An element that is NULL or no
-    struct fails the job, or with ``"skip"`` gives no row.
-    """
-    root = _typed_node("true", {quoted(field.name): field for field in table.schema})
-    return expand_branches(table, root, on_bad_element)
-
-
-def _typed_node(is_object: str, fields: dict[str, T.StructField]) -> Node:
-    node = Node(is_object, [], [])
-    for value, field in fields.items():
-        if isinstance(field.dataType, T.ArrayType):
-            node.forks.append(Fork(value, partial(_typed_element, field.dataType.elementType)))
-        else:
-            node.cells.append(Cell(field.name, value, field.dataType))
-    return node
-
-
-def _typed_element(data_type: T.DataType, element: str) -> Node:
-    if not isinstance(data_type, T.StructType):
-        return Node("false", [], [])
-    fields = {f"{element}[{literal(field.name)}]": field for field in data_type}
-    return _typed_node(f"{element} IS NOT NULL", fields)
-
-
-def expand_branches(
-    rows: DataFrame, root: Node, on_bad_element: ElementPolicy, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Expand the tree that ``root`` describes in terms of the columns of ``rows``.
-
-    The result has the ``keep`` columns, then one per cell name in the order of first appearance.
+    struct fails the job, or with ``"skip"`` gives no row. The first ``carry`` columns are passed
+    through as they are, whatever their names and types.
     """
     if on_bad_element not in ("fail", "skip"):
         raise ValueError(f"on_bad_element must be 'fail' or 'skip', not {on_bad_element!r}")
-    levels = [[root]]
-    while forks := _forks(levels[-1]):
-        levels.append([fork.describe(f"side['{i}']") for i, fork in enumerate(forks)])
-
+    # Everything goes by position until the end, because names may differ only in case.
+    schema = table.schema
+    root = [_Member(f.name, f"c{i}", f.dataType) for i, f in enumerate(schema)][carry:]
+    rows = numbered(table).withColumns(
+        {m.sql: F.col(m.sql).cast(number_fields(m.data_type, deep=False)) for m in root if m.is_array}
+    )
+    levels = list(_levels(root))
     types: dict[str, T.DataType] = {}
-    for cell in (cell for level in levels for node in level for cell in node.cells):
+    for cell in (member for level in levels for member in level if not member.is_array):
         types[cell.name] = widen(types.get(cell.name, T.NullType()), cell.data_type)
-    # Columns go by position until the end, because cell names may differ only in case.
-    slots = {name: f"c{position}" for position, name in enumerate(types)}
-
-    kept = [quoted(name) for name in keep]
-    filled: dict[str, str] = {}
-    for level, next_level in zip(levels, [*levels[1:], []]):
-        values = _inherit(level, filled, types)
-        rows = rows.selectExpr(
-            *(f"{value} AS k{i}" for i, value in enumerate(kept)),
-            *(f"{value} AS {slots[name]}" for name, value in values.items()),
-            *(f"{fork.elements} AS a{i}" for i, fork in enumerate(_forks(level))),
+
+    carried = [f"c{position}" for position in range(carry)]
+    slots = {name: f"v{position}" for position, name in enumerate(types)}
+    values: dict[str, str] = {}
+    for level in levels:
+        for cell in (member for member in level if not member.is_array):
+            own = convert(cell.sql, cell.data_type, types[cell.name])
+            values[cell.name] = f"coalesce({own}, {values[cell.name]})" if cell.name in values else own
+        columns = [*carried, *(f"{value} AS {slots[name]}" for name, value in values.items())]
+        arrays = [member for member in level if member.is_array]
+        rows = _explode_side_by_side(rows, columns, arrays, on_bad_element)
+        values = {name: slots[name] for name in values}
+    return rows.toDF(*schema.names[:carry], *types)
+
+
+def _levels(level: list[_Member]) -> Iterator[list[_Member]]:
+    """The members of the root, then those of all its arrays' elements, and so on down."""
+    yield level
+    elements = [member.data_type.elementType for member in level if member.is_array]
+    if elements:
+        yield from _levels(
+            [
+                _Member(field.name, f"side['{side}'].c{position}", field.dataType)
+                for side, element in enumerate(elements)
+                if isinstance(element, T.StructType)
+                for position, field in enumerate(element)
+            ]
         )
-        kept = [f"k{i}" for i in range(len(keep))]
-        filled = {name: slots[name] for name in values}
-        if next_level:
-            columns = [*kept, *filled.values()]
-            rows = _explode_side_by_side(rows, columns, next_level, on_bad_element)
-    return rows.toDF(*keep, *types)
-
-
-def _forks(level: list[Node]) -> list[Fork]:
-    return [fork for node in level for fork in node.forks]
-
-
-def _inherit(
-    level: list[Node], inherited: dict[str, str], types: dict[str, T.DataType]
-) -> dict[str, str]:
-    """SQL for each column once the cells of this level are laid over the inherited values."""
-    values = dict(inherited)
-    for cell in (cell for node in level for cell in node.cells):
-        own = convert(cell.value, cell.data_type, types[cell.name])
-        if cell.name not in values:
-            values[cell.name] = own
-        elif cell.hides:
-            values[cell.name] = f"IF({cell.hides}, {own}, {values[cell.name]})"
-        else:
-            values[cell.name] = f"coalesce({own}, {values[cell.name]})"
-    return values
 
 
 def _explode_side_by_side(
-    rows: DataFrame, columns: list[str], elements: list[Node], on_bad_element: ElementPolicy
+    rows: DataFrame, columns: list[str], arrays: list[_Member], on_bad_element: ElementPolicy
 ) -> DataFrame:
-    """Explode the arrays a0, a1, ... at once into a struct ``side`` with one of them filled.
+    """Select ``columns``, and explode all arrays at once into a struct ``side`` with one filled.
 
     Each array is shifted past those before it by leading NULLs, and all are zipped.
     """
-    arrays = [f"a{i}" for i in range(len(elements))]
+    if not arrays:
+        return rows.selectExpr(*columns)
     shifted, offset = [], "0"
     for array in arrays:
-        shifted.append(f"coalesce(array_repeat(NULL, {offset}) || {array}, array())")
-        offset += f" + coalesce(array_size({array}), 0)"
-    is_row = f"is_end OR {any_of(element.is_object for element in elements)}"
+        shifted.append(f"coalesce(array_repeat(NULL, {offset}) || {array.sql}, array())")
+        offset += f" + coalesce(array_size({array.sql}), 0)"
+    is_row = "is_end OR " + any_of(
+        f"side['{side}'] IS NOT NULL"
+        for side, array in enumerate(arrays)
+        if isinstance(array.data_type.elementType, T.StructType)
+    )
     if on_bad_element == "fail":
         refusal = f"boolean(raise_error('{BAD_ELEMENT}'))"
         is_row = f"CASE WHEN {is_row} THEN true WHEN index IS NOT NULL THEN {refusal} END"
     return (
-        rows.selectExpr("*", f"{all_of(f'{array} IS NULL' for array in arrays)} AS is_end")
-        .selectExpr(
+        rows.selectExpr(
             *columns,
-            "is_end",
-            f"posexplode_outer(arrays_zip({', '.join(shifted)})) AS (index, side)",
+            f"{all_of(f'{array.sql} IS NULL' for array in arrays)} AS is_end",
+            f"arrays_zip({', '.join(shifted)}) AS sides",
         )
+        .selectExpr("* EXCEPT (sides)", "posexplode_outer(sides) AS (index, side)")
         .where(is_row)
     )

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
-from rowmill.functions.documents import DOC, Json
-from rowmill.functions.sql import any_of
+from rowmill.functions.documents import DOC
+from rowmill.functions.sql import any_of, bind, ddl
 from rowmill.functions.trees import branch_counts
-from rowmill.plans.columns import RowPlan, as_array
-from rowmill.plans.layout import Layout
 from rowmill.plans.reuse import with_column_once
+from rowmill.plans.types import number_fields
 
 # Counts are multiplied as doubles, which are exact below 2**53 and cannot overflow on a hostile
 # record. Larger counts are reported as this.
@@ -19,64 +20,70 @@ _SATURATED = "9E18"
 
 
 def with_branch_counts(parsed: DataFrame) -> DataFrame:
-    """Add ``branch_rows``, ``empty_arrays`` and ``bad_elements``, which need no layout.
+    """Add ``branch_rows``, ``empty_arrays`` and ``bad_elements`` of the VARIANT column ``doc``.
 
-    They are NULL where ``doc`` is.
+    They need no layout, and are NULL where ``doc`` is.
     """
     counts = f"IF(doc IS NULL, NULL, {branch_counts(DOC)})"
     return with_column_once(parsed, "_counts", counts).selectExpr("* EXCEPT (_counts)", "_counts.*")
 
 
-def with_fanout(records: DataFrame, plan: RowPlan) -> DataFrame:
-    """Add each record's ``branch_rows`` and, after cross-multiplying, its ``flat_rows``.
+def with_fanout(records: DataFrame) -> DataFrame:
+    """Add the ``branch_rows`` of the struct column ``doc``, and its ``flat_rows`` once normalised.
 
     The work is proportional to the size of a record, not to its number of rows. Elements of
     branching arrays that are no objects count for nothing.
     """
-    uses = Counter(
-        name
-        for _, key, layout in plan.layout.branch_objects()
-        for name, _ in plan.cells_of(key, layout)
-    )
+    doc_type = records.schema["doc"].dataType
+    uses = Counter(_cell_names(doc_type))
 
-    def count(place: Json, parent_key: str, layout: Layout, shared: dict[str, str] | None) -> str:
+    def count(value: str, struct: T.StructType, shared: dict[str, str] | None) -> str:
         """``shared`` has the factors of columns that a deeper object may still replace."""
-        factors = []
-        for name, key in plan.cells_of(parent_key, layout) if shared is not None else ():
-            factor = _combinations(place[key], plan.columns[name][1])
-            if factor and uses[name] == 1:
-                factors.append(factor)
-            elif factor:
-                replaces = place[key].is_present if plan.prefix else place[key].is_filled
-                replaces += f" AND NOT {place[key].is_array}"
-                shared = {**shared, name: f"IF({replaces}, {factor}, {shared.get(name, '1D')})"}
-        rows = " * ".join(["1D", *(shared or {}).values()])
-        arrays = {key: each.element for key, each in layout.items() if each.element is not None}
-        if arrays:
-            element = Json(f"{place.base}_element")
-            sums = [
-                f"coalesce(aggregate({place[key].elements}, 0D, (total, {element.base}) -> "
-                f"total + IF({element.is_object}, {count(element, key, each, shared)}, 0D)), 0D)"
-                for key, each in arrays.items()
-            ]
-            branches = any_of(place[key].is_array for key in arrays)
-            rows = f"IF({branches}, {' + '.join(sums)}, {rows})"
-        return " * ".join([*factors, rows])
-
-    counts = [
-        f"bigint(least({count(DOC, '', plan.layout, shared)}, {_SATURATED})) AS {name}"
+        factors, arrays = [], {}
+        for position, field in enumerate(struct):
+            member = f"{value}.c{position}"
+            if isinstance(field.dataType, T.ArrayType):
+                arrays[member] = field.dataType.elementType
+            elif shared is not None and (factor := _combinations(member, field.dataType)):
+                if uses[field.name] == 1:
+                    factors.append(factor)
+                else:
+                    above = shared.get(field.name, "1D")
+                    shared = {**shared, field.name: f"IF({member} IS NULL, {above}, {factor})"}
+        rows, element = " * ".join(["1D", *(shared or {}).values()]), f"{value}_element"
+        sums = [
+            f"coalesce(aggregate({array}, 0D, (total, {element}) -> "
+            f"total + IF({element} IS NULL, 0D, {count(element, each, shared)})), 0D)"
+            for array, each in arrays.items()
+            if isinstance(each, T.StructType)
+        ]
+        branches = any_of(f"{array} IS NOT NULL" for array in arrays)
+        return " * ".join([*factors, f"IF({branches}, {' + '.join(sums) or '0D'}, {rows})"])
+
+    counts = ", ".join(
+        f"bigint(least({count('root', doc_type, shared)}, {_SATURATED})) AS {name}"
         for name, shared in (("branch_rows", None), ("flat_rows", {}))
-    ]
-    counted = with_column_once(records, "_fanout", f"struct({', '.join(counts)})")
+    )
+    root = f"CAST(doc AS {ddl(number_fields(doc_type))})"
+    counted = with_column_once(records, "_fanout", bind("root", root, f"struct({counts})"))
     return counted.selectExpr("* EXCEPT (_fanout)", "_fanout.*")
 
 
-def _combinations(place: Json, layout: Layout) -> str | None:
+def _cell_names(data_type: T.DataType) -> Iterator[str]:
+    for field in data_type if isinstance(data_type, T.StructType) else ():
+        if isinstance(field.dataType, T.ArrayType):
+            yield from _cell_names(field.dataType.elementType)
+        else:
+            yield field.name
+
+
+def _combinations(value: str, data_type: T.DataType) -> str | None:
     """SQL for the rows that a value cross-multiplies into; None if that is always one."""
-    if layout.element is None:
-        factors = [_combinations(place[key], member) for key, member in layout.items()]
+    if isinstance(data_type, T.StructType):
+        factors = (_combinations(f"{value}.c{i}", f.dataType) for i, f in enumerate(data_type))
         return " * ".join(filter(None, factors)) or None
-    elements, element_layout = as_array(place, layout)
-    each = _combinations(Json("item"), element_layout)
-    total = f"aggregate({elements}, 0D, (total, item) -> total + {each})" if each else place.length
-    return f"greatest({total}, 1D)"
+    if not isinstance(data_type, T.ArrayType):
+        return None
+    each = _combinations("item", data_type.elementType)
+    total = f"aggregate({value}, 0D, (total, item) -> total + {each})" if each else None
+    return f"greatest({total or f'array_size({value})'}, 1D)"

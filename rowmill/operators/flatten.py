@@ -2,31 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowmill.errors import BadInput
-from rowmill.operators.branch import BAD_ELEMENT, ElementPolicy
-from rowmill.operators.expand import (
-    branch_deep_records,
-    branch_records,
-    flat_names,
-    flatten_branches,
-)
+from rowmill.functions.documents import DOC, Json
+from rowmill.functions.sql import column
+from rowmill.operators.branch import BAD_ELEMENT, ElementPolicy, branch_explode
 from rowmill.operators.framing import STANDARD, LineFormat, framed_lines
-from rowmill.operators.normalise import number_clashes, numbered
-from rowmill.operators.projection import FieldList, select_fields
-from rowmill.operators.records import only_records, parse_payloads, records_or_fail
-from rowmill.plans.columns import RowPlan
+from rowmill.operators.normalise import leaf_paths, number_clashes, select_positions, unnest
+from rowmill.operators.projection import FieldList, may_use, select_fields
+from rowmill.operators.records import only_records, parse_payloads, records_or_fail, with_document
+from rowmill.plans.columns import SCALAR_FIELD, RowPlan
 from rowmill.plans.inference import Census, take_census
 from rowmill.plans.layout import Layout
-
-# Beyond this many nested arrays, planning an explode per level costs more than it saves.
-MAX_EXPLODED_LEVELS = 6
+from rowmill.plans.reading import CORRUPT, SCALARS, SEAL, read_value
 
 _POLICIES = {
     "on_malformed": ("fail", "drop"),
@@ -102,8 +97,8 @@ def flatten_lines(
     ``LoadError`` for whatever the options do not tolerate. The result is lazy and has no shuffle.
     With a declared schema nothing is read beforehand, and ``lines`` may be a stream.
     """
-    parsed = parse_payloads(framed_lines(lines, options.line_format))
-    return flatten_parsed(parsed, fields, options, table=table, keep=keep)
+    framed = framed_lines(lines, options.line_format)
+    return flatten_framed(framed, fields, options, table=table, keep=keep)
 
 
 def flatten_dated(
@@ -120,8 +115,8 @@ def flatten_dated(
     return flatten_lines(dated, with_date, options, table=table, keep=["dt", *keep])
 
 
-def flatten_parsed(
-    parsed: DataFrame,
+def flatten_framed(
+    framed: DataFrame,
     fields: FieldList = "*",
     options: FlattenOptions = STRICT,
     *,
@@ -129,20 +124,18 @@ def flatten_parsed(
     keep: Sequence[str] = (),
     census: Census | None = None,
 ) -> DataFrame:
-    """``flatten_lines`` for lines that are parsed already, and whose census may be known."""
-    records = only_records(parsed)
+    """``flatten_lines`` for lines that are framed already, and whose census may be known."""
     if options.schema is None:
-        census = census or take_census(parsed)
+        census = census or take_census(framed)
         check_input(census, options)
-    elif options.on_malformed == "fail":
-        records = records_or_fail(parsed)
-
     plan = plan_rows(census, options)
-    rows = _expand(records, plan, keep, options)
+    parsed = parse_by_plan(framed, plan, options, fields)
+    unchecked = options.schema is not None and options.on_malformed == "fail"
+    rows = expand_records((records_or_fail if unchecked else only_records)(parsed), options, keep)
     if options.schema is None and options.on_missing == "fail":
-        wanted = (fields if isinstance(fields, str) else " ".join(fields)).lower()
-        if any(name.lower() in wanted for name in _doubtful_columns(census, plan, options)):
-            rows = _carried_columns(rows, _expand(records, replace(plan, raw=True), keep, options))
+        missing = _uncarried_names(framed, census, plan, options, fields)
+        present = [i for i, name in enumerate(rows.columns) if i < len(keep) or name not in missing]
+        rows = select_positions(rows, present) if missing else rows
     return select_fields(rows, fields, table)
 
 
@@ -156,43 +149,75 @@ def check_input(census: Census, options: FlattenOptions) -> None:
 
 def plan_rows(census: Census | None, options: FlattenOptions) -> RowPlan:
     """How a load with these options expands records. A declared schema needs no census."""
-    layout = census.layout if options.schema is None else Layout.of(options.schema)
+    inferred = options.schema is None
+    layout = census.layout if inferred else Layout.of(options.schema)
     if options.hints is not None:
         layout = layout.with_hints(Layout.of(options.hints), options.on_missing == "null")
-    return RowPlan(layout.without(options.line_format.header), options.prefix)
+    return RowPlan(layout, options.prefix, options.line_format.header, complete=inferred)
+
+
+def parse_by_plan(
+    framed: DataFrame, plan: RowPlan, options: FlattenOptions, fields: FieldList = "*"
+) -> DataFrame:
+    """Add the struct ``doc``: the values that ``fields`` may use, and all that multiplies rows."""
+
+    def wanted(name: str, layout: Layout) -> bool:
+        return may_use(fields, name) or options.normalise and layout.has_arrays()
 
+    document = plan.document(wanted)
+    parsed = with_document(framed, document.sql)
+    return parsed.withColumn("doc", F.col("doc").cast(document.data_type))
 
-def _expand(
-    records: DataFrame, plan: RowPlan, keep: Sequence[str], options: FlattenOptions
+
+def expand_records(
+    records: DataFrame, options: FlattenOptions, keep: Sequence[str] = ()
 ) -> DataFrame:
-    header = options.line_format.header
-    if options.schema is None and plan.depth > MAX_EXPLODED_LEVELS:
-        rows = branch_deep_records(records, plan, [*keep, *header], ignore=header)
-    else:
-        rows = branch_records(records, plan, [*keep, *header], options.on_bad_element)
+    """The rows of parsed records: the ``keep`` columns, the header fields, the payload's columns.
+
+    Names may clash, which matters only once one of them is selected.
+    """
+    table = records.select(*map(column, [*keep, *options.line_format.header]), "doc.*")
+    data = [i for i, name in enumerate(table.columns) if name not in (SEAL, CORRUPT)]
+    rows = branch_explode(select_positions(table, data), options.on_bad_element, carry=len(keep))
     if options.normalise:
-        rows = flatten_branches(rows)
+        rows = unnest(rows).toDF(*map(_flat_name, leaf_paths(rows.schema, through_arrays=True)))
     if options.on_clash == "number":
         # A payload key must not take the name of the date folders either.
         rows = rows.toDF(*number_clashes(rows.columns, taken={"dt"} - set(keep)))
     return rows
 
 
-def _doubtful_columns(census: Census, plan: RowPlan, options: FlattenOptions) -> set[str]:
-    """Columns seen only in records with an empty array, whose branches may all have vanished."""
-    names = flat_names if options.normalise else T.StructType.fieldNames
-    certain = census.certain_layout
-    if certain is None:
-        return {*options.line_format.header, *names(plan.schema)}
-    return set(names(plan.schema)) - set(names(RowPlan(certain, plan.prefix).schema))
-
-
-def _carried_columns(rows: DataFrame, raw_rows: DataFrame) -> DataFrame:
-    """Only the columns for which some row has a value or a written null. This takes a pass."""
-    counts = numbered(raw_rows).selectExpr(*(f"count(c{i})" for i in range(len(rows.columns))))
-    carried = [position for position, count in enumerate(counts.first()) if count]
-    return (
-        numbered(rows)
-        .select([f"c{position}" for position in carried])
-        .toDF(*(rows.columns[position] for position in carried))
-    )
+def _flat_name(fields: Sequence[str]) -> str:
+    """Field names joined by underscores, with no dots left."""
+    steps = fields[:-1] if len(fields) > 1 and fields[-1] == SCALAR_FIELD else fields
+    return "_".join(steps).replace(".", "_")
+
+
+def _uncarried_names(
+    framed: DataFrame, census: Census, plan: RowPlan, options: FlattenOptions, fields: FieldList
+) -> set[str]:
+    """The columns that ``fields`` may use, but for which no row has a value or a written null.
+
+    Those lie only in branches that vanish. The census rules that out for nearly every column. If
+    it cannot, a further pass infers the layout of the rows themselves.
+    """
+    paths = {(name,): name for name in options.line_format.header}
+    for name, (key, layout) in plan.columns.items():
+        value_type = read_value(Json("value"), layout).data_type
+        for keys in leaf_paths(value_type, through_arrays=True) if options.normalise else [()]:
+            keys = [each for each in keys if each != SCALARS]
+            flat_name = _flat_name([name, *map(plan.name, [key, *keys], keys)])
+            paths[name, *keys] = flat_name if options.normalise else name
+
+    def missing(carried: Iterable[tuple[str, ...]], any_row: bool) -> set[str]:
+        found = {paths.get(path) for path in carried}
+        found |= set(options.line_format.header if any_row else ())
+        return {name for name in set(paths.values()) - found if may_use(fields, name)}
+
+    certain = census.certain_places
+    if not missing((plan.column_path(steps) for steps in certain if steps), bool(certain)):
+        return set()
+    branches = only_records(parse_payloads(framed)).selectExpr(f"inline({plan.branches(DOC)})")
+    rows = take_census(branches.select(F.to_json("cells").alias("payload")))
+    carried = (tuple(key for key in steps if key is not None) for steps in rows.type_names)
+    return missing(carried, rows.records > 0)

@@ -82,6 +82,13 @@ def numbered(table: DataFrame) -> DataFrame:
     return table.toDF(*(f"c{position}" for position in range(len(table.columns))))
 
 
+def select_positions(table: DataFrame, positions: Sequence[int]) -> DataFrame:
+    """The columns at these positions, under their names, which may be ambiguous."""
+    names = table.columns
+    chosen = numbered(table).selectExpr(*(f"c{position}" for position in positions))
+    return chosen.toDF(*(names[position] for position in positions))
+
+
 def _flat_names(paths: list[FieldPath]) -> list[str]:
     names = [path[0] if len(path) == 1 else "_".join(path).replace(".", "_") for path in paths]
     check_distinct(names, [".".join(path) for path in paths])

@@ -34,6 +34,16 @@ def select_fields(rows: DataFrame, fields: FieldList, table: str) -> DataFrame:
         raise BadFieldList(str(error).strip().splitlines()[0]) from error
 
 
+def may_use(fields: FieldList, name: str) -> bool:
+    """Whether a field list might use a column whose name starts like this. Errs towards yes."""
+
+    def plain(text: str) -> str:
+        return text.lower().replace("`", "").replace(".", "_")
+
+    listed = fields if isinstance(fields, str) else ",".join(fields)
+    return "*" in listed or plain(name) in plain(listed)
+
+
 def split_names(field_list: str | None) -> list[str]:
     """The plain names in a comma-separated list, trimmed, without empty or repeated ones."""
     names: dict[str, str] = {}

@@ -1,54 +1,79 @@
-"""Parsing payloads. A record is a framed line whose payload is exactly one JSON object."""
+"""Parsing payloads. A record is a framed line whose payload is exactly one JSON object.
+
+Single quotes and unquoted keys are accepted, and of a repeated key the last counts.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rowmill.functions.documents import Json
+from rowmill.functions.documents import accept_repeated_keys, parse_document
 from rowmill.functions.numbers import protect_numbers
-from rowmill.functions.sql import bind, column
+from rowmill.functions.sql import column
 from rowmill.operators.framing import STANDARD, LineFormat, framed_lines, split_lines
+from rowmill.plans.layout import Layout
+from rowmill.plans.reading import read_payload
 from rowmill.plans.reuse import with_column_once
+from rowmill.plans.types import as_struct
 
 UNFRAMED, MALFORMED, RECORD = "unframed", "malformed", "record"
 
-_LENIENT = (
-    "map('allowSingleQuotes', 'true', 'allowUnquotedFieldNames', 'true', "
-    "'allowNonNumericNumbers', 'false')"
-)
+
+def with_document(rows: DataFrame, sql: str) -> DataFrame:
+    """Add ``doc``, which this SQL parses from the column ``payload``, once per row."""
+    accept_repeated_keys(rows.sparkSession)
+    return with_column_once(rows, "doc", sql)
+
+
+def parse_fields(framed: DataFrame, schema: T.StructType | str) -> DataFrame:
+    """Add the flag ``parsed`` and a column for each root key in ``schema``. Others are skipped.
+
+    A value of another type reads as its JSON text where the schema has a string, else as NULL.
+    """
+    fields = as_struct(schema)
+    parsed = with_document(framed, read_payload(Layout.of(fields)).sql)
+    values = [F.col("doc")[name].alias(name) for name in fields.names]
+    return parsed.select("*", F.col("doc").isNotNull().alias("parsed"), *values).drop("doc")
+
+
+def read_records(
+    lines: DataFrame, schema: T.StructType | str, line_format: LineFormat = STANDARD
+) -> DataFrame:
+    """The lines that are records, with their header fields, ``payload`` and these root keys."""
+    return parse_fields(framed_lines(lines, line_format), schema).where("parsed").drop("parsed")
 
 
-def parse_payloads(rows: DataFrame, exact_numbers: bool = False) -> DataFrame:
-    """Add ``doc``, the column ``payload`` as a VARIANT, or NULL if it is not one JSON object.
+def parse_payloads(framed: DataFrame, exact_numbers: bool = False) -> DataFrame:
+    """Add ``doc``, the whole payload as a VARIANT, or NULL if it is not one JSON object.
 
-    Single quotes and unquoted keys are accepted. Of a repeated key the last counts; Spark has
-    only a session setting for that, which this function switches on. ``exact_numbers`` keeps
-    the written form of numbers, as ``rowmill.functions.numbers`` describes.
+    ``exact_numbers`` keeps the written form of numbers, as ``rowmill.functions.numbers`` describes.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = protect_numbers("payload") if exact_numbers else "payload"
-    # Spark stops reading after the first value, so text after the object would go unnoticed.
-    # In an array that must end with the payload's own hash, it cannot.
-    seal = "xxhash64(payload)"
-    sealed = f"from_json(concat('[', {text}, ',', {seal}, ']'), 'array<variant>', {_LENIENT})"
-    document, last = Json("get(sealed, 0)"), Json("get(sealed, 1)")
-    whole = f"{last.cast('bigint')} = {seal} AND {document.is_object}"
-    parsed = bind("sealed", sealed, f"IF({whole}, {document.value}, NULL)")
-    return with_column_once(rows, "doc", parsed)
+    return with_document(framed, parse_document(text))
+
+
+def parse_records(
+    lines: DataFrame, line_format: LineFormat = STANDARD, exact_numbers: bool = False
+) -> DataFrame:
+    """The lines that are records, with their header fields, ``payload`` and VARIANT ``doc``."""
+    return only_records(parse_payloads(framed_lines(lines, line_format), exact_numbers))
 
 
 def classify_lines(lines: DataFrame, line_format: LineFormat = STANDARD) -> DataFrame:
-    """Every line with its fields, ``doc`` and ``line_class``: unframed, malformed or record."""
-    return parse_payloads(split_lines(lines, line_format)).selectExpr(
-        "*",
-        f"CASE WHEN doc IS NOT NULL THEN '{RECORD}' WHEN payload IS NOT NULL THEN '{MALFORMED}' "
-        f"ELSE '{UNFRAMED}' END AS line_class",
-    )
+    """Every line with its fields and its ``line_class``: unframed, malformed or record."""
+    parsed = parse_fields(split_lines(lines, line_format), T.StructType())
+    return parsed.withColumn("line_class", line_class(F.col("parsed"))).drop("parsed")
+
+
+def line_class(is_record: Column) -> Column:
+    """The class of a line that was split and parsed."""
+    return F.when(is_record, RECORD).when(F.col("payload").isNull(), UNFRAMED).otherwise(MALFORMED)
 
 
 def only_records(parsed: DataFrame) -> DataFrame:
-    """The parsed or classified lines that are records."""
+    """The parsed lines that are records."""
     return parsed.where("doc IS NOT NULL")
 
 
@@ -60,13 +85,6 @@ def records_or_fail(parsed: DataFrame) -> DataFrame:
     )
 
 
-def parse_records(
-    lines: DataFrame, line_format: LineFormat = STANDARD, exact_numbers: bool = False
-) -> DataFrame:
-    """The lines that are records, with their header fields, ``payload`` and ``doc``."""
-    return only_records(parse_payloads(framed_lines(lines, line_format), exact_numbers))
-
-
 def record_digest(line_format: LineFormat = STANDARD) -> Column:
     """``digest``: the SHA-256 of a line's fields, which is equal exactly for resent copies.
 
@@ -76,6 +94,6 @@ def record_digest(line_format: LineFormat = STANDARD) -> Column:
     return F.unhex(F.sha2(fields, 256)).alias("digest")
 
 
-def once_per_record(records: DataFrame, *fields: Column) -> DataFrame:
-    """These payload fields, once for each set of resent copies."""
+def once_per_record(records: DataFrame, *fields: Column | str) -> DataFrame:
+    """These fields, once for each set of resent copies."""
     return records.select(record_digest(), *fields).distinct().drop("digest")

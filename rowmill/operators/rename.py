@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
 from rowmill.functions.sql import column
 from rowmill.plans.layout import prefixed
+from rowmill.plans.types import rename_fields
 
 
 def prefix_rename(table: DataFrame) -> DataFrame:
@@ -17,18 +17,10 @@ def prefix_rename(table: DataFrame) -> DataFrame:
     per row.
     """
     return table.select(
-        [column(f.name).cast(_renamed(f.dataType, f.name)).alias(f.name) for f in table.schema]
+        [
+            column(field.name)
+            .cast(rename_fields(field.dataType, field.name, prefixed))
+            .alias(field.name)
+            for field in table.schema
+        ]
     )
-
-
-def _renamed(data_type: T.DataType, name: str) -> T.DataType:
-    if isinstance(data_type, T.ArrayType):
-        return T.ArrayType(_renamed(data_type.elementType, name), data_type.containsNull)
-    if isinstance(data_type, T.StructType):
-        return T.StructType(
-            [
-                T.StructField(prefixed(name, f.name), _renamed(f.dataType, f.name), f.nullable)
-                for f in data_type
-            ]
-        )
-    return data_type

@@ -6,18 +6,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowmill.functions.documents import DOC, Json
-from rowmill.functions.sql import all_of
+from rowmill.functions.documents import MAY_HAVE_NULL_ELEMENT, Json, parse_document
+from rowmill.functions.sql import all_of, bind, literal
 from rowmill.plans.layout import Layout
+from rowmill.plans.reading import SEAL
 
 
 def fits_schema(schema: T.StructType | str) -> Column:
-    """Whether ``doc`` can be loaded under this schema without losing a declared value.
+    """Whether a record whose ``doc`` was read under this schema lost no declared value in that.
 
     Absent keys, nulls and undeclared keys always fit, and anything fits a string. Every element
-    of a branching array must be an object.
+    of a branching array must be an object. Only records that ``from_json`` did not take as they
+    were, or that may have a null element, are looked at again.
     """
-    return F.expr(_object_fits(DOC, Layout.of(schema), branching=True))
+    evident = f"doc[{literal(SEAL)}] AND NOT {MAY_HAVE_NULL_ELEMENT}"
+    fits = _object_fits(Json("loose"), Layout.of(schema), branching=True)
+    return F.expr(f"IF({evident}, true, {bind('loose', parse_document(), fits)})")
 
 
 def _object_fits(place: Json, layout: Layout, branching: bool) -> str:

@@ -1,21 +1,27 @@
-"""From a layout to the columns of branch rows: their names, types and reading expressions."""
+"""From a layout to the columns of branch rows, and to the typed document that they come from."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import types as T
 
-from rowmill.functions.documents import DOC, Json
-from rowmill.functions.sql import named_struct
-from rowmill.plans.layout import Layout, prefixed
+from rowmill.functions import trees
+from rowmill.functions.documents import Json, parse_document
+from rowmill.functions.sql import MARK, bind, literal, named_struct
+from rowmill.plans.layout import Layout, Steps, prefixed
+from rowmill.plans.reading import CORRUPT, SCALARS, SEAL, Typed, read_payload, read_value
+from rowmill.plans.types import rename_fields
 
 # Where a key holds objects in some records and scalars in others, the scalars get this field of
 # the key's struct. It adds nothing to flat names.
 SCALAR_FIELD = "_value"
 
+# Beyond this many nested arrays, planning an explode per level costs more than it saves.
+MAX_EXPLODED_LEVELS = 6
+
 
 @dataclass(frozen=True)
 class RowPlan:
@@ -24,21 +30,18 @@ class RowPlan:
     Attributes:
         layout: the places to read.
         prefix: whether nested keys take their parent's key as a prefix.
-        raw: read scalars as VARIANT, in which a written null differs from an absent key.
+        replaced: root keys that count as absent, because the line's header has their names.
+        complete: whether the layout has all arrays of the payloads, as an inferred one does.
     """
 
     layout: Layout
     prefix: bool = True
-    raw: bool = False
+    replaced: tuple[str, ...] = ()
+    complete: bool = False
 
     def name(self, parent_key: str, key: str) -> str:
         return prefixed(parent_key, key) if self.prefix else key
 
-    @cached_property
-    def depth(self) -> int:
-        """How deeply branching arrays nest."""
-        return max(depth for depth, _, _ in self.layout.branch_objects())
-
     @cached_property
     def columns(self) -> dict[str, tuple[str, Layout]]:
         """The key and layout of each column of a branch row, by name.
@@ -47,64 +50,94 @@ class RowPlan:
         merged from all of them, so that no value is lost to a narrower type.
         """
         found: dict[str, tuple[str, Layout]] = {}
-        for _, parent_key, layout in self.layout.branch_objects():
-            for name, key in self.cells_of(parent_key, layout):
+        for _, parent_key, layout in self._root.branch_objects():
+            for name, key in self._cells(parent_key, layout):
                 first_key, known = found.get(name, (key, Layout()))
                 found[name] = first_key, known.merged(layout.members[key].without_arrays())
         return found
 
+    def column_path(self, steps: Steps) -> tuple[str, ...]:
+        """The column of a branch row in which a place ends up, and the keys beneath it."""
+        parent_key = ""
+        while len(steps) > 2 and steps[1] is None and steps[2] is not None:
+            parent_key, steps = steps[0], steps[2:]
+        return self.name(parent_key, steps[0]), *(key for key in steps[1:] if key is not None)
+
+    def document(self, wanted: Callable[[str, Layout], bool] = lambda name, layout: True) -> Typed:
+        """SQL that reads ``payload`` as a struct whose branches are the rows, and its final type.
+
+        The struct has keys as written until it is cast to that type. Only the ``wanted`` columns
+        are read; Spark's parser skips over the others.
+        """
+        columns = {name: found for name, found in self.columns.items() if wanted(name, found[1])}
+        if self._is_recursive:
+            return self._listed_branches(columns)
+        typed = read_payload(self._with_columns(self._root, "", columns))
+        return typed._replace(data_type=rename_fields(typed.data_type, "", self._field_name))
+
+    def branches(self, document: Json) -> str:
+        """SQL for the array of a VARIANT document's branches, however deep it is."""
+        return trees.branch_rows(document, self.prefix, self.prefix, ignore=self.replaced)
+
+    @cached_property
+    def _root(self) -> Layout:
+        return self.layout.without(self.replaced)
+
     @property
-    def schema(self) -> T.StructType:
-        """The columns of a branch row."""
-        fields = [T.StructField(name, self.read_column(name, DOC)[1]) for name in self.columns]
-        return T.StructType(fields)
+    def _is_recursive(self) -> bool:
+        """Whether this is a tree: very deep, or with prefixed names that recur further down.
+
+        In a tree a written null hides the value of an ancestor, which a struct cannot express.
+        """
+        if not self.complete:
+            return False
+        too_deep = any(depth > MAX_EXPLODED_LEVELS for depth, _, _ in self._root.branch_objects())
+        return too_deep or self.prefix and self._recurs(self._root, "", frozenset())
+
+    def _recurs(self, layout: Layout, parent_key: str, inherited: frozenset[str]) -> bool:
+        own = {name for name, _ in self._cells(parent_key, layout)}
+        return bool(own & inherited) or any(
+            self._recurs(member.element, key, inherited | own)
+            for key, member in layout.items()
+            if member.element is not None
+        )
+
+    def _listed_branches(self, columns: dict[str, tuple[str, Layout]]) -> Typed:
+        """A document with a single array, which lists the finished branches of a tree."""
+        values, fields = [], []
+        for name, (key, layout) in columns.items():
+            typed = read_value(Json(f"try_element_at(branch.cells, {literal(name)})"), layout)
+            values.append((name, typed.sql))
+            fields.append(T.StructField(name, rename_fields(typed.data_type, key, self._field_name)))
+        rows = f"transform({self.branches(Json('tree'))}, branch -> {named_struct(values)})"
+        return Typed(
+            bind("tree", parse_document(), f"IF(tree IS NULL, NULL, struct({rows}))"),
+            T.StructType([T.StructField("branches", T.ArrayType(T.StructType(fields)))]),
+        )
+
+    def _with_columns(
+        self, layout: Layout, parent_key: str, columns: dict[str, tuple[str, Layout]]
+    ) -> Layout:
+        """The layout with only these columns, each typed alike on all branches that share it."""
+        if layout.members is None:
+            return layout
+        members = {}
+        for key, member in layout.items():
+            found = None if member.only_arrays else columns.get(self.name(parent_key, key))
+            element = member.element and self._with_columns(member.element, key, columns)
+            if found or element:
+                members[key] = replace(found[1] if found else Layout(), element=element)
+        return Layout(members=members)
 
-    def cells_of(self, parent_key: str, layout: Layout) -> Iterator[tuple[str, str]]:
+    def _cells(self, parent_key: str, layout: Layout) -> Iterator[tuple[str, str]]:
         """The column name and key of each member of an object that can be other than an array."""
         for key, member in layout.items():
             if not member.only_arrays:
                 yield self.name(parent_key, key), key
 
-    def read_column(self, name: str, place: Json) -> tuple[str, T.DataType]:
-        """SQL that reads the value at ``place`` as the column ``name``, and its type."""
-        return self._read(place, *self.columns[name])
-
-    def read(self, document: Json, key: str) -> tuple[str, T.DataType]:
-        """SQL that reads a root key whole, arrays included, and its type."""
-        return self._read(document[key], key, self.layout.members[key])
-
-    def _read(self, place: Json, key: str, layout: Layout) -> tuple[str, T.DataType]:
-        if layout.element is not None:
-            elements, element_layout = as_array(place, layout)
-            if self.raw:
-                elements = f"IF({place.length} = 0, array(parse_json('null')), {elements})"
-            element, element_type = self._read(Json("element"), key, element_layout)
-            return f"transform({elements}, element -> {element})", T.ArrayType(element_type)
-        if layout.members is None and self.raw:
-            return place.value, T.VariantType()
-        if layout.members is None:
-            scalar = layout.scalar or T.StringType()
-            value = place.checked(scalar) if layout.declared else place.cast(scalar.simpleString())
-            return value, scalar
-
-        fields = [(self.name(key, k), *self._read(place[k], k, each)) for k, each in layout.items()]
-        exists = place.is_object
-        if layout.scalar is not None:
-            value, scalar = self._read(place, key, replace(layout, members=None))
-            fields.insert(0, (SCALAR_FIELD, f"IF({place.is_object}, NULL, {value})", scalar))
-            exists = place.is_filled
-        struct = named_struct((name, value) for name, value, _ in fields)
-        struct_type = T.StructType([T.StructField(name, each) for name, _, each in fields])
-        return f"IF({exists}, {struct}, NULL)", struct_type
-
-
-def as_array(place: Json, layout: Layout) -> tuple[str, Layout]:
-    """SQL for the elements of an array under an object-valued key, and their layout.
-
-    Where other records have a single value in its place, that counts as an array of one. Both
-    end in the same flat columns.
-    """
-    if layout.only_arrays:
-        return place.elements, layout.element
-    single = f"IF({place.is_filled}, array({place.value}), NULL)"
-    return f"coalesce({place.elements}, {single})", layout.element.merged(layout.without_arrays())
+    def _field_name(self, parent_field: str, field: str) -> str:
+        if field in (SEAL, CORRUPT):
+            return field
+        if field == SCALARS:
+            return SCALAR_FIELD
+        return self.name(parent_field.removeprefix(MARK), field.removeprefix(MARK))

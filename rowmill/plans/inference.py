@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -19,19 +19,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowmill.errors import LimitExceeded
-from rowmill.functions.documents import DOC, Json
-from rowmill.functions.sql import literal, quoted
+from rowmill.functions.documents import (
+    DOC,
+    MAY_HAVE_EMPTY_ARRAY,
+    MAY_HAVE_NULL_ELEMENT,
+    Json,
+    accept_repeated_keys,
+    parse_document,
+)
+from rowmill.functions.sql import ddl, quoted
 from rowmill.functions.trees import branch_counts
 from rowmill.plans.layout import Layout, Steps
-from rowmill.plans.reuse import collect_bounded
+from rowmill.plans.reading import read_payload
+from rowmill.plans.reuse import collect_bounded, with_column_once
+from rowmill.plans.types import number_fields
 
 # A log with more places than this uses data as keys, and has no usable flat form.
 MAX_PLACES = 100_000
 MAX_GROUPS = 100_000
 
 _TYPE_TOKEN = re.compile(r"(?:(?:`((?:[^`]|``)*)`|(\w+)): )?([A-Z]+(?:\(\d+,\d+\))?)(<)?|>")
-_EMPTY_ARRAY = r"\[\s*+\]"
-_NULL_ELEMENT = r"[\[,]\s*+null\s*+[\],]"
 
 # A merged type that hides what was merged. 1 and 1.0 together look like a 20-digit integer.
 _UNSETTLED = {"VARIANT", "DECIMAL(20,0)"}
@@ -39,7 +46,7 @@ _UNSETTLED = {"VARIANT", "DECIMAL(20,0)"}
 
 @dataclass
 class Census:
-    """What inference found in a set of parsed lines.
+    """What inference found in a set of framed lines.
 
     Attributes:
         records, malformed: the framed lines whose payload is, or is not, one JSON object.
@@ -65,14 +72,9 @@ class Census:
         return self.null_elements or any(each.scalar or each.element for each in elements)
 
     @property
-    def certain_layout(self) -> Layout | None:
-        """The places that are sure to reach a row; None if no record is sure to give one.
-
-        The other places might occur only in branches that vanish.
-        """
-        if not self.unbroken or self.has_bad_elements:
-            return None
-        return Layout.observed({steps: self.type_names[steps] for steps in self.unbroken})
+    def certain_places(self) -> set[Steps]:
+        """The places that are sure to reach a row. Others may lie only in branches that vanish."""
+        return set() if self.has_bad_elements else self.unbroken
 
     def note(self, start: Steps, description: str, unbroken: bool) -> list[Steps]:
         """Take in the type of the values at ``start``. Returns the places that it leaves open."""
@@ -89,64 +91,93 @@ class Census:
         return unsettled
 
 
-def take_census(parsed: DataFrame) -> Census:
-    """The census of lines that have the columns ``payload`` and ``doc``."""
-    return take_census_by(parsed, None)[None]
+def take_census(framed: DataFrame) -> Census:
+    """The census of the column ``payload``, which is NULL for lines that are not framed."""
+    return take_census_by(framed, None)[None]
 
 
-def take_census_by(parsed: DataFrame, key: str | None) -> defaultdict[str | None, Census]:
+def take_census_by(framed: DataFrame, key: str | None) -> defaultdict[str | None, Census]:
     """A census for each value of the column ``key``, all taken in the same passes."""
-    documents = parsed.where("payload IS NOT NULL").selectExpr(
-        f"{quoted(key) if key else 'string(NULL)'} AS part",
-        f"payload NOT RLIKE {literal(_EMPTY_ARRAY)} AS unbroken",
-        "payload",
-        "doc",
-    )
-    # Merged types do not show null elements, so the few records that may have one are checked.
-    null_elements = (
-        f"IF(contains(payload, 'null') AND payload RLIKE {literal(_NULL_ELEMENT)}, doc, NULL)"
-    )
-    roots = documents.groupBy("part", "unbroken").agg(
-        F.expr("schema_of_variant_agg(doc) AS description"),
-        F.expr("count(doc) AS records"),
-        F.expr("count_if(doc IS NULL) AS malformed"),
-        F.expr(
-            f"bool_or({null_elements} IS NOT NULL AND {branch_counts(DOC)}.bad_elements > 0) "
-            "AS null_elements"
-        ),
-    )
+    payloads = _payloads(framed, key)
     censuses: defaultdict[str | None, Census] = defaultdict(Census)
     unsettled: set[Steps] = set()
-    with _case_sensitive_tasks(parsed.sparkSession):
-        for row in collect_bounded(roots, MAX_GROUPS, "groups to infer"):
+    with _case_sensitive_tasks(framed.sparkSession):
+        for row in collect_bounded(_roots(payloads), MAX_GROUPS, "groups to infer"):
             census = censuses[row.part]
             census.records += row.records
             census.malformed += row.malformed
             census.null_elements |= row.null_elements
             unsettled.update(census.note((), row.description, row.unbroken and row.records > 0))
-        while unsettled:
-            places, unsettled = list(unsettled), set()
-            for row in collect_bounded(_by_kind(documents, places), MAX_GROUPS, "mixed places"):
-                census = censuses[row.part]
-                unsettled.update(census.note(places[row.place], row.description, row.unbroken))
+        _settle(payloads, unsettled, censuses)
     return censuses
 
 
-def infer_schema(parsed: DataFrame) -> T.StructType:
+def infer_keys(framed: DataFrame, keys: Iterable[str]) -> Layout:
+    """The layout beneath just these root keys. The rest of each payload is skipped."""
+    censuses: defaultdict[str | None, Census] = defaultdict(Census)
+    with _case_sensitive_tasks(framed.sparkSession):
+        _settle(_payloads(framed, None), {(key,) for key in keys}, censuses)
+    return censuses[None].layout
+
+
+def infer_schema(framed: DataFrame) -> T.StructType:
     """The nested schema of all payloads, with keys as written, fit to be declared to a load."""
-    return take_census(parsed).layout.to_schema()
+    return take_census(framed).layout.to_schema()
 
 
-def _by_kind(documents: DataFrame, places: list[Steps]) -> DataFrame:
-    """The merged type of the objects, of the arrays and of each scalar type at these places."""
+def _payloads(framed: DataFrame, key: str | None) -> DataFrame:
+    accept_repeated_keys(framed.sparkSession)
+    return framed.where("payload IS NOT NULL").selectExpr(
+        f"{quoted(key) if key else 'string(NULL)'} AS part",
+        f"NOT {MAY_HAVE_EMPTY_ARRAY} AS unbroken",
+        "payload",
+    )
+
+
+def _settle(
+    payloads: DataFrame, unsettled: set[Steps], censuses: Mapping[str | None, Census]
+) -> None:
+    """Look into these places, and in further passes into any mixed places beneath them."""
+    while unsettled:
+        places, unsettled = list(unsettled), set()
+        for row in collect_bounded(_by_kind(payloads, places), MAX_GROUPS, "mixed places"):
+            census = censuses[row.part]
+            unsettled.update(census.note(places[row.place], row.description, row.unbroken))
+
+
+def _roots(payloads: DataFrame) -> DataFrame:
+    """The merged type of all records, and the counts of a census."""
+    # Merged types do not show null elements, so the few records that may have one are checked.
+    has_bad_element = f"doc IS NOT NULL AND {branch_counts(DOC)}.bad_elements > 0"
+    return (
+        with_column_once(payloads, "doc", parse_document())
+        .groupBy("part", "unbroken")
+        .agg(
+            F.expr("schema_of_variant_agg(doc) AS description"),
+            F.expr("count(doc) AS records"),
+            F.expr("count_if(doc IS NULL) AS malformed"),
+            F.expr(f"bool_or({MAY_HAVE_NULL_ELEMENT} AND {has_bad_element}) AS null_elements"),
+        )
+    )
+
+
+def _by_kind(payloads: DataFrame, places: list[Steps]) -> DataFrame:
+    """The merged type of the objects, of the arrays and of each scalar type at these places.
+
+    Only the root keys above the places are parsed.
+    """
+    keys = sorted({steps[0] for steps in places})
+    roots = read_payload(Layout(members=dict.fromkeys(keys, Layout(scalar=T.VariantType()))))
+    by_position = f"CAST({roots.sql} AS {ddl(number_fields(roots.data_type))})"
+    found = ", ".join(_values_at(Json(f"doc.c{keys.index(s[0])}"), s[1:]) for s in places)
     value = Json("value")
-    found = ", ".join(_values_at(DOC, steps) for steps in places)
     kind = (
         f"CASE WHEN {value.is_object} THEN 'OBJECT' WHEN {value.is_array} THEN 'ARRAY' "
         "ELSE schema_of_variant(value) END"
     )
     return (
-        documents.selectExpr("part", "unbroken", f"posexplode(array({found})) AS (place, found)")
+        with_column_once(payloads, "doc", by_position)
+        .selectExpr("part", "unbroken", f"posexplode(array({found})) AS (place, found)")
         .selectExpr("part", "unbroken", "place", "explode(found) AS value")
         .groupBy("part", "unbroken", "place", F.expr(kind))
         .agg(F.expr("schema_of_variant_agg(value) AS description"))

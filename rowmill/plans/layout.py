@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import types as T
 
@@ -74,6 +74,19 @@ class Layout:
     def only_arrays(self) -> bool:
         return self.element is not None and self.scalar is None and self.members is None
 
+    @property
+    def is_mixed(self) -> bool:
+        return sum(each is not None for each in (self.scalar, self.members, self.element)) > 1
+
+    @cached_property
+    def is_uniform(self) -> bool:
+        """Whether all values here and beneath are known to be of a single kind each."""
+        beneath = [member for _, member in self.items()] + [self.element] * bool(self.element)
+        return not (self.declared or self.is_mixed) and all(each.is_uniform for each in beneath)
+
+    def has_arrays(self) -> bool:
+        return self.element is not None or any(member.has_arrays() for _, member in self.items())
+
     def items(self) -> Iterable[tuple[str, Layout]]:
         return (self.members or {}).items()
 
@@ -142,7 +155,7 @@ class Layout:
         return T.StructType([T.StructField(k, t) for k, t in types.items() if t is not None])
 
     def _to_type(self) -> T.DataType | None:
-        if sum(each is not None for each in (self.scalar, self.members, self.element)) != 1:
+        if self.is_mixed or self == Layout():
             return T.StringType()
         if self.element is not None:
             element = self.element._to_type()

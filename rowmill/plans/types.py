@@ -1,7 +1,9 @@
-"""Widening column types so that values from different places or days fit one column."""
+"""Renaming nested types, and widening them so that values from several places fit one column."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import types as T
 
 from rowmill.functions.sql import literal, named_struct
@@ -20,6 +22,40 @@ def same_type(first: T.DataType, second: T.DataType) -> bool:
     return first.simpleString() == second.simpleString()
 
 
+def rename_fields(data_type: T.DataType, name: str, rule: Callable[[str, str], str]) -> T.DataType:
+    """The type of the value ``name`` with each field named ``rule(parent's name, own name)``.
+
+    The parent of an array's elements is the array. A cast to the result costs nothing per row.
+    """
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(rename_fields(data_type.elementType, name, rule), data_type.containsNull)
+    if not isinstance(data_type, T.StructType):
+        return data_type
+    return T.StructType(
+        [
+            T.StructField(rule(name, f.name), rename_fields(f.dataType, f.name, rule), f.nullable)
+            for f in data_type
+        ]
+    )
+
+
+def number_fields(data_type: T.DataType, deep: bool = True) -> T.DataType:
+    """The type with its fields named c0, c1, ..., which SQL can address whatever they were.
+
+    Without ``deep``, structs that lie directly in a struct keep the names of their own fields.
+    """
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(number_fields(data_type.elementType, deep), data_type.containsNull)
+    if not isinstance(data_type, T.StructType):
+        return data_type
+    fields = []
+    for position, field in enumerate(data_type):
+        stays = not deep and isinstance(field.dataType, T.StructType)
+        inner = field.dataType if stays else number_fields(field.dataType, deep)
+        fields.append(T.StructField(f"c{position}", inner, field.nullable))
+    return T.StructType(fields)
+
+
 def widen(first: T.DataType, second: T.DataType) -> T.DataType:
     """The type that holds both, by the rules of JSON inference.
 

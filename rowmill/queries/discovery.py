@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rowmill.operators import paths, sketches
 from rowmill.operators.flatten import TOLERANT, flatten_lines
+from rowmill.operators.framing import framed_lines
 from rowmill.operators.learning import cluster_shapes, held_out_accuracy, predict_labels
 from rowmill.operators.profile import profile_columns
 from rowmill.operators.records import parse_records
@@ -33,7 +34,7 @@ def payload_schema_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     The schema is also saved as JSON, which a later load takes as its declared schema.
     """
-    schema = infer_schema(_gateway_records(spark, sf_dir))
+    schema = infer_schema(framed_lines(read_log(spark, sf_dir, "gateway_log")))
     path = f"{scratch_folder(spark, 'schema')}/gateway_log.json"
     Files(spark, path).write_json(path, schema.jsonValue())
     log.info("schema saved as %s", path)

@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from rowmill.functions.documents import DOC, Json, integer_field, text_field
+from rowmill.functions.documents import DOC, Json
 from rowmill.functions.numbers import restore_numbers
 from rowmill.jobs.quarantine import recover_rejects
+from rowmill.operators.branch import branch_explode
 from rowmill.operators.documents import branch_json, prefixed_json, with_branches
-from rowmill.operators.expand import branch_records, flatten_branches
-from rowmill.operators.flatten import TOLERANT, flatten_lines
+from rowmill.operators.flatten import TOLERANT, expand_records, flatten_lines, parse_by_plan
 from rowmill.operators.framing import framed_lines
 from rowmill.operators.paths import flat_cells
-from rowmill.operators.records import parse_payloads, parse_records
+from rowmill.operators.records import parse_fields, parse_records
 from rowmill.plans.columns import RowPlan
-from rowmill.plans.inference import take_census
+from rowmill.plans.inference import infer_keys
 from rowmill.plans.layout import Layout
+from rowmill.plans.reading import read_value
 from rowmill.session import scratch_folder
 from rowmill.sources.json_rows import read_json_rows, write_json_rows
 from rowmill.sources.tables import read_log
@@ -56,23 +56,26 @@ def frame_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def reject_line_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The action lines with too many fields, and whether each is a good record after all."""
     lines = read_log(spark, sf_dir, "action_log")
-    return recover_rejects(lines, scratch_folder(spark, "recovery")).select(
-        "line_id", "serialNumber", "bizCode", "payload", "recovered", text_field("userId")
-    )
+    examined = recover_rejects(lines, scratch_folder(spark, "recovery"), "userId string")
+    return examined.select("line_id", "serialNumber", "bizCode", "payload", "recovered", "userId")
 
 
 def lenient_payload_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Typed root fields of each framed order line; NULL where its payload does not parse."""
-    return parse_payloads(framed_lines(read_log(spark, sf_dir, "order_log"))).select(
+    schema = (
+        "orderNo string, status string, ts bigint, note string, "
+        "client struct<geo: struct<region: string>>"
+    )
+    return parse_fields(framed_lines(read_log(spark, sf_dir, "order_log")), schema).select(
         "line_id",
-        F.col("doc").isNotNull().alias("parsed"),
+        "parsed",
         "serialNumber",
         "bizCode",
-        text_field("orderNo"),
-        text_field("status"),
-        integer_field("ts"),
-        text_field("note"),
-        text_field("client", "geo", "region"),
+        "orderNo",
+        "status",
+        "ts",
+        "note",
+        "client.geo.region",
     )
 
 
@@ -96,37 +99,38 @@ def flat_cells_long(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def mixed_shape_explode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ``result`` of each gateway call, expanded by its own shape: array, object or scalar."""
-    outcome = Layout.of("code bigint, msg string")
-    result = Layout(scalar=T.StringType(), members=outcome.members, element=outcome)
-    shape = F.expr(
-        f"decode({DOC['result'].kind}, 'array', 'array', 'object', 'object', "
-        "'null', 'none', NULL, 'none', 'scalar')"
-    )
     records = parse_records(read_log(spark, sf_dir, "gateway_log"), exact_numbers=True)
-    plan = RowPlan(Layout(members={"result": result}))
-    rows = flatten_branches(
-        branch_records(records.withColumn("shape", shape), plan, keep=["line_id", "shape"])
+    result, outcome = DOC["result"], Layout.of("code bigint, msg string")
+    shape = (
+        f"CASE WHEN {result.is_array} THEN 'array' WHEN {result.is_object} THEN 'object' "
+        f"WHEN {result.is_filled} THEN 'scalar' ELSE 'none' END"
+    )
+    typed = records.selectExpr(
+        "line_id",
+        f"{shape} AS shape",
+        f"{read_value(result, Layout(element=outcome)).sql} AS elements",
+        f"{read_value(result, outcome).sql} AS object",
+        f"IF(shape = 'scalar', {result.text}, NULL) AS scalar",
     )
-    texts = ["result", "result_msg", "result_result_msg"]
-    return rows.withColumns({name: restore_numbers(F.col(name)) for name in texts}).select(
+    return branch_explode(typed, on_bad_element="skip").select(
         "line_id",
         "shape",
-        "result",
-        "result_code",
-        "result_msg",
-        "result_result_code",
-        "result_result_msg",
+        restore_numbers(F.col("scalar")).alias("result"),
+        F.col("code").alias("result_code"),
+        restore_numbers(F.col("msg")).alias("result_msg"),
+        F.col("object.code").alias("result_result_code"),
+        restore_numbers(F.col("object.msg")).alias("result_result_msg"),
     )
 
 
 def shared_column_widening(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Offers at the root and inside bundles, in shared columns that are wide enough for both."""
-    keys = ("offers", "bundles")
-    records = parse_records(read_log(spark, sf_dir, "gateway_log"))
-    records = records.where(" OR ".join(DOC[key].is_array for key in keys))
-    layout = take_census(records).layout.with_hints(Layout.of(OFFER_HINTS), add_missing=True)
-    plan = RowPlan(layout.without(layout.members.keys() - keys))
-    rows = branch_records(records, plan, keep=["line_id"])
+    framed, hints = framed_lines(read_log(spark, sf_dir, "gateway_log")), Layout.of(OFFER_HINTS)
+    layout = infer_keys(framed, hints.members).with_hints(hints, add_missing=True)
+    options = TOLERANT.but(normalise=False)
+    records = parse_by_plan(framed, RowPlan(layout), options)
+    offering = records.where("doc.offers IS NOT NULL OR doc.bundles IS NOT NULL")
+    rows = expand_records(offering, options, keep=["line_id"])
     return rows.select("line_id", "bundles_name", "offers_id", "offers_fee")
 
 
@@ -140,7 +144,8 @@ def odd_key_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 def menu_tree_leaves(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A row per leaf of each menu tree, at any depth, with the values that it inherits."""
     records = parse_records(read_log(spark, sf_dir, "menu_log"))
-    leaves = with_branches(records.select("*", text_field("menuId")), keep=["line_id", "menuId"])
+    named = records.withColumn("menuId", F.expr(DOC["menuId"].text))
+    leaves = with_branches(named, keep=["line_id", "menuId"])
     node = {key: Json(f"cells['nodes_{key}']") for key in ("id", "title", "badge")}
     return leaves.selectExpr(
         "line_id",

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rowmill.functions.documents import text_field
+from rowmill.functions.documents import DOC, MAY_GIVE_NO_ROW, MAY_HAVE_BAD_ELEMENT
 from rowmill.operators.fanout import with_branch_counts, with_fanout
-from rowmill.operators.flatten import TOLERANT, plan_rows
+from rowmill.operators.flatten import TOLERANT, parse_by_plan, plan_rows
 from rowmill.operators.framing import framed_lines
-from rowmill.operators.records import parse_payloads, parse_records
+from rowmill.operators.records import only_records, parse_fields, parse_payloads
 from rowmill.plans.inference import take_census
 from rowmill.sources.tables import read_log, read_logs_together
 
@@ -19,17 +20,25 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def rowless_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The valid orders that give no row, because their arrays are empty or hold no objects."""
-    records = with_branch_counts(parse_records(read_log(spark, sf_dir, "order_log")))
-    return records.where("branch_rows = 0").select(
-        "line_id", F.col("folder").alias("dt"), "serialNumber", text_field("orderNo"), "empty_arrays"
+    suspects = framed_lines(read_log(spark, sf_dir, "order_log")).where(MAY_GIVE_NO_ROW)
+    return (
+        with_branch_counts(parse_payloads(suspects))
+        .where("branch_rows = 0")
+        .selectExpr(
+            "line_id",
+            "folder AS dt",
+            "serialNumber",
+            f"{DOC['orderNo'].text} AS orderNo",
+            "empty_arrays",
+        )
     )
 
 
 def load_blocking_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lines of all logs that make a strict load fail, with their files and the reason."""
-    parsed = parse_payloads(framed_lines(read_logs_together(spark, sf_dir, ALL_LOGS)))
+    checked = parse_fields(framed_lines(read_logs_together(spark, sf_dir, ALL_LOGS)), T.StructType())
     return (
-        with_branch_counts(parsed)
+        with_branch_counts(parse_payloads(checked.where(f"NOT parsed OR {MAY_HAVE_BAD_ELEMENT}")))
         .where("doc IS NULL OR bad_elements > 0")
         .selectExpr(
             "log_name",
@@ -44,10 +53,11 @@ def load_blocking_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_fanout_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many flat rows an order typically becomes, per business code, to size a load."""
-    records = parse_records(read_log(spark, sf_dir, "order_log"))
+    framed = framed_lines(read_log(spark, sf_dir, "order_log"))
+    plan = plan_rows(take_census(framed), TOLERANT)
     quantiles = F.percentile_approx("flat_rows", list(QUANTILES.values()), accuracy=10_000)
     return (
-        with_fanout(records, plan_rows(take_census(records), TOLERANT))
+        with_fanout(only_records(parse_by_plan(framed, plan, TOLERANT, fields=())))
         .groupBy("bizCode")
         .agg(
             F.count("*").alias("records"),

@@ -9,16 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowmill.functions.documents import DOC, integer_field, text_field
 from rowmill.functions.text import integer_text
 from rowmill.operators.aggregates import row_count, summarise, valid_sum
+from rowmill.operators.branch import branch_explode
 from rowmill.operators.chains import chain_roots
-from rowmill.operators.expand import branch_records
-from rowmill.operators.records import once_per_record, parse_records
+from rowmill.operators.records import once_per_record, read_records
+from rowmill.operators.rename import prefix_rename
 from rowmill.operators.sketches import heavy_tokens
-from rowmill.plans.columns import RowPlan
-from rowmill.plans.layout import Layout
-from rowmill.queries.payloads import ACTION
 from rowmill.session import scratch_folder
 from rowmill.sources.dated_table import DatedTable
 from rowmill.sources.tables import read_log, read_table
@@ -26,14 +23,16 @@ from rowmill.sources.tables import read_log, read_table
 # The steps of a campaign, and the report's name for the users that reached each.
 CAMPAIGN_STEPS = {"push": "pushed_users", "read": "read_users", "click": "click_users"}
 
-PRICED_LOTS = "items array<struct<sku: bigint, price: double, lots: array<struct<qty: bigint>>>>"
+PRICED_LOTS = """
+    orderNo string, status string, client struct<geo: struct<region: string>>,
+    items array<struct<sku: bigint, price: double, lots: array<struct<qty: bigint>>>>
+"""
 
 OFFER_EXPOSURE = """
     WITH per_user AS (
         SELECT bizCode, slots_offer, userId,
             count(*) AS showings, sum(double(slots_pos)) AS pos_sum, count(slots_pos) AS positions
-        FROM flat_action_log
-        WHERE depth = 1
+        FROM offer_showings
         GROUP BY ALL
     )
     SELECT coalesce(category, 'unknown') AS category, slots_offer AS offer,
@@ -44,21 +43,20 @@ OFFER_EXPOSURE = """
 """
 
 
-def _records(spark: SparkSession, sf_dir: str, log_name: str) -> DataFrame:
-    return parse_records(read_log(spark, sf_dir, log_name))
+def _records(spark: SparkSession, sf_dir: str, log_name: str, schema: str) -> DataFrame:
+    return read_records(read_log(spark, sf_dir, log_name), schema)
 
 
 def daily_biz_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Orders, amounts and label counts per day and business code, stored as a dated table."""
-    orders = _records(spark, sf_dir, "order_log").select(
-        F.col("folder").alias("dt"), "bizCode", text_field("amount"), text_field("labels")
-    )
+    orders = _records(spark, sf_dir, "order_log", "amount string, labels string")
     measures = {
         "records": row_count(),
         "amount_sum": valid_sum("amount"),
         "bad_amounts": (F.sum, integer_text(F.col("amount")).isNull().cast("int")),
     }
-    report = summarise(orders, ["dt", "bizCode"], {"label_counts": "labels"}, measures)
+    report = summarise(orders, ["folder", "bizCode"], {"label_counts": "labels"}, measures)
+    report = report.withColumnRenamed("folder", "dt")
     table = DatedTable(spark, scratch_folder(spark, "report"), "daily_biz_summary")
     table.replace_dates(report)
     return table.scan(report.schema)
@@ -66,10 +64,10 @@ def daily_biz_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def user_topic_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's time spent, and how often each action and topic occurs. Copies count once."""
-    fields = map(text_field, ["userId", "stayMs", "action", "topics"])
-    actions = once_per_record(_records(spark, sf_dir, "action_log"), *fields, integer_field("ts"))
+    schema = "userId string, stayMs string, action string, topics string, ts bigint"
+    actions = _records(spark, sf_dir, "action_log", schema).where("userId IS NOT NULL")
     return summarise(
-        actions.where("userId IS NOT NULL"),
+        once_per_record(actions, "userId", "stayMs", "action", "topics", "ts"),
         ["userId"],
         {"action_counts": "action", "topic_counts": "topics"},
         {"records": row_count(), "stay_ms": valid_sum("stayMs"), "last_ts": (F.max, F.col("ts"))},
@@ -78,16 +76,15 @@ def user_topic_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_heavy_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The topics with at least 0.2% of all occurrences, without counting the whole vocabulary."""
-    topics = _records(spark, sf_dir, "action_log").select(text_field("topics"))
-    return heavy_tokens(topics, "topics", share=0.002)
+    return heavy_tokens(_records(spark, sf_dir, "action_log", "topics string"), "topics", share=0.002)
 
 
 def campaign_read_click_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pushes, reads and clicks per campaign, with their users and the click rate."""
-    fields = map(text_field, ["campaign", "action", "userId"])
+    actions = _records(spark, sf_dir, "action_log", "campaign string, action string, userId string")
+    steps = actions.where(F.col("campaign").isNotNull() & F.col("action").isin(*CAMPAIGN_STEPS))
     per_user = (
-        once_per_record(_records(spark, sf_dir, "action_log"), *fields)
-        .where(F.col("campaign").isNotNull() & F.col("action").isin(*CAMPAIGN_STEPS))
+        once_per_record(steps, "campaign", "action", "userId")
         .groupBy("campaign", "userId")
         .agg(*(F.count_if(F.col("action") == step).alias(step) for step in CAMPAIGN_STEPS))
     )
@@ -107,11 +104,9 @@ def sku_quantity_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Only items and their lots are expanded, so no other array can count a lot twice.
     """
-    items, _ = RowPlan(Layout.of(PRICED_LOTS), prefix=False).read(DOC, "items")
-    paid = _records(spark, sf_dir, "order_log").where(f"{DOC['status'].text} = 'paid'")
-    fields = [text_field("client", "geo", "region"), text_field("orderNo")]
+    paid = _records(spark, sf_dir, "order_log", PRICED_LOTS).where("status = 'paid'")
     lots = (
-        once_per_record(paid, *fields, F.expr(items).alias("items"))
+        once_per_record(paid, "client.geo.region", "orderNo", "items")
         .select("region", "orderNo", F.inline("items"))
         .withColumn("lot", F.explode("lots"))
         .where("lot IS NOT NULL")
@@ -127,23 +122,20 @@ def sku_quantity_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
 def offer_exposure_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each offer was shown per business category, in SQL on the flattened action log.
 
-    The flat rows stay available as the view ``flat_action_log``. Spark broadcasts the dictionary
+    The flat rows stay available as the view ``offer_showings``. Spark broadcasts the dictionary
     only if its measured size allows.
     """
-    plan = RowPlan(Layout.of(ACTION))
-    records = _records(spark, sf_dir, "action_log")
-    rows = branch_records(records, plan, ["serialNumber", "bizCode"], depth_column="depth")
-    rows.createOrReplaceTempView("flat_action_log")
+    schema = "userId string, slots array<struct<pos: bigint, offer: string>>"
+    actions = _records(spark, sf_dir, "action_log", schema).where("slots IS NOT NULL")
+    shown = prefix_rename(actions.select("serialNumber", "bizCode", "userId", "slots"))
+    branch_explode(shown, on_bad_element="skip").createOrReplaceTempView("offer_showings")
     return spark.sql(OFFER_EXPOSURE, codes=read_table(spark, sf_dir, "biz_codes"))
 
 
 def request_response_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Requests and responses paired by serial number: latency, return code and lost halves."""
-    calls = (
-        _records(spark, sf_dir, "gateway_log")
-        .select("*", text_field("kind"), integer_field("ts"), text_field("retCode"))
-        .where("serialNumber <> '' AND kind IN ('req', 'rsp')")
-    )
+    records = _records(spark, sf_dir, "gateway_log", "kind string, ts bigint, retCode string")
+    calls = records.where("serialNumber <> '' AND kind IN ('req', 'rsp')")
 
     def first(kind: str) -> Column:
         in_order = F.struct(F.col("ts").isNull(), "ts", "line_id", "bizCode", "retCode")
@@ -172,12 +164,10 @@ def request_response_match(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def call_chain_roots(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each gateway call, the call that started its chain, however far up that is."""
-    requests = _records(spark, sf_dir, "gateway_log").where(
-        f"serialNumber <> '' AND {DOC['kind'].text} = 'req'"
-    )
     links = (
-        requests.select(F.col("serialNumber").alias("node"), "line_id", text_field("parentSerial"))
-        .groupBy("node")
+        _records(spark, sf_dir, "gateway_log", "kind string, parentSerial string")
+        .where("serialNumber <> '' AND kind = 'req'")
+        .groupBy(F.col("serialNumber").alias("node"))
         .agg(F.expr("nullif(min_by(parentSerial, line_id), '') AS parent"))
     )
     return chain_roots(links).toDF(

@@ -8,41 +8,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from rowmill.functions.documents import DOC, integer_field, text_field
-from rowmill.functions.sql import named_struct
 from rowmill.jobs.incremental import (
     OrderState,
     UsageSummary,
     append_new_records,
     load_by_event_date,
 )
-from rowmill.operators.records import parse_records
-from rowmill.plans.inference import take_census_by
-from rowmill.plans.layout import Layout
-from rowmill.plans.reuse import cached, distinct_dates
+from rowmill.jobs.nightly import store_with_own_types
+from rowmill.operators.records import read_records
+from rowmill.plans.reuse import distinct_dates
 from rowmill.session import scratch_folder, side_by_side
 from rowmill.sources.dated_table import DatedTable
 from rowmill.sources.tables import log_dates, read_log, read_table
 
-CALL_FIELDS = {
-    "kind": DOC["kind"],
-    "legacyFlag": DOC["legacyFlag"],
-    "retCode": DOC["retCode"],
-    "head_head_sdk": DOC["head"]["sdk"],
-}
-
 
 def event_date_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store actions under the date they happened, and count them by that date and their folder."""
     table = DatedTable(spark, scratch_folder(spark, "by-event-date"), "action_log")
     lines, folders = read_log(spark, sf_dir, table.name), log_dates(spark, sf_dir, table.name)
-    texts = map(text_field, ["userId", "action", "campaign", "stayMs", "topics"])
-    fields = [integer_field("ts"), *texts]
+    schema = "ts bigint, userId string, action string, campaign string, stayMs string, topics string"
 
     def load(folder: str) -> None:
-        load_by_event_date(lines.where(F.col("folder") == folder), table, folder, fields)
+        load_by_event_date(lines.where(F.col("folder") == folder), table, folder, schema)
 
     for batch in (folders, folders[-1:]):
         side_by_side(spark, load, batch)
@@ -56,44 +44,24 @@ def event_date_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 def evolving_table_readback(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store each day's calls with that day's own columns and types, then read all days as one."""
     table = DatedTable(spark, scratch_folder(spark, "evolving"), "gateway_log")
-    chosen = named_struct((name, place.value) for name, place in CALL_FIELDS.items())
-    calls = (
-        parse_records(read_log(spark, sf_dir, table.name))
-        .selectExpr("line_id", "folder", f"to_variant_object({chosen}) AS doc")
-        .withColumn("payload", F.to_json("doc"))
+    schema = "kind variant, legacyFlag variant, retCode variant, head struct<sdk: variant>"
+    calls = read_records(read_log(spark, sf_dir, table.name), schema).selectExpr(
+        "folder AS dt", "line_id", "kind", "legacyFlag", "retCode", "head.sdk AS head_head_sdk"
     )
-    with cached(calls):
-        censuses = take_census_by(calls, "folder")
-
-        def store(date: str) -> None:
-            columns = [
-                f"{DOC[name].cast(_stored_type(seen))} AS {name}"
-                for name, seen in censuses[date].layout.items()
-                if seen != Layout()
-            ]
-            day = calls.where(F.col("folder") == date)
-            table.replace(date, day.selectExpr("line_id", *columns))
-
-        side_by_side(spark, store, list(censuses))
+    store_with_own_types(calls, table)
     return table.read(
         "line_id bigint, dt string, kind string, legacyFlag boolean, retCode string, "
         "head_head_sdk bigint"
     )
 
 
-def _stored_type(seen: Layout) -> str:
-    """Integers and booleans keep their type. Anything else, mixed types included, is text."""
-    exact = seen in (Layout(scalar=T.LongType()), Layout(scalar=T.BooleanType()))
-    return seen.scalar.simpleString() if exact else "string"
-
-
 def resent_safe_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append each day's orders, without the lines that were sent again and are stored already."""
     table = DatedTable(spark, scratch_folder(spark, "once"), "order_log")
     lines, dates = read_log(spark, sf_dir, table.name), log_dates(spark, sf_dir, table.name)
-    fields = [text_field("orderNo"), text_field("status")]
+    schema = "orderNo string, status string"
     for date in dates + dates[-1:]:
-        append_new_records(lines.where(F.col("folder") == date), table, date, fields)
+        append_new_records(lines.where(F.col("folder") == date), table, date, schema)
     return table.scan(
         "line_id bigint, dt string, serialNumber string, bizCode string, orderNo string, "
         "status string"

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rowmill.operators.flatten import FlattenOptions, flatten_dated
 from rowmill.operators.framing import STANDARD, framed_lines
-from rowmill.operators.records import only_records, parse_payloads, record_digest
+from rowmill.operators.records import parse_fields, record_digest
 from rowmill.sources.dated_table import storable
 from rowmill.streaming.control import start
 
@@ -44,9 +45,12 @@ def start_append(
 
 
 def start_first_copies(
-    lines: DataFrame, output_dir: str, fields: Sequence[Column] = (), every: str | None = None
+    lines: DataFrame,
+    output_dir: str,
+    schema: T.StructType | str = T.StructType(),
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Append each record, with its payload and ``fields``, the first time that it is seen.
+    """Append each record, with its fields and the root keys in ``schema``, when first seen.
 
     A copy may come at any time, so nothing expires. The state holds only 32-byte digests, and on
     disk. Copies are thinned out per input split before they meet, so a line that is resent
@@ -59,7 +63,7 @@ def start_first_copies(
         .dropDuplicates(["digest", "salt"])
         .dropDuplicates(["digest"])
     )
-    rows = only_records(parse_payloads(firsts)).select(*STANDARD.header, "payload", *fields)
+    rows = parse_fields(firsts.drop("digest", "salt"), schema).where("parsed").drop("parsed")
     # A query copies the session's settings when it starts, so the choice does not outlast that.
     settings = lines.sparkSession.conf
     before = settings.get(_STATE_STORE)

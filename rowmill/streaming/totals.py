@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowmill.functions.dates import DAY_MS, hour_start
-from rowmill.functions.documents import integer_field, text_field
 from rowmill.functions.trees import PATH
 from rowmill.operators.aggregates import bad_integers, explode_tokens, int_sum
 from rowmill.operators.paths import count_records
-from rowmill.operators.records import parse_records
+from rowmill.operators.records import parse_records, read_records
 from rowmill.operators.walk import walk_values
 from rowmill.sources.snapshots import SnapshotTable
 from rowmill.streaming.control import start
@@ -75,8 +74,7 @@ def _count_tokens(usage: DataFrame) -> DataFrame:
 
 def _sum_hours(lines: DataFrame) -> DataFrame:
     return (
-        parse_records(lines)
-        .select("bizCode", integer_field("ts"), text_field("stayMs"))
+        read_records(lines, "ts bigint, stayMs string")
         .where("ts IS NOT NULL")
         .groupBy(hour_start(F.col("ts")).alias("hour_start"), "bizCode")
         .agg(
