@@ -18,7 +18,9 @@ LENIENT_OPTIONS = (
 
 # Quick tests on the text of ``payload``. They can be true by mistake, but never false.
 MAY_HAVE_EMPTY_ARRAY = r"(payload RLIKE r'\[\s*+\]')"
-MAY_HAVE_NULL_ELEMENT = r"(contains(payload, 'null') AND payload RLIKE r'[\[,]\s*+null\s*+[\],]')"
+MAY_HAVE_NULL_AMONG_OBJECTS = (
+    r"(contains(payload, 'null') AND payload RLIKE r'(?:\[|\}\s*+,)\s*+null\s*+(?:\]|,\s*+[{n])')"
+)
 MAY_HAVE_BAD_ELEMENT = r"""(payload RLIKE r'\[\s*+[^{\]]|\}\s*+,\s*+(?!\{|"\w++":)')"""
 MAY_GIVE_NO_ROW = r"(payload RLIKE r'\[\s*+[^{]')"
 
@@ -68,10 +70,6 @@ class Json:
         """A string decoded, or any other value as JSON text."""
         return self.cast("string")
 
-    @property
-    def integer(self) -> str:
-        return self.checked(T.LongType())
-
     @property
     def members(self) -> str:
         return self.cast("map<string,variant>")
@@ -102,34 +100,13 @@ class Json:
     def is_array(self) -> str:
         return f"({self.length} IS NOT NULL)"
 
-    @property
-    def scalar_kind(self) -> str:
-        """The kind of a value that is known to be neither an object nor an array."""
-        place = f"find_in_set(schema_of_variant({self.value}), 'STRING,BOOLEAN,VOID')"
-        return f"get(array('number', 'string', 'boolean', 'null'), {place})"
-
-    @property
-    def kind(self) -> str:
-        """The JSON kind: object, array, number, string, boolean or null."""
-        return (
-            f"CASE WHEN {self.is_object} THEN 'object' WHEN {self.is_array} THEN 'array' "
-            f"ELSE {self.scalar_kind} END"
-        )
 
-
-DOC = Json("doc")
-SCALAR_KINDS = ("string", "number", "boolean")
-
-
-def parse_document(text: str = "payload") -> str:
-    """SQL for the column ``payload`` as a VARIANT; NULL unless it is exactly one JSON object.
-
-    ``text`` may be SQL that rewrites the payload first.
-    """
+def parse_document() -> str:
+    """SQL for the column ``payload`` as a VARIANT; NULL unless it is exactly one JSON object."""
     # Spark stops reading after the first value, so text after the object would go unnoticed.
     # In an array that must end with the payload's own hash, it cannot.
     seal = "xxhash64(payload)"
-    array = f"concat('[', {text}, ',', {seal}, ']')"
+    array = f"concat('[', payload, ',', {seal}, ']')"
     document, last = Json("get(sealed, 0)"), Json("get(sealed, 1)")
     whole = f"{last.cast('bigint')} = {seal} AND {document.is_object}"
     return bind(

@@ -1,8 +1,8 @@
-"""Keeping every digit of JSON numbers, for exports that must not change a value.
+"""Reading JSON numbers as the text that they were written as.
 
-VARIANT holds numbers of more than 38 digits, and all with an exponent, as doubles, and forgets
-trailing fraction zeros. ``protect_numbers`` turns just those into marked strings before a payload
-is parsed. The other functions take the marks off again.
+Spark's parser holds numbers of more than 38 digits, and all with an exponent, as doubles, and
+forgets trailing fraction zeros. ``protect_numbers`` turns just those into marked strings before a
+payload is parsed, and ``restore_numbers`` takes the marks off again.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rowmill.functions.sql import MARK, literal
+from rowmill.functions.sql import MARK
 
 _QUOTED = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
@@ -19,35 +19,13 @@ _FRAGILE_VALUE = rf"{_WOULD_CHANGE}{_NUMBER}(?=\s*+[,\]}}])"
 _OTHER_TOKEN = rf"""{_QUOTED}|[\s:,\[\]{{}}]++|(?!{_FRAGILE_VALUE})[^\s:,\[\]{{}}"']++"""
 _UP_TO_FRAGILE_VALUE = rf"\G((?:{_OTHER_TOKEN})*+)({_NUMBER})"
 
-# An exponent of up to four digits is written out; a longer one would fill megabytes with zeros.
-_SCIENTIFIC = r"^(-?)(\d+)\.?(\d*)(?:[eE]([-+]?0*\d{1,4}))?\z"
 
-
-def protect_numbers(json_text: str) -> str:
-    """SQL for the JSON text with its fragile numbers replaced by marked strings."""
-    marked = literal(f'$1"{MARK}$2"')
-    return f"regexp_replace({json_text}, {literal(_UP_TO_FRAGILE_VALUE)}, {marked})"
-
-
-def is_protected(text: Column) -> Column:
-    """Whether a decoded string stands for a number."""
-    return text.startswith(MARK) & text.rlike(rf"^{MARK}{_NUMBER}\z")
+def protect_numbers(json_text: Column) -> Column:
+    """JSON text with its fragile numbers replaced by marked strings."""
+    return F.regexp_replace(json_text, _UP_TO_FRAGILE_VALUE, f'$1"{MARK}$2"')
 
 
 def restore_numbers(text: Column) -> Column:
     """A decoded scalar, or JSON text, with protected numbers as they were written."""
     restored = F.regexp_replace(text, rf'^{MARK}({_NUMBER})\z|"{MARK}({_NUMBER})"', "$1$2")
     return F.when(text.contains(MARK), restored).otherwise(text)
-
-
-def plain_decimal(number: Column) -> Column:
-    """Number text without exponent or needless zeros: 1.50e3 is 1500, and 25e-3 is 0.025."""
-    sign, whole, fraction, exponent = (
-        F.regexp_extract(number, _SCIENTIFIC, group) for group in (1, 2, 3, 4)
-    )
-    shift = F.coalesce(exponent.try_cast("int"), F.lit(0))
-    digits = F.concat(F.repeat(F.lit("0"), -shift), whole, fraction, F.repeat(F.lit("0"), shift))
-    pointed = F.overlay(digits, F.lit("."), F.length(whole) + F.greatest(shift, F.lit(0)) + 1, 0)
-    trimmed = F.regexp_replace(F.rtrim(pointed, F.lit("0")), r"^0+(?=\d)|\.\z", "")
-    signed = F.regexp_replace(F.concat(sign, trimmed), r"^-0\z", "0")
-    return F.when(number.rlike(_SCIENTIFIC), signed).otherwise(number)

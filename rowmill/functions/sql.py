@@ -62,9 +62,3 @@ def all_of(conditions: Iterable[str]) -> str:
 def named_struct(fields: Iterable[tuple[str, str]]) -> str:
     """A struct from (name, value) pairs."""
     return "named_struct(" + ", ".join(f"{literal(name)}, {sql}" for name, sql in fields) + ")"
-
-
-def without_keys(mapping: str, keys: Iterable[str]) -> str:
-    """A map without the entries that have these keys."""
-    listed = ", ".join(map(literal, keys))
-    return f"map_filter({mapping}, (key, value) -> key NOT IN ({listed}))" if listed else mapping

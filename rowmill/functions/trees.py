@@ -1,227 +1,252 @@
-"""Expressions that visit a whole document without knowing its layout or depth.
+"""Recursion over documents of unknown layout and depth, which SQL cannot express.
 
-SQL has no recursion inside a row, but ``aggregate`` is a loop. Each turn replaces one level of
-the tree by the next, so one expression of fixed size serves documents of any depth, in the JVM,
-in batch and in streaming queries alike.
+``per_document`` turns one of the small functions here into a column, evaluated in Arrow batches.
+Spark does the exploding, grouping and writing around it. Ordinary loads, whose layout is known by
+the time they expand rows, do not come here.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from rowmill.functions.documents import Json
-from rowmill.functions.sql import bind, named_struct, without_keys
-
-# ``aggregate`` cannot stop early, so levels are taken in growing strides, and a finished document
-# skips the remaining strides whole. They add up to more than the 1,000 levels that the JSON
-# parser accepts.
-_STRIDES = "array(2, 2, 6, 24, 96, 896)"
-
-NODE = Json("node.value")
-
-
-def fold_levels(root: str, children: str, start: str, gather: str) -> str:
-    """Fold a tree from the top, one level at a time.
-
-    ``children`` gives the array of nodes beneath ``node``. ``gather`` combines ``state.found``,
-    which begins as ``start``, with the array of nodes ``state.level``.
-    """
-    next_level = f"flatten(transform(state.level, node -> {children}))"
-    turn = f"IF(size(state.level) = 0, state, struct({gather} AS found, {next_level} AS level))"
-    stride = f"aggregate(array_repeat(0, stride), reached, (state, turn) -> {turn})"
-    return (
-        f"aggregate({_STRIDES}, struct({start} AS found, array({root}) AS level), "
-        f"(reached, stride) -> IF(size(reached.level) = 0, reached, {stride}), "
-        "reached -> reached.found)"
-    )
-
-
-@dataclass(frozen=True)
-class Track:
-    """Something that each value knows about its place, derived from what its parent knows.
-
-    ``member`` and ``element`` are SQL for a value in an object and in an array. They see the
-    parent's tracks as fields of ``node``, the value's key as ``child.key`` and its position,
-    from 0, as ``index``.
-    """
-
-    name: str
-    root: str
-    member: str
-    element: str
-
-    @property
-    def step(self) -> str:
-        return f"IF(child.key IS NULL, {self.element}, {self.member})"
-
-
-def _prefixed(parent_key: str, key: str) -> str:
-    return f"IF({parent_key} = '', {key}, concat({parent_key}, '_', {key}))"
-
-
-_KEY = Track("key", "''", "child.key", "node.key")
-_PREFIXED_KEY = _prefixed("node.key", "child.key")
-
-# Keys joined by slashes, with [] for array elements: items[]/lots[]/qty. The root has none.
-PATH = (
-    Track("path", "string(NULL)", "concat_ws('/', node.path, child.key)", "node.path || '[]'"),
-)
-
-# The index in each array on the way, joined by commas.
-POSITIONS = (
-    Track(
-        "positions",
-        "''",
-        "node.positions",
-        "concat(node.positions, IF(node.positions = '', '', ','), string(index))",
-    ),
+import json
+import re
+import sys
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
+from decimal import Decimal
+from json.encoder import encode_basestring
+from types import NoneType
+from typing import Any
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
+
+from rowmill.functions.sql import column
+
+# The functions travel with their tasks, so executors do not need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+Document = dict[str, Any]
+
+# Results can be far larger than their payloads, so they are handed back in small batches.
+_PAYLOADS_PER_BATCH = 1000
+_MAX_NESTING = 20_000
+# A longer exponent stays as it is, since it would fill megabytes with zeros.
+_MAX_EXPONENT_DIGITS = 4
+
+_STRING_OR_BARE_KEY = re.compile(
+    r""""((?:[^"\\]|\\.)*+)"|'((?:[^'\\]|\\.)*+)'|(?<![\w$@#*+-])([\w$@#*+-]++)(?=\s*+:)"""
 )
-
-# The column that a load gives the value. ``nesting`` counts the keys since the last object that
-# the load branches at, because only those keys are part of the name.
-FLAT_NAME = (
-    _KEY,
-    Track("nesting", "0", "node.nesting + 1", "IF(node.nesting > 1, node.nesting, 0)"),
-    Track(
-        "flat_name",
-        "''",
-        f"IF(node.nesting = 0, '', node.flat_name || '_') || replace({_PREFIXED_KEY}, '.', '_')",
-        "node.flat_name",
-    ),
-)
-
-
-def entries(members: str, elements: str) -> str:
-    """The members or else the elements as an array of (key, value). Elements have a NULL key."""
-    keyless = f"CAST(arrays_zip(array(), {elements}) AS array<struct<key:string,value:variant>>)"
-    return f"coalesce(map_entries({members}), {keyless})"
+_QUOTE_OR_ESCAPE = re.compile(r'"|\\.')
+_REQUOTED = {'"': '\\"', "\\'": "'"}
+_LONE_SURROGATE = re.compile(r"\\\\|\\ud[89ab]..\\ud[c-f]..|(\\ud[89a-f][\da-f]{2})", re.IGNORECASE)
 
 
-def root_node(document: Json, tracks: Sequence[Track]) -> str:
-    """The node of a whole document: a struct of its tracks and its ``value``."""
-    return named_struct([*((t.name, t.root) for t in tracks), ("value", document.value)])
+class Fraction(str):
+    """A number with a fraction or an exponent, kept as it was written."""
 
 
-def describe_nodes(
-    root: str, tracks: Sequence[Track], description: str, distinct: bool = False
-) -> str:
-    """An array with the ``description`` of each ``node`` beneath the node ``root``, and of it."""
-    child = named_struct([*((t.name, t.step) for t in tracks), ("value", "child.value")])
-    children = f"transform({entries(NODE.members, NODE.elements)}, (child, index) -> {child})"
-    found = f"concat(state.found, transform(state.level, node -> {description}))"
-    return fold_levels(
-        root,
-        children=f"coalesce({children}, array())",
-        start=f"transform(array_repeat({root}, 0), node -> {description})",
-        gather=f"array_distinct({found})" if distinct else found,
-    )
+_KINDS = {
+    dict: "object",
+    list: "array",
+    str: "string",
+    int: "number",
+    Fraction: "number",
+    bool: "boolean",
+    NoneType: "null",
+}
 
 
-def path_set(document: Json) -> str:
-    """The sorted, distinct paths at which a document holds any value."""
-    paths = describe_nodes(root_node(document, PATH), PATH, "node.path", distinct=True)
-    return f"sort_array(array_compact({paths}))"
+def per_document(
+    function: Callable[[Document], Any], result_type: str, header: Sequence[str] = ()
+) -> Column:
+    """``function`` of each parsed ``payload``; NULL where that is not one JSON object.
 
+    The ``header`` columns are first put into the root, in place of keys with their names.
+    """
+    arrow_type = to_arrow_type(T.DataType.fromDDL(result_type))
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        sys.setrecursionlimit(max(sys.getrecursionlimit(), _MAX_NESTING))
+        decoder = json.JSONDecoder(parse_float=Fraction, parse_constant=int)
+        for batch in batches:
+            for start in range(0, len(batch), _PAYLOADS_PER_BATCH):
+                columns = batch.slice(start, _PAYLOADS_PER_BATCH).flatten()
+                results = []
+                for payload, *fields in zip(*(each.to_pylist() for each in columns)):
+                    document = _parse(payload, decoder)
+                    if document is not None and header:
+                        document.update(zip(header, fields))
+                    results.append(None if document is None else function(document))
+                yield pa.array(results, arrow_type)
+
+    texts = [F.make_valid_utf8(column(name)).alias(name) for name in ("payload", *header)]
+    return F.arrow_udf(apply, result_type)(F.struct(*texts))
+
+
+def _parse(payload: str | None, decoder: json.JSONDecoder) -> Document | None:
+    """Accepts what Spark's lenient parser does, and like it writes ? for half a surrogate pair."""
+    if payload is None or not payload.lstrip().startswith("{"):
+        return None
+    if "\\u" in payload:
+        payload = _LONE_SURROGATE.sub(lambda found: "?" if found[1] else found[0], payload)
+    try:
+        try:
+            return decoder.decode(payload)
+        except ValueError:
+            return decoder.decode(_STRING_OR_BARE_KEY.sub(_double_quoted, payload))
+    except (ValueError, RecursionError):
+        return None
+
+
+def _double_quoted(found: re.Match) -> str:
+    body = _QUOTE_OR_ESCAPE.sub(lambda m: _REQUOTED.get(m[0], m[0]), found[found.lastindex])
+    return f'"{body}"'
+
+
+def values(document: Document) -> list[tuple[str, Any]]:
+    """Each value beneath the root with its path: keys joined by slashes, [] for array elements."""
+    found = list(document.items())
+    for path, value in found:
+        if type(value) is dict:
+            found += [(f"{path}/{key}", member) for key, member in value.items()]
+        elif type(value) is list:
+            inside = f"{path}[]"
+            found += [(inside, element) for element in value]
+    return found
+
+
+def path_set(document: Document) -> list[str]:
+    """The sorted, distinct paths at which the document holds any value."""
+    return sorted({path for path, _ in values(document)})
+
+
+def kind_counts(document: Document) -> list[tuple[str, str, int]]:
+    """How many values of each kind the document holds at each path."""
+    counts = Counter([(path, _KINDS[type(value)]) for path, value in values(document)])
+    return [(path, kind, count) for (path, kind), count in counts.items()]
+
+
+def scalars(document: Document) -> list[tuple[str, str, str]]:
+    """The path, kind and text of each string, number and boolean."""
+    return [
+        (path, kind, _as_text(value))
+        for path, value in values(document)
+        if (kind := _KINDS[type(value)]) not in ("object", "array", "null")
+    ]
 
-# Sorting by ``place`` restores document order. ``lead`` is the text that precedes a value.
-_COMMA = "IF(index = 0, '', ',')"
-_NEXT_PLACE = "node.place || lpad(hex(index), 8, '0')"
-_PRINTING = (
-    _KEY,
-    Track("name", "string(NULL)", _PREFIXED_KEY, "NULL"),
-    Track("place", "''", _NEXT_PLACE, _NEXT_PLACE),
-    Track("lead", "''", f"{_COMMA} || to_json(CAST({_PREFIXED_KEY} AS variant)) || ':'", _COMMA),
-)
 
+def cells(document: Document) -> list[tuple[str, str, str, str, str | None]]:
+    """The path, array positions, flat column name, kind and text of each scalar and null.
 
-def prefixed_document(document: Json) -> str:
-    """A struct of the document with parent-prefixed keys as JSON ``text``, and all its ``keys``."""
-    brackets = f"CASE WHEN {NODE.is_object} THEN '{{}}' WHEN {NODE.is_array} THEN '[]' END"
-    opening = f"node.lead || coalesce(left({brackets}, 1), to_json(node.value))"
-    pieces = describe_nodes(
-        root_node(document, _PRINTING),
-        _PRINTING,
-        f"struct(node.name, struct(node.place, {opening} AS text) AS opening, "
-        f"struct(node.place || '~' AS place, substr({brackets}, 2) AS text) AS closing)",
-    )
-    closings = "filter(pieces.closing, piece -> piece.text IS NOT NULL)"
-    return bind(
-        "pieces",
-        pieces,
-        f"struct(array_join(sort_array(concat(pieces.opening, {closings})).text, '') AS text, "
-        "sort_array(array_distinct(array_compact(pieces.name))) AS keys)",
-    )
-
-
-def _arrays_of(value: str) -> str:
-    """The array members of an object as a map; NULL if the value is no object."""
-    members = Json(value).cast("map<string,array<variant>>")
-    return f"map_filter({members}, (key, elements) -> elements IS NOT NULL)"
-
-
-def branch_counts(document: Json) -> str:
-    """A struct of what branching meets: ``branch_rows``, ``empty_arrays`` and ``bad_elements``.
-
-    Branching arrays are the root's and, in turn, those of their object elements. A bad element
-    is one that is no object.
+    A name is made of the prefixed keys since the last object that a load branches at.
     """
-
-    def counted(name: str, items: str, condition: str) -> tuple[str, str]:
-        return name, f"state.found.{name} + size(filter({items}, item -> {condition}))"
-
-    counts = [
-        counted("branch_rows", "state.level", "size(item) = 0"),
-        counted("empty_arrays", "flatten(array_compact(state.level))", "size(item) = 0"),
-        counted("bad_elements", "state.level", "item IS NULL"),
-    ]
-    beneath = f"transform(flatten(node), element -> map_values({_arrays_of('element')}))"
-    return fold_levels(
-        root=f"map_values({_arrays_of(document.value)})",
-        children=f"coalesce({beneath}, array())",
-        start=named_struct((name, "0L") for name, _ in counts),
-        gather=named_struct(counts),
-    )
-
-
-def branch_rows(
-    document: Json, prefix: bool, nulls_hide: bool = True, ignore: Sequence[str] = ()
-) -> str:
-    """An array with a struct (``depth``, ``cells``) for each branch of a document.
-
-    ``cells`` maps the keys of all non-array values on the way to the branch's end to those
-    values. Of equal keys the deepest wins; without ``nulls_hide``, the deepest that is not null.
-    With ``prefix``, an element's keys are prefixed with the key of its array. The root keys in
-    ``ignore`` count as absent.
+    found = []
+    pending = [(key, "", key, key, 1, value) for key, value in document.items()]
+    for path, positions, name, parent, keys_in_name, value in pending:
+        if type(value) is dict:
+            stem = (f"{name}_" if keys_in_name else "") + (f"{parent}_" if parent else "")
+            pending += [
+                (f"{path}/{key}", positions, stem + key, key, keys_in_name + 1, member)
+                for key, member in value.items()
+            ]
+        elif type(value) is list:
+            outer, kept = positions and f"{positions},", 0 if keys_in_name == 1 else keys_in_name
+            pending += [
+                (f"{path}[]", f"{outer}{index}", name, parent, kept, element)
+                for index, element in enumerate(value)
+            ]
+        else:
+            kind = _KINDS[type(value)]
+            found.append((path, positions, name.replace(".", "_"), kind, _as_text(value)))
+    return found
+
+
+def named_paths(document: Document) -> list[tuple[str, str]]:
+    """The distinct paths at which the document holds a scalar, each with its flat column name."""
+    return list({path: name for path, _, name, kind, _ in cells(document) if kind != "null"}.items())
+
+
+def _as_text(value: Any) -> str | None:
+    """A string itself, and a number in plain decimals with every digit but no needless zeros."""
+    if value is None or type(value) is str:
+        return value
+    if type(value) is not Fraction:
+        return str(value).lower()
+    if len(value.lower().partition("e")[2].lstrip("+-0")) > _MAX_EXPONENT_DIGITS:
+        return str(value)
+    whole, _, fraction = f"{Decimal(value):f}".partition(".")
+    plain = f"{whole}.{fraction.rstrip('0')}".removesuffix(".")
+    return "0" if plain == "-0" else plain
+
+
+def with_prefixes(value: Any, parent: str = "") -> Any:
+    """The value with its parent's key in front of each nested key. Arrays pass their key on."""
+    if type(value) is dict:
+        stem = f"{parent}_" if parent else ""
+        return {stem + key: with_prefixes(member, key) for key, member in value.items()}
+    if type(value) is list:
+        return [with_prefixes(element, parent) for element in value]
+    return value
+
+
+def keys_within(value: Any) -> set[str]:
+    """The keys of all objects in the value, at any depth."""
+    found, pending = set(), [value]
+    for each in pending:
+        if type(each) is dict:
+            found.update(each)
+            pending += each.values()
+        elif type(each) is list:
+            pending += each
+    return found
+
+
+def as_json(value: Any) -> str:
+    """Strict, compact JSON in which numbers keep the digits that they came with."""
+    if type(value) is str:
+        return encode_basestring(value)
+    if type(value) is dict:
+        members = [f"{encode_basestring(key)}:{as_json(member)}" for key, member in value.items()]
+        return "{" + ",".join(members) + "}"
+    if type(value) is list:
+        return "[" + ",".join([as_json(element) for element in value]) + "]"
+    if type(value) is Fraction:
+        return value
+    return "null" if value is None else str(value).lower()
+
+
+def branches(document: Document, nulls_hide: bool = True) -> list[tuple[int, Document]]:
+    """Each branch's depth in arrays and its row: all non-array values on the way to its end.
+
+    Of equal keys the deepest wins; without ``nulls_hide``, the deepest that is not null.
     """
-
-    def node(depth: str, cells: str, arrays: str) -> str:
-        return f"struct({depth} AS depth, {cells} AS cells, map_entries({arrays}) AS arrays)"
-
-    def cells_of(all_members: str) -> str:
-        return f"map_filter({all_members}, (key, cell) -> NOT {Json('cell').is_array})"
-
-    own = cells_of(Json("element").members)
-    if prefix:
-        own = f"transform_keys({own}, (key, cell) -> {_prefixed('branch.key', 'key')})"
-    winner = "coalesce(own, inherited)"
-    if not nulls_hide:
-        winner = f"IF(is_variant_null(own), coalesce(inherited, own), {winner})"
-    child = node(
-        "node.depth + 1",
-        f"map_zip_with(node.cells, {own}, (key, inherited, own) -> {winner})",
-        _arrays_of("element"),
-    )
-    objects = f"filter(branch.value, element -> {Json('element').is_object})"
-    ends = "filter(state.level, node -> size(node.arrays) = 0)"
-    return fold_levels(
-        root=node(
-            "0",
-            without_keys(cells_of(document.members), ignore),
-            without_keys(_arrays_of(document.value), ignore),
-        ),
-        children=f"flatten(transform(node.arrays, branch -> "
-        f"transform({objects}, element -> {child})))",
-        start="CAST(array() AS array<struct<depth:int,cells:map<string,variant>>>)",
-        gather=f"concat(state.found, transform({ends}, node -> struct(node.depth, node.cells)))",
-    )
+    rows, pending = [], [(0, {}, document)]
+    for depth, inherited, node in pending:
+        row, arrays = dict(inherited), []
+        for key, value in node.items():
+            if type(value) is list:
+                arrays.append(value)
+            elif nulls_hide or value is not None or key not in row:
+                row[key] = value
+        pending += [(depth + 1, row, each) for array in arrays for each in array if type(each) is dict]
+        if not arrays:
+            rows.append((depth, row))
+    return rows
+
+
+def branch_counts(document: Document) -> tuple[int, int, int]:
+    """The rows that branching gives, and the empty arrays and non-object elements that it meets."""
+    rows = empty_arrays = bad_elements = 0
+    pending = [document]
+    for node in pending:
+        arrays = [value for value in node.values() if type(value) is list]
+        objects = [each for array in arrays for each in array if type(each) is dict]
+        rows += not arrays
+        empty_arrays += arrays.count([])
+        bad_elements += sum(map(len, arrays)) - len(objects)
+        pending += objects
+    return rows, empty_arrays, bad_elements

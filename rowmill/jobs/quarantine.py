@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from rowmill.operators.fanout import with_fanout
 from rowmill.operators.flatten import (
+    ONLY_ARRAYS,
     TOLERANT,
     FlattenOptions,
     expand_records,
@@ -39,9 +40,6 @@ from rowmill.plans.reuse import cached
 from rowmill.sources.dated_table import DatedTable, replace_partitions
 from rowmill.sources.logs import read_dated_logs, read_logs
 
-# A field list of no columns, for passes that only count rows.
-_ONLY_ARRAYS = ()
-
 
 class Account(NamedTuple):
     """Where the lines of one date went. ``rowless`` records are valid but give no row."""
@@ -78,7 +76,7 @@ def load_with_quarantine(
     census = take_census(lines) if options.schema is None else None
     target.replace(date, flatten_framed(lines, "*", options, census=census))
 
-    counted = with_fanout(parse_by_plan(lines, plan_rows(census, options), options, _ONLY_ARRAYS))
+    counted = with_fanout(parse_by_plan(lines, plan_rows(census, options), options, ONLY_ARRAYS))
     is_record = F.col("doc").isNotNull()
     # Of a record only its number of rows is kept, so this cache is small beside the log.
     audit = counted.select(
@@ -145,7 +143,7 @@ def load_within_limit(
     def counted(fields: FieldList) -> DataFrame:
         return with_fanout(only_records(parse_by_plan(framed, plan, TOLERANT, fields)))
 
-    verdicts = counted(_ONLY_ARRAYS).select(
+    verdicts = counted(ONLY_ARRAYS).select(
         "line_id",
         "branch_rows",
         "flat_rows",

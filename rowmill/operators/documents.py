@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowmill.functions import trees
-from rowmill.functions.documents import DOC
-from rowmill.functions.numbers import restore_numbers
-from rowmill.functions.sql import literal, quoted, without_keys
-from rowmill.operators.framing import STANDARD, LineFormat
-from rowmill.operators.records import parse_records
+from rowmill.functions.sql import column
+from rowmill.functions.trees import (
+    Document,
+    as_json,
+    branch_counts,
+    branches,
+    keys_within,
+    per_document,
+    with_prefixes,
+)
+from rowmill.operators.framing import STANDARD, LineFormat, framed_lines
 from rowmill.plans.reuse import with_column_once
 
 
@@ -23,45 +28,59 @@ def prefixed_json(
 
     ``doc_keys`` lists its distinct keys at any depth, sorted. Values are unchanged.
     """
-    return _prefixed(lines, keep, line_format).select(
-        *keep,
-        restore_numbers(F.col("prefixed.text")).alias("doc"),
-        F.col("prefixed.keys").alias("doc_keys"),
-    )
+
+    def renamed(document: Document) -> list[tuple]:
+        prefixed = with_prefixes(document)
+        return [(as_json(prefixed), sorted(keys_within(prefixed)))]
+
+    result = "array<struct<doc: string, doc_keys: array<string>>>"
+    documents = per_document(renamed, result, line_format.header)
+    return framed_lines(lines, line_format).select(*map(column, keep), F.inline(documents))
 
 
 def branch_json(
     lines: DataFrame, keep: Sequence[str] = (), line_format: LineFormat = STANDARD
 ) -> DataFrame:
-    """Each branch of each prefixed record as JSON ``row_json``, with its sorted ``row_keys``.
+    """Each branch of each prefixed record as JSON ``row_json``, with ``row_keys`` and ``depth``.
+
+    Written nulls stay and absent keys stay absent, which typed columns cannot express. The depth
+    is the number of arrays above the row.
+    """
+
+    def rows(document: Document) -> list[tuple]:
+        return [(as_json(row), sorted(row), n) for n, row in branches(with_prefixes(document))]
+
+    result = "array<struct<row_json: string, row_keys: array<string>, depth: int>>"
+    found = per_document(rows, result, line_format.header)
+    return framed_lines(lines, line_format).select(*map(column, keep), F.inline(found))
+
 
-    Written nulls stay and absent keys stay absent, which typed columns cannot express.
+def listed_branches(prefix: bool, ignore: Sequence[str]) -> Column:
+    """A tree of any depth as the shallow payload ``{"branches": [row, ...]}``.
+
+    Root keys in ``ignore`` count as absent. If the tree has an element that is no object, so does
+    the list.
     """
-    renamed = _prefixed(lines, keep, line_format).select(*keep, "prefixed.text")
-    branches = with_branches(
-        with_column_once(renamed, "doc", "parse_json(text)"), keep, prefix=False
-    )
-    return branches.select(
-        *keep,
-        restore_numbers(F.to_json("cells")).alias("row_json"),
-        F.sort_array(F.map_keys("cells")).alias("row_keys"),
-    )
 
+    def listed(document: Document) -> str:
+        tree = {key: value for key, value in document.items() if key not in ignore}
+        rows = [row for _, row in branches(with_prefixes(tree) if prefix else tree, prefix)]
+        _, _, bad_elements = branch_counts(tree)
+        return as_json({"branches": [*rows, None] if bad_elements else rows})
+
+    return per_document(listed, "string")
 
-def with_branches(records: DataFrame, keep: Sequence[str] = (), prefix: bool = True) -> DataFrame:
-    """A row per branch of ``doc``: its ``depth`` in arrays, and its values as the map ``cells``."""
-    return records.selectExpr(*map(quoted, keep), f"inline({trees.branch_rows(DOC, prefix)})")
+
+def with_branch_counts(framed: DataFrame) -> DataFrame:
+    """Add each payload's ``branch_rows``, ``empty_arrays`` and ``bad_elements``; NULL if malformed.
+
+    Branching arrays are the root's and, in turn, those of their object elements.
+    """
+    result = "struct<branch_rows: bigint, empty_arrays: bigint, bad_elements: bigint>"
+    counted = with_column_once(framed, "_counts", per_document(branch_counts, result))
+    return counted.selectExpr("* EXCEPT (_counts)", "_counts.*")
 
 
 def rows_as_json(rows: DataFrame) -> DataFrame:
     """Each row of a typed table as the JSON object ``row_json``, with NULLs written out."""
     return rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row_json"))
-
-
-def _prefixed(lines: DataFrame, keep: Sequence[str], line_format: LineFormat) -> DataFrame:
-    header = ", ".join(f"{literal(n)}, CAST({quoted(n)} AS variant)" for n in line_format.header)
-    members = f"map_concat({without_keys(DOC.members, line_format.header)}, map({header}))"
-    enriched = parse_records(lines, line_format, exact_numbers=True).selectExpr(
-        *map(quoted, keep), f"to_variant_object({members}) AS doc"
-    )
-    return with_column_once(enriched, "prefixed", trees.prefixed_document(DOC))

@@ -8,9 +8,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from rowmill.functions.documents import DOC
 from rowmill.functions.sql import any_of, bind, ddl
-from rowmill.functions.trees import branch_counts
 from rowmill.plans.reuse import with_column_once
 from rowmill.plans.types import number_fields
 
@@ -19,15 +17,6 @@ from rowmill.plans.types import number_fields
 _SATURATED = "9E18"
 
 
-def with_branch_counts(parsed: DataFrame) -> DataFrame:
-    """Add ``branch_rows``, ``empty_arrays`` and ``bad_elements`` of the VARIANT column ``doc``.
-
-    They need no layout, and are NULL where ``doc`` is.
-    """
-    counts = f"IF(doc IS NULL, NULL, {branch_counts(DOC)})"
-    return with_column_once(parsed, "_counts", counts).selectExpr("* EXCEPT (_counts)", "_counts.*")
-
-
 def with_fanout(records: DataFrame) -> DataFrame:
     """Add the ``branch_rows`` of the struct column ``doc``, and its ``flat_rows`` once normalised.
 
@@ -69,6 +58,20 @@ def with_fanout(records: DataFrame) -> DataFrame:
     return counted.selectExpr("* EXCEPT (_fanout)", "_fanout.*")
 
 
+def count_bad_elements(records: DataFrame) -> int:
+    """The records in whose struct ``doc`` a branching array has an element that is no object."""
+
+    def any_bad(value: str, data_type: T.DataType) -> str:
+        if not isinstance(data_type, T.StructType):
+            return "true"
+        arrays = [field for field in data_type if isinstance(field.dataType, T.ArrayType)]
+        inside = {field.name: any_bad("item", field.dataType.elementType) for field in arrays}
+        return any_of(f"exists({value}.{a}, item -> item IS NULL OR {bad})" for a, bad in inside.items())
+
+    numbered = number_fields(records.schema["doc"].dataType)
+    return records.where(any_bad(f"CAST(doc AS {ddl(numbered)})", numbered)).count()
+
+
 def _cell_names(data_type: T.DataType) -> Iterator[str]:
     for field in data_type if isinstance(data_type, T.StructType) else ():
         if isinstance(field.dataType, T.ArrayType):

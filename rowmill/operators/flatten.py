@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
@@ -11,17 +11,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowmill.errors import BadInput
-from rowmill.functions.documents import DOC, Json
+from rowmill.functions.documents import MAY_HAVE_NULL_AMONG_OBJECTS
 from rowmill.functions.sql import column
 from rowmill.operators.branch import BAD_ELEMENT, ElementPolicy, branch_explode
+from rowmill.operators.documents import listed_branches
+from rowmill.operators.fanout import count_bad_elements
 from rowmill.operators.framing import STANDARD, LineFormat, framed_lines
 from rowmill.operators.normalise import leaf_paths, number_clashes, select_positions, unnest
 from rowmill.operators.projection import FieldList, may_use, select_fields
-from rowmill.operators.records import only_records, parse_payloads, records_or_fail, with_document
+from rowmill.operators.records import only_records, records_or_fail, with_document
 from rowmill.plans.columns import SCALAR_FIELD, RowPlan
 from rowmill.plans.inference import Census, take_census
 from rowmill.plans.layout import Layout
-from rowmill.plans.reading import CORRUPT, SCALARS, SEAL, read_value
+from rowmill.plans.reading import CORRUPT, SEAL
+
+# A field list of no columns, for passes that only count rows.
+ONLY_ARRAYS = ()
 
 _POLICIES = {
     "on_malformed": ("fail", "drop"),
@@ -125,35 +130,29 @@ def flatten_framed(
     census: Census | None = None,
 ) -> DataFrame:
     """``flatten_lines`` for lines that are framed already, and whose census may be known."""
-    if options.schema is None:
-        census = census or take_census(framed)
-        check_input(census, options)
+    if options.schema is not None:
+        parsed = parse_by_plan(framed, plan_rows(None, options), options, fields)
+        records = records_or_fail(parsed) if options.on_malformed == "fail" else only_records(parsed)
+        return select_fields(expand_records(records, options, keep), fields, table)
+
+    census = census or take_census(framed)
     plan = plan_rows(census, options)
-    parsed = parse_by_plan(framed, plan, options, fields)
-    unchecked = options.schema is not None and options.on_malformed == "fail"
-    rows = expand_records((records_or_fail if unchecked else only_records)(parsed), options, keep)
-    if options.schema is None and options.on_missing == "fail":
-        missing = _uncarried_names(framed, census, plan, options, fields)
-        present = [i for i, name in enumerate(rows.columns) if i < len(keep) or name not in missing]
-        rows = select_positions(rows, present) if missing else rows
+    _check_input(framed, census, plan, options)
+    rows = expand_records(only_records(parse_by_plan(framed, plan, options, fields)), options, keep)
+    if options.on_missing == "fail":
+        used = {name for name in rows.columns[len(keep) :] if may_use(fields, name)}
+        if missing := _carried_by_no_row(used, framed, census, plan, options):
+            names = enumerate(rows.columns)
+            rows = select_positions(rows, [i for i, n in names if i < len(keep) or n not in missing])
     return select_fields(rows, fields, table)
 
 
-def check_input(census: Census, options: FlattenOptions) -> None:
-    """Raise ``BadInput`` if the census shows something that the options do not tolerate."""
-    if census.malformed and options.on_malformed == "fail":
-        raise BadInput(f"malformed payloads: {census.malformed}")
-    if census.has_bad_elements and options.on_bad_element == "fail":
-        raise BadInput(BAD_ELEMENT)
-
-
 def plan_rows(census: Census | None, options: FlattenOptions) -> RowPlan:
     """How a load with these options expands records. A declared schema needs no census."""
-    inferred = options.schema is None
-    layout = census.layout if inferred else Layout.of(options.schema)
+    layout = census.layout if options.schema is None else Layout.of(options.schema)
     if options.hints is not None:
         layout = layout.with_hints(Layout.of(options.hints), options.on_missing == "null")
-    return RowPlan(layout, options.prefix, options.line_format.header, complete=inferred)
+    return RowPlan(layout.without(options.line_format.header), options.prefix)
 
 
 def parse_by_plan(
@@ -164,6 +163,11 @@ def parse_by_plan(
     def wanted(name: str, layout: Layout) -> bool:
         return may_use(fields, name) or options.normalise and layout.has_arrays()
 
+    if options.schema is None and plan.is_tree:
+        listed = listed_branches(plan.prefix, ignore=options.line_format.header)
+        # A malformed payload stays malformed, and an unframed line stays without one.
+        payload = F.when(F.col("payload").isNotNull(), F.coalesce(listed, F.lit("")))
+        framed, plan = framed.withColumn("payload", payload), plan.of_listed_branches()
     document = plan.document(wanted)
     parsed = with_document(framed, document.sql)
     return parsed.withColumn("doc", F.col("doc").cast(document.data_type))
@@ -193,31 +197,36 @@ def _flat_name(fields: Sequence[str]) -> str:
     return "_".join(steps).replace(".", "_")
 
 
-def _uncarried_names(
-    framed: DataFrame, census: Census, plan: RowPlan, options: FlattenOptions, fields: FieldList
+def _check_input(framed: DataFrame, census: Census, plan: RowPlan, options: FlattenOptions) -> None:
+    """Raise ``BadInput`` if the lines hold something that the options do not tolerate."""
+    if options.on_malformed == "fail" and census.malformed:
+        raise BadInput(f"malformed payloads: {census.malformed}")
+    if options.on_bad_element != "fail":
+        return
+    if census.has_bad_elements:
+        raise BadInput(BAD_ELEMENT)
+    if census.null_suspects:
+        suspects = framed.where(MAY_HAVE_NULL_AMONG_OBJECTS)
+        if count_bad_elements(parse_by_plan(suspects, plan, options, ONLY_ARRAYS)):
+            raise BadInput(BAD_ELEMENT)
+
+
+def _carried_by_no_row(
+    names: set[str], framed: DataFrame, census: Census, plan: RowPlan, options: FlattenOptions
 ) -> set[str]:
-    """The columns that ``fields`` may use, but for which no row has a value or a written null.
+    """Those of these columns that lie only in branches that vanish.
 
-    Those lie only in branches that vanish. The census rules that out for nearly every column. If
-    it cannot, a further pass infers the layout of the rows themselves.
+    The census rules that out for nearly every column. If it cannot, a further pass takes a census
+    of the rows themselves.
     """
-    paths = {(name,): name for name in options.line_format.header}
-    for name, (key, layout) in plan.columns.items():
-        value_type = read_value(Json("value"), layout).data_type
-        for keys in leaf_paths(value_type, through_arrays=True) if options.normalise else [()]:
-            keys = [each for each in keys if each != SCALARS]
-            flat_name = _flat_name([name, *map(plan.name, [key, *keys], keys)])
-            paths[name, *keys] = flat_name if options.normalise else name
-
-    def missing(carried: Iterable[tuple[str, ...]], any_row: bool) -> set[str]:
-        found = {paths.get(path) for path in carried}
-        found |= set(options.line_format.header if any_row else ())
-        return {name for name in set(paths.values()) - found if may_use(fields, name)}
-
-    certain = census.certain_places
-    if not missing((plan.column_path(steps) for steps in certain if steps), bool(certain)):
-        return set()
-    branches = only_records(parse_payloads(framed)).selectExpr(f"inline({plan.branches(DOC)})")
-    rows = take_census(branches.select(F.to_json("cells").alias("payload")))
-    carried = (tuple(key for key in steps if key is not None) for steps in rows.type_names)
-    return missing(carried, rows.records > 0)
+    header = set(options.line_format.header)
+    seen = {plan.flat_name(steps) for steps in census.type_names if steps} | header
+    certain = {plan.flat_name(steps) for steps in census.certain_places if steps}
+    doubtful = (names & seen) - certain - (header if census.certain_places else set())
+    if not doubtful:
+        return doubtful
+    listed = listed_branches(plan.prefix, ignore=options.line_format.header)
+    places = take_census(framed.select(listed.alias("payload"))).type_names
+    carried = set(map(plan.of_listed_branches().flat_name, filter(None, places)))
+    any_row = "OBJECT" in places.get(("branches", None), ())
+    return doubtful - carried - (header if any_row else set())

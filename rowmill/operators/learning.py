@@ -16,9 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmill.functions.documents import DOC
-from rowmill.functions.trees import path_set
-from rowmill.plans.reuse import collect_bounded, materialise
+from rowmill.functions.trees import path_set, per_document
+from rowmill.plans.reuse import collect_bounded, materialise, with_column_once
 
 # Models hold a number per feature and cluster or label. These bounds keep them small enough to
 # send to every task. Paths beyond the first bound are hashed, never dropped.
@@ -37,12 +36,12 @@ class ShapeClusters:
     clusters: DataFrame
 
 
-def cluster_shapes(records: DataFrame, clusters: int = 12, seed: int = 0) -> ShapeClusters:
+def cluster_shapes(framed: DataFrame, clusters: int = 12, seed: int = 0) -> ShapeClusters:
     """Group records into at most ``clusters`` families by k-means on their sets of paths.
 
     Each family is described by its number of records and the paths that half of them have.
     """
-    shaped = materialise(records.selectExpr("line_id", f"{path_set(DOC)} AS paths"), "shapes")
+    shaped = _with_shapes(framed, "line_id")
     shapes = materialise(shaped.groupBy("paths").agg(F.count("*").alias("weight")), "shapes")
     encoder = _encoder(shapes)
     model = None
@@ -78,15 +77,14 @@ def _describe_clusters(shapes: DataFrame) -> DataFrame:
     )
 
 
-def predict_labels(records: DataFrame) -> DataFrame:
+def predict_labels(framed: DataFrame) -> DataFrame:
     """Propose a label, from the payload's paths alone, for each record that is not ``training``.
 
-    ``records`` has ``line_id``, ``doc``, ``label`` and the flag ``training``. The model is naive
+    ``framed`` has ``line_id``, ``payload``, ``label`` and the flag ``training``. The model is naive
     Bayes, which trains in one aggregation; ``confidence`` is its probability of ``predicted``.
     Both are NULL if there is nothing to train on.
     """
-    shaped = records.selectExpr("line_id", "label", "training", f"{path_set(DOC)} AS paths")
-    shaped = materialise(shaped, "shapes")
+    shaped = _with_shapes(framed, "line_id", "label", "training")
     training, others = shaped.where("training"), shaped.where("NOT training")
     found = collect_bounded(training.select("label").distinct(), MAX_LABELS, "labels")
     if not found:
@@ -118,6 +116,12 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
+def _with_shapes(framed: DataFrame, *columns: str) -> DataFrame:
+    """These columns and the ``paths`` of each record, stored so that lines are parsed only once."""
+    shaped = with_column_once(framed, "paths", per_document(path_set, "array<string>"))
+    return materialise(shaped.where("paths IS NOT NULL").select(*columns, "paths"), "shapes")
+
+
 def _encoder(shapes: DataFrame) -> CountVectorizerModel | HashingTF:
     """Turns ``paths`` into ``features``, a vector of zeros and ones."""
     paths = shapes.select(F.explode("paths")).distinct().take(MAX_FEATURES + 1)

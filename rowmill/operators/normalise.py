@@ -13,6 +13,11 @@ from rowmill.functions.sql import literal
 
 FieldPath = tuple[str, ...]
 
+# Each explode copies the whole row, so more arrays than this are expanded together instead.
+MAX_CHAINED_EXPLODES = 8
+# The combinations of such arrays are built this many at a time, however many a row has.
+_COMBINATIONS_AT_ONCE = 4096
+
 
 def flatten_structs(table: DataFrame) -> DataFrame:
     """Replace each struct column by its leaves, named by their path: ``a.b.c`` is ``a_b_c``.
@@ -118,7 +123,33 @@ def _with_distinct_fields(data_type: T.DataType) -> T.DataType:
 
 
 def _explode_arrays(rows: DataFrame) -> DataFrame:
-    names = rows.columns
-    for array in [field.name for field in rows.schema if isinstance(field.dataType, T.ArrayType)]:
-        rows = rows.selectExpr(*(f"explode_outer({n}) AS {n}" if n == array else n for n in names))
-    return rows
+    arrays = [field.name for field in rows.schema if isinstance(field.dataType, T.ArrayType)]
+    exploded = rows
+    if len(arrays) > MAX_CHAINED_EXPLODES:
+        exploded = _explode_together(rows, arrays)
+    else:
+        for array in arrays:
+            exploded = exploded.selectExpr(f"* EXCEPT ({array})", f"explode_outer({array}) AS {array}")
+    return exploded.selectExpr(*rows.columns)
+
+
+def _explode_together(rows: DataFrame, arrays: list[str]) -> DataFrame:
+    """Number each row's combinations, and read a number as one digit per array: its index."""
+    sizes = ", ".join(f"greatest(array_size({array}), 1)" for array in arrays)
+
+    def product(count: int) -> str:
+        return f"aggregate(slice(sizes, 1, {count}), 1L, (product, n) -> product * n)"
+
+    elements = ", ".join(
+        f"get({array}, int(number div {product(i)} % sizes[{i}])) AS {array}"
+        for i, array in enumerate(arrays)
+    )
+    numbers = f"sequence(first, least(first + {_COMBINATIONS_AT_ONCE}, total) - 1)"
+    return (
+        rows.selectExpr("*", f"array({sizes}) AS sizes", f"{product(len(arrays))} AS total")
+        .selectExpr("*", f"explode(sequence(0L, total - 1, {_COMBINATIONS_AT_ONCE}L)) AS first")
+        .selectExpr(
+            f"* EXCEPT ({', '.join(arrays)})",
+            f"inline(transform({numbers}, number -> struct({elements})))",
+        )
+    )

@@ -5,92 +5,74 @@ A path is a place in a payload: its keys joined by slashes, with ``[]`` for arra
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowmill.functions.documents import SCALAR_KINDS
-from rowmill.functions.numbers import is_protected, plain_decimal, restore_numbers
-from rowmill.functions.trees import FLAT_NAME, PATH, POSITIONS
-from rowmill.operators.aggregates import Measure
+from rowmill.functions import trees
+from rowmill.functions.sql import column
 from rowmill.operators.framing import STANDARD
-from rowmill.operators.records import parse_records
-from rowmill.operators.walk import VALUE, walk_values
 from rowmill.plans.reuse import distinct_dates, materialise
 
+_KIND_COUNTS = "array<struct<path: string, value_kind: string, value_count: bigint>>"
+_NAMED_PATHS = "array<struct<path: string, flat_name: string>>"
+_CELLS = (
+    "array<struct<path: string, positions: string, flat_name: string, value_kind: string, "
+    "cell_value: string>>"
+)
 
-def count_records(
-    values: DataFrame, by: Sequence[str], measures: Mapping[str, Measure] | None = None
-) -> DataFrame:
-    """Per group of walked values, their ``value_count``, the ``records`` that hold one, and more.
 
-    Only a path inside an array can occur twice in a record. Other values are simply counted, so
-    they are reduced inside the task and their ``line_id`` is never shuffled.
+def path_kinds(framed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """A row for each record, ``path`` and ``value_kind``, with its ``value_count`` there.
+
+    Counting these rows counts records, so no record's identity has to be shuffled.
     """
-    measures = measures or {}
-    may_repeat = F.when(F.col("path").contains("[]"), F.col("line_id")).alias("_record")
-    per_record = values.groupBy(*by, may_repeat).agg(
-        F.count("*").alias("value_count"),
-        *(combine(value).alias(name) for name, (combine, value) in measures.items()),
-    )
-    return per_record.groupBy(*by).agg(
-        F.sum("value_count").alias("value_count"),
-        F.expr("sum(IF(_record IS NULL, value_count, 1)) AS records"),
-        *(combine(F.col(name)).alias(name) for name, (combine, _) in measures.items()),
-    )
+    found = trees.per_document(trees.kind_counts, _KIND_COUNTS)
+    return framed.select(*map(column, keep), F.inline(found))
 
 
-def flat_cells(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def flat_cells(framed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """A row for each scalar or null in each record, with its path and flat column name.
 
     ``positions`` holds its index in each array on the way. ``cell_value`` is text; numbers are
     in plain decimals and keep every digit.
     """
-    records = parse_records(lines, exact_numbers=True)
-    values = walk_values(records, [*PATH, *POSITIONS, *FLAT_NAME], keep)
-    text = F.col("text")
-    protected = is_protected(text)
-    return (
-        values.where("value IS NOT NULL")
-        .withColumn("text", F.expr(VALUE.text))
-        .select(
-            *keep,
-            "path",
-            "positions",
-            "flat_name",
-            F.when(protected, "number").otherwise(F.col("value_kind")).alias("value_kind"),
-            F.when(protected, plain_decimal(restore_numbers(text)))
-            .otherwise(text)
-            .alias("cell_value"),
-        )
-    )
+    return framed.select(*map(column, keep), F.inline(trees.per_document(trees.cells, _CELLS)))
 
 
-def mixed_kinds(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def mixed_kinds(framed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The kinds of value at each path that has more than one, with counts and a first line.
 
     Records that differ in the columns ``within`` are looked at separately.
     """
-    values = walk_values(records, PATH, keep=[*within, "line_id"]).where("value_kind <> 'null'")
-    first_line = {"first_line_id": (F.min, F.col("line_id"))}
-    kinds = count_records(values, [*within, "path", "value_kind"], first_line)
+    kinds = (
+        path_kinds(framed, keep=[*within, "line_id"])
+        .where("value_kind <> 'null'")
+        .groupBy(*within, "path", "value_kind")
+        .agg(
+            F.sum("value_count").alias("value_count"),
+            F.count("*").alias("records"),
+            F.min("line_id").alias("first_line_id"),
+        )
+    )
     return _where_shared(kinds, *within, "path")
 
 
-def name_clashes(records: DataFrame) -> DataFrame:
+def name_clashes(framed: DataFrame) -> DataFrame:
     """The paths of scalars whose flat name, ignoring case, is also that of another path."""
-    values = walk_values(records, [*PATH, *FLAT_NAME], keep=["line_id", "folder"])
-    paths = count_records(
-        values.where(F.col("value_kind").isin(*SCALAR_KINDS)),
-        ["path", "flat_name", "folder"],
-    )
-    named = paths.groupBy("path").agg(
-        F.min("flat_name").alias("flat_name"),
-        F.lower(F.min("flat_name")).alias("clash_name"),
-        F.sum("records").alias("records"),
-        F.min("folder").alias("first_dt"),
+    named = (
+        framed.select("folder", F.inline(trees.per_document(trees.named_paths, _NAMED_PATHS)))
+        .groupBy("path", "flat_name", "folder")
+        .count()
+        .groupBy("path")
+        .agg(
+            F.min("flat_name").alias("flat_name"),
+            F.lower(F.min("flat_name")).alias("clash_name"),
+            F.sum("count").alias("records"),
+            F.min("folder").alias("first_dt"),
+        )
     )
     return _where_shared(named, "clash_name")
 
@@ -101,10 +83,12 @@ def _where_shared(rows: DataFrame, *key: str) -> DataFrame:
     return sized.where("_size > 1").drop("_size")
 
 
-def drift_by_day(records: DataFrame) -> DataFrame:
+def drift_by_day(framed: DataFrame) -> DataFrame:
     """The paths whose kinds of value differ from those in the previous folder with records."""
+    # The row without a path shows that a folder has records, even if all of them are empty.
+    found = trees.per_document(lambda doc: [(None, "null", 1), *trees.kind_counts(doc)], _KIND_COUNTS)
     kind = F.nullif("value_kind", F.lit("null")).alias("kind")
-    seen = walk_values(records, PATH, keep=["folder"], outer=True).select("folder", "path", kind)
+    seen = framed.select("folder", F.inline(found)).select("folder", "path", kind)
     seen = materialise(seen.distinct(), "daily-paths")
     days = F.lit(distinct_dates(seen)).cast("array<string>")
     position = F.array_position(days, F.col("folder")).cast("int") - 1
@@ -127,18 +111,12 @@ def drift_by_day(records: DataFrame) -> DataFrame:
     )
 
 
-def check_field_lists(lists: DataFrame, records: DataFrame, dates: Sequence[str]) -> DataFrame:
+def check_field_lists(lists: DataFrame, framed: DataFrame, dates: Sequence[str]) -> DataFrame:
     """For each entry of each ``field_list`` and each date, how many paths supply that column."""
-    values = walk_values(records, [*PATH, *FLAT_NAME], keep=["folder"], outer=True)
-    is_scalar = F.col("value_kind").isin(*SCALAR_KINDS)
-    header = [
-        F.struct(F.lit(name).alias("path"), F.lit(name).alias("flat_name"))
-        for name in STANDARD.header
-    ]
+    header = [(name, name) for name in STANDARD.header]
+    found = trees.per_document(lambda doc: header + trees.named_paths(doc), _NAMED_PATHS)
     supply = (
-        values.select("folder", "path", F.when(is_scalar, F.col("flat_name")).alias("flat_name"))
-        .distinct()
-        .select("folder", F.inline(F.array(F.struct("path", "flat_name"), *header)))
+        framed.select("folder", F.inline(found))
         .groupBy(F.col("folder").alias("dt"), F.lower("flat_name").alias("lower_name"))
         .agg(F.count_distinct("path").alias("path_count"))
     )

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowmill.functions.documents import accept_repeated_keys, parse_document
-from rowmill.functions.numbers import protect_numbers
+from rowmill.functions.documents import accept_repeated_keys
 from rowmill.functions.sql import column
 from rowmill.operators.framing import STANDARD, LineFormat, framed_lines, split_lines
 from rowmill.plans.layout import Layout
@@ -45,22 +44,6 @@ def read_records(
     return parse_fields(framed_lines(lines, line_format), schema).where("parsed").drop("parsed")
 
 
-def parse_payloads(framed: DataFrame, exact_numbers: bool = False) -> DataFrame:
-    """Add ``doc``, the whole payload as a VARIANT, or NULL if it is not one JSON object.
-
-    ``exact_numbers`` keeps the written form of numbers, as ``rowmill.functions.numbers`` describes.
-    """
-    text = protect_numbers("payload") if exact_numbers else "payload"
-    return with_document(framed, parse_document(text))
-
-
-def parse_records(
-    lines: DataFrame, line_format: LineFormat = STANDARD, exact_numbers: bool = False
-) -> DataFrame:
-    """The lines that are records, with their header fields, ``payload`` and VARIANT ``doc``."""
-    return only_records(parse_payloads(framed_lines(lines, line_format), exact_numbers))
-
-
 def classify_lines(lines: DataFrame, line_format: LineFormat = STANDARD) -> DataFrame:
     """Every line with its fields and its ``line_class``: unframed, malformed or record."""
     parsed = parse_fields(split_lines(lines, line_format), T.StructType())

@@ -7,13 +7,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmill.functions.documents import SCALAR_KINDS
-from rowmill.functions.numbers import plain_decimal
-from rowmill.functions.trees import PATH
+from rowmill.functions import trees
 from rowmill.operators.aggregates import explode_tokens
-from rowmill.operators.paths import count_records
-from rowmill.operators.records import parse_records
-from rowmill.operators.walk import VALUE, walk_values
+from rowmill.operators.framing import framed_lines
 
 _HASH_RANGE = 2**32
 # 2**14 registers give a standard error of 0.8%, in 16 KB per path.
@@ -29,24 +25,21 @@ def sample_paths(lines: DataFrame, fraction: float = 0.1, seed: int = 0) -> Data
     however the rows are ordered, and when a task is retried.
     """
     draw = F.pmod(F.xxhash64(F.lit(seed), "line_id"), F.lit(_HASH_RANGE))
-    sample = parse_records(lines.where(draw < fraction * _HASH_RANGE))
-    counts = count_records(walk_values(sample, PATH, keep=["line_id"]), ["path"])
-    estimate = F.rint(F.col("records") / fraction).cast("bigint")
-    return counts.select("path", estimate.alias("est_records"))
+    sample = framed_lines(lines.where(draw < fraction * _HASH_RANGE))
+    paths = F.explode(trees.per_document(trees.path_set, "array<string>")).alias("path")
+    estimate = F.rint(F.count("*") / fraction).cast("bigint")
+    return sample.select(paths).groupBy("path").agg(estimate.alias("est_records"))
 
 
-def distinct_values_per_path(records: DataFrame) -> DataFrame:
+def distinct_values_per_path(framed: DataFrame) -> DataFrame:
     """For each path, the number of its scalars and a HyperLogLog estimate of the distinct ones.
 
     Numbers compare by value, and a string never equals a number or a boolean.
     """
-    text = F.expr(VALUE.text)
-    by_value = F.when(F.schema_of_variant("value") == "DOUBLE", plain_decimal(text)).otherwise(text)
-    sketch = F.hll_sketch_agg("identity", _HLL_PRECISION)
+    found = trees.per_document(trees.scalars, "array<struct<path:string, kind:string, text:string>>")
+    sketch = F.hll_sketch_agg(F.xxhash64("kind", "text"), _HLL_PRECISION)
     return (
-        walk_values(records, PATH)
-        .where(F.col("value_kind").isin(*SCALAR_KINDS))
-        .select("path", F.xxhash64("value_kind", by_value).alias("identity"))
+        framed.select(F.inline(found))
         .groupBy("path")
         .agg(F.count("*").alias("value_count"), F.hll_sketch_estimate(sketch).alias("est_distinct"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowmill.functions.documents import MAY_HAVE_NULL_ELEMENT, Json, parse_document
+from rowmill.functions.documents import MAY_HAVE_NULL_AMONG_OBJECTS, Json, parse_document
 from rowmill.functions.sql import all_of, bind, literal
 from rowmill.plans.layout import Layout
 from rowmill.plans.reading import SEAL
@@ -19,7 +19,7 @@ def fits_schema(schema: T.StructType | str) -> Column:
     of a branching array must be an object. Only records that ``from_json`` did not take as they
     were, or that may have a null element, are looked at again.
     """
-    evident = f"doc[{literal(SEAL)}] AND NOT {MAY_HAVE_NULL_ELEMENT}"
+    evident = f"doc[{literal(SEAL)}] AND NOT {MAY_HAVE_NULL_AMONG_OBJECTS}"
     fits = _object_fits(Json("loose"), Layout.of(schema), branching=True)
     return F.expr(f"IF({evident}, true, {bind('loose', parse_document(), fits)})")
 

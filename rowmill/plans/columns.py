@@ -6,13 +6,9 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import types as T
-
-from rowmill.functions import trees
-from rowmill.functions.documents import Json, parse_document
-from rowmill.functions.sql import MARK, bind, literal, named_struct
+from rowmill.functions.sql import MARK
 from rowmill.plans.layout import Layout, Steps, prefixed
-from rowmill.plans.reading import CORRUPT, SCALARS, SEAL, Typed, read_payload, read_value
+from rowmill.plans.reading import CORRUPT, SCALARS, SEAL, Typed, read_payload
 from rowmill.plans.types import rename_fields
 
 # Where a key holds objects in some records and scalars in others, the scalars get this field of
@@ -30,14 +26,10 @@ class RowPlan:
     Attributes:
         layout: the places to read.
         prefix: whether nested keys take their parent's key as a prefix.
-        replaced: root keys that count as absent, because the line's header has their names.
-        complete: whether the layout has all arrays of the payloads, as an inferred one does.
     """
 
     layout: Layout
     prefix: bool = True
-    replaced: tuple[str, ...] = ()
-    complete: bool = False
 
     def name(self, parent_key: str, key: str) -> str:
         return prefixed(parent_key, key) if self.prefix else key
@@ -50,49 +42,46 @@ class RowPlan:
         merged from all of them, so that no value is lost to a narrower type.
         """
         found: dict[str, tuple[str, Layout]] = {}
-        for _, parent_key, layout in self._root.branch_objects():
+        for _, parent_key, layout in self.layout.branch_objects():
             for name, key in self._cells(parent_key, layout):
                 first_key, known = found.get(name, (key, Layout()))
                 found[name] = first_key, known.merged(layout.members[key].without_arrays())
         return found
 
-    def column_path(self, steps: Steps) -> tuple[str, ...]:
-        """The column of a branch row in which a place ends up, and the keys beneath it."""
+    def flat_name(self, steps: Steps) -> str:
+        """The flat column in which the values at a place end up."""
         parent_key = ""
         while len(steps) > 2 and steps[1] is None and steps[2] is not None:
             parent_key, steps = steps[0], steps[2:]
-        return self.name(parent_key, steps[0]), *(key for key in steps[1:] if key is not None)
+        keys = [key for key in steps if key is not None]
+        return "_".join(map(self.name, [parent_key, *keys], keys)).replace(".", "_")
 
-    def document(self, wanted: Callable[[str, Layout], bool] = lambda name, layout: True) -> Typed:
-        """SQL that reads ``payload`` as a struct whose branches are the rows, and its final type.
+    def document(self, wanted: Callable[[str, Layout], bool]) -> Typed:
+        """SQL that reads ``payload`` as a struct with keys as written, and the type to cast it to.
 
-        The struct has keys as written until it is cast to that type. Only the ``wanted`` columns
-        are read; Spark's parser skips over the others.
+        That type has the names of the columns. Only the ``wanted`` ones are read; Spark's parser
+        skips over the others.
         """
-        columns = {name: found for name, found in self.columns.items() if wanted(name, found[1])}
-        if self._is_recursive:
-            return self._listed_branches(columns)
-        typed = read_payload(self._with_columns(self._root, "", columns))
+        columns = {name: each for name, (_, each) in self.columns.items() if wanted(name, each)}
+        typed = read_payload(self._with_columns(self.layout, "", columns))
         return typed._replace(data_type=rename_fields(typed.data_type, "", self._field_name))
 
-    def branches(self, document: Json) -> str:
-        """SQL for the array of a VARIANT document's branches, however deep it is."""
-        return trees.branch_rows(document, self.prefix, self.prefix, ignore=self.replaced)
-
-    @cached_property
-    def _root(self) -> Layout:
-        return self.layout.without(self.replaced)
-
     @property
-    def _is_recursive(self) -> bool:
-        """Whether this is a tree: very deep, or with prefixed names that recur further down.
+    def is_tree(self) -> bool:
+        """Whether payloads are very deep, or have prefixed names that recur further down.
 
         In a tree a written null hides the value of an ancestor, which a struct cannot express.
         """
-        if not self.complete:
-            return False
-        too_deep = any(depth > MAX_EXPLODED_LEVELS for depth, _, _ in self._root.branch_objects())
-        return too_deep or self.prefix and self._recurs(self._root, "", frozenset())
+        too_deep = any(depth > MAX_EXPLODED_LEVELS for depth, _, _ in self.layout.branch_objects())
+        return too_deep or self.prefix and self._recurs(self.layout, "", frozenset())
+
+    def of_listed_branches(self) -> RowPlan:
+        """The plan for the same payloads once they are renamed and rewritten as a list of rows."""
+        row = {
+            name: layout.with_prefixes(key) if self.prefix else layout
+            for name, (key, layout) in self.columns.items()
+        }
+        return RowPlan(Layout(members={"branches": Layout(element=Layout(members=row))}), False)
 
     def _recurs(self, layout: Layout, parent_key: str, inherited: frozenset[str]) -> bool:
         own = {name for name, _ in self._cells(parent_key, layout)}
@@ -102,22 +91,7 @@ class RowPlan:
             if member.element is not None
         )
 
-    def _listed_branches(self, columns: dict[str, tuple[str, Layout]]) -> Typed:
-        """A document with a single array, which lists the finished branches of a tree."""
-        values, fields = [], []
-        for name, (key, layout) in columns.items():
-            typed = read_value(Json(f"try_element_at(branch.cells, {literal(name)})"), layout)
-            values.append((name, typed.sql))
-            fields.append(T.StructField(name, rename_fields(typed.data_type, key, self._field_name)))
-        rows = f"transform({self.branches(Json('tree'))}, branch -> {named_struct(values)})"
-        return Typed(
-            bind("tree", parse_document(), f"IF(tree IS NULL, NULL, struct({rows}))"),
-            T.StructType([T.StructField("branches", T.ArrayType(T.StructType(fields)))]),
-        )
-
-    def _with_columns(
-        self, layout: Layout, parent_key: str, columns: dict[str, tuple[str, Layout]]
-    ) -> Layout:
+    def _with_columns(self, layout: Layout, parent_key: str, columns: dict[str, Layout]) -> Layout:
         """The layout with only these columns, each typed alike on all branches that share it."""
         if layout.members is None:
             return layout
@@ -126,7 +100,7 @@ class RowPlan:
             found = None if member.only_arrays else columns.get(self.name(parent_key, key))
             element = member.element and self._with_columns(member.element, key, columns)
             if found or element:
-                members[key] = replace(found[1] if found else Layout(), element=element)
+                members[key] = replace(found or Layout(), element=element)
         return Layout(members=members)
 
     def _cells(self, parent_key: str, layout: Layout) -> Iterator[tuple[str, str]]:

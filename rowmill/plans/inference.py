@@ -20,15 +20,13 @@ from pyspark.sql import types as T
 
 from rowmill.errors import LimitExceeded
 from rowmill.functions.documents import (
-    DOC,
     MAY_HAVE_EMPTY_ARRAY,
-    MAY_HAVE_NULL_ELEMENT,
+    MAY_HAVE_NULL_AMONG_OBJECTS,
     Json,
     accept_repeated_keys,
     parse_document,
 )
 from rowmill.functions.sql import ddl, quoted
-from rowmill.functions.trees import branch_counts
 from rowmill.plans.layout import Layout, Steps
 from rowmill.plans.reading import read_payload
 from rowmill.plans.reuse import collect_bounded, with_column_once
@@ -50,14 +48,14 @@ class Census:
 
     Attributes:
         records, malformed: the framed lines whose payload is, or is not, one JSON object.
-        null_elements: whether a record with nulls in its arrays has a bad branching element.
+        null_suspects: the payloads that may have a null in a branching array, which types hide.
         type_names: the types seen at each place, as ``schema_of_variant`` names them.
-        unbroken: the places seen in records without any empty array.
+        unbroken: the places seen in records without such a null or any empty array.
     """
 
     records: int = 0
     malformed: int = 0
-    null_elements: bool = False
+    null_suspects: int = 0
     type_names: dict[Steps, set[str]] = field(default_factory=dict)
     unbroken: set[Steps] = field(default_factory=set)
 
@@ -67,9 +65,9 @@ class Census:
 
     @property
     def has_bad_elements(self) -> bool:
-        """Whether some branching array has an element that is no object."""
+        """Whether some branching array has an element that is a scalar or an array."""
         elements = (layout for _, _, layout in self.layout.branch_objects())
-        return self.null_elements or any(each.scalar or each.element for each in elements)
+        return any(each.scalar or each.element for each in elements)
 
     @property
     def certain_places(self) -> set[Steps]:
@@ -106,7 +104,7 @@ def take_census_by(framed: DataFrame, key: str | None) -> defaultdict[str | None
             census = censuses[row.part]
             census.records += row.records
             census.malformed += row.malformed
-            census.null_elements |= row.null_elements
+            census.null_suspects += row.null_suspects
             unsettled.update(census.note((), row.description, row.unbroken and row.records > 0))
         _settle(payloads, unsettled, censuses)
     return censuses
@@ -129,7 +127,8 @@ def _payloads(framed: DataFrame, key: str | None) -> DataFrame:
     accept_repeated_keys(framed.sparkSession)
     return framed.where("payload IS NOT NULL").selectExpr(
         f"{quoted(key) if key else 'string(NULL)'} AS part",
-        f"NOT {MAY_HAVE_EMPTY_ARRAY} AS unbroken",
+        f"{MAY_HAVE_NULL_AMONG_OBJECTS} AS suspect",
+        f"NOT (suspect OR {MAY_HAVE_EMPTY_ARRAY}) AS unbroken",
         "payload",
     )
 
@@ -147,8 +146,6 @@ def _settle(
 
 def _roots(payloads: DataFrame) -> DataFrame:
     """The merged type of all records, and the counts of a census."""
-    # Merged types do not show null elements, so the few records that may have one are checked.
-    has_bad_element = f"doc IS NOT NULL AND {branch_counts(DOC)}.bad_elements > 0"
     return (
         with_column_once(payloads, "doc", parse_document())
         .groupBy("part", "unbroken")
@@ -156,7 +153,7 @@ def _roots(payloads: DataFrame) -> DataFrame:
             F.expr("schema_of_variant_agg(doc) AS description"),
             F.expr("count(doc) AS records"),
             F.expr("count_if(doc IS NULL) AS malformed"),
-            F.expr(f"bool_or({MAY_HAVE_NULL_ELEMENT} AND {has_bad_element}) AS null_elements"),
+            F.expr("count_if(suspect) AS null_suspects"),
         )
     )
 

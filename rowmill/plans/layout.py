@@ -98,6 +98,15 @@ class Layout:
         dropped = set(keys)
         return Layout(members={key: each for key, each in self.items() if key not in dropped})
 
+    def with_prefixes(self, parent_key: str) -> Layout:
+        """The layout of the same values once each nested key has its parent's key in front."""
+        members = {prefixed(parent_key, key): each.with_prefixes(key) for key, each in self.items()}
+        return replace(
+            self,
+            members=None if self.members is None else members,
+            element=self.element and self.element.with_prefixes(parent_key),
+        )
+
     def merged(self, other: Layout) -> Layout:
         """A layout that holds the values of both."""
 

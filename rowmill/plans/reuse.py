@@ -6,7 +6,8 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -17,13 +18,14 @@ from rowmill.session import scratch_folder
 MAX_DATES = 50_000
 
 
-def with_column_once(rows: DataFrame, name: str, sql: str) -> DataFrame:
-    """Add a costly column so that it is evaluated once per row.
+def with_column_once(rows: DataFrame, name: str, value: Column | str) -> DataFrame:
+    """Add a costly column, given as an expression or as SQL, so that it is evaluated once per row.
 
     Catalyst copies an ordinary column's expression into every filter on it. It cannot do that
     with the output of a generator, so the value is exploded from an array of one.
     """
-    return rows.selectExpr("*", f"explode(array({sql})) AS {name}")
+    expression = F.expr(value) if isinstance(value, str) else value
+    return rows.select("*", F.explode(F.array(expression)).alias(name))
 
 
 @contextmanager

@@ -12,7 +12,6 @@ from rowmill.operators.flatten import TOLERANT, flatten_lines
 from rowmill.operators.framing import framed_lines
 from rowmill.operators.learning import cluster_shapes, held_out_accuracy, predict_labels
 from rowmill.operators.profile import profile_columns
-from rowmill.operators.records import parse_records
 from rowmill.plans.inference import infer_schema
 from rowmill.plans.reuse import report_frame
 from rowmill.session import scratch_folder
@@ -25,8 +24,8 @@ log = logging.getLogger(__name__)
 HOLD_OUT_EVERY = 5
 
 
-def _gateway_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return parse_records(read_log(spark, sf_dir, "gateway_log"))
+def _gateway_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return framed_lines(read_log(spark, sf_dir, "gateway_log"))
 
 
 def payload_schema_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -34,7 +33,7 @@ def payload_schema_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     The schema is also saved as JSON, which a later load takes as its declared schema.
     """
-    schema = infer_schema(framed_lines(read_log(spark, sf_dir, "gateway_log")))
+    schema = infer_schema(_gateway_lines(spark, sf_dir))
     path = f"{scratch_folder(spark, 'schema')}/gateway_log.json"
     Files(spark, path).write_json(path, schema.jsonValue())
     log.info("schema saved as %s", path)
@@ -45,23 +44,23 @@ def field_list_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which entries of the gateway's field lists each day lacks, or supplies from several paths."""
     lists = read_table(spark, sf_dir, "field_lists").where("log_name = 'gateway_log'")
     dates = log_dates(spark, sf_dir, "gateway_log")
-    return paths.check_field_lists(lists, _gateway_records(spark, sf_dir), dates)
+    return paths.check_field_lists(lists, _gateway_lines(spark, sf_dir), dates)
 
 
 def flat_name_clashes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The gateway paths that would end up under the same flat column name."""
-    return paths.name_clashes(_gateway_records(spark, sf_dir))
+    return paths.name_clashes(_gateway_lines(spark, sf_dir))
 
 
 def schema_drift_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The gateway paths that appear, vanish or change type from one day to the next."""
-    return paths.drift_by_day(_gateway_records(spark, sf_dir))
+    return paths.drift_by_day(_gateway_lines(spark, sf_dir))
 
 
 def mixed_type_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The paths of the gateway and order logs whose kind of value differs between records."""
     lines = read_logs_together(spark, sf_dir, ["gateway_log", "order_log"])
-    return paths.mixed_kinds(parse_records(lines), within=["log_name"])
+    return paths.mixed_kinds(framed_lines(lines), within=["log_name"])
 
 
 def flat_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -77,12 +76,12 @@ def sampled_schema_discovery(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_distinct_per_path(spark: SparkSession, sf_dir: str) -> DataFrame:
     """About how many values each action field has, which tells identifiers from categories."""
-    return sketches.distinct_values_per_path(parse_records(read_log(spark, sf_dir, "action_log")))
+    return sketches.distinct_values_per_path(framed_lines(read_log(spark, sf_dir, "action_log")))
 
 
 def payload_shape_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The layout family of each gateway record. Sizes and typical paths are stored."""
-    found = cluster_shapes(_gateway_records(spark, sf_dir))
+    found = cluster_shapes(_gateway_lines(spark, sf_dir))
     folder = scratch_folder(spark, "shape-clusters")
     found.clusters.write.orc(folder)
     log.info("clusters described in %s", folder)
@@ -96,8 +95,8 @@ def missing_biz_code_prediction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     label = F.nullif(F.upper(F.trim("bizCode")), F.lit(""))
     training = label.isNotNull() & (F.col("line_id") % HOLD_OUT_EVERY != 0)
-    records = _gateway_records(spark, sf_dir).withColumns({"label": label, "training": training})
-    predictions = predict_labels(records)
+    labelled = _gateway_lines(spark, sf_dir).withColumns({"label": label, "training": training})
+    predictions = predict_labels(labelled)
     score = held_out_accuracy(predictions).first().asDict()
     path = f"{scratch_folder(spark, 'code-prediction')}/accuracy.json"
     Files(spark, path).write_json(path, score)

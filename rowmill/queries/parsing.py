@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowmill.functions.documents import DOC, Json
-from rowmill.functions.numbers import restore_numbers
+from rowmill.functions.documents import Json
+from rowmill.functions.numbers import protect_numbers, restore_numbers
 from rowmill.jobs.quarantine import recover_rejects
 from rowmill.operators.branch import branch_explode
-from rowmill.operators.documents import branch_json, prefixed_json, with_branches
+from rowmill.operators.documents import branch_json, prefixed_json
 from rowmill.operators.flatten import TOLERANT, expand_records, flatten_lines, parse_by_plan
 from rowmill.operators.framing import framed_lines
 from rowmill.operators.paths import flat_cells
-from rowmill.operators.records import parse_fields, parse_records
+from rowmill.operators.records import parse_fields
 from rowmill.plans.columns import RowPlan
 from rowmill.plans.inference import infer_keys
 from rowmill.plans.layout import Layout
@@ -94,13 +94,15 @@ def branch_rows_json(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def flat_cells_long(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A row for every value in the gateway log, named as the load would name its column."""
-    return flat_cells(read_log(spark, sf_dir, "gateway_log"), keep=["line_id"])
+    return flat_cells(framed_lines(read_log(spark, sf_dir, "gateway_log")), keep=["line_id"])
 
 
 def mixed_shape_explode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ``result`` of each gateway call, expanded by its own shape: array, object or scalar."""
-    records = parse_records(read_log(spark, sf_dir, "gateway_log"), exact_numbers=True)
-    result, outcome = DOC["result"], Layout.of("code bigint, msg string")
+    framed = framed_lines(read_log(spark, sf_dir, "gateway_log"))
+    as_written = framed.withColumn("payload", protect_numbers(F.col("payload")))
+    records = parse_fields(as_written, "result variant").where("parsed")
+    result, outcome = Json("result"), Layout.of("code bigint, msg string")
     shape = (
         f"CASE WHEN {result.is_array} THEN 'array' WHEN {result.is_object} THEN 'object' "
         f"WHEN {result.is_filled} THEN 'scalar' ELSE 'none' END"
@@ -143,15 +145,8 @@ def odd_key_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def menu_tree_leaves(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A row per leaf of each menu tree, at any depth, with the values that it inherits."""
-    records = parse_records(read_log(spark, sf_dir, "menu_log"))
-    named = records.withColumn("menuId", F.expr(DOC["menuId"].text))
-    leaves = with_branches(named, keep=["line_id", "menuId"])
-    node = {key: Json(f"cells['nodes_{key}']") for key in ("id", "title", "badge")}
-    return leaves.selectExpr(
-        "line_id",
-        "menuId",
-        "depth",
-        f"{node['id'].integer} AS nodes_id",
-        f"{node['title'].text} AS nodes_title",
-        f"{node['badge'].text} AS nodes_badge",
+    leaves = branch_json(read_log(spark, sf_dir, "menu_log"), keep=["line_id"])
+    schema = "menuId string, nodes_id bigint, nodes_title string, nodes_badge string"
+    return parse_fields(leaves.withColumnRenamed("row_json", "payload"), schema).select(
+        "line_id", "menuId", "depth", "nodes_id", "nodes_title", "nodes_badge"
     )

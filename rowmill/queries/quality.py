@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowmill.functions.documents import DOC, MAY_GIVE_NO_ROW, MAY_HAVE_BAD_ELEMENT
-from rowmill.operators.fanout import with_branch_counts, with_fanout
-from rowmill.operators.flatten import TOLERANT, parse_by_plan, plan_rows
+from rowmill.functions.documents import MAY_GIVE_NO_ROW, MAY_HAVE_BAD_ELEMENT
+from rowmill.operators.documents import with_branch_counts
+from rowmill.operators.fanout import with_fanout
+from rowmill.operators.flatten import ONLY_ARRAYS, TOLERANT, parse_by_plan, plan_rows
 from rowmill.operators.framing import framed_lines
-from rowmill.operators.records import only_records, parse_fields, parse_payloads
+from rowmill.operators.records import only_records, parse_fields
 from rowmill.plans.inference import take_census
 from rowmill.sources.tables import read_log, read_logs_together
 
@@ -21,16 +22,9 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def rowless_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The valid orders that give no row, because their arrays are empty or hold no objects."""
     suspects = framed_lines(read_log(spark, sf_dir, "order_log")).where(MAY_GIVE_NO_ROW)
-    return (
-        with_branch_counts(parse_payloads(suspects))
-        .where("branch_rows = 0")
-        .selectExpr(
-            "line_id",
-            "folder AS dt",
-            "serialNumber",
-            f"{DOC['orderNo'].text} AS orderNo",
-            "empty_arrays",
-        )
+    rowless = with_branch_counts(suspects).where("branch_rows = 0")
+    return parse_fields(rowless, "orderNo string").select(
+        "line_id", F.col("folder").alias("dt"), "serialNumber", "orderNo", "empty_arrays"
     )
 
 
@@ -38,14 +32,14 @@ def load_blocking_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lines of all logs that make a strict load fail, with their files and the reason."""
     checked = parse_fields(framed_lines(read_logs_together(spark, sf_dir, ALL_LOGS)), T.StructType())
     return (
-        with_branch_counts(parse_payloads(checked.where(f"NOT parsed OR {MAY_HAVE_BAD_ELEMENT}")))
-        .where("doc IS NULL OR bad_elements > 0")
+        with_branch_counts(checked.where(f"NOT parsed OR {MAY_HAVE_BAD_ELEMENT}"))
+        .where("NOT parsed OR bad_elements > 0")
         .selectExpr(
             "log_name",
             "line_id",
             "folder",
             "file_name",
-            "IF(doc IS NULL, 'malformed', 'bad_element') AS reason",
+            "IF(parsed, 'bad_element', 'malformed') AS reason",
             "coalesce(bad_elements, 0) AS bad_elements",
         )
     )
@@ -57,7 +51,7 @@ def approx_fanout_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     plan = plan_rows(take_census(framed), TOLERANT)
     quantiles = F.percentile_approx("flat_rows", list(QUANTILES.values()), accuracy=10_000)
     return (
-        with_fanout(only_records(parse_by_plan(framed, plan, TOLERANT, fields=())))
+        with_fanout(only_records(parse_by_plan(framed, plan, TOLERANT, ONLY_ARRAYS)))
         .groupBy("bizCode")
         .agg(
             F.count("*").alias("records"),

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowmill.functions.dates import DAY_MS, hour_start
-from rowmill.functions.trees import PATH
 from rowmill.operators.aggregates import bad_integers, explode_tokens, int_sum
-from rowmill.operators.paths import count_records
-from rowmill.operators.records import parse_records, read_records
-from rowmill.operators.walk import walk_values
+from rowmill.operators.framing import framed_lines
+from rowmill.operators.paths import path_kinds
+from rowmill.operators.records import read_records
 from rowmill.sources.snapshots import SnapshotTable
 from rowmill.streaming.control import start
 
@@ -86,10 +85,15 @@ def _sum_hours(lines: DataFrame) -> DataFrame:
 
 
 def _register_paths(lines: DataFrame) -> DataFrame:
-    values = walk_values(parse_records(lines), PATH, keep=["line_id", "arrived_at"])
-    arrived = F.col("arrived_at")
-    seen = {"first_arrived_at": (F.min, arrived), "last_arrived_at": (F.max, arrived)}
-    return count_records(values, ["path", "value_kind"], seen)
+    return (
+        path_kinds(framed_lines(lines), keep=["arrived_at"])
+        .groupBy("path", "value_kind")
+        .agg(
+            F.count("*").alias("records"),
+            F.min("arrived_at").alias("first_arrived_at"),
+            F.max("arrived_at").alias("last_arrived_at"),
+        )
+    )
 
 
 # Occurrences of each token per business code, from usage rows.
