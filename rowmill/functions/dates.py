@@ -23,6 +23,12 @@ def is_on_day(epoch_ms: Column, day: date) -> Column:
     return epoch_ms.between(start, start + DAY_MS - 1)
 
 
+def day_end(folder: Column) -> Column:
+    """The epoch milliseconds at which the UTC day of a folder name such as 20240226 is over."""
+    day = F.make_date(folder.substr(1, 4), folder.substr(5, 2), folder.substr(7, 2))
+    return (F.unix_date(day).cast("bigint") + 1) * DAY_MS
+
+
 def hour_start(epoch_ms: Column) -> Column:
     """The first instant of the UTC hour; NULL if no timestamp can hold it."""
     floored = F.try_subtract(epoch_ms, F.pmod(epoch_ms, F.lit(HOUR_MS)))

@@ -167,7 +167,8 @@ def cells(document: Document) -> list[tuple[str, str, str, str, str | None]]:
 
 def named_paths(document: Document) -> list[tuple[str, str]]:
     """The distinct paths at which the document holds a scalar, each with its flat column name."""
-    return list({path: name for path, _, name, kind, _ in cells(document) if kind != "null"}.items())
+    names = {path: name for path, _, name, kind, _ in cells(document) if kind != "null"}
+    return list(names.items())
 
 
 def _as_text(value: Any) -> str | None:
@@ -232,7 +233,8 @@ def branches(document: Document, nulls_hide: bool = True) -> list[tuple[int, Doc
                 arrays.append(value)
             elif nulls_hide or value is not None or key not in row:
                 row[key] = value
-        pending += [(depth + 1, row, each) for array in arrays for each in array if type(each) is dict]
+        for array in arrays:
+            pending += [(depth + 1, row, each) for each in array if type(each) is dict]
         if not arrays:
             rows.append((depth, row))
     return rows

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmill.operators.flatten import TOLERANT, FlattenOptions, flatten_dated
-from rowmill.plans.reuse import distinct_dates
+from rowmill.operators.flatten import TOLERANT, FlattenOptions, flatten_framed
+from rowmill.operators.framing import framed_lines
+from rowmill.operators.projection import FieldList
+from rowmill.plans.inference import take_census_by
 from rowmill.sources.dated_table import DatedTable
+from rowmill.sources.tables import CollectedLog
 
 
 def backfill(
-    lines: DataFrame,
+    log: CollectedLog,
     table: DatedTable,
     first_date: str,
     last_date: str,
-    fields: str = "*",
+    fields: FieldList = "*",
     options: FlattenOptions = TOLERANT,
 ) -> list[str]:
     """Load the folders of a collected log from ``first_date`` to ``last_date``, in order.
@@ -26,16 +28,24 @@ def backfill(
     Returns the dates that this call loaded.
     """
     state = f"{table.path}/_backfill"
-    in_range = distinct_dates(lines.where(F.col("folder").between(first_date, last_date)))
+    in_range = [date for date in log.dates if first_date <= date <= last_date]
     open_dates = [date for date in in_range if not table.files.exists(f"{state}/done-{date}")]
     if not open_dates:
         return []
     number = 1 + len(list(table.files.glob(f"{state}/attempt-*")))
     table.files.write_json(f"{state}/attempt-{number}", {"open_dates": open_dates})
 
-    pending = lines.where(F.col("folder").isin(open_dates)).withColumn("attempt", F.lit(number))
-    rows = flatten_dated(pending, fields, options, table=table.name, keep=["attempt", "line_id"])
+    # Each date gets its own layout, so its columns do not depend on where a backfill stopped.
+    censuses = dict.fromkeys(open_dates)
+    if options.schema is None:
+        pending = log.lines().where(F.col("folder").isin(open_dates))
+        framed = framed_lines(pending, options.line_format)
+        censuses = take_census_by(framed, "folder", options.is_strict)
+    keep = ["attempt", "line_id"]
     for date in open_dates:
-        table.replace(date, rows.where(F.col("dt") == date).drop("dt"))
+        day = framed_lines(log.day(date), options.line_format).withColumn("attempt", F.lit(number))
+        census = censuses[date]
+        rows = flatten_framed(day, fields, options, table=table.name, keep=keep, census=census)
+        table.replace(date, rows)
         table.files.write_json(f"{state}/done-{date}", {"attempt": number})
     return open_dates

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import math
-import uuid
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from rowmill.session import side_by_side
 from rowmill.sources.dated_table import DatedTable
@@ -24,45 +24,29 @@ def compact_table(table: DatedTable, target_bytes: int = TARGET_FILE_BYTES) -> l
     """Rewrite each date into files of about ``target_bytes``, without changing a row.
 
     A date is rewritten beside the table and compared with the original by row count and checksum.
-    Only then are the two folders swapped. The old files are kept under ``<table>/_compaction``,
-    for the table's retention rule to expire. If a stop falls between the two renames of a swap,
-    the next call completes it. Nothing else may write to the table meanwhile.
+    Only then are the two folders swapped. The old files are kept under ``<table>/_rewrites``, for
+    the table's retention rule to expire. Nothing else may write to the table meanwhile.
     """
-    for checked in table.files.glob(f"{table.path}/_compaction/*/checked.json"):
-        work = checked.path.removesuffix("/checked.json")
-        swap = table.files.read_json(checked.path)
-        if swap and table.files.exists(f"{work}/new") and table.files.exists(f"{work}/old"):
-            _move_in(table, f"{work}/new", swap["dt"])
+    drafts = {date: table.draft_folder(date) for date in table.dates()}
     return side_by_side(
-        table.spark, lambda date: _compact_date(table, date, target_bytes), table.dates()
+        table.spark, lambda date: _compact_date(table, date, drafts[date], target_bytes), drafts
     )
 
 
-def _compact_date(table: DatedTable, date: str, target_bytes: int) -> Compacted:
+def _compact_date(table: DatedTable, date: str, draft: str, target_bytes: int) -> Compacted:
     folder = table.folder(date)
     before = list(table.files.data_files(folder))
     wanted = max(1, math.ceil(sum(file.size for file in before) / target_bytes))
     if wanted >= len(before):
         return Compacted(date, len(before), len(before))
 
-    work = f"{table.path}/_compaction/{date}-{uuid.uuid4().hex}"
-    rows = table.spark.read.orc(folder)
-    rows.coalesce(wanted).write.orc(f"{work}/new")
-    if _checksum(table.spark.read.schema(rows.schema).orc(f"{work}/new")) != _checksum(rows):
+    rows, original = table.spark.read.orc(folder), Observation()
+    checks = F.expr("count(*) AS rows"), F.expr("sum(xxhash64(*)::decimal(28, 0)) AS checksum")
+    rows.observe(original, *checks).coalesce(wanted).write.orc(draft)
+    copy = table.spark.read.schema(rows.schema).orc(draft)
+    if copy.agg(*checks).first().asDict() != original.get:
         raise RuntimeError(f"the compacted copy of {folder} differs; the folder is unchanged")
     if list(table.files.data_files(folder)) != before:
         raise RuntimeError(f"{folder} was written to during compaction; it is unchanged")
-    table.files.write_json(f"{work}/checked.json", {"dt": date})
-    table.files.move(folder, f"{work}/old")
-    table.files.move(f"{work}/new", folder)
+    table.swap_in(date, draft)
     return Compacted(date, len(before), len(list(table.files.data_files(folder))))
-
-
-def _move_in(table: DatedTable, source: str, date: str) -> None:
-    """Finish an interrupted swap file by file, since appends may have recreated the folder."""
-    for file in table.files.data_files(source):
-        table.files.move(file.path, f"{table.folder(date)}/{file.name}")
-
-
-def _checksum(rows: DataFrame) -> Row:
-    return rows.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(28, 0)))").first()

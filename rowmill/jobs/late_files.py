@@ -16,7 +16,7 @@ from rowmill.operators.projection import FieldList
 from rowmill.plans.inference import take_census
 from rowmill.plans.reuse import report_frame
 from rowmill.session import side_by_side
-from rowmill.sources.dated_table import DatedTable, count_orc
+from rowmill.sources.dated_table import DatedTable, count_orc, write_orc
 from rowmill.sources.files import Entry, Files
 from rowmill.sources.logs import dated_pattern, input_dates, read_logs
 
@@ -71,25 +71,28 @@ class Intake:
         present = list(Files(self.table.spark, self.input_dir).glob(pattern))
         for now in run_times:
             taken = {name for receipt in receipts for name in receipt["files"]}
-            new = [f for f in present if f.name not in taken and f.modified < now.timestamp() * 1000]
+            arrived = (file for file in present if file.modified < now.timestamp() * 1000)
+            new = [file for file in arrived if file.name not in taken]
             run_date = now.strftime(DATE_FORMAT)
             if new and date < run_date:
                 receipt = {"run_date": run_date, **self._write(date, new, first=not receipts)}
-                self.table.files.write_json(f"{self._receipt_folder(date)}/{len(receipts)}", receipt)
+                self.table.files.write_json(self._receipt_path(date, len(receipts)), receipt)
                 self._publish(date, receipt)
                 receipts.append(receipt)
 
     def _write(self, date: str, files: list[Entry], first: bool) -> dict:
         lines = read_logs(self.table.spark, [file.path for file in files])
         framed = framed_lines(lines, self.options.line_format)
-        census = take_census(framed)
-        rows = flatten_framed(framed, self.fields, self.options, table=self.table.name, census=census)
+        census = take_census(framed, self.options.is_strict)
+        rows = flatten_framed(
+            framed, self.fields, self.options, table=self.table.name, census=census
+        )
         if first:
             folder = self.table.folder(date)
             self.table.replace(date, rows)
         else:
             folder = f"{self.table.path}/_incoming/{uuid.uuid4().hex}"
-            self.table.fitted(date, rows).write.orc(folder)
+            write_orc(self.table.fitted(date, rows), folder)
         return {
             "write_mode": "overwrite" if first else "append",
             "files": [file.name for file in files],
@@ -106,8 +109,11 @@ class Intake:
     def _receipt_folder(self, date: str) -> str:
         return f"{self.table.path}/_taken/{date}"
 
+    def _receipt_path(self, date: str, number: int) -> str:
+        return f"{self._receipt_folder(date)}/{number}"
+
     def _receipts(self, date: str) -> list[dict]:
         receipts: list[dict] = []
-        while receipt := self.table.files.read_json(f"{self._receipt_folder(date)}/{len(receipts)}"):
+        while receipt := self.table.files.read_json(self._receipt_path(date, len(receipts))):
             receipts.append(receipt)
         return receipts

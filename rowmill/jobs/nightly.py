@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,13 +14,14 @@ from rowmill.errors import LoadError
 from rowmill.functions.documents import Json
 from rowmill.functions.sql import column, quoted
 from rowmill.jobs.load import attempt
-from rowmill.operators.flatten import STRICT, TOLERANT, FlattenOptions, flatten_framed
+from rowmill.operators.flatten import STRICT, FlattenOptions, flatten_framed
 from rowmill.operators.framing import framed_lines
 from rowmill.operators.projection import FieldList, split_names
 from rowmill.plans.inference import take_census_by
-from rowmill.plans.reuse import MAX_DATES, collect_bounded, distinct_dates, report_frame
-from rowmill.session import scratch_folder, side_by_side
+from rowmill.plans.reuse import MAX_DATES, collect_bounded, report_frame
+from rowmill.session import side_by_side
 from rowmill.sources.dated_table import DatedTable, table_name_for
+from rowmill.sources.tables import CollectedLog
 
 MAX_TABLES = 10_000
 OUTCOME_COLUMNS = "dt string, status string, column_count bigint, row_count bigint, cause string"
@@ -32,34 +33,34 @@ _KEPT_TYPES = {"BIGINT": "bigint", "BOOLEAN": "boolean"}
 class DailyRuns:
     """The daily loads of one collected log. One pass infers a separate layout for each folder."""
 
-    def __init__(self, lines: DataFrame, options: FlattenOptions = STRICT) -> None:
-        self._options = options
-        self._framed = framed_lines(lines, options.line_format)
-        self._censuses = take_census_by(self._framed, "folder")
+    def __init__(self, log: CollectedLog, options: FlattenOptions = STRICT) -> None:
+        self.dates = log.dates
+        self._log, self._options = log, options
+        framed = framed_lines(log.lines(), options.line_format)
+        self._censuses = take_census_by(framed, "folder", options.is_strict)
 
     def run(self, table: DatedTable, date: str, fields: FieldList) -> tuple:
         """Replace one date of ``table``. Returns the outcome, as in ``OUTCOME_COLUMNS``."""
 
         def load() -> None:
-            day, census = self._framed.where(F.col("folder") == date), self._censuses[date]
+            day = framed_lines(self._log.day(date), self._options.line_format)
+            census = self._censuses[date]
             rows = flatten_framed(day, fields, self._options, table=table.name, census=census)
             table.replace(date, rows)
 
         outcome = attempt(f"{table.name} {date}", load, _RUN_FAILURES)
-        stored = (len(table.schema_of(date)), table.count(date)) if outcome.loaded else (0, 0)
-        return date, outcome.status, *stored, outcome.cause
+        if not outcome.loaded:
+            return date, outcome.status, 0, 0, outcome.cause
+        stored = table.spark.read.orc(table.folder(date))
+        return date, outcome.status, len(stored.columns), stored.count(), None
 
 
 def load_each_date(
-    lines: DataFrame,
-    table: DatedTable,
-    dates: Sequence[str],
-    fields: FieldList = "*",
-    options: FlattenOptions = STRICT,
+    log: CollectedLog, table: DatedTable, fields: FieldList = "*", options: FlattenOptions = STRICT
 ) -> DataFrame:
     """Load each folder of a collected log with its own schema, and return each date's outcome."""
-    runs = DailyRuns(lines, options)
-    outcomes = side_by_side(table.spark, lambda date: runs.run(table, date, fields), dates)
+    runs = DailyRuns(log, options)
+    outcomes = side_by_side(table.spark, lambda date: runs.run(table, date, fields), runs.dates)
     return report_frame(table.spark, outcomes, OUTCOME_COLUMNS)
 
 
@@ -85,7 +86,7 @@ def store_with_own_types(rows: DataFrame, table: DatedTable) -> None:
     side_by_side(table.spark, store, collect_bounded(types, MAX_DATES, "dates"))
 
 
-def run_nightly(lists: DataFrame, logs: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
+def run_nightly(lists: DataFrame, logs: Sequence[CollectedLog], output_dir: str) -> DataFrame:
     """Run the strict daily load for every field list and every date of the list's log.
 
     ``lists`` has ``list_name``, ``log_name`` and a comma-separated ``field_list`` of plain names.
@@ -93,60 +94,19 @@ def run_nightly(lists: DataFrame, logs: Mapping[str, DataFrame], output_dir: str
     outcomes are stored in ``<output>/_report`` and returned.
     """
     spark = lists.sparkSession
-    wanted = collect_bounded(lists.where(F.col("log_name").isin(*logs)), MAX_TABLES, "field lists")
-
-    def prepare(log_name: str) -> tuple[DailyRuns, list[str]]:
-        name, stem = F.col("file_name"), F.concat(F.lit(log_name.upper()), "folder")
-        daily_files = logs[log_name].where(name.startswith(stem) & name.endswith(".log"))
-        return DailyRuns(daily_files), distinct_dates(logs[log_name])
+    of_these_logs = lists.where(F.col("log_name").isin([log.name for log in logs]))
+    entries = collect_bounded(of_these_logs, MAX_TABLES, "field lists")
+    needed = {log.name: log for log in logs if any(e.log_name == log.name for e in entries)}
+    runs = dict(zip(needed, side_by_side(spark, DailyRuns, needed.values())))
 
     def run(job: tuple[Row, str]) -> tuple:
         entry, date = job
         table = DatedTable(spark, output_dir, table_name_for(entry.list_name))
-        runs, _ = prepared[entry.log_name]
-        return entry.list_name, *runs.run(table, date, split_names(entry.field_list))
+        outcome = runs[entry.log_name].run(table, date, split_names(entry.field_list))
+        return entry.list_name, *outcome
 
-    log_names = sorted({entry.log_name for entry in wanted})
-    prepared = dict(zip(log_names, side_by_side(spark, prepare, log_names)))
-    jobs = [(entry, date) for entry in wanted for date in prepared[entry.log_name][1]]
+    jobs = [(entry, date) for entry in entries for date in runs[entry.log_name].dates]
     columns, folder = f"list_name string, {OUTCOME_COLUMNS}", f"{output_dir}/_report"
     report = report_frame(spark, side_by_side(spark, run, jobs), columns)
     report.write.mode("overwrite").orc(folder)
     return spark.read.schema(columns).orc(folder)
-
-
-def load_per_code(lines: DataFrame, output_dir: str, log_name: str) -> DataFrame:
-    """Load a mixed log into one flat dated table per business code, each with its own schema.
-
-    Codes are compared in upper case and without surrounding spaces. Lines without a code get a
-    table too. The lines are first written out by code, so that each load reads only its own.
-    Returns the rows stored per code and date.
-    """
-    spark = lines.sparkSession
-    code = F.upper(F.trim("bizCode"))
-    by_code = framed_lines(lines).select(
-        F.col("folder").alias("dt"), "line", code.alias("code"), F.sha1(code).alias("shelf")
-    )
-    folder = scratch_folder(spark, "by-code")
-    # Rebalancing gathers each code's lines into few files, and splits a code that is too large.
-    by_code.hint("rebalance", "shelf").write.partitionBy("shelf").parquet(folder)
-    framed = framed_lines(spark.read.schema(by_code.schema).parquet(folder))
-    censuses = take_census_by(framed, "code")
-
-    def load(biz_code: str) -> DataFrame:
-        table = DatedTable(spark, output_dir, table_name_for(f"{log_name}_{biz_code.lower()}"))
-        own = framed.where(F.col("shelf") == F.sha1(F.lit(biz_code)))
-        rows = flatten_framed(own, "*", TOLERANT, keep=["dt"], census=censuses[biz_code])
-        table.replace_dates(rows)
-        return table.row_counts().select(
-            F.lit(biz_code), F.lit(table.name), "dt", F.lit(len(rows.columns) - 1), "row_count"
-        )
-
-    report = report_frame(
-        spark,
-        [],
-        "biz_code string, table_name string, dt string, column_count bigint, row_count bigint",
-    )
-    for stored in side_by_side(spark, load, [each for each in censuses if censuses[each].records]):
-        report = report.union(stored)
-    return report

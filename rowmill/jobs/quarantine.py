@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,9 +123,12 @@ def load_declared(
     options = TOLERANT.but(schema=schema)
     framed = framed_lines(lines.withColumnRenamed("folder", "dt"))
     records = only_records(parse_by_plan(framed, plan_rows(None, options), options))
-    fits = fits_schema(schema)
-    table.replace_dates(expand_records(records.where(fits), options, ["dt", "line_id"]), dates)
-    table.quarantine(records.where(~fits), dates)
+    checked = records.withColumn("fits", fits_schema(schema))
+    # The load notes the dates that have misfits, so that only those are read a second time.
+    seen = Observation()
+    watched = checked.observe(seen, F.expr("collect_set(IF(fits, NULL, dt)) AS dates"))
+    table.replace_dates(expand_records(watched.where("fits"), options, ["dt", "line_id"]), dates)
+    table.quarantine(checked.where(F.col("dt").isin(seen.get["dates"]) & ~F.col("fits")), dates)
 
 
 def load_within_limit(

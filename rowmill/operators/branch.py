@@ -54,7 +54,11 @@ def branch_explode(
     schema = table.schema
     root = [_Member(f.name, f"c{i}", f.dataType) for i, f in enumerate(schema)][carry:]
     rows = numbered(table).withColumns(
-        {m.sql: F.col(m.sql).cast(number_fields(m.data_type, deep=False)) for m in root if m.is_array}
+        {
+            member.sql: F.col(member.sql).cast(number_fields(member.data_type, deep=False))
+            for member in root
+            if member.is_array
+        }
     )
     levels = list(_levels(root))
     types: dict[str, T.DataType] = {}
@@ -67,7 +71,8 @@ def branch_explode(
     for level in levels:
         for cell in (member for member in level if not member.is_array):
             own = convert(cell.sql, cell.data_type, types[cell.name])
-            values[cell.name] = f"coalesce({own}, {values[cell.name]})" if cell.name in values else own
+            inherited = values.get(cell.name)
+            values[cell.name] = f"coalesce({own}, {inherited})" if inherited else own
         columns = [*carried, *(f"{value} AS {slots[name]}" for name, value in values.items())]
         arrays = [member for member in level if member.is_array]
         rows = _explode_side_by_side(rows, columns, arrays, on_bad_element)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import math
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,11 @@ from rowmill.plans.reuse import materialise
 
 ROOTED, ORPHANED, RING = "rooted", "orphaned", "ring"
 
+# About the most nodes with the same ancestor that one task is given.
+NODES_PER_TASK = 50_000
 
-def chain_roots(links: DataFrame) -> DataFrame:
+
+def chain_roots(links: DataFrame, nodes_per_task: int = NODES_PER_TASK) -> DataFrame:
     """Resolve ``links``, one row per ``node`` with its ``parent`` or NULL.
 
     Each node gets the ``root`` at which its walk ends, the ``depth`` to it, the ``tree_size`` of
@@ -24,6 +28,7 @@ def chain_roots(links: DataFrame) -> DataFrame:
     again. A pass that finishes none proves that the rest lead into rings.
     """
     links = materialise(links, "links")
+    lookup = partial(_lookup, salts=math.ceil(links.count() / nodes_per_task))
     parents = links.selectExpr("node AS parent", "true AS has_parent")
     pending = lookup(links, parents, "parent").selectExpr(
         "node",
@@ -55,13 +60,15 @@ def chain_roots(links: DataFrame) -> DataFrame:
     )
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, salts: int = 1024) -> DataFrame:
+def _lookup(rows: DataFrame, table: DataFrame, key: str, salts: int) -> DataFrame:
     """Left-join ``table``, which has one row per ``key``, however many nodes share a key.
 
     The nodes of a key are split into up to ``salts`` groups. Each group asks once and is joined
     to its own answer, so a hot key spreads over many tasks and no row of ``table`` is copied more
     often than it is needed.
     """
+    if salts <= 1:
+        return rows.join(table, key, "left")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64("node"), F.lit(salts)))
     answers = salted.select(key, "_salt").distinct().join(table, key)
     return salted.join(answers, [key, "_salt"], "left").drop("_salt")

@@ -64,9 +64,12 @@ def count_bad_elements(records: DataFrame) -> int:
     def any_bad(value: str, data_type: T.DataType) -> str:
         if not isinstance(data_type, T.StructType):
             return "true"
-        arrays = [field for field in data_type if isinstance(field.dataType, T.ArrayType)]
-        inside = {field.name: any_bad("item", field.dataType.elementType) for field in arrays}
-        return any_of(f"exists({value}.{a}, item -> item IS NULL OR {bad})" for a, bad in inside.items())
+        return any_of(
+            f"exists({value}.{field.name}, "
+            f"item -> item IS NULL OR {any_bad('item', field.dataType.elementType)})"
+            for field in data_type
+            if isinstance(field.dataType, T.ArrayType)
+        )
 
     numbered = number_fields(records.schema["doc"].dataType)
     return records.where(any_bad(f"CAST(doc AS {ddl(numbered)})", numbered)).count()

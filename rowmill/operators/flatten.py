@@ -73,6 +73,11 @@ class FlattenOptions:
         if self.schema is not None and self.hints is not None:
             raise ValueError("give either a schema or hints for inference, not both")
 
+    @property
+    def is_strict(self) -> bool:
+        """Whether bad elements or missing columns fail a load, which then needs a strict census."""
+        return "fail" in (self.on_bad_element, self.on_missing)
+
     def but(self, **changes) -> FlattenOptions:
         """A copy with some switches changed."""
         return replace(self, **changes)
@@ -132,10 +137,10 @@ def flatten_framed(
     """``flatten_lines`` for lines that are framed already, and whose census may be known."""
     if options.schema is not None:
         parsed = parse_by_plan(framed, plan_rows(None, options), options, fields)
-        records = records_or_fail(parsed) if options.on_malformed == "fail" else only_records(parsed)
-        return select_fields(expand_records(records, options, keep), fields, table)
+        records_of = records_or_fail if options.on_malformed == "fail" else only_records
+        return select_fields(expand_records(records_of(parsed), options, keep), fields, table)
 
-    census = census or take_census(framed)
+    census = census or take_census(framed, options.is_strict)
     plan = plan_rows(census, options)
     _check_input(framed, census, plan, options)
     rows = expand_records(only_records(parse_by_plan(framed, plan, options, fields)), options, keep)
@@ -143,7 +148,8 @@ def flatten_framed(
         used = {name for name in rows.columns[len(keep) :] if may_use(fields, name)}
         if missing := _carried_by_no_row(used, framed, census, plan, options):
             names = enumerate(rows.columns)
-            rows = select_positions(rows, [i for i, n in names if i < len(keep) or n not in missing])
+            carried = [place for place, name in names if place < len(keep) or name not in missing]
+            rows = select_positions(rows, carried)
     return select_fields(rows, fields, table)
 
 
@@ -203,7 +209,7 @@ def _check_input(framed: DataFrame, census: Census, plan: RowPlan, options: Flat
         raise BadInput(f"malformed payloads: {census.malformed}")
     if options.on_bad_element != "fail":
         return
-    if census.has_bad_elements:
+    if census.layout.without(options.line_format.header).has_bad_elements:
         raise BadInput(BAD_ELEMENT)
     if census.null_suspects:
         suspects = framed.where(MAY_HAVE_NULL_AMONG_OBJECTS)

@@ -50,8 +50,8 @@ def split_lines(lines: DataFrame, line_format: LineFormat = STANDARD) -> DataFra
     skipped = f"octet_length({field}) + octet_length({separator})"
     after = f"string(substring(binary(_rest), {skipped} + 1))"
     rows = lines.selectExpr("*", "line AS _rest")
-    for name in line_format.header:
-        rows = rows.selectExpr("* EXCEPT (_rest)", f"{field} AS {quoted(name)}", f"{after} AS _rest")
+    for name in map(quoted, line_format.header):
+        rows = rows.selectExpr("* EXCEPT (_rest)", f"{field} AS {name}", f"{after} AS _rest")
     payload = (
         f"CASE WHEN _rest = '' OR startswith(_rest, {separator}) THEN NULL "
         f"WHEN NOT contains(_rest, {separator}) THEN _rest "

@@ -54,7 +54,8 @@ def cluster_shapes(framed: DataFrame, clusters: int = 12, seed: int = 0) -> Shap
     def assigned(rows: DataFrame) -> DataFrame:
         if model is None:
             return rows.withColumn("cluster_id", F.lit(0))
-        return model.transform(encoder.transform(rows)).withColumnRenamed("prediction", "cluster_id")
+        nearest = model.transform(encoder.transform(rows))
+        return nearest.withColumnRenamed("prediction", "cluster_id")
 
     return ShapeClusters(
         assigned(shaped).select("line_id", F.size("paths").alias("path_count"), "cluster_id"),

@@ -129,7 +129,8 @@ def _explode_arrays(rows: DataFrame) -> DataFrame:
         exploded = _explode_together(rows, arrays)
     else:
         for array in arrays:
-            exploded = exploded.selectExpr(f"* EXCEPT ({array})", f"explode_outer({array}) AS {array}")
+            element = f"explode_outer({array}) AS {array}"
+            exploded = exploded.selectExpr(f"* EXCEPT ({array})", element)
     return exploded.selectExpr(*rows.columns)
 
 

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowmill.functions import trees
 from rowmill.functions.sql import column
+from rowmill.functions.trees import cells, kind_counts, named_paths, per_document
 from rowmill.operators.framing import STANDARD
 from rowmill.plans.reuse import distinct_dates, materialise
+from rowmill.plans.types import as_struct
 
 _KIND_COUNTS = "array<struct<path: string, value_kind: string, value_count: bigint>>"
 _NAMED_PATHS = "array<struct<path: string, flat_name: string>>"
@@ -29,7 +30,7 @@ def path_kinds(framed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Counting these rows counts records, so no record's identity has to be shuffled.
     """
-    found = trees.per_document(trees.kind_counts, _KIND_COUNTS)
+    found = per_document(kind_counts, _KIND_COUNTS)
     return framed.select(*map(column, keep), F.inline(found))
 
 
@@ -39,7 +40,7 @@ def flat_cells(framed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ``positions`` holds its index in each array on the way. ``cell_value`` is text; numbers are
     in plain decimals and keep every digit.
     """
-    return framed.select(*map(column, keep), F.inline(trees.per_document(trees.cells, _CELLS)))
+    return framed.select(*map(column, keep), F.inline(per_document(cells, _CELLS)))
 
 
 def mixed_kinds(framed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -63,7 +64,7 @@ def mixed_kinds(framed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 def name_clashes(framed: DataFrame) -> DataFrame:
     """The paths of scalars whose flat name, ignoring case, is also that of another path."""
     named = (
-        framed.select("folder", F.inline(trees.per_document(trees.named_paths, _NAMED_PATHS)))
+        framed.select("folder", F.inline(per_document(named_paths, _NAMED_PATHS)))
         .groupBy("path", "flat_name", "folder")
         .count()
         .groupBy("path")
@@ -86,7 +87,7 @@ def _where_shared(rows: DataFrame, *key: str) -> DataFrame:
 def drift_by_day(framed: DataFrame) -> DataFrame:
     """The paths whose kinds of value differ from those in the previous folder with records."""
     # The row without a path shows that a folder has records, even if all of them are empty.
-    found = trees.per_document(lambda doc: [(None, "null", 1), *trees.kind_counts(doc)], _KIND_COUNTS)
+    found = per_document(lambda doc: [(None, "null", 1), *kind_counts(doc)], _KIND_COUNTS)
     kind = F.nullif("value_kind", F.lit("null")).alias("kind")
     seen = framed.select("folder", F.inline(found)).select("folder", "path", kind)
     seen = materialise(seen.distinct(), "daily-paths")
@@ -114,7 +115,7 @@ def drift_by_day(framed: DataFrame) -> DataFrame:
 def check_field_lists(lists: DataFrame, framed: DataFrame, dates: Sequence[str]) -> DataFrame:
     """For each entry of each ``field_list`` and each date, how many paths supply that column."""
     header = [(name, name) for name in STANDARD.header]
-    found = trees.per_document(lambda doc: header + trees.named_paths(doc), _NAMED_PATHS)
+    found = per_document(lambda doc: header + named_paths(doc), _NAMED_PATHS)
     supply = (
         framed.select("folder", F.inline(found))
         .groupBy(F.col("folder").alias("dt"), F.lower("flat_name").alias("lower_name"))
@@ -133,6 +134,25 @@ def check_field_lists(lists: DataFrame, framed: DataFrame, dates: Sequence[str])
     )
 
 
+def undeclared_paths(framed: DataFrame, schema: T.StructType | str) -> DataFrame:
+    """Per folder, the paths of scalars that ``schema`` does not cover, and the records with each.
+
+    ``flat_name`` is the column that a path would become once declared. What lies beneath a
+    declared string is covered, because it is stored as JSON text.
+    """
+    declared = dict(schema_paths(as_struct(schema)))
+    texts = [path for path, type_name in declared.items() if type_name == "string"]
+    beneath = F.lit([path + step for path in texts for step in ("/", "[]")]).cast("array<string>")
+    path = F.col("path")
+    covered = path.isin(list(declared)) | F.exists(beneath, lambda stem: path.startswith(stem))
+    return (
+        framed.select("folder", F.inline(per_document(named_paths, _NAMED_PATHS)))
+        .where(~covered)
+        .groupBy(F.col("folder").alias("dt"), "path", "flat_name")
+        .agg(F.count("*").alias("records"))
+    )
+
+
 def schema_paths(data_type: T.DataType, path: str | None = None) -> Iterator[tuple[str, str]]:
     """Each path of a schema with the name of its type: struct, array, bigint, decimal, ..."""
     if path is not None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -15,6 +16,9 @@ from rowmill.plans.types import as_struct, convert_fields
 # One SQL select list as text, or a sequence of plain column names.
 FieldList = str | Sequence[str]
 
+# A star that no operand follows, so it is no multiplication.
+_ALL_COLUMNS = re.compile(r"\*(?!\s*+(?!except\b)[\w(])", re.IGNORECASE)
+
 
 def select_fields(rows: DataFrame, fields: FieldList, table: str) -> DataFrame:
     """Select a field list from the rows, which SQL sees under the name ``table``.
@@ -41,7 +45,7 @@ def may_use(fields: FieldList, name: str) -> bool:
         return text.lower().replace("`", "").replace(".", "_")
 
     listed = fields if isinstance(fields, str) else ",".join(fields)
-    return "*" in listed or plain(name) in plain(listed)
+    return bool(_ALL_COLUMNS.search(listed)) or plain(name) in plain(listed)
 
 
 def split_names(field_list: str | None) -> list[str]:

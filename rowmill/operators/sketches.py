@@ -11,6 +11,7 @@ from rowmill.functions import trees
 from rowmill.operators.aggregates import explode_tokens
 from rowmill.operators.framing import framed_lines
 
+_SCALARS = "array<struct<path: string, kind: string, text: string>>"
 _HASH_RANGE = 2**32
 # 2**14 registers give a standard error of 0.8%, in 16 KB per path.
 _HLL_PRECISION = 14
@@ -36,7 +37,7 @@ def distinct_values_per_path(framed: DataFrame) -> DataFrame:
 
     Numbers compare by value, and a string never equals a number or a boolean.
     """
-    found = trees.per_document(trees.scalars, "array<struct<path:string, kind:string, text:string>>")
+    found = trees.per_document(trees.scalars, _SCALARS)
     sketch = F.hll_sketch_agg(F.xxhash64("kind", "text"), _HLL_PRECISION)
     return (
         framed.select(F.inline(found))

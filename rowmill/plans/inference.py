@@ -36,6 +36,10 @@ from rowmill.plans.types import number_fields
 MAX_PLACES = 100_000
 MAX_GROUPS = 100_000
 
+# The value of the column by which payloads are grouped, such as a date; None for all of them.
+Part = str | None
+
+_DATE_COLUMNS = ("folder", "dt")
 _TYPE_TOKEN = re.compile(r"(?:(?:`((?:[^`]|``)*)`|(\w+)): )?([A-Z]+(?:\(\d+,\d+\))?)(<)?|>")
 
 # A merged type that hides what was merged. 1 and 1.0 together look like a 20-digit integer.
@@ -63,16 +67,10 @@ class Census:
     def layout(self) -> Layout:
         return Layout.observed(self.type_names)
 
-    @property
-    def has_bad_elements(self) -> bool:
-        """Whether some branching array has an element that is a scalar or an array."""
-        elements = (layout for _, _, layout in self.layout.branch_objects())
-        return any(each.scalar or each.element for each in elements)
-
     @property
     def certain_places(self) -> set[Steps]:
         """The places that are sure to reach a row. Others may lie only in branches that vanish."""
-        return set() if self.has_bad_elements else self.unbroken
+        return set() if self.layout.has_bad_elements else self.unbroken
 
     def note(self, start: Steps, description: str, unbroken: bool) -> list[Steps]:
         """Take in the type of the values at ``start``. Returns the places that it leaves open."""
@@ -89,33 +87,31 @@ class Census:
         return unsettled
 
 
-def take_census(framed: DataFrame) -> Census:
-    """The census of the column ``payload``, which is NULL for lines that are not framed."""
-    return take_census_by(framed, None)[None]
+def take_census(framed: DataFrame, strict: bool = False) -> Census:
+    """The census of the column ``payload``, which is NULL for lines that are not framed.
+
+    Only a ``strict`` census has ``null_suspects`` and ``unbroken``, which cost a scan of the text.
+    """
+    # Dates are merged here, not by Spark, so that a conflict makes only its own date be reread.
+    date = next((name for name in _DATE_COLUMNS if name in framed.columns), None)
+    whole = Census()
+    _gather(_payloads(framed, date, strict), defaultdict(lambda: whole))
+    return whole
 
 
-def take_census_by(framed: DataFrame, key: str | None) -> defaultdict[str | None, Census]:
+def take_census_by(framed: DataFrame, key: str, strict: bool = False) -> defaultdict[str, Census]:
     """A census for each value of the column ``key``, all taken in the same passes."""
-    payloads = _payloads(framed, key)
-    censuses: defaultdict[str | None, Census] = defaultdict(Census)
-    unsettled: set[Steps] = set()
-    with _case_sensitive_tasks(framed.sparkSession):
-        for row in collect_bounded(_roots(payloads), MAX_GROUPS, "groups to infer"):
-            census = censuses[row.part]
-            census.records += row.records
-            census.malformed += row.malformed
-            census.null_suspects += row.null_suspects
-            unsettled.update(census.note((), row.description, row.unbroken and row.records > 0))
-        _settle(payloads, unsettled, censuses)
+    censuses: defaultdict[str, Census] = defaultdict(Census)
+    _gather(_payloads(framed, key, strict), censuses)
     return censuses
 
 
 def infer_keys(framed: DataFrame, keys: Iterable[str]) -> Layout:
     """The layout beneath just these root keys. The rest of each payload is skipped."""
-    censuses: defaultdict[str | None, Census] = defaultdict(Census)
+    census = Census()
     with _case_sensitive_tasks(framed.sparkSession):
-        _settle(_payloads(framed, None), {(key,) for key in keys}, censuses)
-    return censuses[None].layout
+        _settle(_payloads(framed), {(None, (key,)) for key in keys}, {None: census})
+    return census.layout
 
 
 def infer_schema(framed: DataFrame) -> T.StructType:
@@ -123,25 +119,41 @@ def infer_schema(framed: DataFrame) -> T.StructType:
     return take_census(framed).layout.to_schema()
 
 
-def _payloads(framed: DataFrame, key: str | None) -> DataFrame:
+def _payloads(framed: DataFrame, key: str | None = None, strict: bool = False) -> DataFrame:
     accept_repeated_keys(framed.sparkSession)
     return framed.where("payload IS NOT NULL").selectExpr(
-        f"{quoted(key) if key else 'string(NULL)'} AS part",
-        f"{MAY_HAVE_NULL_AMONG_OBJECTS} AS suspect",
-        f"NOT (suspect OR {MAY_HAVE_EMPTY_ARRAY}) AS unbroken",
+        f"string({quoted(key) if key else 'NULL'}) AS part",
+        f"{strict} AND {MAY_HAVE_NULL_AMONG_OBJECTS} AS suspect",
+        f"{strict} AND NOT (suspect OR {MAY_HAVE_EMPTY_ARRAY}) AS unbroken",
         "payload",
     )
 
 
+def _gather(payloads: DataFrame, censuses: Mapping[Part, Census]) -> None:
+    """Add what each ``part`` of the payloads holds to that part's census."""
+    unsettled: set[tuple[Part, Steps]] = set()
+    with _case_sensitive_tasks(payloads.sparkSession):
+        for row in collect_bounded(_roots(payloads), MAX_GROUPS, "groups to infer"):
+            census = censuses[row.part]
+            census.records += row.records
+            census.malformed += row.malformed
+            census.null_suspects += row.null_suspects
+            left_open = census.note((), row.description, row.unbroken and row.records > 0)
+            unsettled.update((row.part, steps) for steps in left_open)
+        _settle(payloads, unsettled, censuses)
+
+
 def _settle(
-    payloads: DataFrame, unsettled: set[Steps], censuses: Mapping[str | None, Census]
+    payloads: DataFrame, unsettled: set[tuple[Part, Steps]], censuses: Mapping[Part, Census]
 ) -> None:
-    """Look into these places, and in further passes into any mixed places beneath them."""
+    """Look into these places of these parts, and then into any mixed places beneath them."""
     while unsettled:
-        places, unsettled = list(unsettled), set()
-        for row in collect_bounded(_by_kind(payloads, places), MAX_GROUPS, "mixed places"):
-            census = censuses[row.part]
-            unsettled.update(census.note(places[row.place], row.description, row.unbroken))
+        parts, places = {part for part, _ in unsettled}, list({steps for _, steps in unsettled})
+        affected = payloads if None in parts else payloads.where(F.col("part").isin(parts))
+        unsettled = set()
+        for row in collect_bounded(_by_kind(affected, places), MAX_GROUPS, "mixed places"):
+            left_open = censuses[row.part].note(places[row.place], row.description, row.unbroken)
+            unsettled.update((row.part, steps) for steps in left_open)
 
 
 def _roots(payloads: DataFrame) -> DataFrame:

@@ -84,6 +84,11 @@ class Layout:
         beneath = [member for _, member in self.items()] + [self.element] * bool(self.element)
         return not (self.declared or self.is_mixed) and all(each.is_uniform for each in beneath)
 
+    @property
+    def has_bad_elements(self) -> bool:
+        """Whether some branching array has an element that is a scalar or an array."""
+        return any(each.scalar or each.element for _, _, each in self.branch_objects())
+
     def has_arrays(self) -> bool:
         return self.element is not None or any(member.has_arrays() for _, member in self.items())
 

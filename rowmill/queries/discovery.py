@@ -14,9 +14,11 @@ from rowmill.operators.learning import cluster_shapes, held_out_accuracy, predic
 from rowmill.operators.profile import profile_columns
 from rowmill.plans.inference import infer_schema
 from rowmill.plans.reuse import report_frame
+from rowmill.queries.payloads import AGREED_ORDER
 from rowmill.session import scratch_folder
 from rowmill.sources.files import Files
-from rowmill.sources.tables import log_dates, read_log, read_logs_together, read_table
+from rowmill.sources.schemas import save_schema
+from rowmill.sources.tables import CollectedLog, read_log, read_logs_together, read_table
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +37,7 @@ def payload_schema_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     schema = infer_schema(_gateway_lines(spark, sf_dir))
     path = f"{scratch_folder(spark, 'schema')}/gateway_log.json"
-    Files(spark, path).write_json(path, schema.jsonValue())
+    save_schema(spark, schema, path)
     log.info("schema saved as %s", path)
     return report_frame(spark, paths.schema_paths(schema), "path string, data_type string")
 
@@ -43,7 +45,7 @@ def payload_schema_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def field_list_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which entries of the gateway's field lists each day lacks, or supplies from several paths."""
     lists = read_table(spark, sf_dir, "field_lists").where("log_name = 'gateway_log'")
-    dates = log_dates(spark, sf_dir, "gateway_log")
+    dates = CollectedLog(spark, sf_dir, "gateway_log").dates
     return paths.check_field_lists(lists, _gateway_lines(spark, sf_dir), dates)
 
 
@@ -63,6 +65,12 @@ def mixed_type_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     return paths.mixed_kinds(framed_lines(lines), within=["log_name"])
 
 
+def undeclared_key_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each day's orders hold that a load under the agreed schema silently leaves behind."""
+    orders = framed_lines(read_log(spark, sf_dir, "order_log"))
+    return paths.undeclared_paths(orders, AGREED_ORDER)
+
+
 def flat_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How full and how varied each column of the fully flattened order log is."""
     lines = read_log(spark, sf_dir, "order_log")

@@ -9,7 +9,7 @@ from rowmill.functions.documents import Json
 from rowmill.functions.numbers import protect_numbers, restore_numbers
 from rowmill.jobs.quarantine import recover_rejects
 from rowmill.operators.branch import branch_explode
-from rowmill.operators.documents import branch_json, prefixed_json
+from rowmill.operators.documents import branch_json, prefixed_json, rows_as_json
 from rowmill.operators.flatten import TOLERANT, expand_records, flatten_lines, parse_by_plan
 from rowmill.operators.framing import framed_lines
 from rowmill.operators.paths import flat_cells
@@ -18,6 +18,7 @@ from rowmill.plans.columns import RowPlan
 from rowmill.plans.inference import infer_keys
 from rowmill.plans.layout import Layout
 from rowmill.plans.reading import read_value
+from rowmill.queries.payloads import ACTION
 from rowmill.session import scratch_folder
 from rowmill.sources.json_rows import read_json_rows, write_json_rows
 from rowmill.sources.tables import read_log
@@ -92,6 +93,12 @@ def branch_rows_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_json_rows(spark, folder)
 
 
+def flat_rows_json(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each flat action row as a JSON object with every column in it, null where it has no value."""
+    lines = read_log(spark, sf_dir, "action_log")
+    return rows_as_json(flatten_lines(lines, "*", TOLERANT.but(schema=ACTION), keep=["line_id"]))
+
+
 def flat_cells_long(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A row for every value in the gateway log, named as the load would name its column."""
     return flat_cells(framed_lines(read_log(spark, sf_dir, "gateway_log")), keep=["line_id"])

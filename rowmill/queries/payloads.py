@@ -1,4 +1,6 @@
-"""The payload layouts that the app's back end is known to write."""
+"""The logs of the app's back end, and the payload layouts that it is known to write."""
+
+ALL_LOGS = ("action_log", "order_log", "gateway_log", "menu_log")
 
 ACTION = """
     userId string, ts bigint, action string, campaign string, stayMs string, topics string,
@@ -19,3 +21,11 @@ ORDER = """
         lots: array<struct<qty: bigint, depot: string>>
     >>
 """
+
+# What the producers and the consumers of the order table have agreed on.
+AGREED_ORDER = """
+    orderNo string, ts bigint, channel string, refundNo string,
+    tags array<struct<name: string>>,
+    items array<struct<sku: bigint, lots: array<struct<qty: bigint>>>>,
+    promo struct<codes: array<bigint>>
+"""

@@ -13,9 +13,9 @@ from rowmill.operators.flatten import ONLY_ARRAYS, TOLERANT, parse_by_plan, plan
 from rowmill.operators.framing import framed_lines
 from rowmill.operators.records import only_records, parse_fields
 from rowmill.plans.inference import take_census
+from rowmill.queries.payloads import ALL_LOGS
 from rowmill.sources.tables import read_log, read_logs_together
 
-ALL_LOGS = ("action_log", "order_log", "gateway_log", "menu_log")
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -30,7 +30,8 @@ def rowless_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def load_blocking_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lines of all logs that make a strict load fail, with their files and the reason."""
-    checked = parse_fields(framed_lines(read_logs_together(spark, sf_dir, ALL_LOGS)), T.StructType())
+    framed = framed_lines(read_logs_together(spark, sf_dir, ALL_LOGS))
+    checked = parse_fields(framed, T.StructType())
     return (
         with_branch_counts(checked.where(f"NOT parsed OR {MAY_HAVE_BAD_ELEMENT}"))
         .where("NOT parsed OR bad_elements > 0")

@@ -76,7 +76,8 @@ def user_topic_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_heavy_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The topics with at least 0.2% of all occurrences, without counting the whole vocabulary."""
-    return heavy_tokens(_records(spark, sf_dir, "action_log", "topics string"), "topics", share=0.002)
+    actions = _records(spark, sf_dir, "action_log", "topics string")
+    return heavy_tokens(actions, "topics", share=0.002)
 
 
 def campaign_read_click_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

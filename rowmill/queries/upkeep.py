@@ -20,19 +20,22 @@ from rowmill.operators.records import read_records
 from rowmill.plans.reuse import distinct_dates
 from rowmill.session import scratch_folder, side_by_side
 from rowmill.sources.dated_table import DatedTable
-from rowmill.sources.tables import log_dates, read_log, read_table
+from rowmill.sources.tables import CollectedLog, read_log, read_table
+
+ACTION_SCALARS = (
+    "ts bigint, userId string, action string, campaign string, stayMs string, topics string"
+)
 
 
 def event_date_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store actions under the date they happened, and count them by that date and their folder."""
-    table = DatedTable(spark, scratch_folder(spark, "by-event-date"), "action_log")
-    lines, folders = read_log(spark, sf_dir, table.name), log_dates(spark, sf_dir, table.name)
-    schema = "ts bigint, userId string, action string, campaign string, stayMs string, topics string"
+    log = CollectedLog(spark, sf_dir, "action_log")
+    table = DatedTable(spark, scratch_folder(spark, "by-event-date"), log.name)
 
     def load(folder: str) -> None:
-        load_by_event_date(lines.where(F.col("folder") == folder), table, folder, schema)
+        load_by_event_date(log.day(folder), table, folder, ACTION_SCALARS)
 
-    for batch in (folders, folders[-1:]):
+    for batch in (log.dates, log.dates[-1:]):
         side_by_side(spark, load, batch)
     return (
         table.scan("fell_back boolean, dt string, folder string")
@@ -57,11 +60,10 @@ def evolving_table_readback(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def resent_safe_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append each day's orders, without the lines that were sent again and are stored already."""
-    table = DatedTable(spark, scratch_folder(spark, "once"), "order_log")
-    lines, dates = read_log(spark, sf_dir, table.name), log_dates(spark, sf_dir, table.name)
-    schema = "orderNo string, status string"
-    for date in dates + dates[-1:]:
-        append_new_records(lines.where(F.col("folder") == date), table, date, schema)
+    log = CollectedLog(spark, sf_dir, "order_log")
+    table = DatedTable(spark, scratch_folder(spark, "once"), log.name)
+    for date in log.dates + log.dates[-1:]:
+        append_new_records(log.day(date), table, date, "orderNo string, status string")
     return table.scan(
         "line_id bigint, dt string, serialNumber string, bizCode string, orderNo string, "
         "status string"
@@ -71,9 +73,9 @@ def resent_safe_append(spark: SparkSession, sf_dir: str) -> DataFrame:
 def order_state_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current items of each order, after merging the order log one day at a time."""
     state = OrderState(spark, scratch_folder(spark, "order-state"))
-    lines = read_log(spark, sf_dir, "order_log")
-    for date in log_dates(spark, sf_dir, "order_log"):
-        state.merge_lines(lines.where(F.col("folder") == date))
+    log = CollectedLog(spark, sf_dir, "order_log")
+    for date in log.dates:
+        state.merge_lines(log.day(date))
     return state.read()
 
 

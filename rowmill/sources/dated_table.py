@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -12,17 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowmill.errors import BadFieldList, SchemaMismatch
+from rowmill.errors import BadFieldList, LoadError, SchemaMismatch
 from rowmill.functions.sql import quoted
 from rowmill.operators.normalise import check_distinct
 from rowmill.operators.projection import conform, empty_frame
 from rowmill.plans.types import as_struct, same_type, widen
-from rowmill.session import side_by_side
+from rowmill.session import CONCURRENT_WRITERS, recommend, side_by_side
 from rowmill.sources.files import Files
 
-# The folders beside a table's dates that hold unframed lines, and lines that were set aside.
+# The folders beside a table's dates: for unframed lines, lines set aside and rewritten dates.
 REJECT_FOLDER = "errRecode"
 QUARANTINE_FOLDER = "quarantine"
+REWRITE_FOLDER = "_rewrites"
+
+# Flat rows repeat their parent's values, which compression finds by itself. Building dictionaries
+# as well makes the files a fifth smaller, but takes more than twice as long.
+ORC_OPTIONS = {"orc.dictionary.key.threshold": "0"}
 
 _DATE = T.StructField("dt", T.StringType())
 _FOLDER_NAME = re.compile(r"[^\W_][\w.-]*")
@@ -48,9 +54,13 @@ class DatedTable:
 
     def dates(self) -> list[str]:
         """The dates that have been written, in ascending order."""
-        folders = self.files.glob(f"{self.path}/dt=*")
-        written = (folder for folder in folders if any(self.files.data_files(folder.path)))
-        return [folder.name.removeprefix("dt=") for folder in written]
+        written = (folder for folder in self._folders() if any(self.files.data_files(folder)))
+        return [folder.rpartition("/dt=")[2] for folder in written]
+
+    @property
+    def is_streamed(self) -> bool:
+        """Whether a stream writes the table. Then only the files in its commit log count."""
+        return self.files.exists(f"{self.path}/_spark_metadata")
 
     def replace(self, date: str, rows: DataFrame) -> None:
         """Make ``rows`` the content of one date, even if there are none."""
@@ -58,21 +68,22 @@ class DatedTable:
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[str] = ()) -> None:
         """Replace the dates in the column ``dt`` in one job; listed ones without rows end empty."""
-        expected = [(_folder_name(date),) for date in dates]
-        replace_partitions(storable(rows), self.path, ["dt"], expected)
+        self._before_change()
+        replace_partitions(storable(rows), self.path, ["dt"], _partitions(dates))
 
     def quarantine(self, lines: DataFrame, dates: Iterable[str]) -> None:
         """Replace the lines that are set aside for these dates by ``lines``, as plain text."""
-        root, expected = f"{self.path}/{QUARANTINE_FOLDER}", [(_folder_name(d),) for d in dates]
-        replace_partitions(lines.select("line", "dt"), root, ["dt"], expected, "text")
+        root = f"{self.path}/{QUARANTINE_FOLDER}"
+        replace_partitions(lines.select("line", "dt"), root, ["dt"], _partitions(dates), "text")
 
     def append(self, date: str, rows: DataFrame, files: int | None = None) -> None:
         """Add ``rows`` to a date as this many files, or by default as one per task."""
         rows = self.fitted(date, rows)
-        (rows.repartition(files) if files else rows).write.mode("append").orc(self.folder(date))
+        write_orc(rows.repartition(files) if files else rows, self.folder(date), "append")
 
     def fitted(self, date: str, rows: DataFrame) -> DataFrame:
         """``rows`` with the schema that the date has already, so that one folder has one schema."""
+        self._before_change()
         check_distinct([_DATE.name, *rows.columns])
         rows = storable(rows)
         stored = self.schema_of(date)
@@ -85,6 +96,19 @@ class DatedTable:
             )
         return conform(rows, stored)
 
+    def draft_folder(self, date: str) -> str:
+        """Name a new folder beside the dates, in which one can be rewritten for ``swap_in``."""
+        self._before_change()
+        return f"{self.path}/{REWRITE_FOLDER}/{_folder_name(date)}/{uuid.uuid4().hex}/new"
+
+    def swap_in(self, date: str, draft: str) -> None:
+        """Make a draft the date's folder. The present one takes its place, under the name ``old``.
+
+        If a stop falls between the two renames, whoever uses the table next does the second.
+        """
+        self.files.move(self.folder(date), _displaced(draft))
+        self._finish_swap(draft)
+
     def schema_of(self, date: str) -> T.StructType | None:
         """The columns stored for a date, from one file's footer; None if it has no file."""
         sample = next(self.files.data_files(self.folder(date)), None)
@@ -106,6 +130,8 @@ class DatedTable:
             schemas[stored.json()] = T.StructType([*stored, _DATE])
             folders[stored.json()].append(self.folder(date))
         target = schema or reduce(widen, schemas.values(), T.StructType([_DATE]))
+        if self.is_streamed:
+            return self.scan(target)
         scans = [
             self.spark.read.schema(schemas[key]).option("basePath", self.path).orc(paths)
             for key, paths in folders.items()
@@ -113,10 +139,14 @@ class DatedTable:
         conformed = [conform(scan, target) for scan in scans]
         return reduce(DataFrame.union, conformed or [empty_frame(self.spark, target)])
 
+    def register(self) -> None:
+        """Offer the dates stored so far to SQL, as a temporary view with the table's name."""
+        self.read().createOrReplaceTempView(quoted(self.name))
+
     def scan(self, schema: T.StructType | str) -> DataFrame:
         """These columns of all dates, for a table known to store them with exactly these types."""
         columns = as_struct(schema)
-        folders = [folder.path for folder in self.files.glob(f"{self.path}/dt=*")]
+        folders = [self.path] if self.is_streamed else self._folders()
         if not folders:
             return empty_frame(self.spark, columns)
         reader = self.spark.read.schema(columns).option("basePath", self.path)
@@ -132,6 +162,29 @@ class DatedTable:
         date = F.element_at(F.split("_metadata.file_path", "/"), -2)
         return self.spark.read.schema("line string").text(folders).select(date.alias("dt"), "line")
 
+    def _folders(self) -> list[str]:
+        self._finish_swaps()
+        return [folder.path for folder in self.files.glob(f"{self.path}/dt=*")]
+
+    def _before_change(self) -> None:
+        if self.is_streamed:
+            raise LoadError(f"a stream writes {self.path}; its readers would not see other changes")
+        self._finish_swaps()
+
+    def _finish_swaps(self) -> None:
+        for draft in self.files.glob(f"{self.path}/{REWRITE_FOLDER}/*/*/new"):
+            if self.files.exists(_displaced(draft.path)):
+                self._finish_swap(draft.path)
+
+    def _finish_swap(self, draft: str) -> None:
+        date = draft.split("/")[-3]
+        try:
+            self.files.move(draft, self.folder(date))
+        except OSError:
+            # If the draft is gone, another user of the table got there first.
+            if self.files.exists(draft):
+                raise
+
 
 def replace_partitions(
     rows: DataFrame,
@@ -149,14 +202,18 @@ def replace_partitions(
     files = Files(rows.sparkSession, root)
     folders = ["/".join([root, *map("{}={}".format, columns, values)]) for values in expected]
     before = {folder: next(files.data_files(folder), None) for folder in folders}
-    rows.write.option("partitionOverwriteMode", "dynamic").save(
-        root, file_format, "overwrite", list(columns)
-    )
+    recommend(rows.sparkSession, CONCURRENT_WRITERS)
+    writer = rows.write.options(**ORC_OPTIONS, partitionOverwriteMode="dynamic")
+    writer.save(root, file_format, "overwrite", list(columns))
     for folder, old_file in before.items():
         if next(files.data_files(folder), None) == old_file:
             rows.drop(*columns).limit(0).write.save(folder, file_format, "overwrite")
 
 
+def write_orc(rows: DataFrame, folder: str, mode: str = "error") -> None:
+    rows.write.options(**ORC_OPTIONS).orc(folder, mode)
+
+
 def count_orc(spark: SparkSession, folder: str) -> int:
     """The rows in a folder of ORC files. No column is read."""
     return spark.read.orc(folder).count()
@@ -193,6 +250,14 @@ def table_name_for(text: str) -> str:
     return f"{readable or 'table'}-{hashlib.sha256(text.encode()).hexdigest()[:16]}"
 
 
+def _displaced(draft: str) -> str:
+    return draft.removesuffix("new") + "old"
+
+
+def _partitions(dates: Iterable[str]) -> list[tuple[str]]:
+    return [(_folder_name(date),) for date in dates]
+
+
 def _folder_name(name: str) -> str:
     if not _FOLDER_NAME.fullmatch(name):
         raise ValueError(f"{name!r} cannot name a folder: use letters, digits, '_', '.' and '-'")

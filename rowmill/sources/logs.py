@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmill.errors import NoInput
@@ -20,6 +20,12 @@ def dated_pattern(input_dir: str, date: str, table: str) -> str:
     return f"{input_dir.rstrip('/')}/{date}/{table.upper()}{date}*.log"
 
 
+def is_daily_file(table: Column) -> Column:
+    """Whether the columns ``folder`` and ``file_name`` match the ``dated_pattern`` of a table."""
+    name = F.col("file_name")
+    return name.startswith(F.concat(F.upper(table), "folder")) & name.endswith(".log")
+
+
 def input_dates(spark: SparkSession, input_dir: str, table: str | None = None) -> list[str]:
     """The day folders of an input tree in ascending order; with ``table``, those with its files."""
     files = Files(spark, input_dir)

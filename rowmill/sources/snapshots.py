@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rowmill.operators.projection import conform, empty_frame
 from rowmill.plans.reuse import MAX_DATES, cached, collect_bounded
-from rowmill.sources.dated_table import replace_partitions
+from rowmill.sources.dated_table import replace_partitions, write_orc
 from rowmill.sources.files import Files
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -49,7 +49,7 @@ class SnapshotTable:
         if self.part is None:
             spare = {_WHOLE: 1 - current.get(_WHOLE, 1)}
             merged = conform(combine(self._read(current), changes), self.columns)
-            merged.write.mode("overwrite").orc(self._folder(_WHOLE, spare[_WHOLE]))
+            write_orc(merged, self._folder(_WHOLE, spare[_WHOLE]), "overwrite")
         else:
             with cached(changes):
                 spare = self._merge_parts(current, changes, combine)

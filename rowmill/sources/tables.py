@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmill.plans.reuse import distinct_dates
 from rowmill.sources.files import Files
+from rowmill.sources.logs import is_daily_file
 
 # A collected log: one row per raw line, with where and when it arrived.
 LOG_COLUMNS = (
@@ -17,38 +20,75 @@ LOG_COLUMNS = (
     "line string"
 )
 
-# Spark makes no input split smaller than this, by default.
-_SMALLEST_SPLIT = 4 * 2**20
+# The bounds of an input split under Spark's default settings.
+_SMALLEST_SPLIT, _LARGEST_SPLIT = 4 * 2**20, 128 * 2**20
+# Fewer compressed bytes than this are parsed in less time than it takes to start a task.
+_WORTH_A_TASK = 256 * 2**10
+
+
+@dataclass(frozen=True)
+class CollectedLog:
+    """A log that a collector has gathered into a table of ``LOG_COLUMNS``.
+
+    With ``daily_files_only``, lines of files that a daily load would not open are left out.
+    """
+
+    spark: SparkSession
+    data_dir: str
+    name: str
+    daily_files_only: bool = False
+
+    @cached_property
+    def stored(self) -> DataFrame:
+        """The whole table as it lies, for work that parses nothing."""
+        return self.spark.read.schema(LOG_COLUMNS).parquet(table_path(self.data_dir, self.name))
+
+    @cached_property
+    def dates(self) -> list[str]:
+        """The day folders, in ascending order."""
+        return distinct_dates(self.stored)
+
+    def lines(self) -> DataFrame:
+        """The lines of all dates, ready for parsing."""
+        return self._for_parsing(self.stored, self._bytes)
+
+    def day(self, date: str) -> DataFrame:
+        """The lines of one day folder, ready for parsing. The filter reaches the scan."""
+        lines = self.stored.where(F.col("folder") == date)
+        return self._for_parsing(lines, self._bytes // max(len(self.dates), 1))
+
+    @cached_property
+    def _bytes(self) -> int:
+        path = table_path(self.data_dir, self.name)
+        return Files(self.spark, path).size(path)
+
+    def _for_parsing(self, lines: DataFrame, size: int) -> DataFrame:
+        """Deal lines out over the cores if they lie in so few splits that most would be idle.
+
+        Parsing costs far more than reading, so that pays. Large logs are never shuffled here.
+        """
+        if self.daily_files_only:
+            lines = lines.where(is_daily_file(F.lit(self.name)))
+        cores = self.spark.sparkContext.defaultParallelism
+        split = min(max(self._bytes / cores, _SMALLEST_SPLIT), _LARGEST_SPLIT)
+        splits, tasks = math.ceil(size / split), min(cores, size // _WORTH_A_TASK)
+        return lines.repartition(tasks, "line_id") if tasks > 1.5 * splits else lines
+
+
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(_path(data_dir, name))
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A collected log, ready for parsing.
-
-    Parsing costs far more than reading, so a log too small to give every core a split is dealt
-    out over them. Any larger log is read where it lies, without a shuffle.
-    """
-    path = _path(data_dir, name)
-    lines = spark.read.schema(LOG_COLUMNS).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if Files(spark, path).size(path) < cores * _SMALLEST_SPLIT:
-        return lines.repartition(cores, "line_id")
-    return lines
+    """All lines of a collected log, ready for parsing."""
+    return CollectedLog(spark, data_dir, name).lines()
 
 
 def read_logs_together(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
     """Several collected logs as one, told apart by ``log_name``."""
     logs = [read_log(spark, data_dir, name).withColumn("log_name", F.lit(name)) for name in names]
     return reduce(DataFrame.union, logs)
-
-
-def log_dates(spark: SparkSession, data_dir: str, name: str) -> list[str]:
-    """The day folders of a collected log, in ascending order."""
-    return distinct_dates(spark.read.schema(LOG_COLUMNS).parquet(_path(data_dir, name)))
-
-
-def _path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"

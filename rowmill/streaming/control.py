@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rowmill.sources.logs import is_daily_file
+
 # A backlog is worked off in batches of at most this size, so that a failure repeats little.
 MAX_BATCH_BYTES = 256 * 2**30
 
@@ -23,7 +25,7 @@ def stream_log_files(spark: SparkSession, input_dir: str, table: str) -> DataFra
             F.col("value").alias("line"),
         )
     )
-    return lines.where(F.col("file_name").startswith(F.concat(F.lit(table.upper()), "folder")))
+    return lines.where(is_daily_file(F.lit(table)))
 
 
 def start(writer: DataStreamWriter, output_dir: str, every: str | None) -> StreamingQuery:

@@ -11,16 +11,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowmill.operators.flatten import FlattenOptions, flatten_dated
 from rowmill.operators.framing import STANDARD, framed_lines
 from rowmill.operators.records import parse_fields, record_digest
-from rowmill.sources.dated_table import storable
+from rowmill.session import CONCURRENT_WRITERS, recommend, temporary_settings
+from rowmill.sources.dated_table import ORC_OPTIONS, storable
 from rowmill.streaming.control import start
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that outgrows memory goes to disk, and a batch saves only what it changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 _SALTS = 256
 
 
@@ -40,8 +47,8 @@ def start_append(
     if options.schema is None:
         raise ValueError("a streaming load needs a declared schema")
     rows = storable(flatten_dated(lines, fields, options, keep=keep))
-    writer = rows.writeStream.format("orc").partitionBy("dt").option("path", output_dir)
-    return start(writer, output_dir, every)
+    recommend(lines.sparkSession, CONCURRENT_WRITERS)
+    return start(_orc_writer(rows, output_dir).partitionBy("dt"), output_dir, every)
 
 
 def start_first_copies(
@@ -65,10 +72,9 @@ def start_first_copies(
     )
     rows = parse_fields(firsts.drop("digest", "salt"), schema).where("parsed").drop("parsed")
     # A query copies the session's settings when it starts, so the choice does not outlast that.
-    settings = lines.sparkSession.conf
-    before = settings.get(_STATE_STORE)
-    settings.set(_STATE_STORE, _ON_DISK)
-    try:
-        return start(rows.writeStream.format("orc").option("path", output_dir), output_dir, every)
-    finally:
-        settings.set(_STATE_STORE, before)
+    with temporary_settings(lines.sparkSession, _STATE_ON_DISK):
+        return start(_orc_writer(rows, output_dir), output_dir, every)
+
+
+def _orc_writer(rows: DataFrame, output_dir: str) -> DataStreamWriter:
+    return rows.writeStream.format("orc").options(**ORC_OPTIONS, path=output_dir)

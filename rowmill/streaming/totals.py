@@ -59,8 +59,8 @@ class RunningTotals:
 
     def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         keys = [name for name in stored.columns if name not in self.merged_by]
-        both = stored.union(changes.select(stored.columns))
-        return both.groupBy(keys).agg(*(by(name).alias(name) for name, by in self.merged_by.items()))
+        totals = [combine(name).alias(name) for name, combine in self.merged_by.items()]
+        return stored.unionByName(changes).groupBy(keys).agg(*totals)
 
 
 def _count_tokens(usage: DataFrame) -> DataFrame:

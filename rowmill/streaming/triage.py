@@ -38,7 +38,8 @@ def start_triage(lines: DataFrame, output_dir: str, every: str | None = None) ->
     """
 
     def sort_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(classify_lines(batch).select("folder", "host", "line", "line_class")) as triaged:
+        triaged = classify_lines(batch).select("folder", "host", "line", "line_class")
+        with cached(triaged):
             outputs = triaged.selectExpr("line", _OUTPUT, f"{batch_id} AS batch")
             replace_partitions(outputs, f"{output_dir}/lines", ["output", "batch"], (), "text")
             _COUNTS.add(triaged, batch_id, output_dir)

@@ -5,6 +5,7 @@ import pytest
 
 from rowmill.session import build_session
 from tests.support.awkward import write_awkward_tables, write_empty_tables
+from tests.support.tree import Tree
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +47,9 @@ def empty_dir(tmp_path_factory):
 def data_dir(request):
     """Each set of tables in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def tree(spark, tmp_path):
+    """An empty input tree, and the table that its files are loaded into."""
+    return Tree(spark, tmp_path)

@@ -1,6 +1,6 @@
 import pytest
 
-from rowmill.queries import devices, parsing, usage
+from rowmill.queries import delivery, devices, parsing, usage
 from tests.support.compare import assert_matches_sql
 
 STATEMENTS = {
@@ -15,6 +15,8 @@ STATEMENTS = {
     usage.token_map_by_group: usage.USER_TOKEN_MAPS_SQL,
     usage.token_map_global: usage.GLOBAL_TOKEN_MAP_SQL,
     usage.top_tokens_per_biz: usage.TOP_TOKENS_SQL,
+    delivery.file_delivery_report: delivery.FILE_DELIVERIES_SQL,
+    delivery.resent_line_report: delivery.RESENT_LINES_SQL,
 }
 
 

@@ -1,5 +1,6 @@
 import math
 import os
+import re
 from collections import Counter
 from itertools import pairwise
 from pathlib import Path
@@ -20,7 +21,8 @@ def larger_dir():
 
 def found_values(data_dir, name):
     """Each value of a log, with the record that it is in."""
-    return [(row, found) for row in model.records(data_dir, name) for found in model.values(row.doc)]
+    records = model.records(data_dir, name)
+    return [(row, found) for row in records for found in model.values(row.doc)]
 
 
 def path_sets(data_dir):
@@ -74,11 +76,18 @@ def test_field_list_check(spark, data_dir):
 
 
 def test_flat_name_clashes(spark, data_dir):
-    scalars = [pair for pair in found_values(data_dir, "gateway_log") if model.is_scalar(pair[1].value)]
+    values = found_values(data_dir, "gateway_log")
+    scalars = [pair for pair in values if model.is_scalar(pair[1].value)]
     paths = model.grouped(scalars, lambda pair: (pair[1].path, pair[1].flat_name))
     uses = Counter(name.lower() for _, name in paths)
     expected = [
-        (path, name, name.lower(), len({c.line_id for c, _ in seen}), min(c.folder for c, _ in seen))
+        (
+            path,
+            name,
+            name.lower(),
+            len({call.line_id for call, _ in seen}),
+            min(call.folder for call, _ in seen),
+        )
         for (path, name), seen in paths.items()
         if uses[name.lower()] > 1
     ]
@@ -183,3 +192,18 @@ def test_held_out_codes_are_mostly_predicted(spark, larger_dir):
     right = [row["predicted"] == row["label"] for row in held_out]
     assert np.mean(right) >= 0.65
     assert np.mean(right[len(right) // 2 :]) > np.mean(right[: len(right) // 2])
+
+
+def test_undeclared_key_report(spark, data_dir):
+    covered = re.compile(
+        r"(orderNo|channel|refundNo|tags\[]/name)([/[].*)?|ts|tags(\[])?|promo(/codes(\[])?)?"
+        r"|items(\[](/sku|/lots(\[](/qty)?)?)?)?"
+    )
+    held = {
+        (order.line_id, order.folder, found.path, found.flat_name)
+        for order in model.records(data_dir, "order_log")
+        for found in model.values(order.doc)
+        if model.is_scalar(found.value) and not covered.fullmatch(found.path)
+    }
+    expected = [(*key, len(rows)) for key, rows in model.grouped(held, lambda row: row[1:]).items()]
+    assert_rows(discovery.undeclared_key_report(spark, data_dir), *expected)

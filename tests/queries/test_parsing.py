@@ -3,8 +3,8 @@ from decimal import Decimal
 
 from rowmill.queries import parsing
 from tests.support import model
-from tests.support.compare import SEPARATOR, assert_rows, assert_same_rows, tuples
-from tests.support.model import at, integer, text, typed
+from tests.support.compare import SEPARATOR, assert_rows, assert_same_rows, dicts, tuples
+from tests.support.model import at, text, typed
 
 
 def as_written(value):
@@ -127,3 +127,19 @@ def test_menu_tree_leaves(spark, data_dir):
         for chain in model.chains(model.with_prefixes(m.doc))
     ]
     assert_rows(parsing.menu_tree_leaves(spark, data_dir), *expected)
+
+
+def test_flat_rows_json(spark, data_dir):
+    columns = (
+        "serialNumber string, bizCode string, userId string, ts bigint, action string, "
+        "campaign string, stayMs string, topics string, device_device_os string, "
+        "device_device_version string, slots_pos bigint, slots_offer string"
+    )
+    names = [column.split()[0] for column in columns.split(",")]
+    expected = [
+        {"line_id": action.line_id, **dict(zip(names, model.typed(row, columns)))}
+        for action in model.records(data_dir, "action_log")
+        for row in model.flat_rows(action.root)
+    ]
+    exported = dicts(parsing.flat_rows_json(spark, data_dir))
+    assert_same_rows([json.loads(row["row_json"]) for row in exported], expected)

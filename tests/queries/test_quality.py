@@ -1,4 +1,5 @@
 from rowmill.queries import quality
+from rowmill.queries.payloads import ALL_LOGS
 from tests.support import model
 from tests.support.compare import assert_rows, dicts
 
@@ -24,7 +25,7 @@ def test_load_blocking_lines(spark, data_dir):
 
     expected = [
         (name, row.line_id, row.folder, row.file_name, *reason(row))
-        for name in quality.ALL_LOGS
+        for name in ALL_LOGS
         for row in filter(model.blocks_strict_load, model.log(data_dir, name))
     ]
     assert_rows(quality.load_blocking_lines(spark, data_dir), *expected)

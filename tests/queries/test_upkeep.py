@@ -47,7 +47,8 @@ def test_order_state_upsert(spark, data_dir):
         ts = integer(change.doc.get("ts"))
         return ts is not None, ts or 0, change.line_id
 
-    changes = model.grouped(model.records(data_dir, "order_log"), lambda o: text(o.doc.get("orderNo")))
+    orders = model.records(data_dir, "order_log")
+    changes = model.grouped(orders, lambda order: text(order.doc.get("orderNo")))
     changes.pop(None, None)
     expected = []
     for number, history in changes.items():

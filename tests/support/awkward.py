@@ -1,4 +1,4 @@
-"""Small tables of awkward rows. Every line here, the corrupted ones too, is made up for the tests."""
+"""Small tables of awkward rows. All of them, the corrupted ones too, are made up for the tests."""
 
 from datetime import UTC, datetime, timedelta
 from itertools import cycle
@@ -32,7 +32,9 @@ SCHEMAS = {
             model=TEXT, os=_struct(name=TEXT, version=TEXT), screen=_struct(w=LONG, h=LONG)
         ),
         networks=pa.list_(TEXT),
-        apps=pa.list_(_struct(name=TEXT, store=_struct(mb=LONG), runs=pa.list_(_struct(secs=LONG)))),
+        apps=pa.list_(
+            _struct(name=TEXT, store=_struct(mb=LONG), runs=pa.list_(_struct(secs=LONG)))
+        ),
         crashes=pa.list_(_struct(code=TEXT, fatal=pa.bool_())),
         radio=_struct(bands=pa.list_(LONG), cells=pa.list_(_struct(cell=TEXT, dbm=LONG))),
         pings=pa.list_(pa.list_(LONG)),
@@ -50,10 +52,8 @@ UNFRAMED = [
     line({"userId": "a|#$b", "memo": "left|#$right"}) + "|#$",
     line('{"userId":"cut') + line({"userId": "glued"}),
 ]
-MALFORMED = [
-    line(payload)
-    for payload in [" ", "null", "[{}]", "timed out", '{"a":', '{"a":1} x', "{},{}", "{}]", "{a:1,}"]
-]
+_NO_OBJECTS = [" ", "null", "[{}]", "timed out", '{"a":', '{"a":1} x', "{},{}", "{}]", "{a:1,}"]
+MALFORMED = [line(payload) for payload in _NO_OBJECTS]
 
 
 def _orders():
@@ -93,7 +93,9 @@ def _orders():
             line({**full, "items": many, "amount": "2147483647"}, code=" b1 "),
             line({"orderNo": 7, "ts": "12", "note": {"long": True}, "amount": 5, "labels": ""}),
             line({"orderNo": "N2", "ts": 1.5, "items": [{"sku": "9", "price": "1"}], "client": 3}),
-            line({"orderNo": "N5", "extras": [{"a": 1}, {"more": [{}, {}]}], "x": {"y": [1, [2, 3]]}}),
+            line(
+                {"orderNo": "N5", "extras": [{"a": 1}, {"more": [{}, {}]}], "x": {"y": [1, [2, 3]]}}
+            ),
             line({"orderNo": "N6", "x": {"y": 4}, "promo": {"codes": [], "gifts": None}}),
         ],
         [line(full, "S2"), *MALFORMED],
@@ -160,14 +162,18 @@ def _gateway():
             line(numbers),
             line({"whole": 3, "big": 1, "kind": "rsp", "retCode": "0", "traceID": "b"}, "S9", ""),
             line({"from": "f", "geo.zone": "z", "ext": {**odd_keys, "": {"hint": "h"}}}),
-            line({"geo": {"zone": "no"}, "": {"a": 1}, "it's `${x}` \\ \"q\"?": {"[0]": [[], [{}]]}}),
+            line(
+                {"geo": {"zone": "no"}, "": {"a": 1}, "it's `${x}` \\ \"q\"?": {"[0]": [[], [{}]]}}
+            ),
             line({"pairs": [{"a": 1}, {"A": 2}], "void": None, "none": [], "hollow": {"in": {}}}),
             *MALFORMED,
         ],
         [line({})],
         UNFRAMED[:2],
         [
-            line({"result": [{"code": 1, "msg": "m"}, {}, 5, None, [{"code": 2}]], "retryAfter": [1]}),
+            line(
+                {"result": [{"code": 1, "msg": "m"}, {}, 5, None, [{"code": 2}]], "retryAfter": [1]}
+            ),
             line({"result": {"code": "3", "msg": 4}, "serialNumber": {"stale": 1}}, code="b2 "),
             *(line({"result": value}) for value in ([], {}, "", "text", False, -7, None)),
         ],
@@ -194,8 +200,9 @@ def _menus():
     deep = {"id": 0, "badge": "bottom"}
     for level in range(1, 120):
         deep = {"id": level, "title": f"t{level}", "nodes": [deep, *[{}] * (level % 50 == 0)]}
+    leaves = [{"badge": None}, {"id": 3, "nodes": None}]
     nodes = [
-        {"id": 1, "title": "a", "badge": "new", "nodes": [{"badge": None}, {"id": 3, "nodes": None}]},
+        {"id": 1, "title": "a", "badge": "new", "nodes": leaves},
         {"id": 4, "nodes": []},
         {"title": 5, "links": [{"id": 6}, {"nodes": [{"id": "7"}]}]},
     ]
@@ -227,7 +234,8 @@ def _log_rows(name, days):
 
 
 def _usage_rows():
-    amounts = ["2147483647", "1", "+7", "-003", None, "", " 5 ", "1.5", "1e3", "2147483648", "٣", "4\n"]
+    valid = ["2147483647", "1", "+7", "-003"]
+    amounts = [*valid, None, "", " 5 ", "1.5", "1e3", "2147483648", "٣", "4\n"]
     texts = ["a,b,a", None, "", ",,", "null, a,A", "é,é,😀,￿", ",".join("cdefghijklmn")]
     start = datetime(2024, 2, 27, tzinfo=UTC)
     rows = [
@@ -273,13 +281,14 @@ def write_awkward_tables(folder):
         "gateway_log": _gateway(),
         "menu_log": _menus(),
     }
+    call_fields = "bizcode, traceId,traceid,traceId,ext_ext_app_ver,offers_id,,void"
     field_lists = [
         ("orders", "order_log", "SERIALNUMBER, items_sku,,note,Note "),
         ("Orders", "order_log", "orderNo"),
         ("action list", "action_log", "userId,device_device_os,slots_offer"),
         ("menus", "menu_log", "menuId,nodes_title"),
         ("blank", "menu_log", " , "),
-        ("calls", "gateway_log", "bizcode, traceId,traceid,traceId,ext_ext_app_ver,offers_id,,void"),
+        ("calls", "gateway_log", call_fields),
         ("draft", "gateway_log", None),
     ]
     return _write(
