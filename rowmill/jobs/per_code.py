@@ -53,8 +53,8 @@ def _shelve_by_code(lines: DataFrame) -> DataFrame:
         F.sha1(code).alias("shelf"),
     )
     folder = scratch_folder(spark, "by-code")
-    # Rebalancing gathers each code's lines into few files, and splits a code that is too large.
-    framed.hint("rebalance", "shelf").write.partitionBy("shelf").parquet(folder)
+    # Rebalancing gathers the lines of a code and date into one file, or several if they are many.
+    framed.hint("rebalance", "shelf", "dt").write.partitionBy("shelf").parquet(folder)
     return spark.read.schema(framed.schema).parquet(folder)
 
 

@@ -17,13 +17,14 @@ from rowmill.operators.branch import BAD_ELEMENT, ElementPolicy, branch_explode
 from rowmill.operators.documents import listed_branches
 from rowmill.operators.fanout import count_bad_elements
 from rowmill.operators.framing import STANDARD, LineFormat, framed_lines
-from rowmill.operators.normalise import leaf_paths, number_clashes, select_positions, unnest
+from rowmill.operators.normalise import leaf_paths, normalise, number_clashes, select_positions
 from rowmill.operators.projection import FieldList, may_use, select_fields
 from rowmill.operators.records import only_records, records_or_fail, with_document
 from rowmill.plans.columns import SCALAR_FIELD, RowPlan
 from rowmill.plans.inference import Census, take_census
 from rowmill.plans.layout import Layout
 from rowmill.plans.reading import CORRUPT, SEAL
+from rowmill.session import tune_for_loads
 
 # A field list of no columns, for passes that only count rows.
 ONLY_ARRAYS = ()
@@ -186,11 +187,12 @@ def expand_records(
 
     Names may clash, which matters only once one of them is selected.
     """
+    tune_for_loads(records.sparkSession)
     table = records.select(*map(column, [*keep, *options.line_format.header]), "doc.*")
     data = [i for i, name in enumerate(table.columns) if name not in (SEAL, CORRUPT)]
     rows = branch_explode(select_positions(table, data), options.on_bad_element, carry=len(keep))
     if options.normalise:
-        rows = unnest(rows).toDF(*map(_flat_name, leaf_paths(rows.schema, through_arrays=True)))
+        rows = normalise(rows, [*map(_flat_name, leaf_paths(rows.schema, through_arrays=True))])
     if options.on_clash == "number":
         # A payload key must not take the name of the date folders either.
         rows = rows.toDF(*number_clashes(rows.columns, taken={"dt"} - set(keep)))

@@ -75,7 +75,10 @@ def reframe_overlong(lines: DataFrame, line_format: LineFormat = STANDARD) -> Da
     """The lines with too many fields, with everything after the header taken as the payload."""
     count = len(line_format.header)
     trimmed = line_format.without_trailing_separators(F.col("line"))
-    fields = F.split(trimmed, line_format.pattern, count + 1)
-    unframed = split_lines(lines, line_format).where("payload IS NULL")
-    reframed = unframed.withColumn("payload", F.get(fields, count))
-    return reframed.where(F.col("payload").contains(line_format.separator))
+    rest = F.get(F.split(trimmed, line_format.pattern, count + 1), count)
+    # The condition keeps the regular expressions away from the framed lines, which are nearly all.
+    return (
+        split_lines(lines, line_format)
+        .withColumn("payload", F.when(F.col("payload").isNull(), rest))
+        .where(F.col("payload").contains(line_format.separator))
+    )

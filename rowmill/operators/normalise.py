@@ -4,19 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from rowmill.errors import NameClash
-from rowmill.functions.sql import literal
+from rowmill.functions.sql import ddl, literal, named_struct
 
 FieldPath = tuple[str, ...]
 
-# Each explode copies the whole row, so more arrays than this are expanded together instead.
-MAX_CHAINED_EXPLODES = 8
-# The combinations of such arrays are built this many at a time, however many a row has.
-_COMBINATIONS_AT_ONCE = 4096
+
+class _Value(NamedTuple):
+    """A column to be, and the SQL that reaches it."""
+
+    sql: str
+    data_type: T.DataType
+
+    @property
+    def is_array(self) -> bool:
+        return isinstance(self.data_type, T.ArrayType)
 
 
 def flatten_structs(table: DataFrame) -> DataFrame:
@@ -25,7 +32,7 @@ def flatten_structs(table: DataFrame) -> DataFrame:
     Arrays and maps are leaves. Two paths that get the same name raise ``NameClash``.
     """
     names = _flat_names(leaf_paths(table.schema))
-    return _struct_leaves(numbered(table)).toDF(*names)
+    return _select(numbered(table), _leaves(_columns(table)), names)
 
 
 def cross_explode(table: DataFrame) -> DataFrame:
@@ -33,24 +40,21 @@ def cross_explode(table: DataFrame) -> DataFrame:
 
     Columns keep their names and places. A NULL or empty array counts as one NULL element.
     """
-    return _explode_arrays(numbered(table)).toDF(*table.columns)
+    return _select(*_explode_arrays(numbered(table), _columns(table)), table.columns)
 
 
-def normalise(table: DataFrame) -> DataFrame:
-    """Flatten structs and cross-explode arrays until none is left. Maps pass through."""
-    names = _flat_names(leaf_paths(table.schema, through_arrays=True))
-    return unnest(table).toDF(*names)
+def normalise(table: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """Flatten structs and cross-explode arrays until none is left. Maps pass through.
 
-
-def unnest(table: DataFrame) -> DataFrame:
-    """The rows of ``normalise`` with numbered columns, in the order of ``leaf_paths``.
-
-    The loop only reads schemas. Its result is one lazy plan without a shuffle.
+    Columns are named as by ``flatten_structs``, unless ``names`` are given for the ``leaf_paths``.
+    The loop only reads types. Its result is one lazy plan without a shuffle.
     """
-    rows = _struct_leaves(numbered(table))
-    while any(isinstance(field.dataType, T.ArrayType) for field in rows.schema):
-        rows = _struct_leaves(_explode_arrays(rows))
-    return rows
+    names = names or _flat_names(leaf_paths(table.schema, through_arrays=True))
+    rows, values = numbered(table), _leaves(_columns(table))
+    while any(value.is_array for value in values):
+        rows, elements = _explode_arrays(rows, values)
+        values = _leaves(elements)
+    return _select(rows, values, names)
 
 
 def leaf_paths(data_type: T.DataType, through_arrays: bool = False) -> list[FieldPath]:
@@ -100,57 +104,46 @@ def _flat_names(paths: list[FieldPath]) -> list[str]:
     return names
 
 
-def _struct_leaves(rows: DataFrame) -> DataFrame:
-    if not any(isinstance(field.dataType, T.StructType) for field in rows.schema):
-        return rows
-    for field in rows.schema:
-        # Spark cannot address fields whose names differ only in case.
-        addressable = _with_distinct_fields(field.dataType)
-        if addressable.simpleString() != field.dataType.simpleString():
-            rows = rows.withColumn(field.name, rows[field.name].cast(addressable))
-    leaves = [
-        name + "".join(f"[{literal(step)}]" for step in steps)
-        for name, *steps in leaf_paths(rows.schema)
-    ]
-    return rows.selectExpr(*(f"{leaf} AS c{position}" for position, leaf in enumerate(leaves)))
+def _columns(table: DataFrame) -> list[_Value]:
+    return [_Value(f"c{position}", field.dataType) for position, field in enumerate(table.schema)]
 
 
-def _with_distinct_fields(data_type: T.DataType) -> T.DataType:
-    if not isinstance(data_type, T.StructType):
-        return data_type
-    types = [_with_distinct_fields(field.dataType) for field in data_type]
-    return T.StructType(list(map(T.StructField, number_clashes(data_type.names), types)))
-
-
-def _explode_arrays(rows: DataFrame) -> DataFrame:
-    arrays = [field.name for field in rows.schema if isinstance(field.dataType, T.ArrayType)]
-    exploded = rows
-    if len(arrays) > MAX_CHAINED_EXPLODES:
-        exploded = _explode_together(rows, arrays)
-    else:
-        for array in arrays:
-            element = f"explode_outer({array}) AS {array}"
-            exploded = exploded.selectExpr(f"* EXCEPT ({array})", element)
-    return exploded.selectExpr(*rows.columns)
-
-
-def _explode_together(rows: DataFrame, arrays: list[str]) -> DataFrame:
-    """Number each row's combinations, and read a number as one digit per array: its index."""
-    sizes = ", ".join(f"greatest(array_size({array}), 1)" for array in arrays)
-
-    def product(count: int) -> str:
-        return f"aggregate(slice(sizes, 1, {count}), 1L, (product, n) -> product * n)"
-
-    elements = ", ".join(
-        f"get({array}, int(number div {product(i)} % sizes[{i}])) AS {array}"
-        for i, array in enumerate(arrays)
-    )
-    numbers = f"sequence(first, least(first + {_COMBINATIONS_AT_ONCE}, total) - 1)"
-    return (
-        rows.selectExpr("*", f"array({sizes}) AS sizes", f"{product(len(arrays))} AS total")
-        .selectExpr("*", f"explode(sequence(0L, total - 1, {_COMBINATIONS_AT_ONCE}L)) AS first")
-        .selectExpr(
-            f"* EXCEPT ({', '.join(arrays)})",
-            f"inline(transform({numbers}, number -> struct({elements})))",
-        )
-    )
+def _select(rows: DataFrame, values: list[_Value], names: Sequence[str]) -> DataFrame:
+    return rows.selectExpr(*(value.sql for value in values)).toDF(*names)
+
+
+def _leaves(values: Iterable[_Value]) -> list[_Value]:
+    """The values, with each struct replaced by its fields at any depth."""
+    leaves = []
+    for sql, data_type in values:
+        if not isinstance(data_type, T.StructType):
+            leaves.append(_Value(sql, data_type))
+            continue
+        fields = [*zip(number_clashes(data_type.names), (f.dataType for f in data_type))]
+        if [name for name, _ in fields] != data_type.names:
+            # Spark cannot address fields whose names differ only in case.
+            sql = f"CAST({sql} AS {ddl(T.StructType([T.StructField(*f) for f in fields]))})"
+        leaves += _leaves(_Value(f"{sql}[{literal(name)}]", each) for name, each in fields)
+    return leaves
+
+
+def _explode_arrays(rows: DataFrame, values: list[_Value]) -> tuple[DataFrame, list[_Value]]:
+    """Cross-multiply the arrays among the values. Returns the rows, and the values in those.
+
+    Every explode copies its row. The other values go through as one struct, which is copied as a
+    block of bytes instead of field by field. Catalyst still prunes the fields that are not used.
+    """
+    arrays, others, exploded = {}, {}, []
+    for position, value in enumerate(values):
+        name = f"c{position}"
+        if value.is_array:
+            arrays[name] = value.sql
+            exploded.append(_Value(name, value.data_type.elementType))
+        else:
+            others[name] = value.sql
+            exploded.append(_Value(f"others.{name}", value.data_type))
+    packed = f"{named_struct(others.items())} AS others"
+    rows = rows.selectExpr(packed, *(f"{sql} AS {name}" for name, sql in arrays.items()))
+    for name in arrays:
+        rows = rows.selectExpr(f"* EXCEPT ({name})", f"explode_outer({name}) AS {name}")
+    return rows, exploded

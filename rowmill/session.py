@@ -15,14 +15,17 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-CONCURRENT_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
-
 # Tuning only: no result depends on these settings.
+LOAD_SETTINGS = {
+    # A task keeps one ORC writer open per date instead of sorting its expanded rows by date.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Above Spark's default of 100 columns, every explode would copy the whole row.
+    "spark.sql.codegen.maxFields": "500",
+}
 RECOMMENDED_SETTINGS = {
+    **LOAD_SETTINGS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A task keeps one ORC writer open per date instead of sorting its expanded rows by date.
-    CONCURRENT_WRITERS: "16",
     # Loads repeat the same plans date after date and batch after batch. They compile them once.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -40,10 +43,11 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
-def recommend(spark: SparkSession, setting: str) -> None:
-    """Give a session that was built elsewhere one recommended setting, unless it has its own."""
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, RECOMMENDED_SETTINGS[setting])
+def tune_for_loads(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere those ``LOAD_SETTINGS`` that it has not set."""
+    for name, value in LOAD_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 @contextmanager

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from rowmill.operators.flatten import FlattenOptions, flatten_dated
 from rowmill.operators.framing import STANDARD, framed_lines
 from rowmill.operators.records import parse_fields, record_digest
-from rowmill.session import CONCURRENT_WRITERS, recommend, temporary_settings
+from rowmill.session import temporary_settings
 from rowmill.sources.dated_table import ORC_OPTIONS, storable
 from rowmill.streaming.control import start
 
@@ -47,7 +47,6 @@ def start_append(
     if options.schema is None:
         raise ValueError("a streaming load needs a declared schema")
     rows = storable(flatten_dated(lines, fields, options, keep=keep))
-    recommend(lines.sparkSession, CONCURRENT_WRITERS)
     return start(_orc_writer(rows, output_dir).partitionBy("dt"), output_dir, every)
 
 
