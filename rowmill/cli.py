@@ -46,7 +46,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
 def append(spark: SparkSession, args: Namespace) -> None:
     """Flatten the log files at a path and add the rows to one date of the table."""
     run = (args.input_path, args.output_dir, args.date, args.table, args.fields)
-    append_path(spark, *run, _options(spark, args), files=args.files or None)
+    append_path(spark, *run, _options(spark, args), files=args.files)
 
 
 def rejects(spark: SparkSession, args: Namespace) -> None:
@@ -126,7 +126,7 @@ def build_parser() -> ArgumentParser:
 
     _add_switches(add(load, "input_dir", "output_dir", "date", "table", "fields"))
     _add_switches(add(append, "input_path", "output_dir", "date", "table", "fields")).add_argument(
-        "--files", type=int, default=1, help="data files to add; 0 for one per input split"
+        "--files", type=int, help="data files to add; by default one, unless the input is large"
     )
     add(rejects, "input_dir", "output_dir", "date", "table")
     add(salvage, "input_dir", "output_dir", "date", "table")

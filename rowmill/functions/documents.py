@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-from rowmill.functions.sql import bind, literal
+from rowmill.functions.sql import all_of, bind, literal
 
 # What producers get away with: single quotes and unquoted keys, but not NaN or Infinity.
 LENIENT_OPTIONS = (
@@ -24,6 +24,12 @@ MAY_HAVE_NULL_AMONG_OBJECTS = (
 MAY_HAVE_BAD_ELEMENT = r"""(payload RLIKE r'\[\s*+[^{\]]|\}\s*+,\s*+(?!\{|"\w++":)')"""
 MAY_GIVE_NO_ROW = r"(payload RLIKE r'\[\s*+[^{]')"
 
+# A string in double or single quotes.
+QUOTED = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
+
+# Spark infers types recursively, and a few hundred levels overflow an executor's stack.
+SAFE_NESTING = 128
+
 # Keys that the path syntax of ``variant_get`` can spell. Others are looked up in a map.
 _SPELLABLE_KEY = re.compile(r"\w[\w .-]*")
 
@@ -116,6 +122,21 @@ def parse_document() -> str:
     )
 
 
+def is_too_deep() -> str:
+    """SQL for whether objects and arrays in ``payload`` nest beyond ``SAFE_NESTING``.
+
+    Only the few payloads with that many brackets are followed bracket by bracket.
+    """
+    opened = "octet_length(payload) - octet_length(replace(replace(payload, '{'), '['))"
+    other_text = literal(rf"""{QUOTED}|[^\[\]{{}}"']++""")
+    deepest = (
+        f"aggregate(split(regexp_replace(payload, {other_text}, ''), ''), 0, (depth, bracket) -> "
+        f"IF(depth > {SAFE_NESTING} OR bracket IN ('{{', '['), depth + 1, depth - 1))"
+    )
+    measures = ("octet_length(payload) div 4", opened, deepest)
+    return all_of(f"{measure} > {SAFE_NESTING}" for measure in measures)
+
+
 def accept_repeated_keys(spark: SparkSession) -> None:
     """Let the last of a repeated key count. For VARIANT, Spark has only a session setting."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

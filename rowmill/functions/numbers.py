@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rowmill.functions.documents import QUOTED
 from rowmill.functions.sql import MARK
 
-_QUOTED = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
 _WOULD_CHANGE = r"(?=-?(?:[\d.]{39}|[\d.]++[eE]|\d++\.\d*0(?!\d)|0\.0{6}))"
 _FRAGILE_VALUE = rf"{_WOULD_CHANGE}{_NUMBER}(?=\s*+[,\]}}])"
-_OTHER_TOKEN = rf"""{_QUOTED}|[\s:,\[\]{{}}]++|(?!{_FRAGILE_VALUE})[^\s:,\[\]{{}}"']++"""
+_OTHER_TOKEN = rf"""{QUOTED}|[\s:,\[\]{{}}]++|(?!{_FRAGILE_VALUE})[^\s:,\[\]{{}}"']++"""
 _UP_TO_FRAGILE_VALUE = rf"\G((?:{_OTHER_TOKEN})*+)({_NUMBER})"
 
 

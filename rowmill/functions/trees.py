@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from rowmill.functions.sql import column
+from rowmill.functions.sql import MARK, column
 
 # The functions travel with their tasks, so executors do not need this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -252,3 +252,14 @@ def branch_counts(document: Document) -> tuple[int, int, int]:
         bad_elements += sum(map(len, arrays)) - len(objects)
         pending += objects
     return rows, empty_arrays, bad_elements
+
+
+def folded(document: Document) -> str:
+    """A shallow payload that gives the same columns: all branching arrays moved up to one level."""
+    lifted, pending = [], [document]
+    for node in pending:
+        for key in [key for key, value in node.items() if type(value) is list]:
+            pending += [each for each in node[key] if type(each) is dict]
+            if node is not document:
+                lifted.append({key: node.pop(key)})
+    return as_json({**document, MARK: lifted})

@@ -159,7 +159,8 @@ def plan_rows(census: Census | None, options: FlattenOptions) -> RowPlan:
     layout = census.layout if options.schema is None else Layout.of(options.schema)
     if options.hints is not None:
         layout = layout.with_hints(Layout.of(options.hints), options.on_missing == "null")
-    return RowPlan(layout.without(options.line_format.header), options.prefix)
+    has_deep_trees = options.schema is None and census.has_deep_trees
+    return RowPlan(layout.without(options.line_format.header), options.prefix, has_deep_trees)
 
 
 def parse_by_plan(

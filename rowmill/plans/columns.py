@@ -26,10 +26,12 @@ class RowPlan:
     Attributes:
         layout: the places to read.
         prefix: whether nested keys take their parent's key as a prefix.
+        has_deep_trees: whether some payloads are deeper than the layout shows.
     """
 
     layout: Layout
     prefix: bool = True
+    has_deep_trees: bool = False
 
     def name(self, parent_key: str, key: str) -> str:
         return prefixed(parent_key, key) if self.prefix else key
@@ -72,7 +74,8 @@ class RowPlan:
 
         In a tree a written null hides the value of an ancestor, which a struct cannot express.
         """
-        too_deep = any(depth > MAX_EXPLODED_LEVELS for depth, _, _ in self.layout.branch_objects())
+        levels = max(depth for depth, _, _ in self.layout.branch_objects())
+        too_deep = self.has_deep_trees or levels > MAX_EXPLODED_LEVELS
         return too_deep or self.prefix and self._recurs(self.layout, "", frozenset())
 
     def of_listed_branches(self) -> RowPlan:

@@ -22,11 +22,14 @@ from rowmill.errors import LimitExceeded
 from rowmill.functions.documents import (
     MAY_HAVE_EMPTY_ARRAY,
     MAY_HAVE_NULL_AMONG_OBJECTS,
+    SAFE_NESTING,
     Json,
     accept_repeated_keys,
+    is_too_deep,
     parse_document,
 )
 from rowmill.functions.sql import ddl, quoted
+from rowmill.functions.trees import folded, per_document
 from rowmill.plans.layout import Layout, Steps
 from rowmill.plans.reading import read_payload
 from rowmill.plans.reuse import collect_bounded, with_column_once
@@ -42,8 +45,8 @@ Part = str | None
 _DATE_COLUMNS = ("folder", "dt")
 _TYPE_TOKEN = re.compile(r"(?:(?:`((?:[^`]|``)*)`|(\w+)): )?([A-Z]+(?:\(\d+,\d+\))?)(<)?|>")
 
-# A merged type that hides what was merged. 1 and 1.0 together look like a 20-digit integer.
-_UNSETTLED = {"VARIANT", "DECIMAL(20,0)"}
+# Merged types that hide what was merged. 1 and 1.0 together look like a 20-digit integer.
+_UNSETTLED = {"VARIANT", *(f"DECIMAL({digits},0)" for digits in range(19, 39))}
 
 
 @dataclass
@@ -53,6 +56,7 @@ class Census:
     Attributes:
         records, malformed: the framed lines whose payload is, or is not, one JSON object.
         null_suspects: the payloads that may have a null in a branching array, which types hide.
+        has_deep_trees: whether some payloads were too deep for Spark, and were counted folded.
         type_names: the types seen at each place, as ``schema_of_variant`` names them.
         unbroken: the places seen in records without such a null or any empty array.
     """
@@ -60,6 +64,7 @@ class Census:
     records: int = 0
     malformed: int = 0
     null_suspects: int = 0
+    has_deep_trees: bool = False
     type_names: dict[Steps, set[str]] = field(default_factory=dict)
     unbroken: set[Steps] = field(default_factory=set)
 
@@ -116,7 +121,10 @@ def infer_keys(framed: DataFrame, keys: Iterable[str]) -> Layout:
 
 def infer_schema(framed: DataFrame) -> T.StructType:
     """The nested schema of all payloads, with keys as written, fit to be declared to a load."""
-    return take_census(framed).layout.to_schema()
+    census = take_census(framed)
+    if census.has_deep_trees:
+        raise LimitExceeded(f"no schema can describe trees that nest over {SAFE_NESTING} deep")
+    return census.layout.to_schema()
 
 
 def _payloads(framed: DataFrame, key: str | None = None, strict: bool = False) -> DataFrame:
@@ -133,8 +141,15 @@ def _gather(payloads: DataFrame, censuses: Mapping[Part, Census]) -> None:
     """Add what each ``part`` of the payloads holds to that part's census."""
     unsettled: set[tuple[Part, Steps]] = set()
     with _case_sensitive_tasks(payloads.sparkSession):
-        for row in collect_bounded(_roots(payloads), MAX_GROUPS, "groups to infer"):
+        groups = collect_bounded(_roots(payloads), MAX_GROUPS, "groups to infer")
+        if deep_parts := {row.part for row in groups if row.too_deep}:
+            payloads = _with_deep_trees_folded(payloads)
+            groups = collect_bounded(_roots(payloads), MAX_GROUPS, "groups to infer")
+        for row in groups:
+            if row.too_deep:
+                raise LimitExceeded(f"a value that does not branch nests over {SAFE_NESTING} deep")
             census = censuses[row.part]
+            census.has_deep_trees |= row.part in deep_parts
             census.records += row.records
             census.malformed += row.malformed
             census.null_suspects += row.null_suspects
@@ -143,6 +158,14 @@ def _gather(payloads: DataFrame, censuses: Mapping[Part, Census]) -> None:
         _settle(payloads, unsettled, censuses)
 
 
+def _with_deep_trees_folded(payloads: DataFrame) -> DataFrame:
+    deep = F.expr(is_too_deep())
+    stand_ins = payloads.where(deep).withColumns(
+        {"payload": F.coalesce(per_document(folded, "string"), F.lit("")), "unbroken": F.lit(False)}
+    )
+    return payloads.where(~deep).union(stand_ins)
+
+
 def _settle(
     payloads: DataFrame, unsettled: set[tuple[Part, Steps]], censuses: Mapping[Part, Census]
 ) -> None:
@@ -158,14 +181,16 @@ def _settle(
 
 def _roots(payloads: DataFrame) -> DataFrame:
     """The merged type of all records, and the counts of a census."""
+    measured = payloads.withColumn("too_deep", F.expr(is_too_deep()))
     return (
-        with_column_once(payloads, "doc", parse_document())
+        with_column_once(measured, "doc", f"IF(too_deep, NULL, {parse_document()})")
         .groupBy("part", "unbroken")
         .agg(
             F.expr("schema_of_variant_agg(doc) AS description"),
             F.expr("count(doc) AS records"),
             F.expr("count_if(doc IS NULL) AS malformed"),
             F.expr("count_if(suspect) AS null_suspects"),
+            F.expr("any(too_deep) AS too_deep"),
         )
     )
 

@@ -34,13 +34,13 @@ def load_blocking_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     checked = parse_fields(framed, T.StructType())
     return (
         with_branch_counts(checked.where(f"NOT parsed OR {MAY_HAVE_BAD_ELEMENT}"))
-        .where("NOT parsed OR bad_elements > 0")
+        .where("bad_elements IS NULL OR bad_elements > 0")
         .selectExpr(
             "log_name",
             "line_id",
             "folder",
             "file_name",
-            "IF(parsed, 'bad_element', 'malformed') AS reason",
+            "IF(bad_elements > 0, 'bad_element', 'malformed') AS reason",
             "coalesce(bad_elements, 0) AS bad_elements",
         )
     )

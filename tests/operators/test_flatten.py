@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from rowmill.errors import BadFieldList, BadInput
+from rowmill.errors import BadFieldList, BadInput, LimitExceeded
 from rowmill.operators.flatten import STRICT, TOLERANT, FlattenOptions, flatten_lines
 from rowmill.operators.projection import may_use, split_names
 from tests.support.compare import assert_filled, assert_rows, lines_of, physical_plan
@@ -52,6 +52,24 @@ def test_each_record_goes_by_its_own_shape(spark):
     assert_filled(flatten_lines(lines), {"r_c": 1}, {"r_c": 2}, {"r_r_c": 3}, {"r": "text"})
 
 
+@pytest.mark.parametrize("levels", [10, 300, 3000])
+def test_trees_of_any_depth_load(spark, levels):
+    opening, closing = '"nodes":[{"id":1,' * levels, "}]" * levels
+    tree = '{"m":"[[",' + opening + '"id":2,"leaf":{"x":3}' + closing + "}"
+    assert_filled(
+        flatten_lines(lines_of(spark, tree, {"nodes": [{"id": 4}]})),
+        {"m": "[[", "nodes_id": 2, "nodes_leaf_leaf_x": 3},
+        {"nodes_id": 4},
+    )
+    with pytest.raises(BadInput, match="malformed"):
+        flatten_lines(lines_of(spark, tree[:-1]))
+
+
+def test_endless_nesting_of_objects_is_refused_before_it_overflows_a_stack(spark):
+    with pytest.raises(LimitExceeded):
+        flatten_lines(lines_of(spark, '{"a":' * 900 + "1" + "}" * 900))
+
+
 def test_header_fields_replace_payload_keys(spark):
     rows = flatten_lines(lines_of(spark, {"serialNumber": "stale", "bizCode": [{}, {}]}))
     assert_rows(rows, ("S1", "B1"))
