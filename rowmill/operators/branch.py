@@ -118,9 +118,9 @@ def _explode_side_by_side(
         is_row = f"CASE WHEN {is_row} THEN true WHEN index IS NOT NULL THEN {refusal} END"
     return (
         rows.selectExpr(
-            *columns,
-            f"{all_of(f'{array.sql} IS NULL' for array in arrays)} AS is_end",
             f"arrays_zip({', '.join(shifted)}) AS sides",
+            f"{all_of(f'{array.sql} IS NULL' for array in arrays)} AS is_end",
+            *columns,
         )
         .selectExpr("* EXCEPT (sides)", "posexplode_outer(sides) AS (index, side)")
         .where(is_row)

@@ -142,8 +142,10 @@ def _explode_arrays(rows: DataFrame, values: list[_Value]) -> tuple[DataFrame, l
         else:
             others[name] = value.sql
             exploded.append(_Value(f"others.{name}", value.data_type))
+    # Arrays must come before all structs. Spark notes an exploded column by its position, and
+    # loses it if pruning then splits a struct in front of it into several columns.
     packed = f"{named_struct(others.items())} AS others"
-    rows = rows.selectExpr(packed, *(f"{sql} AS {name}" for name, sql in arrays.items()))
+    rows = rows.selectExpr(*(f"{sql} AS {name}" for name, sql in arrays.items()), packed)
     for name in arrays:
         rows = rows.selectExpr(f"* EXCEPT ({name})", f"explode_outer({name}) AS {name}")
     return rows, exploded
