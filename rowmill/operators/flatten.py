@@ -20,15 +20,18 @@ from rowmill.operators.framing import STANDARD, LineFormat, framed_lines
 from rowmill.operators.normalise import leaf_paths, normalise, number_clashes, select_positions
 from rowmill.operators.projection import FieldList, may_use, select_fields
 from rowmill.operators.records import only_records, records_or_fail, with_document
-from rowmill.plans.columns import SCALAR_FIELD, RowPlan
+from rowmill.plans.columns import RowPlan
 from rowmill.plans.inference import Census, take_census
 from rowmill.plans.layout import Layout
-from rowmill.plans.reading import CORRUPT, SEAL
+from rowmill.plans.reading import CORRUPT, SCALARS, SEAL
 from rowmill.session import tune_for_loads
 
 # A field list of no columns, for passes that only count rows.
 ONLY_ARRAYS = ()
 
+# In a stored struct column, the field for records that have a scalar where others have an object.
+SCALAR_FIELD = "_value"
+
 _POLICIES = {
     "on_malformed": ("fail", "drop"),
     "on_bad_element": ("fail", "skip"),
@@ -176,7 +179,7 @@ def parse_by_plan(
         # A malformed payload stays malformed, and an unframed line stays without one.
         payload = F.when(F.col("payload").isNotNull(), F.coalesce(listed, F.lit("")))
         framed, plan = framed.withColumn("payload", payload), plan.of_listed_branches()
-    document = plan.document(wanted)
+    document = plan.document(wanted, SCALARS if options.normalise else SCALAR_FIELD)
     parsed = with_document(framed, document.sql)
     return parsed.withColumn("doc", F.col("doc").cast(document.data_type))
 
@@ -202,8 +205,7 @@ def expand_records(
 
 def _flat_name(fields: Sequence[str]) -> str:
     """Field names joined by underscores, with no dots left."""
-    steps = fields[:-1] if len(fields) > 1 and fields[-1] == SCALAR_FIELD else fields
-    return "_".join(steps).replace(".", "_")
+    return "_".join(field for field in fields if field != SCALARS).replace(".", "_")
 
 
 def _check_input(framed: DataFrame, census: Census, plan: RowPlan, options: FlattenOptions) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from rowmill.errors import BadFieldList
 from rowmill.functions.sql import quoted
+from rowmill.operators.normalise import numbered, select_positions
 from rowmill.plans.types import as_struct, convert_fields
 
 # One SQL select list as text, or a sequence of plain column names.
@@ -28,7 +29,7 @@ def select_fields(rows: DataFrame, fields: FieldList, table: str) -> DataFrame:
     before any row is read.
     """
     if not isinstance(fields, str):
-        return rows.selectExpr(*map(quoted, _match_names(fields, rows.columns)))
+        return select_positions(rows, _positions_of(fields, rows.columns))
     # The name lives in this one statement, so that concurrent loads of a table do not meet.
     name, select_list = (x.replace("{", "{{").replace("}", "}}") for x in (quoted(table), fields))
     statement = f"WITH {name} AS (SELECT * FROM {{rows}})\nSELECT {select_list}\nFROM {name}"
@@ -60,8 +61,8 @@ def split_names(field_list: str | None) -> list[str]:
 def conform(rows: DataFrame, schema: T.StructType | str) -> DataFrame:
     """The rows with exactly this schema: matched by name, converted, and NULL where missing."""
     target = as_struct(schema)
-    values = convert_fields({quoted(field.name): field for field in rows.schema}, target)
-    return rows.selectExpr(*values).toDF(*target.names)
+    sources = {f"c{position}": field for position, field in enumerate(rows.schema)}
+    return numbered(rows).selectExpr(*convert_fields(sources, target)).toDF(*target.names)
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
@@ -69,15 +70,15 @@ def empty_frame(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     return conform(spark.range(0).select(), schema).limit(0)
 
 
-def _match_names(names: Sequence[str], columns: Sequence[str]) -> list[str]:
+def _positions_of(names: Sequence[str], columns: Sequence[str]) -> list[int]:
     if not names:
         raise BadFieldList("the field list is empty")
-    matched = []
+    positions = []
     for name in names:
         found = [column for column in columns if column.lower() == name.lower()]
         if not found:
             raise BadFieldList(f"no row carries the column {name}")
         if len(found) > 1:
             raise BadFieldList(f"{name} is ambiguous: it matches {' and '.join(found)}")
-        matched += found
-    return matched
+        positions.append(columns.index(found[0]))
+    return positions

@@ -11,10 +11,6 @@ from rowmill.plans.layout import Layout, Steps, prefixed
 from rowmill.plans.reading import CORRUPT, SCALARS, SEAL, Typed, read_payload
 from rowmill.plans.types import rename_fields
 
-# Where a key holds objects in some records and scalars in others, the scalars get this field of
-# the key's struct. It adds nothing to flat names.
-SCALAR_FIELD = "_value"
-
 # Beyond this many nested arrays, planning an explode per level costs more than it saves.
 MAX_EXPLODED_LEVELS = 6
 
@@ -58,15 +54,22 @@ class RowPlan:
         keys = [key for key in steps if key is not None]
         return "_".join(map(self.name, [parent_key, *keys], keys)).replace(".", "_")
 
-    def document(self, wanted: Callable[[str, Layout], bool]) -> Typed:
+    def document(self, wanted: Callable[[str, Layout], bool], scalar_field: str) -> Typed:
         """SQL that reads ``payload`` as a struct with keys as written, and the type to cast it to.
 
         That type has the names of the columns. Only the ``wanted`` ones are read; Spark's parser
-        skips over the others.
+        skips over the others. Where a key holds objects in some records and scalars in others, the
+        scalars get the ``scalar_field`` of the key's struct.
         """
+        extra_fields = {SEAL: SEAL, CORRUPT: CORRUPT, SCALARS: scalar_field}
+
+        def field_name(parent_field: str, field: str) -> str:
+            keys = parent_field.removeprefix(MARK), field.removeprefix(MARK)
+            return extra_fields.get(field) or self.name(*keys)
+
         columns = {name: each for name, (_, each) in self.columns.items() if wanted(name, each)}
         typed = read_payload(self._with_columns(self.layout, "", columns))
-        return typed._replace(data_type=rename_fields(typed.data_type, "", self._field_name))
+        return typed._replace(data_type=rename_fields(typed.data_type, "", field_name))
 
     @property
     def is_tree(self) -> bool:
@@ -111,10 +114,3 @@ class RowPlan:
         for key, member in layout.items():
             if not member.only_arrays:
                 yield self.name(parent_key, key), key
-
-    def _field_name(self, parent_field: str, field: str) -> str:
-        if field in (SEAL, CORRUPT):
-            return field
-        if field == SCALARS:
-            return SCALAR_FIELD
-        return self.name(parent_field.removeprefix(MARK), field.removeprefix(MARK))

@@ -50,6 +50,8 @@ def test_example(spark, payload, rows):
 def test_each_record_goes_by_its_own_shape(spark):
     lines = lines_of(spark, {"r": [{"c": 1}, {"c": 2}]}, {"r": {"c": 3}}, {"r": "text"})
     assert_filled(flatten_lines(lines), {"r_c": 1}, {"r_c": 2}, {"r_r_c": 3}, {"r": "text"})
+    nested = flatten_lines(lines, "r.r_c, r._value", STRICT.but(normalise=False))
+    assert_rows(nested, (None, None), (None, None), (3, None), (None, "text"))
 
 
 @pytest.mark.parametrize("levels", [10, 300, 3000])
@@ -119,6 +121,12 @@ def test_unusable_field_lists_are_refused(spark, fields):
         flatten_lines(lines, fields)
 
 
+def test_any_key_can_be_listed_by_name(spark):
+    lines = lines_of(spark, {"${env:HOME}": 1, "*": 2, "it`s": {"_value": 3}})
+    rows = flatten_lines(lines, ["${env:HOME}", "*", "it`s__value"], STRICT.but(prefix=False))
+    assert_rows(rows, (1, 2, 3))
+
+
 def test_tolerant_load_numbers_clashing_names(spark):
     rows = flatten_lines(lines_of(spark, {"a.b": 1, "a_b": 2, "dt": 3}), "*", TOLERANT)
     assert_filled(rows, {"a_b": 1, "a_b_2": 2, "dt_2": 3})
