@@ -37,8 +37,11 @@ _MAX_NESTING = 20_000
 # A longer exponent stays as it is, since it would fill megabytes with zeros.
 _MAX_EXPONENT_DIGITS = 4
 
+_KEY_CHARACTER = r"[\w$@#*+\-\u0300-\u036f]"
 _STRING_OR_BARE_KEY = re.compile(
-    r""""((?:[^"\\]|\\.)*+)"|'((?:[^'\\]|\\.)*+)'|(?<![\w$@#*+-])([\w$@#*+-]++)(?=\s*+:)"""
+    r'"((?:[^"\\]|\\.)*+)"?'
+    r"|'((?:[^'\\]|\\.)*+)'?"
+    rf"|(?<!{_KEY_CHARACTER})({_KEY_CHARACTER}++)(?=\s*+:)"
 )
 _QUOTE_OR_ESCAPE = re.compile(r'"|\\.')
 _REQUOTED = {'"': '\\"', "\\'": "'"}

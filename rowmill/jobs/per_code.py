@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.operators.flatten import TOLERANT, flatten_framed
@@ -10,7 +10,7 @@ from rowmill.operators.framing import STANDARD, framed_lines
 from rowmill.plans.inference import take_census_by
 from rowmill.plans.reuse import report_frame
 from rowmill.session import scratch_folder, side_by_side
-from rowmill.sources.dated_table import DatedTable, table_name_for
+from rowmill.sources.dated_table import DatedTable, row_counts_of, table_name_for
 
 
 def load_per_code(lines: DataFrame, output_dir: str, log_name: str) -> DataFrame:
@@ -37,7 +37,7 @@ def load_per_code(lines: DataFrame, output_dir: str, log_name: str) -> DataFrame
     loaded = side_by_side(spark, load, tables)
     return (
         report_frame(spark, loaded, "biz_code string, table_name string, column_count bigint")
-        .join(_row_counts(spark, list(tables.values())), "table_name")
+        .join(row_counts_of(spark, list(tables.values())), "table_name")
         .select("biz_code", "table_name", "dt", "column_count", "row_count")
     )
 
@@ -56,20 +56,3 @@ def _shelve_by_code(lines: DataFrame) -> DataFrame:
     # Rebalancing gathers the lines of a code and date into one file, or several if they are many.
     framed.hint("rebalance", "shelf", "dt").write.partitionBy("shelf").parquet(folder)
     return spark.read.schema(framed.schema).parquet(folder)
-
-
-def _row_counts(spark: SparkSession, tables: list[DatedTable]) -> DataFrame:
-    """The rows of each table and date, in one scan that reads no column."""
-    patterns = [f"{table.path}/dt=*" for table in tables]
-    filled = [pattern for table, pattern in zip(tables, patterns) if any(table.files.glob(pattern))]
-    files = spark.read.schema("serialNumber string").orc(filled, recursiveFileLookup=True)
-    steps = F.split(F.url_decode("file_path"), "/")
-    return (
-        files.groupBy(F.col("_metadata.file_path").alias("file_path"))
-        .count()
-        .groupBy(
-            F.element_at(steps, -3).alias("table_name"),
-            F.substring_index(F.element_at(steps, -2), "=", -1).alias("dt"),
-        )
-        .agg(F.sum("count").alias("row_count"))
-    )

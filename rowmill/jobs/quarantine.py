@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowmill.jobs.load import export_rejects
 from rowmill.operators.fanout import with_fanout
 from rowmill.operators.flatten import (
     ONLY_ARRAYS,
     TOLERANT,
     FlattenOptions,
     expand_records,
-    flatten_framed,
     parse_by_plan,
     plan_rows,
 )
@@ -27,16 +27,10 @@ from rowmill.operators.framing import (
     split_lines,
 )
 from rowmill.operators.projection import FieldList
-from rowmill.operators.records import (
-    MALFORMED,
-    UNFRAMED,
-    line_class,
-    only_records,
-    parse_fields,
-)
+from rowmill.operators.records import MALFORMED, classify_lines, only_records, parse_fields
 from rowmill.operators.validate import fits_schema
 from rowmill.plans.inference import take_census
-from rowmill.plans.reuse import cached
+from rowmill.plans.reuse import materialise
 from rowmill.sources.dated_table import DatedTable, replace_partitions
 from rowmill.sources.logs import read_dated_logs, read_logs
 
@@ -67,38 +61,33 @@ def load_with_quarantine(
     """Load all columns of a date, keep every line that cannot be loaded, and account for each.
 
     Unframed lines go to the date's reject folder, and lines with a malformed payload go unchanged
-    to its quarantine folder. A rerun replaces all three outputs. The account is computed from the
-    lines and then checked against what is stored.
+    to its quarantine folder. A rerun replaces all three outputs. The account is taken from the
+    lines on their way into the table, and then checked against what is stored.
     """
-    target = DatedTable(spark, output_dir, table)
-    options = options.but(on_malformed="drop", on_bad_element="skip")
-    lines = split_lines(read_dated_logs(spark, input_dir, date, table), options.line_format)
-    census = take_census(lines) if options.schema is None else None
-    target.replace(date, flatten_framed(lines, "*", options, census=census))
-
-    counted = with_fanout(parse_by_plan(lines, plan_rows(census, options), options, ONLY_ARRAYS))
-    is_record = F.col("doc").isNotNull()
-    # Of a record only its number of rows is kept, so this cache is small beside the log.
-    audit = counted.select(
-        line_class(is_record).alias("line_class"),
-        F.when(~is_record, F.col("line")).alias("line"),
-        F.when(is_record, F.col("flat_rows" if options.normalise else "branch_rows")).alias("rows"),
+    target, line_format = DatedTable(spark, output_dir, table), options.line_format
+    options = options.but(on_bad_element="skip")
+    lines = read_dated_logs(spark, input_dir, date, table)
+    split = split_lines(lines, line_format)
+    plan = plan_rows(take_census(split) if options.schema is None else None, options)
+    rows = f"IF(doc IS NULL, NULL, {'flat_rows' if options.normalise else 'branch_rows'})"
+    seen = Observation()
+    watched = with_fanout(parse_by_plan(split, plan, options)).observe(
+        seen,
+        F.expr("count(*) AS line_count"),
+        F.expr("count_if(payload IS NULL) AS rejected"),
+        F.expr("count_if(payload IS NOT NULL AND doc IS NULL) AS quarantined"),
+        F.expr(f"count_if({rows} = 0) AS rowless"),
+        F.expr(f"count_if({rows} > 0) AS loaded"),
+        F.expr(f"coalesce(sum({rows}), 0) AS row_count"),
     )
-    with cached(audit):
-        trimmed = options.line_format.without_trailing_separators(F.col("line"))
-        rejects = audit.where(F.col("line_class") == UNFRAMED).select(trimmed)
-        rejects.write.mode("overwrite").text(target.reject_folder(date))
-        malformed = audit.where(F.col("line_class") == MALFORMED).select("line")
-        malformed.write.mode("overwrite").text(target.quarantine_folder(date))
-        counts = audit.selectExpr(
-            "count(*)",
-            f"count_if(line_class = '{UNFRAMED}')",
-            f"count_if(line_class = '{MALFORMED}')",
-            "count_if(rows = 0)",
-            "count_if(rows > 0)",
-            "coalesce(sum(rows), 0)",
-        )
-        account = Account(date, *counts.first())
+    target.replace(date, expand_records(only_records(watched), options))
+    account = Account(date, **seen.get)
+
+    export_rejects(spark, input_dir, output_dir, date, table, line_format)
+    # Most dates have no malformed payload, and are not parsed again to find none.
+    suspects = classify_lines(lines if account.quarantined else lines.limit(0), line_format)
+    malformed = suspects.where(F.col("line_class") == MALFORMED).select("line")
+    malformed.write.mode("overwrite").text(target.quarantine_folder(date))
     _check_stored(target, account)
     return account
 
@@ -177,7 +166,7 @@ def recover_rejects(
     ``schema`` and the flag ``recovered``.
     """
     examined = parse_fields(reframe_overlong(lines, line_format), schema)
-    examined = examined.withColumnRenamed("parsed", "recovered")
+    examined = materialise(examined.withColumnRenamed("parsed", "recovered"), "overlong")
     escapes = "".join(f"\\u{ord(character):04x}" for character in line_format.separator)
     payload = F.replace("payload", F.lit(line_format.separator), F.lit(escapes))
     repaired = F.concat_ws(line_format.separator, *line_format.header, payload)

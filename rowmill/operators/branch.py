@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowmill.functions.sql import all_of, any_of
-from rowmill.operators.normalise import numbered
+from rowmill.operators.names import numbered
 from rowmill.plans.types import convert, number_fields, widen
 
 ElementPolicy = Literal["fail", "skip"]

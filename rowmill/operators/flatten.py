@@ -17,7 +17,8 @@ from rowmill.operators.branch import BAD_ELEMENT, ElementPolicy, branch_explode
 from rowmill.operators.documents import listed_branches
 from rowmill.operators.fanout import count_bad_elements
 from rowmill.operators.framing import STANDARD, LineFormat, framed_lines
-from rowmill.operators.normalise import leaf_paths, normalise, number_clashes, select_positions
+from rowmill.operators.names import number_clashes, select_positions
+from rowmill.operators.normalise import leaf_paths, normalise
 from rowmill.operators.projection import FieldList, may_use, select_fields
 from rowmill.operators.records import only_records, records_or_fail, with_document
 from rowmill.plans.columns import RowPlan

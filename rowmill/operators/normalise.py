@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import count
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from rowmill.errors import NameClash
 from rowmill.functions.sql import ddl, literal, named_struct
+from rowmill.operators.names import check_distinct, number_clashes, numbered
 
 FieldPath = tuple[str, ...]
 
+# Each explode makes the plan deeper, so more arrays than this are expanded together instead.
+MAX_CHAINED_EXPLODES = 16
+# The combinations of such arrays are built this many at a time, however many a row has.
+_COMBINATIONS_AT_ONCE = 4096
+
 
 class _Value(NamedTuple):
     """A column to be, and the SQL that reaches it."""
@@ -66,38 +70,6 @@ def leaf_paths(data_type: T.DataType, through_arrays: bool = False) -> list[Fiel
     return [(f.name, *rest) for f in data_type for rest in leaf_paths(f.dataType, through_arrays)]
 
 
-def check_distinct(names: Sequence[str], origins: Sequence[str] | None = None) -> None:
-    """Raise ``NameClash``, naming both origins, if two names are equal ignoring case."""
-    taken: dict[str, str] = {}
-    for name, origin in zip(names, origins or names, strict=True):
-        if name.lower() in taken:
-            raise NameClash(f"{taken[name.lower()]} and {origin} both become the column {name}")
-        taken[name.lower()] = origin
-
-
-def number_clashes(names: Sequence[str], taken: Iterable[str] = ()) -> Iterator[str]:
-    """The names, with _2, _3, ... added to those that are taken or repeated, ignoring case."""
-    reserved, used = {name.lower() for name in names}, set(taken)
-    for name in names:
-        if name.lower() in used:
-            name = next(f"{name}_{n}" for n in count(2) if f"{name.lower()}_{n}" not in reserved)
-            reserved.add(name.lower())
-        used.add(name.lower())
-        yield name
-
-
-def numbered(table: DataFrame) -> DataFrame:
-    """The table with its columns named c0, c1, ..., which are safe in SQL and never ambiguous."""
-    return table.toDF(*(f"c{position}" for position in range(len(table.columns))))
-
-
-def select_positions(table: DataFrame, positions: Sequence[int]) -> DataFrame:
-    """The columns at these positions, under their names, which may be ambiguous."""
-    names = table.columns
-    chosen = numbered(table).selectExpr(*(f"c{position}" for position in positions))
-    return chosen.toDF(*(names[position] for position in positions))
-
-
 def _flat_names(paths: list[FieldPath]) -> list[str]:
     names = [path[0] if len(path) == 1 else "_".join(path).replace(".", "_") for path in paths]
     check_distinct(names, [".".join(path) for path in paths])
@@ -119,11 +91,11 @@ def _leaves(values: Iterable[_Value]) -> list[_Value]:
         if not isinstance(data_type, T.StructType):
             leaves.append(_Value(sql, data_type))
             continue
-        fields = [*zip(number_clashes(data_type.names), (f.dataType for f in data_type))]
-        if [name for name, _ in fields] != data_type.names:
+        names, types = list(number_clashes(data_type.names)), [f.dataType for f in data_type]
+        if names != data_type.names:
             # Spark cannot address fields whose names differ only in case.
-            sql = f"CAST({sql} AS {ddl(T.StructType([T.StructField(*f) for f in fields]))})"
-        leaves += _leaves(_Value(f"{sql}[{literal(name)}]", each) for name, each in fields)
+            sql = f"CAST({sql} AS {ddl(T.StructType(list(map(T.StructField, names, types))))})"
+        leaves += _leaves(map(_Value, (f"{sql}[{literal(name)}]" for name in names), types))
     return leaves
 
 
@@ -146,6 +118,26 @@ def _explode_arrays(rows: DataFrame, values: list[_Value]) -> tuple[DataFrame, l
     # loses it if pruning then splits a struct in front of it into several columns.
     packed = f"{named_struct(others.items())} AS others"
     rows = rows.selectExpr(*(f"{sql} AS {name}" for name, sql in arrays.items()), packed)
+    if len(arrays) > MAX_CHAINED_EXPLODES:
+        return _explode_together(rows, list(arrays)), exploded
     for name in arrays:
         rows = rows.selectExpr(f"* EXCEPT ({name})", f"explode_outer({name}) AS {name}")
     return rows, exploded
+
+
+def _explode_together(rows: DataFrame, arrays: list[str]) -> DataFrame:
+    """Number each row's combinations, and read a number as one digit per array: its index."""
+    sizes = ", ".join(f"greatest(array_size({array}), 1)" for array in arrays)
+    # The combinations of the first 0, 1, 2, ... arrays.
+    products = f"aggregate(array({sizes}), array(1L), (p, n) -> p || array(element_at(p, -1) * n))"
+    total = f"products[{len(arrays)}]"
+    elements = ", ".join(
+        f"get({array}, int(number % products[{place + 1}] div products[{place}])) AS {array}"
+        for place, array in enumerate(arrays)
+    )
+    numbers = f"sequence(first, least(first + {_COMBINATIONS_AT_ONCE}, {total}) - 1)"
+    return (
+        rows.selectExpr(f"{products} AS products", "*")
+        .selectExpr(f"explode(sequence(0L, {total} - 1, {_COMBINATIONS_AT_ONCE}L)) AS first", "*")
+        .selectExpr(f"inline(transform({numbers}, number -> struct({elements})))", "others")
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from rowmill.errors import BadFieldList
 from rowmill.functions.sql import quoted
-from rowmill.operators.normalise import numbered, select_positions
+from rowmill.operators.names import numbered, select_positions
 from rowmill.plans.types import as_struct, convert_fields
 
 # One SQL select list as text, or a sequence of plain column names.

@@ -47,12 +47,9 @@ def read_records(
 def classify_lines(lines: DataFrame, line_format: LineFormat = STANDARD) -> DataFrame:
     """Every line with its fields and its ``line_class``: unframed, malformed or record."""
     parsed = parse_fields(split_lines(lines, line_format), T.StructType())
-    return parsed.withColumn("line_class", line_class(F.col("parsed"))).drop("parsed")
-
-
-def line_class(is_record: Column) -> Column:
-    """The class of a line that was split and parsed."""
-    return F.when(is_record, RECORD).when(F.col("payload").isNull(), UNFRAMED).otherwise(MALFORMED)
+    not_a_record = F.when(F.col("payload").isNull(), UNFRAMED).otherwise(MALFORMED)
+    line_class = F.when(F.col("parsed"), RECORD).otherwise(not_a_record)
+    return parsed.withColumn("line_class", line_class).drop("parsed")
 
 
 def only_records(parsed: DataFrame) -> DataFrame:

@@ -3,21 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rowmill.functions.documents import Json
-from rowmill.functions.numbers import protect_numbers, restore_numbers
 from rowmill.jobs.quarantine import recover_rejects
-from rowmill.operators.branch import branch_explode
 from rowmill.operators.documents import branch_json, prefixed_json, rows_as_json
 from rowmill.operators.flatten import TOLERANT, expand_records, flatten_lines, parse_by_plan
 from rowmill.operators.framing import framed_lines
 from rowmill.operators.paths import flat_cells
 from rowmill.operators.records import parse_fields
+from rowmill.operators.shapes import explode_by_shape
 from rowmill.plans.columns import RowPlan
 from rowmill.plans.inference import infer_keys
 from rowmill.plans.layout import Layout
-from rowmill.plans.reading import read_value
 from rowmill.queries.payloads import ACTION
 from rowmill.session import scratch_folder
 from rowmill.sources.json_rows import read_json_rows, write_json_rows
@@ -107,29 +103,7 @@ def flat_cells_long(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mixed_shape_explode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ``result`` of each gateway call, expanded by its own shape: array, object or scalar."""
     framed = framed_lines(read_log(spark, sf_dir, "gateway_log"))
-    as_written = framed.withColumn("payload", protect_numbers(F.col("payload")))
-    records = parse_fields(as_written, "result variant").where("parsed")
-    result, outcome = Json("result"), Layout.of("code bigint, msg string")
-    shape = (
-        f"CASE WHEN {result.is_array} THEN 'array' WHEN {result.is_object} THEN 'object' "
-        f"WHEN {result.is_filled} THEN 'scalar' ELSE 'none' END"
-    )
-    typed = records.selectExpr(
-        "line_id",
-        f"{shape} AS shape",
-        f"{read_value(result, Layout(element=outcome)).sql} AS elements",
-        f"{read_value(result, outcome).sql} AS object",
-        f"IF(shape = 'scalar', {result.text}, NULL) AS scalar",
-    )
-    return branch_explode(typed, on_bad_element="skip").select(
-        "line_id",
-        "shape",
-        restore_numbers(F.col("scalar")).alias("result"),
-        F.col("code").alias("result_code"),
-        restore_numbers(F.col("msg")).alias("result_msg"),
-        F.col("object.code").alias("result_result_code"),
-        restore_numbers(F.col("object.msg")).alias("result_result_msg"),
-    )
+    return explode_by_shape(framed, "result", "code bigint, msg string", keep=["line_id"])
 
 
 def shared_column_widening(spark: SparkSession, sf_dir: str) -> DataFrame:

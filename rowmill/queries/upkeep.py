@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowmill.jobs.evolving import store_with_own_types
 from rowmill.jobs.incremental import (
     OrderState,
     UsageSummary,
     append_new_records,
     load_by_event_date,
 )
-from rowmill.jobs.nightly import store_with_own_types
 from rowmill.operators.records import read_records
 from rowmill.plans.reuse import distinct_dates
 from rowmill.session import scratch_folder, side_by_side

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from rowmill.errors import BadFieldList, LoadError, SchemaMismatch
 from rowmill.functions.sql import quoted
-from rowmill.operators.normalise import check_distinct
+from rowmill.operators.names import check_distinct
 from rowmill.operators.projection import conform, empty_frame
 from rowmill.plans.types import as_struct, same_type, widen
 from rowmill.session import side_by_side
@@ -186,6 +186,23 @@ class DatedTable:
                 raise
 
 
+def row_counts_of(spark: SparkSession, tables: Sequence[DatedTable]) -> DataFrame:
+    """The ``row_count`` of each ``table_name`` and ``dt``, in one scan that reads no column."""
+    patterns = [f"{table.path}/dt=*" for table in tables]
+    filled = [pattern for table, pattern in zip(tables, patterns) if any(table.files.glob(pattern))]
+    files = spark.read.schema("unread string").orc(filled, recursiveFileLookup=True)
+    steps = F.split(F.url_decode("file_path"), "/")
+    return (
+        files.groupBy(F.col("_metadata.file_path").alias("file_path"))
+        .count()
+        .groupBy(
+            F.element_at(steps, -3).alias("table_name"),
+            F.substring_index(F.element_at(steps, -2), "=", -1).alias("dt"),
+        )
+        .agg(F.sum("count").alias("row_count"))
+    )
+
+
 def replace_partitions(
     rows: DataFrame,
     root: str,

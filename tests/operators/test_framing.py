@@ -15,7 +15,7 @@ RECORDS = [
     ' \t{ "a" : 1 } ',
     "{a:1}",
     "{'a':'it\\'s'}",
-    "{$a_1:[],区域:{}}",
+    "{$a_1:[],区域:{},e\u0301:0}",
     '{"a":1,"a":[2]}',
     '{"a":"}"}',
     '{"a":"\\ud83d"}',
@@ -35,6 +35,7 @@ NOT_RECORDS = [
     '{"a":1}{"b":2}',
     '{"a":{"b":1}',
     '{"a":"}',
+    "{a:\"it\\'s'}",
     '{"a":1,}',
     '{"a":01}',
     '{"a":NaN}',

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from rowmill import TOLERANT, branch_explode, cross_explode, flatten_lines
-from rowmill.operators.normalise import flatten_structs, normalise
+from rowmill.operators.normalise import MAX_CHAINED_EXPLODES, flatten_structs, normalise
 from rowmill.operators.rename import prefix_rename
 from rowmill.queries.payloads import ORDER
 from rowmill.sources.tables import read_log, read_table
@@ -30,7 +30,9 @@ def branched(spark, folder):
 
 
 @pytest.mark.parametrize("expand", [load, normalised, crossed, branched])
-def test_any_choice_of_columns_keeps_every_row(spark, awkward_dir, expand):
+@pytest.mark.parametrize("chained", [MAX_CHAINED_EXPLODES, 1])
+def test_any_choice_of_columns_keeps_every_row(spark, awkward_dir, monkeypatch, chained, expand):
+    monkeypatch.setattr("rowmill.operators.normalise.MAX_CHAINED_EXPLODES", chained)
     table, chance = expand(spark, awkward_dir), random.Random(0)
     rows = dicts(table)
     for size in range(1, len(table.columns), 2):

@@ -1,10 +1,9 @@
 """Logs of random documents, in which any key may hold any kind of value, against the model."""
 
 import json
+import random
 
 import pytest
-from hypothesis import Phase, given, settings
-from hypothesis import strategies as st
 
 from rowmill.operators.documents import branch_json, with_branch_counts
 from rowmill.operators.fanout import with_fanout
@@ -15,11 +14,8 @@ from rowmill.plans.inference import take_census
 from tests.support import model
 from tests.support.compare import assert_filled, assert_rows, assert_same_rows, lines_of, tuples
 
-# Each example is a whole log and several Spark jobs, so there are few and none is shrunk.
-few_logs = settings(
-    max_examples=4, deadline=None, derandomize=True, database=None, phases=[Phase.generate]
-)
-sources_of_chance = st.randoms(use_true_random=True)
+# Each seed gives a whole log. The last one gives a log of empty objects only.
+random_logs = pytest.mark.parametrize("seed", [0, 1, 5, 6, 13577487054699452])
 
 
 def random_document(chance, recurring, depth=0):
@@ -41,9 +37,9 @@ def random_document(chance, recurring, depth=0):
 
 @pytest.mark.parametrize("recurring", [False, True])
 @pytest.mark.parametrize("prefix", [True, False])
-@few_logs
-@given(chance=sources_of_chance)
-def test_flat_rows_and_their_predicted_number(spark, prefix, recurring, chance):
+@random_logs
+def test_flat_rows_and_their_predicted_number(spark, prefix, recurring, seed):
+    chance = random.Random(seed)
     documents = [random_document(chance, recurring) for _ in range(chance.choice([2, 5, 60]))]
     lines, options = lines_of(spark, *documents), TOLERANT.but(prefix=prefix)
     expected = [model.flat_rows(document, prefix) for document in documents]
@@ -56,9 +52,9 @@ def test_flat_rows_and_their_predicted_number(spark, prefix, recurring, chance):
     assert_rows(predicted, *enumerate(map(len, expected), 1))
 
 
-@few_logs
-@given(chance=sources_of_chance)
-def test_schema_free_branches_and_cells(spark, chance):
+@random_logs
+def test_schema_free_branches_and_cells(spark, seed):
+    chance = random.Random(seed)
     documents = [random_document(chance, recurring=True) for _ in range(100)]
     lines, header = lines_of(spark, *documents), {"serialNumber": "S1", "bizCode": "B1"}
 

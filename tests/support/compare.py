@@ -69,7 +69,7 @@ def assert_rows(frame, *expected):
 
 def assert_filled(frame, *expected):
     """Compare rows by their payload values that are not NULL."""
-    rows = dicts(frame.drop("serialNumber", "bizCode"))
+    rows = [row | {"serialNumber": None, "bizCode": None} for row in dicts(frame)]
     assert_same_rows([{k: v for k, v in row.items() if v is not None} for row in rows], expected)
 
 
