@@ -17,7 +17,7 @@ from rowmill.operators.branch import BAD_ELEMENT, ElementPolicy, branch_explode
 from rowmill.operators.documents import listed_branches
 from rowmill.operators.fanout import count_bad_elements
 from rowmill.operators.framing import STANDARD, LineFormat, framed_lines
-from rowmill.operators.names import number_clashes, select_positions
+from rowmill.operators.names import number_clashes, select_positions, with_origins
 from rowmill.operators.normalise import leaf_paths, normalise
 from rowmill.operators.projection import FieldList, may_use, select_fields
 from rowmill.operators.records import only_records, records_or_fail, with_document
@@ -197,18 +197,16 @@ def expand_records(
     data = [i for i, name in enumerate(table.columns) if name not in (SEAL, CORRUPT)]
     rows = branch_explode(select_positions(table, data), options.on_bad_element, carry=len(keep))
     if options.normalise:
-        rows = normalise(rows, [*map(_flat_name, leaf_paths(rows.schema, through_arrays=True))])
+        paths = leaf_paths(rows.schema, through_arrays=True)
+        paths = [[field for field in path if field != SCALARS] for path in paths]
+        rows = normalise(rows, ["_".join(path).replace(".", "_") for path in paths])
+        rows = with_origins(rows, ["/".join(path) for path in paths])
     if options.on_clash == "number":
         # A payload key must not take the name of the date folders either.
         rows = rows.toDF(*number_clashes(rows.columns, taken={"dt"} - set(keep)))
     return rows
 
 
-def _flat_name(fields: Sequence[str]) -> str:
-    """Field names joined by underscores, with no dots left."""
-    return "_".join(field for field in fields if field != SCALARS).replace(".", "_")
-
-
 def _check_input(framed: DataFrame, census: Census, plan: RowPlan, options: FlattenOptions) -> None:
     """Raise ``BadInput`` if the lines hold something that the options do not tolerate."""
     if options.on_malformed == "fail" and census.malformed:

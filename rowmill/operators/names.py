@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import count
 
@@ -9,6 +10,9 @@ from pyspark.sql import DataFrame
 
 from rowmill.errors import NameClash
 
+# The key in a column's metadata for the nested field that it came from.
+ORIGIN = "origin"
+
 
 def check_distinct(names: Sequence[str], origins: Sequence[str] | None = None) -> None:
     """Raise ``NameClash``, naming both origins, if two names are equal ignoring case."""
@@ -19,6 +23,21 @@ def check_distinct(names: Sequence[str], origins: Sequence[str] | None = None) -
         taken[name.lower()] = origin
 
 
+def with_origins(table: DataFrame, origins: Sequence[str]) -> DataFrame:
+    """Note the ``ORIGIN`` of columns whose names clash, so that an error can tell them apart."""
+    names, noted = table.columns, {}
+    uses = Counter(name.lower() for name in names)
+    for position, (name, origin) in enumerate(zip(names, origins, strict=True)):
+        if uses[name.lower()] > 1:
+            noted[f"c{position}"] = {ORIGIN: origin}
+    if not noted:
+        return table
+    rows = numbered(table)
+    for name, metadata in noted.items():
+        rows = rows.withMetadata(name, metadata)
+    return rows.toDF(*names)
+
+
 def number_clashes(names: Sequence[str], taken: Iterable[str] = ()) -> Iterator[str]:
     """The names, with _2, _3, ... added to those that are taken or repeated, ignoring case."""
     reserved, used = {name.lower() for name in names}, set(taken)

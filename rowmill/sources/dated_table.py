@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from rowmill.errors import BadFieldList, LoadError, SchemaMismatch
 from rowmill.functions.sql import quoted
-from rowmill.operators.names import check_distinct
+from rowmill.operators.names import ORIGIN, check_distinct
 from rowmill.operators.projection import conform, empty_frame
 from rowmill.plans.types import as_struct, same_type, widen
 from rowmill.session import side_by_side
@@ -248,7 +248,7 @@ def storable(rows: DataFrame) -> DataFrame:
 
 def _storable_type(data_type: T.DataType) -> T.DataType | None:
     if isinstance(data_type, T.StructType):
-        check_distinct(data_type.names)
+        check_distinct(data_type.names, [f.metadata.get(ORIGIN, f.name) for f in data_type])
         types = {field.name: _storable_type(field.dataType) for field in data_type if field.name}
         fields = [T.StructField(name, each) for name, each in types.items() if each is not None]
         return T.StructType(fields) if fields else None
