@@ -32,7 +32,7 @@ def load_child_tables(
     reads only its own columns of the result. Returns the tables.
     """
     spark, keys = lines.sparkSession, ["dt", "line_id"]
-    fields = map(column, [*keys, *STANDARD.header, *as_struct(schema).names])
+    fields = map(column, dict.fromkeys([*keys, *STANDARD.header, *as_struct(schema).names]))
     records = read_records(lines.withColumn("dt", F.col("folder")), schema).select(*fields)
     parts = list(split_arrays(materialise(records, "records"), keys))
     check_distinct([path for path, _ in parts])

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from rowmill.errors import BadInput
 from rowmill.functions.documents import MAY_HAVE_NULL_AMONG_OBJECTS
-from rowmill.functions.sql import column
+from rowmill.functions.sql import MARK, column, quoted
 from rowmill.operators.branch import BAD_ELEMENT, ElementPolicy, branch_explode
 from rowmill.operators.documents import listed_branches
 from rowmill.operators.fanout import count_bad_elements
@@ -125,9 +125,10 @@ def flatten_dated(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """``flatten_lines`` for lines of several dates. Each row gets its ``folder`` as ``dt``."""
-    dated = lines.withColumnRenamed("folder", "dt")
-    with_date = fields if fields.lstrip().startswith("*") else f"{fields}\n, dt"
-    return flatten_lines(dated, with_date, options, table=table, keep=["dt", *keep])
+    # The date travels under a name that no payload key has.
+    date = f"{MARK}folder"
+    dated, with_date = lines.withColumnRenamed("folder", date), f"{fields}\n, {quoted(date)} AS dt"
+    return flatten_lines(dated, with_date, options, table=table, keep=[date, *keep]).drop(date)
 
 
 def flatten_framed(

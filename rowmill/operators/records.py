@@ -40,8 +40,12 @@ def parse_fields(framed: DataFrame, schema: T.StructType | str) -> DataFrame:
 def read_records(
     lines: DataFrame, schema: T.StructType | str, line_format: LineFormat = STANDARD
 ) -> DataFrame:
-    """The lines that are records, with their header fields, ``payload`` and these root keys."""
-    return parse_fields(framed_lines(lines, line_format), schema).where("parsed").drop("parsed")
+    """The lines that are records, with their header fields, ``payload`` and these root keys.
+
+    The header fields replace root keys of the same name.
+    """
+    keys = T.StructType([key for key in as_struct(schema) if key.name not in line_format.header])
+    return parse_fields(framed_lines(lines, line_format), keys).where("parsed").drop("parsed")
 
 
 def classify_lines(lines: DataFrame, line_format: LineFormat = STANDARD) -> DataFrame:

@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +37,7 @@ from rowmill.plans.types import number_fields
 
 # A log with more places than this uses data as keys, and has no usable flat form.
 MAX_PLACES = 100_000
+MAX_DESCRIPTION_BYTES = 8 * 2**20
 MAX_GROUPS = 100_000
 
 # The value of the column by which payloads are grouped, such as a date; None for all of them.
@@ -77,8 +78,10 @@ class Census:
         """The places that are sure to reach a row. Others may lie only in branches that vanish."""
         return set() if self.layout.has_bad_elements else self.unbroken
 
-    def note(self, start: Steps, description: str, unbroken: bool) -> list[Steps]:
+    def note(self, start: Steps, description: str | None, unbroken: bool) -> list[Steps]:
         """Take in the type of the values at ``start``. Returns the places that it leaves open."""
+        if description is None:
+            raise LimitExceeded(f"payload paths that take more than {MAX_DESCRIPTION_BYTES} bytes")
         unsettled = []
         for steps, type_name in _places(start, description):
             if type_name in _UNSETTLED and steps != start:
@@ -186,7 +189,7 @@ def _roots(payloads: DataFrame) -> DataFrame:
         with_column_once(measured, "doc", f"IF(too_deep, NULL, {parse_document()})")
         .groupBy("part", "unbroken")
         .agg(
-            F.expr("schema_of_variant_agg(doc) AS description"),
+            _description("doc"),
             F.expr("count(doc) AS records"),
             F.expr("count_if(doc IS NULL) AS malformed"),
             F.expr("count_if(suspect) AS null_suspects"),
@@ -214,10 +217,16 @@ def _by_kind(payloads: DataFrame, places: list[Steps]) -> DataFrame:
         .selectExpr("part", "unbroken", f"posexplode(array({found})) AS (place, found)")
         .selectExpr("part", "unbroken", "place", "explode(found) AS value")
         .groupBy("part", "unbroken", "place", F.expr(kind))
-        .agg(F.expr("schema_of_variant_agg(value) AS description"))
+        .agg(_description("value"))
     )
 
 
+def _description(variant: str) -> Column:
+    """The merged type of a group's values, as text; NULL if that is too long to be fetched."""
+    merged = F.schema_of_variant_agg(variant)
+    return F.when(F.octet_length(merged) <= MAX_DESCRIPTION_BYTES, merged).alias("description")
+
+
 def _values_at(start: Json, steps: Steps) -> str:
     """SQL for the array of all values that these steps lead to."""
     for taken, step in enumerate(steps, 1):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from rowmill.errors import BadFieldList, BadInput, LimitExceeded
-from rowmill.operators.flatten import STRICT, TOLERANT, FlattenOptions, flatten_lines
+from rowmill.operators.flatten import STRICT, TOLERANT, FlattenOptions, flatten_dated, flatten_lines
 from rowmill.operators.projection import may_use, split_names
 from tests.support.compare import assert_filled, assert_rows, lines_of, physical_plan
 
@@ -127,6 +127,11 @@ def test_any_key_can_be_listed_by_name(spark):
     assert_rows(rows, (1, 2, 3))
 
 
+def test_rows_get_their_date_once_whatever_the_list_and_the_payload_hold(spark):
+    assert_rows(flatten_dated(lines_of(spark, {"dt": "own", "n": 1}), "n"), (1, "20240101"))
+    assert_rows(flatten_dated(lines_of(spark, {}), "7, *"), (7, "S1", "B1", "20240101"))
+
+
 def test_tolerant_load_numbers_clashing_names(spark):
     rows = flatten_lines(lines_of(spark, {"a.b": 1, "a_b": 2, "dt": 3}), "*", TOLERANT)
     assert_filled(rows, {"a_b": 1, "a_b_2": 2, "dt_2": 3})

@@ -99,6 +99,11 @@ def test_a_value_of_another_type_spoils_only_itself(spark):
     )
 
 
+def test_header_fields_win_over_a_schema_that_lists_them(spark):
+    records = read_records(lines_of(spark, {"bizCode": "stale"}), "bizCode string")
+    assert_rows(records.select("bizCode"), ["B1"])
+
+
 def test_only_identical_fields_make_copies(spark):
     first = line('{"n":1}')
     lines = raw_lines(spark, first, first + SEPARATOR, line('{"n": 1}'), line('{"n":1}', "S2"))

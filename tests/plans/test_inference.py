@@ -2,13 +2,18 @@ import pytest
 from pyspark.sql import types as T
 
 from rowmill.errors import LimitExceeded
+from rowmill.jobs.load import load_collected
+from rowmill.operators.flatten import TOLERANT
 from rowmill.operators.framing import framed_lines
 from rowmill.operators.paths import schema_paths
 from rowmill.plans import inference
 from rowmill.plans.inference import infer_schema, take_census_by
 from rowmill.plans.reuse import collect_bounded
 from rowmill.plans.types import widen
-from tests.support.compare import lines_of
+from rowmill.sources.schemas import read_schema, save_schema
+from rowmill.sources.tables import read_log
+from tests.support import model
+from tests.support.compare import assert_rows, lines_of
 
 # For each key, the values that two records hold and the type that covers both.
 PAIRS = {
@@ -47,6 +52,22 @@ def test_empty_objects_and_keys_are_left_out(spark):
     assert paths_of(lines) == {"none": "array", "none[]": "string"}
 
 
+def test_a_saved_schema_of_odd_keys_serves_a_later_load(spark, sample_dir, tree):
+    lines, path = read_log(spark, sample_dir, "gateway_log"), f"{tree.root}/schema.json"
+    schema = infer_schema(framed_lines(lines))
+    save_schema(spark, schema, path)
+    load_collected(lines, tree.table, "*", TOLERANT.but(schema=read_schema(spark, path)))
+
+    # Keys of mixed kinds are declared as text, so they no longer branch.
+    nested = [field.name for field in schema if field.dataType != T.StringType()]
+    expected = [
+        (call.folder, call.serial)
+        for call in model.records(sample_dir, "gateway_log")
+        for _ in model.flat_rows({key: call.doc.get(key) for key in nested})
+    ]
+    assert_rows(tree.table.read().select("dt", "serialNumber"), *expected)
+
+
 def test_each_group_gets_its_own_census(spark):
     # The cut-off payload is made up for the test.
     lines = lines_of(spark, {"a": 1}, "{").union(lines_of(spark, {"a": 1}, {"a": ""}, folder="2"))
@@ -57,8 +78,9 @@ def test_each_group_gets_its_own_census(spark):
     assert found == {"20240101": (1, 1, "struct<a:bigint>"), "2": (2, 0, "struct<a:string>")}
 
 
-def test_planning_data_beyond_its_bound_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(inference, "MAX_PLACES", 3)
+@pytest.mark.parametrize("bound", ["MAX_PLACES", "MAX_DESCRIPTION_BYTES"])
+def test_planning_data_beyond_its_bound_is_refused(spark, monkeypatch, bound):
+    monkeypatch.setattr(inference, bound, 3)
     with pytest.raises(LimitExceeded):
         paths_of(lines_of(spark, dict.fromkeys("abcd", 1)))
     with pytest.raises(LimitExceeded):
