@@ -135,7 +135,7 @@ def calibrate(
             yield from hit_table(hits, float).to_batches()
 
     exact = index.entries.mapInArrow(brute_force, hit_schema("double"))
-    located = best_hits(exact, k, F.asc("score")).join(index.entries.select("vec_id", "cell"), "vec_id")
+    located = best_hits(exact, k, F.asc("score")).join(index.entries, "vec_id")
     depths = []
     for query_id, cells in located.groupBy("query_id").agg(F.collect_list("cell")).collect():
         depths += _entries_before(cells, books.traverse(asked[query_id]), index.sizes)

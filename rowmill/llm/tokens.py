@@ -17,7 +17,7 @@ TOKEN = np.dtype("<u4")
 _REMEMBERED_WORDS, _LONGEST_REMEMBERED = 690_000, 40
 _WORDS_PER_CALL = 512
 # Words in the surroundings that make a tokenizer encode them differently, if anything does.
-_PROBE = " It's  a\ttest,\n\nof 12 34 ... words: é ́x 語 語 "
+_PROBE = " It's  a\ttest,\n\nof 12 34 ... words: é \u0301x 語 語 "
 
 
 @dataclass(frozen=True)
