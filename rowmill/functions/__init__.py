@@ -1 +1,8 @@
-"""Expressions over one row: JSON access, tree traversal, integer text, tokens and dates."""
+"""Expressions over one row."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few Python functions here travel with their tasks, so executors do not need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

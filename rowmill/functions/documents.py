@@ -8,13 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-from rowmill.functions.sql import all_of, bind, literal
-
-# What producers get away with: single quotes and unquoted keys, but not NaN or Infinity.
-LENIENT_OPTIONS = (
-    "'allowSingleQuotes', 'true', 'allowUnquotedFieldNames', 'true', "
-    "'allowNonNumericNumbers', 'false'"
-)
+from rowmill.functions.numbers import is_protected, restored
+from rowmill.functions.sql import MARK, all_of, bind, literal
 
 # Quick tests on the text of ``payload``. They can be true by mistake, but never false.
 MAY_HAVE_EMPTY_ARRAY = r"(payload RLIKE r'\[\s*+\]')"
@@ -23,12 +18,14 @@ MAY_HAVE_NULL_AMONG_OBJECTS = (
 )
 MAY_HAVE_BAD_ELEMENT = r"""(payload RLIKE r'\[\s*+[^{\]]|\}\s*+,\s*+(?!\{|"\w++":)')"""
 MAY_GIVE_NO_ROW = r"(payload RLIKE r'\[\s*+[^{]')"
+MAY_HAVE_FRACTION = r"(payload RLIKE r'[:,\[]\s*+(?:-0|-?\d++[.eE])')"
 
-# A string in double or single quotes.
-QUOTED = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
-
-# Spark infers types recursively, and a few hundred levels overflow an executor's stack.
-SAFE_NESTING = 128
+# Spark infers, plans and compiles types recursively, which gets slow and then overflows a stack.
+# A record that nests deeper than this is therefore given to it as a shallow stand-in.
+TYPED_NESTING = 40
+# A VARIANT is built recursively too. This many levels fit the stack of a task.
+_VARIANT_NESTING = 2000
+_UNLIMITED = 2**31 - 1
 
 # Keys that the path syntax of ``variant_get`` can spell. Others are looked up in a map.
 _SPELLABLE_KEY = re.compile(r"\w[\w .-]*")
@@ -56,12 +53,16 @@ class Json:
 
     def checked(self, data_type: T.DataType) -> str:
         """The value as a scalar type, if its JSON type agrees. Any value can be read as text."""
+        if isinstance(data_type, T.VariantType):
+            return f"try_parse_json({restored(f'to_json({self.value})')})"
         value = self.cast(data_type.simpleString())
-        json_type = f"schema_of_variant({self.value})"
+        json_type, is_number = f"schema_of_variant({self.value})", is_protected(self.text)
+        if isinstance(data_type, T.StringType):
+            return restored(value)
         if isinstance(data_type, T.IntegralType):
-            return f"IF({json_type} = 'BIGINT', {value}, NULL)"
+            return f"IF({json_type} = 'BIGINT' OR {is_number}, {value}, NULL)"
         if isinstance(data_type, T.NumericType):
-            return f"IF({json_type} IN ('STRING', 'BOOLEAN'), NULL, {value})"
+            return f"IF({json_type} NOT IN ('STRING', 'BOOLEAN') OR {is_number}, {value}, NULL)"
         if isinstance(data_type, T.BooleanType):
             return f"IF({json_type} = 'BOOLEAN', {value}, NULL)"
         return value
@@ -107,34 +108,56 @@ class Json:
         return f"({self.length} IS NOT NULL)"
 
 
-def parse_document() -> str:
-    """SQL for the column ``payload`` as a VARIANT; NULL unless it is exactly one JSON object."""
+def parser_options(builds_variants: bool) -> str:
+    """What producers get away with: single quotes, unquoted keys and any size, but no NaN."""
+    return (
+        "'allowSingleQuotes', 'true', 'allowUnquotedFieldNames', 'true', "
+        f"'allowNonNumericNumbers', 'false', 'maxNumLen', '{_UNLIMITED}', "
+        f"'maxStringLen', '{_UNLIMITED}', "
+        f"'maxNestingDepth', '{_VARIANT_NESTING if builds_variants else _UNLIMITED}'"
+    )
+
+
+def parse_document(text: str = "payload") -> str:
+    """SQL for ``payload``, or a ``text`` made of it, as a VARIANT; NULL unless it is one object.
+
+    A valid record that is too deep for a VARIANT is not passed off as malformed. It fails the job.
+    """
     # Spark stops reading after the first value, so text after the object would go unnoticed.
     # In an array that must end with the payload's own hash, it cannot.
     seal = "xxhash64(payload)"
-    array = f"concat('[', payload, ',', {seal}, ']')"
     document, last = Json("get(sealed, 0)"), Json("get(sealed, 1)")
     whole = f"{last.cast('bigint')} = {seal} AND {document.is_object}"
+    is_valid = bind(
+        "skimmed",
+        f"from_json(concat('[', payload, ',{{\"{MARK}\":', {seal}, '}}]'), "
+        f"'array<struct<`{MARK}`: bigint>>', map({parser_options(False)}))",
+        f"get(skimmed, 0) IS NOT NULL AND get(skimmed, 1).`{MARK}` = {seal}",
+    )
+    refusal = "raise_error('too deep to be read value by value: ' || left(payload, 200))"
     return bind(
         "sealed",
-        f"from_json({array}, 'array<variant>', map({LENIENT_OPTIONS}))",
-        f"IF({whole}, {document.value}, NULL)",
+        f"from_json(concat('[', {text}, ',', {seal}, ']'), 'array<variant>', "
+        f"map({parser_options(True)}))",
+        f"CASE WHEN {whole} THEN {document.value} "
+        f"WHEN octet_length(payload) > {_VARIANT_NESTING} AND {is_valid} THEN {refusal} END",
     )
 
 
 def is_too_deep() -> str:
-    """SQL for whether objects and arrays in ``payload`` nest beyond ``SAFE_NESTING``.
+    """SQL for whether objects and arrays in ``payload`` nest beyond ``TYPED_NESTING``.
 
-    Only the few payloads with that many brackets are followed bracket by bracket.
+    The few payloads with that many brackets are matched with a pattern for all that is shallower,
+    which leaves an opening bracket over if they are.
     """
+    flat = r"""[^\[\]{}"']++|"(?:[^"\\]++|\\.)*+"?|'(?:[^'\\]++|\\.)*+'?"""
+    shallow = f"(?:{flat})*+"
+    for _ in range(TYPED_NESTING):
+        shallow = rf"(?:{flat}|[\[{{]{shallow}(?:[\]}}]|\z))*+"
+    deeper = literal(rf"\A{shallow}[\[{{]")
     opened = "octet_length(payload) - octet_length(replace(replace(payload, '{'), '['))"
-    other_text = literal(rf"""{QUOTED}|[^\[\]{{}}"']++""")
-    deepest = (
-        f"aggregate(split(regexp_replace(payload, {other_text}, ''), ''), 0, (depth, bracket) -> "
-        f"IF(depth > {SAFE_NESTING} OR bracket IN ('{{', '['), depth + 1, depth - 1))"
-    )
-    measures = ("octet_length(payload) div 4", opened, deepest)
-    return all_of(f"{measure} > {SAFE_NESTING}" for measure in measures)
+    enough = [f"{measure} > {TYPED_NESTING}" for measure in ("octet_length(payload) div 2", opened)]
+    return all_of([*enough, f"payload RLIKE {deeper}"])
 
 
 def accept_repeated_keys(spark: SparkSession) -> None:

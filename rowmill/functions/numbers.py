@@ -1,31 +1,43 @@
-"""Reading JSON numbers as the text that they were written as.
+"""SQL for reading JSON numbers as the text that they were written as.
 
-Spark's parser holds numbers of more than 38 digits, and all with an exponent, as doubles, and
-forgets trailing fraction zeros. ``protect_numbers`` turns just those into marked strings before a
-payload is parsed, and ``restore_numbers`` takes the marks off again.
+A VARIANT holds numbers of more than 38 digits, and all with an exponent, as doubles, and forgets
+trailing fraction zeros and the sign of zero. ``protected`` turns just those into marked strings
+before a payload is parsed, and ``restored`` takes the marks off again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from rowmill.functions.sql import literal
 
-from rowmill.functions.documents import QUOTED
-from rowmill.functions.sql import MARK
+# Casts skip control characters before a number, so a marked number can still be read as one.
+_MARK = "\x01\x02\x01"
+# The same in JSON text, for use in a regular expression or its replacement.
+_ESCAPED_MARK = r"\\u0001\\u0002\\u0001"
 
+_QUOTED = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
-_WOULD_CHANGE = r"(?=-?(?:[\d.]{39}|[\d.]++[eE]|\d++\.\d*0(?!\d)|0\.0{6}))"
+_WOULD_CHANGE = r"(?=-0(?!\.)|-?(?:[\d.]{39}|[\d.]++[eE]|\d++\.\d*0(?!\d)|0\.0{6}))"
 _FRAGILE_VALUE = rf"{_WOULD_CHANGE}{_NUMBER}(?=\s*+[,\]}}])"
-_OTHER_TOKEN = rf"""{QUOTED}|[\s:,\[\]{{}}]++|(?!{_FRAGILE_VALUE})[^\s:,\[\]{{}}"']++"""
+_OTHER_TOKEN = rf"""{_QUOTED}|[\s:,\[\]{{}}]++|(?!{_FRAGILE_VALUE})[^\s:,\[\]{{}}"']++"""
 _UP_TO_FRAGILE_VALUE = rf"\G((?:{_OTHER_TOKEN})*+)({_NUMBER})"
 
 
-def protect_numbers(json_text: Column) -> Column:
+def protected(json_text: str) -> str:
     """JSON text with its fragile numbers replaced by marked strings."""
-    return F.regexp_replace(json_text, _UP_TO_FRAGILE_VALUE, f'$1"{MARK}$2"')
+    marked = literal(f'$1"{_ESCAPED_MARK}$2"')
+    return f"regexp_replace({json_text}, {literal(_UP_TO_FRAGILE_VALUE)}, {marked})"
 
 
-def restore_numbers(text: Column) -> Column:
+def restored(text: str) -> str:
     """A decoded scalar, or JSON text, with protected numbers as they were written."""
-    restored = F.regexp_replace(text, rf'^{MARK}({_NUMBER})\z|"{MARK}({_NUMBER})"', "$1$2")
-    return F.when(text.contains(MARK), restored).otherwise(text)
+    marked = literal(rf'\A{_MARK}([-+.\w]++)\z|"{_ESCAPED_MARK}([-+.\w]++)"')
+    return f"regexp_replace({text}, {marked}, {literal('$1$2')})"
+
+
+def is_protected(text: str) -> str:
+    return f"startswith({text}, {literal(_MARK)})"
+
+
+def spells_number(text: str) -> str:
+    whole = literal(rf"\A{_NUMBER}\z")
+    return f"({text} RLIKE {whole})"

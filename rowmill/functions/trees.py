@@ -1,115 +1,30 @@
 """Recursion over documents of unknown layout and depth, which SQL cannot express.
 
-``per_document`` turns one of the small functions here into a column, evaluated in Arrow batches.
-Spark does the exploding, grouping and writing around it. Ordinary loads, whose layout is known by
-the time they expand rows, do not come here.
+``per_document`` turns one of the small functions here into a column. Spark does the exploding,
+grouping and writing around it. The ordinary records of a load do not come here.
 """
 
 from __future__ import annotations
 
 import json
-import re
-import sys
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
 from decimal import Decimal
 from json.encoder import encode_basestring
 from types import NoneType
 from typing import Any
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
-
-from rowmill.functions.sql import MARK, column
-
-# The functions travel with their tasks, so executors do not need this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-Document = dict[str, Any]
-
-# Results can be far larger than their payloads, so they are handed back in small batches.
-_PAYLOADS_PER_BATCH = 1000
-_MAX_NESTING = 20_000
-# A longer exponent stays as it is, since it would fill megabytes with zeros.
-_MAX_EXPONENT_DIGITS = 4
-
-_KEY_CHARACTER = r"[\w$@#*+\-\u0300-\u036f]"
-_STRING_OR_BARE_KEY = re.compile(
-    r'"((?:[^"\\]|\\.)*+)"?'
-    r"|'((?:[^'\\]|\\.)*+)'?"
-    rf"|(?<!{_KEY_CHARACTER})({_KEY_CHARACTER}++)(?=\s*+:)"
-)
-_QUOTE_OR_ESCAPE = re.compile(r'"|\\.')
-_REQUOTED = {'"': '\\"', "\\'": "'"}
-_LONE_SURROGATE = re.compile(r"\\\\|\\ud[89ab]..\\ud[c-f]..|(\\ud[89a-f][\da-f]{2})", re.IGNORECASE)
-
-
-class Fraction(str):
-    """A number with a fraction or an exponent, kept as it was written."""
-
+from rowmill.functions.batches import Document, Number
 
 _KINDS = {
     dict: "object",
     list: "array",
     str: "string",
-    int: "number",
-    Fraction: "number",
+    Number: "number",
     bool: "boolean",
     NoneType: "null",
 }
 
 
-def per_document(
-    function: Callable[[Document], Any], result_type: str, header: Sequence[str] = ()
-) -> Column:
-    """``function`` of each parsed ``payload``; NULL where that is not one JSON object.
-
-    The ``header`` columns are first put into the root, in place of keys with their names.
-    """
-    arrow_type = to_arrow_type(T.DataType.fromDDL(result_type))
-
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        sys.setrecursionlimit(max(sys.getrecursionlimit(), _MAX_NESTING))
-        decoder = json.JSONDecoder(parse_float=Fraction, parse_constant=int)
-        for batch in batches:
-            for start in range(0, len(batch), _PAYLOADS_PER_BATCH):
-                columns = batch.slice(start, _PAYLOADS_PER_BATCH).flatten()
-                results = []
-                for payload, *fields in zip(*(each.to_pylist() for each in columns)):
-                    document = _parse(payload, decoder)
-                    if document is not None and header:
-                        document.update(zip(header, fields))
-                    results.append(None if document is None else function(document))
-                yield pa.array(results, arrow_type)
-
-    texts = [F.make_valid_utf8(column(name)).alias(name) for name in ("payload", *header)]
-    return F.arrow_udf(apply, result_type)(F.struct(*texts))
-
-
-def _parse(payload: str | None, decoder: json.JSONDecoder) -> Document | None:
-    """Accepts what Spark's lenient parser does, and like it writes ? for half a surrogate pair."""
-    if payload is None or not payload.lstrip().startswith("{"):
-        return None
-    if "\\u" in payload:
-        payload = _LONE_SURROGATE.sub(lambda found: "?" if found[1] else found[0], payload)
-    try:
-        try:
-            return decoder.decode(payload)
-        except ValueError:
-            return decoder.decode(_STRING_OR_BARE_KEY.sub(_double_quoted, payload))
-    except (ValueError, RecursionError):
-        return None
-
-
-def _double_quoted(found: re.Match) -> str:
-    body = _QUOTE_OR_ESCAPE.sub(lambda m: _REQUOTED.get(m[0], m[0]), found[found.lastindex])
-    return f'"{body}"'
-
-
 def values(document: Document) -> list[tuple[str, Any]]:
     """Each value beneath the root with its path: keys joined by slashes, [] for array elements."""
     found = list(document.items())
@@ -122,6 +37,27 @@ def values(document: Document) -> list[tuple[str, Any]]:
     return found
 
 
+def typed_places(document: Document) -> list[tuple[str, str]]:
+    """The steps to each place, the root too, as JSON, with the VARIANT type of each value there."""
+    found: list[tuple[tuple, Any]] = [((), document)]
+    for steps, value in found:
+        if type(value) is dict:
+            found += [((*steps, key), member) for key, member in value.items()]
+        elif type(value) is list:
+            found += [((*steps, None), element) for element in value]
+    distinct = {(steps, _variant_type(value)) for steps, value in found}
+    return [(json.dumps(steps), type_name) for steps, type_name in distinct]
+
+
+def _variant_type(value: Any) -> str:
+    if type(value) is not Number:
+        return "VOID" if value is None else _KINDS[type(value)].upper()
+    digits = value.removeprefix("-")
+    if not digits.isdigit() or len(digits) > 38:
+        return "DOUBLE"
+    return "BIGINT" if -(2**63) <= int(value) < 2**63 else "DECIMAL(38,0)"
+
+
 def path_set(document: Document) -> list[str]:
     """The sorted, distinct paths at which the document holds any value."""
     return sorted({path for path, _ in values(document)})
@@ -178,10 +114,8 @@ def _as_text(value: Any) -> str | None:
     """A string itself, and a number in plain decimals with every digit but no needless zeros."""
     if value is None or type(value) is str:
         return value
-    if type(value) is not Fraction:
+    if type(value) is bool or value.isdigit():
         return str(value).lower()
-    if len(value.lower().partition("e")[2].lstrip("+-0")) > _MAX_EXPONENT_DIGITS:
-        return str(value)
     whole, _, fraction = f"{Decimal(value):f}".partition(".")
     plain = f"{whole}.{fraction.rstrip('0')}".removesuffix(".")
     return "0" if plain == "-0" else plain
@@ -218,7 +152,7 @@ def as_json(value: Any) -> str:
         return "{" + ",".join(members) + "}"
     if type(value) is list:
         return "[" + ",".join([as_json(element) for element in value]) + "]"
-    if type(value) is Fraction:
+    if type(value) is Number:
         return value
     return "null" if value is None else str(value).lower()
 
@@ -243,26 +177,19 @@ def branches(document: Document, nulls_hide: bool = True) -> list[tuple[int, Doc
     return rows
 
 
+def branch_objects(document: Document) -> list[tuple[str, Document]]:
+    """The root and, in turn, the objects in its arrays, each with the key of its array."""
+    found = [("", document)]
+    for _, node in found:
+        for key, value in node.items():
+            if type(value) is list:
+                found += [(key, each) for each in value if type(each) is dict]
+    return found
+
+
 def branch_counts(document: Document) -> tuple[int, int, int]:
     """The rows that branching gives, and the empty arrays and non-object elements that it meets."""
-    rows = empty_arrays = bad_elements = 0
-    pending = [document]
-    for node in pending:
-        arrays = [value for value in node.values() if type(value) is list]
-        objects = [each for array in arrays for each in array if type(each) is dict]
-        rows += not arrays
-        empty_arrays += arrays.count([])
-        bad_elements += sum(map(len, arrays)) - len(objects)
-        pending += objects
-    return rows, empty_arrays, bad_elements
-
-
-def folded(document: Document) -> str:
-    """A shallow payload that gives the same columns: all branching arrays moved up to one level."""
-    lifted, pending = [], [document]
-    for node in pending:
-        for key in [key for key, value in node.items() if type(value) is list]:
-            pending += [each for each in node[key] if type(each) is dict]
-            if node is not document:
-                lifted.append({key: node.pop(key)})
-    return as_json({**document, MARK: lifted})
+    objects = branch_objects(document)
+    held = [[len(each) for each in node.values() if type(each) is list] for _, node in objects]
+    lengths = [length for own in held for length in own]
+    return held.count([]), lengths.count(0), sum(lengths) - (len(objects) - 1)

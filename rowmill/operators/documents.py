@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmill.functions.sql import column
-from rowmill.functions.trees import (
-    Document,
-    as_json,
-    branch_counts,
-    branches,
-    keys_within,
-    per_document,
-    with_prefixes,
+from rowmill.functions.batches import Document, per_document
+from rowmill.functions.documents import (
+    TYPED_NESTING,
+    Json,
+    accept_repeated_keys,
+    is_too_deep,
+    parse_document,
 )
+from rowmill.functions.sql import bind, column, named_struct
+from rowmill.functions.trees import as_json, branch_counts, branches, keys_within, with_prefixes
 from rowmill.operators.framing import STANDARD, LineFormat, framed_lines
 from rowmill.plans.reuse import with_column_once
 
@@ -55,32 +55,46 @@ def branch_json(
     return framed_lines(lines, line_format).select(*map(column, keep), F.inline(found))
 
 
-def listed_branches(prefix: bool, ignore: Sequence[str]) -> Column:
-    """A tree of any depth as the shallow payload ``{"branches": [row, ...]}``.
-
-    Root keys in ``ignore`` count as absent. If the tree has an element that is no object, so does
-    the list.
-    """
-
-    def listed(document: Document) -> str:
-        tree = {key: value for key, value in document.items() if key not in ignore}
-        rows = [row for _, row in branches(with_prefixes(tree) if prefix else tree, prefix)]
-        _, _, bad_elements = branch_counts(tree)
-        return as_json({"branches": [*rows, None] if bad_elements else rows})
-
-    return per_document(listed, "string")
-
-
 def with_branch_counts(framed: DataFrame) -> DataFrame:
     """Add each payload's ``branch_rows``, ``empty_arrays`` and ``bad_elements``; NULL if malformed.
 
-    Branching arrays are the root's and, in turn, those of their object elements.
+    Branching arrays are the root's and, in turn, those of their object elements. Spark follows
+    them level by level, and only payloads too deep for that go to Python.
     """
+    accept_repeated_keys(framed.sparkSession)
     result = "struct<branch_rows: bigint, empty_arrays: bigint, bad_elements: bigint>"
-    counted = with_column_once(framed, "_counts", per_document(branch_counts, result))
+    deep = per_document(branch_counts, result, where=is_too_deep())
+    shallow = F.expr(bind("doc", parse_document(), f"IF(doc IS NULL, NULL, {_counts_of('doc')})"))
+    counted = with_column_once(framed, "_counts", F.coalesce(deep, shallow))
     return counted.selectExpr("* EXCEPT (_counts)", "_counts.*")
 
 
+def _counts_of(root: str) -> str:
+    """SQL that goes down a VARIANT, from the objects of each level to those in their arrays."""
+    values = f"transform(map_values({Json('object').members}), value -> {Json('value').elements})"
+    found = {
+        "branch_rows": "size(filter(held, arrays -> size(arrays) = 0))",
+        "empty_arrays": "size(filter(flatten(held), elements -> size(elements) = 0))",
+        "bad_elements": "size(flatten(flatten(held))) - size(objects)",
+    }
+    totals = named_struct((name, f"above.totals.{name} + {more}") for name, more in found.items())
+    step = bind(
+        "held",
+        f"transform(above.objects, object -> array_compact({values}))",
+        bind(
+            "objects",
+            f"filter(flatten(flatten(held)), element -> {Json('element').is_object})",
+            named_struct([("objects", "objects"), ("totals", totals)]),
+        ),
+    )
+    zeros = named_struct((name, "0L") for name in found)
+    return (
+        f"aggregate(sequence(0, {TYPED_NESTING // 2}), "
+        f"{named_struct([('objects', f'array({root})'), ('totals', zeros)])}, "
+        f"(above, level) -> IF(size(above.objects) = 0, above, {step}), last -> last.totals)"
+    )
+
+
 def rows_as_json(rows: DataFrame) -> DataFrame:
     """Each row of a typed table as the JSON object ``row_json``, with NULLs written out."""
     return rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row_json"))

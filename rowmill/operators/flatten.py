@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowmill.errors import BadInput
+from rowmill.functions.batches import Document, per_document
 from rowmill.functions.documents import MAY_HAVE_NULL_AMONG_OBJECTS
 from rowmill.functions.sql import MARK, column, quoted
+from rowmill.functions.stand_ins import ROWS, without_unused
+from rowmill.functions.trees import as_json
 from rowmill.operators.branch import BAD_ELEMENT, ElementPolicy, branch_explode
-from rowmill.operators.documents import listed_branches
 from rowmill.operators.fanout import count_bad_elements
 from rowmill.operators.framing import STANDARD, LineFormat, framed_lines
 from rowmill.operators.names import number_clashes, select_positions, with_origins
 from rowmill.operators.normalise import leaf_paths, normalise
-from rowmill.operators.projection import FieldList, may_use, select_fields
+from rowmill.operators.projection import FieldList, name_test, select_fields
 from rowmill.operators.records import only_records, records_or_fail, with_document
 from rowmill.plans.columns import RowPlan
 from rowmill.plans.inference import Census, take_census
@@ -36,7 +38,8 @@ SCALAR_FIELD = "_value"
 _POLICIES = {
     "on_malformed": ("fail", "drop"),
     "on_bad_element": ("fail", "skip"),
-    "on_missing": ("fail", "null"),
+    "on_missing": ("fail", "null", "omit"),
+    "on_mixed": ("split", "text"),
     "on_clash": ("fail", "number"),
 }
 
@@ -55,9 +58,14 @@ class FlattenOptions:
         hints: a partial schema that fixes the types of some places while the rest is inferred.
         on_malformed: ``"drop"`` leaves out payloads that are not one JSON object.
         on_bad_element: ``"skip"`` leaves out elements of branching arrays that are no objects.
-        on_missing: ``"null"`` offers hinted columns even if no row carries them.
+        on_missing: ``"null"`` offers hinted columns even if no row carries them. ``"omit"`` takes
+            from a list of plain names just those that the rows have, spelt exactly so.
+        on_mixed: ``"text"`` reads a place that mixes objects, arrays or scalars as JSON text.
+            Otherwise each record is expanded by its own shape there.
         on_clash: ``"number"`` adds _2, _3, ... to names that are equal ignoring case. Otherwise
             selecting one of them is an error.
+        root_keys: keys whose column only the root supplies, so that without a prefix no element's
+            key of that name replaces it. The header fields are always protected in this way.
         line_format: the separator and header fields of the lines.
     """
 
@@ -67,8 +75,10 @@ class FlattenOptions:
     hints: T.StructType | str | None = None
     on_malformed: Literal["fail", "drop"] = "fail"
     on_bad_element: ElementPolicy = "fail"
-    on_missing: Literal["fail", "null"] = "fail"
+    on_missing: Literal["fail", "null", "omit"] = "fail"
+    on_mixed: Literal["split", "text"] = "split"
     on_clash: Literal["fail", "number"] = "fail"
+    root_keys: tuple[str, ...] = ()
     line_format: LineFormat = STANDARD
 
     def __post_init__(self) -> None:
@@ -141,22 +151,40 @@ def flatten_framed(
     census: Census | None = None,
 ) -> DataFrame:
     """``flatten_lines`` for lines that are framed already, and whose census may be known."""
+    rows = flat_columns(framed, fields, options, keep=keep, census=census)
+    if options.on_missing == "omit" and not isinstance(fields, str):
+        names = rows.columns
+        return select_positions(rows, [names.index(name) for name in fields if name in names])
+    return select_fields(rows, fields, table)
+
+
+def flat_columns(
+    framed: DataFrame,
+    fields: FieldList,
+    options: FlattenOptions,
+    *,
+    keep: Sequence[str] = (),
+    census: Census | None = None,
+) -> DataFrame:
+    """The flat rows, with at least the columns that ``fields`` may use, before it is applied."""
     if options.schema is not None:
         parsed = parse_by_plan(framed, plan_rows(None, options), options, fields)
         records_of = records_or_fail if options.on_malformed == "fail" else only_records
-        return select_fields(expand_records(records_of(parsed), options, keep), fields, table)
+        return expand_records(records_of(parsed), options, keep)
 
     census = census or take_census(framed, options.is_strict)
+    if not census.is_complete:
+        census = take_census(_only_used_keys(framed, fields), options.is_strict)
     plan = plan_rows(census, options)
     _check_input(framed, census, plan, options)
     rows = expand_records(only_records(parse_by_plan(framed, plan, options, fields)), options, keep)
     if options.on_missing == "fail":
-        used = {name for name in rows.columns[len(keep) :] if may_use(fields, name)}
+        used = set(filter(name_test(fields), rows.columns[len(keep) :]))
         if missing := _carried_by_no_row(used, framed, census, plan, options):
             names = enumerate(rows.columns)
             carried = [place for place, name in names if place < len(keep) or name not in missing]
             rows = select_positions(rows, carried)
-    return select_fields(rows, fields, table)
+    return rows
 
 
 def plan_rows(census: Census | None, options: FlattenOptions) -> RowPlan:
@@ -164,23 +192,32 @@ def plan_rows(census: Census | None, options: FlattenOptions) -> RowPlan:
     layout = census.layout if options.schema is None else Layout.of(options.schema)
     if options.hints is not None:
         layout = layout.with_hints(Layout.of(options.hints), options.on_missing == "null")
-    has_deep_trees = options.schema is None and census.has_deep_trees
-    return RowPlan(layout.without(options.line_format.header), options.prefix, has_deep_trees)
+    if options.on_mixed == "text":
+        layout = layout.rebuilt(lambda each: Layout.of(T.StringType()) if each.is_mixed else each)
+    header, is_inferred = options.line_format.header, options.schema is None
+    return RowPlan(
+        layout.without(header),
+        options.prefix,
+        header,
+        options.root_keys,
+        lists_trees=is_inferred,
+        has_deep_records=is_inferred and census.has_deep_records,
+    )
 
 
 def parse_by_plan(
     framed: DataFrame, plan: RowPlan, options: FlattenOptions, fields: FieldList = "*"
 ) -> DataFrame:
     """Add the struct ``doc``: the values that ``fields`` may use, and all that multiplies rows."""
-
-    def wanted(name: str, layout: Layout) -> bool:
-        return may_use(fields, name) or options.normalise and layout.has_arrays()
-
-    if options.schema is None and plan.is_tree:
-        listed = listed_branches(plan.prefix, ignore=options.line_format.header)
-        # A malformed payload stays malformed, and an unframed line stays without one.
-        payload = F.when(F.col("payload").isNotNull(), F.coalesce(listed, F.lit("")))
-        framed, plan = framed.withColumn("payload", payload), plan.of_listed_branches()
+    is_listed = name_test(fields)
+    wanted = {
+        name
+        for name, (_, layout) in plan.columns.items()
+        if is_listed(name) or options.normalise and layout.has_arrays()
+    }
+    if is_irregular := plan.is_irregular():
+        listed = plan.listed_rows(wanted, where=is_irregular)
+        framed = framed.withColumn("payload", F.coalesce(listed, "payload"))
     document = plan.document(wanted, SCALARS if options.normalise else SCALAR_FIELD)
     parsed = with_document(framed, document.sql)
     return parsed.withColumn("doc", F.col("doc").cast(document.data_type))
@@ -208,6 +245,17 @@ def expand_records(
     return rows
 
 
+def _only_used_keys(framed: DataFrame, fields: FieldList) -> DataFrame:
+    """The lines without the keys that cannot matter to ``fields``, such as ids used as keys."""
+    is_listed = name_test(fields)
+
+    def pruned(document: Document) -> str:
+        return as_json(without_unused(document, is_listed))
+
+    payload = F.coalesce(per_document(pruned, "string"), "payload")
+    return framed.withColumn("payload", payload)
+
+
 def _check_input(framed: DataFrame, census: Census, plan: RowPlan, options: FlattenOptions) -> None:
     """Raise ``BadInput`` if the lines hold something that the options do not tolerate."""
     if options.on_malformed == "fail" and census.malformed:
@@ -231,13 +279,13 @@ def _carried_by_no_row(
     of the rows themselves.
     """
     header = set(options.line_format.header)
-    seen = {plan.flat_name(steps) for steps in census.type_names if steps} | header
+    seen = set(map(plan.flat_name, census.places)) | header
     certain = {plan.flat_name(steps) for steps in census.certain_places if steps}
     doubtful = (names & seen) - certain - (header if census.certain_places else set())
     if not doubtful:
         return doubtful
-    listed = listed_branches(plan.prefix, ignore=options.line_format.header)
-    places = take_census(framed.select(listed.alias("payload"))).type_names
-    carried = set(map(plan.of_listed_branches().flat_name, filter(None, places)))
-    any_row = "OBJECT" in places.get(("branches", None), ())
+    listed = plan.listed_rows(set(filter(name_test(list(doubtful)), plan.columns)))
+    places = take_census(framed.select(listed.alias("payload")), fold=False).places
+    carried = set(map(plan.flat_name, places))
+    any_row = "OBJECT" in places.get((ROWS, None), ())
     return doubtful - carried - (header if any_row else set())

@@ -11,18 +11,20 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmill.functions.trees import path_set, per_document
+from rowmill.functions.batches import per_document
+from rowmill.functions.sql import literal
+from rowmill.functions.trees import path_set
 from rowmill.plans.reuse import collect_bounded, materialise, with_column_once
 
-# Models hold a number per feature and cluster or label. These bounds keep them small enough to
-# send to every task. Paths beyond the first bound are hashed, never dropped.
-MAX_FEATURES = 2**14
-MAX_LABELS = 2_000
+# A model holds each path's name, and a number per path and cluster or label. It is sent to every
+# task, so its size is checked: one beyond the caller's ``model_bytes`` raises ``LimitExceeded``.
+MODEL_BYTES = 512 * 2**20
+_NAME_BYTES, _NUMBER_BYTES = 200, 8
 
 _SHAPES_PER_TASK = 5_000
 _TYPICAL_SHARE = 0.5
@@ -36,14 +38,16 @@ class ShapeClusters:
     clusters: DataFrame
 
 
-def cluster_shapes(framed: DataFrame, clusters: int = 12, seed: int = 0) -> ShapeClusters:
+def cluster_shapes(
+    framed: DataFrame, clusters: int = 12, seed: int = 0, model_bytes: int = MODEL_BYTES
+) -> ShapeClusters:
     """Group records into at most ``clusters`` families by k-means on their sets of paths.
 
     Each family is described by its number of records and the paths that half of them have.
     """
     shaped = _with_shapes(framed, "line_id")
     shapes = materialise(shaped.groupBy("paths").agg(F.count("*").alias("weight")), "shapes")
-    encoder = _encoder(shapes)
+    encoder = _encoder(shapes, clusters, model_bytes)
     model = None
     if distinct := shapes.count():
         # k-means draws its first centres by position, so the order is fixed by the content.
@@ -78,7 +82,7 @@ def _describe_clusters(shapes: DataFrame) -> DataFrame:
     )
 
 
-def predict_labels(framed: DataFrame) -> DataFrame:
+def predict_labels(framed: DataFrame, model_bytes: int = MODEL_BYTES) -> DataFrame:
     """Propose a label, from the payload's paths alone, for each record that is not ``training``.
 
     ``framed`` has ``line_id``, ``payload``, ``label`` and the flag ``training``. The model is naive
@@ -87,17 +91,18 @@ def predict_labels(framed: DataFrame) -> DataFrame:
     """
     shaped = _with_shapes(framed, "line_id", "label", "training")
     training, others = shaped.where("training"), shaped.where("NOT training")
-    found = collect_bounded(training.select("label").distinct(), MAX_LABELS, "labels")
+    distinct = training.select("label").distinct()
+    found = collect_bounded(distinct, model_bytes // _NAME_BYTES, "labels; raise model_bytes")
     if not found:
         return others.selectExpr(
             "line_id", "label", "string(NULL) AS predicted", "double(NULL) AS confidence"
         )
 
-    labels = F.lit(sorted(row.label for row in found))
+    labels = F.expr(f"array({', '.join(literal(label) for (label,) in sorted(found))})")
     examples = training.groupBy(
         (F.array_position(labels, F.col("label")) - 1).alias("label_index"), "paths"
     ).agg(F.count("*").alias("weight"))
-    encoder = _encoder(training)
+    encoder = _encoder(training, len(found), model_bytes)
     bayes = NaiveBayes(
         labelCol="label_index", weightCol="weight", modelType="bernoulli", smoothing=0.1
     )
@@ -123,10 +128,9 @@ def _with_shapes(framed: DataFrame, *columns: str) -> DataFrame:
     return materialise(shaped.where("paths IS NOT NULL").select(*columns, "paths"), "shapes")
 
 
-def _encoder(shapes: DataFrame) -> CountVectorizerModel | HashingTF:
-    """Turns ``paths`` into ``features``, a vector of zeros and ones."""
-    paths = shapes.select(F.explode("paths")).distinct().take(MAX_FEATURES + 1)
-    columns = {"inputCol": "paths", "outputCol": "features", "binary": True}
-    if 0 < len(paths) <= MAX_FEATURES:
-        return CountVectorizerModel.from_vocabulary(sorted(row[0] for row in paths), **columns)
-    return HashingTF(numFeatures=MAX_FEATURES, **columns)
+def _encoder(shapes: DataFrame, classes: int, model_bytes: int) -> CountVectorizerModel:
+    """Turns ``paths`` into ``features``, a vector of zeros and ones with a place for each path."""
+    most = model_bytes // (_NAME_BYTES + classes * _NUMBER_BYTES)
+    distinct = shapes.select(F.explode("paths")).distinct()
+    paths = sorted(path for (path,) in collect_bounded(distinct, most, "paths; raise model_bytes"))
+    return CountVectorizerModel.from_vocabulary(paths or [""], "paths", "features", binary=True)

@@ -5,16 +5,22 @@ A path is a place in a payload: its keys joined by slashes, with ``[]`` for arra
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowmill.functions.batches import per_document
 from rowmill.functions.sql import column
-from rowmill.functions.trees import cells, kind_counts, named_paths, per_document
+from rowmill.functions.trees import cells, kind_counts, named_paths
 from rowmill.operators.framing import STANDARD
-from rowmill.plans.reuse import distinct_dates, materialise
+from rowmill.plans.columns import RowPlan
+from rowmill.plans.inference import Census, take_census_by
+from rowmill.plans.layout import Layout, path_of
+from rowmill.plans.reuse import report_frame
 from rowmill.plans.types import as_struct
 
 _KIND_COUNTS = "array<struct<path: string, value_kind: string, value_count: bigint>>"
@@ -23,6 +29,12 @@ _CELLS = (
     "array<struct<path: string, positions: string, flat_name: string, value_kind: string, "
     "cell_value: string>>"
 )
+_DRIFT = (
+    "dt string, path string, previous_dt string, drift string, kinds_before string, "
+    "kinds_after string"
+)
+_NO_SCALARS = {"OBJECT", "ARRAY", "VOID"}
+_NO_NUMBERS = {*_NO_SCALARS, "STRING", "BOOLEAN"}
 
 
 def path_kinds(framed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -86,40 +98,36 @@ def _where_shared(rows: DataFrame, *key: str) -> DataFrame:
 
 def drift_by_day(framed: DataFrame) -> DataFrame:
     """The paths whose kinds of value differ from those in the previous folder with records."""
-    # The row without a path shows that a folder has records, even if all of them are empty.
-    found = per_document(lambda doc: [(None, "null", 1), *kind_counts(doc)], _KIND_COUNTS)
-    kind = F.nullif("value_kind", F.lit("null")).alias("kind")
-    seen = framed.select("folder", F.inline(found)).select("folder", "path", kind)
-    seen = materialise(seen.distinct(), "daily-paths")
-    days = F.lit(distinct_dates(seen)).cast("array<string>")
-    position = F.array_position(days, F.col("folder")).cast("int") - 1
-
-    def kinds(is_today: bool):
-        chosen = F.when((F.col("folder") == F.col("dt")) == is_today, F.col("kind"))
-        return F.array_join(F.sort_array(F.collect_set(chosen)), ",")
-
-    before, after = F.col("kinds_before"), F.col("kinds_after")
-    drift = F.when(before == "", "added").when(after == "", "removed").otherwise("retyped")
-    # Each finding counts for its own day, and as the state before the next.
-    return (
-        seen.withColumn("day", F.explode(F.array(position, position + 1)))
-        .withColumns({"dt": F.get(days, "day"), "previous_dt": F.get(days, F.col("day") - 1)})
-        .dropna(subset=["dt", "previous_dt", "kind"])
-        .groupBy("dt", "path", "previous_dt")
-        .agg(kinds(False).alias("kinds_before"), kinds(True).alias("kinds_after"))
-        .where(before != after)
-        .select("dt", "path", "previous_dt", drift.alias("drift"), before, after)
-    )
+    censuses = sorted(take_census_by(framed, "folder", fold=False).items())
+    days = [(date, _kinds_by_path(census)) for date, census in censuses if census.records]
+    changes = []
+    for (previous, earlier), (date, later) in pairwise(days):
+        for path in earlier | later:
+            before, after = earlier.get(path, ""), later.get(path, "")
+            if before != after:
+                drift = "retyped" if before and after else "removed" if before else "added"
+                changes.append((date, path, previous, drift, before, after))
+    return report_frame(framed.sparkSession, changes, _DRIFT)
+
+
+def _kinds_by_path(census: Census) -> dict[str, str]:
+    kinds = defaultdict(set)
+    for steps, type_names in census.places.items():
+        for name in type_names - {"VOID"}:
+            kinds[path_of(steps)].add(name.lower() if name in _NO_NUMBERS else "number")
+    return {path: ",".join(sorted(found)) for path, found in kinds.items()}
 
 
 def check_field_lists(lists: DataFrame, framed: DataFrame, dates: Sequence[str]) -> DataFrame:
     """For each entry of each ``field_list`` and each date, how many paths supply that column."""
-    header = [(name, name) for name in STANDARD.header]
-    found = per_document(lambda doc: header + named_paths(doc), _NAMED_PATHS)
-    supply = (
-        framed.select("folder", F.inline(found))
-        .groupBy(F.col("folder").alias("dt"), F.lower("flat_name").alias("lower_name"))
-        .agg(F.count_distinct("path").alias("path_count"))
+    flat_name, sources = RowPlan(Layout()).flat_name, defaultdict(set)
+    for date, census in take_census_by(framed, "folder", fold=False).items():
+        header = [(name,) for name in STANDARD.header if census.records]
+        for steps in header + [s for s, names in census.places.items() if names - _NO_SCALARS]:
+            sources[date, flat_name(steps).lower()].add(path_of(steps))
+    counts = [(*column_of_day, len(paths)) for column_of_day, paths in sources.items()]
+    supply = report_frame(
+        framed.sparkSession, counts, "dt string, lower_name string, path_count bigint"
     )
     entries = F.array_distinct(F.transform(F.split("field_list", ","), lambda entry: F.trim(entry)))
     wanted = (

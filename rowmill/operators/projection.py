@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -39,14 +39,15 @@ def select_fields(rows: DataFrame, fields: FieldList, table: str) -> DataFrame:
         raise BadFieldList(str(error).strip().splitlines()[0]) from error
 
 
-def may_use(fields: FieldList, name: str) -> bool:
-    """Whether a field list might use a column whose name starts like this. Errs towards yes."""
+def name_test(fields: FieldList) -> Callable[[str], bool]:
+    """Tells whether a field list might use a column with a text in its name. Errs towards yes."""
 
     def plain(text: str) -> str:
         return text.lower().replace("`", "").replace(".", "_")
 
     listed = fields if isinstance(fields, str) else ",".join(fields)
-    return bool(_ALL_COLUMNS.search(listed)) or plain(name) in plain(listed)
+    takes_all, words = bool(_ALL_COLUMNS.search(listed)), plain(listed)
+    return lambda name: takes_all or plain(name) in words
 
 
 def split_names(field_list: str | None) -> list[str]:

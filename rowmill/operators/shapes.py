@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowmill.functions.documents import Json
-from rowmill.functions.numbers import protect_numbers, restore_numbers
-from rowmill.functions.sql import column, quoted
-from rowmill.operators.records import parse_fields
+from rowmill.functions.sql import MARK, column
+from rowmill.operators.records import only_records, with_document
 from rowmill.plans.layout import Layout
-from rowmill.plans.reading import read_value
-from rowmill.plans.types import as_struct
+from rowmill.plans.reading import SCALARS, read_payload
 
 
 def explode_by_shape(
@@ -26,26 +24,21 @@ def explode_by_shape(
     a load would: ``<key>`` for a scalar, as it was written; ``<key>_<field>`` for the ``fields`` of
     an element; ``<key>_<key>_<field>`` for those of an object. Other keys multiply nothing.
     """
-    fields, value = as_struct(fields), Json(quoted(key))
-    as_written = framed.withColumn("payload", protect_numbers(F.col("payload")))
-    records = parse_fields(as_written, T.StructType().add(key, T.VariantType())).where("parsed")
-    rows = records.selectExpr(
-        *map(quoted, keep),
-        f"CASE WHEN {value.is_array} THEN 'array' WHEN {value.is_object} THEN 'object' "
-        f"WHEN {value.is_filled} THEN 'scalar' ELSE 'none' END AS shape",
-        f"IF(shape = 'scalar', {value.text}, NULL) AS _scalar",
-        f"{read_value(value, Layout.of(fields)).sql} AS _object",
-        f"{read_value(value, Layout.of(T.ArrayType(fields))).sql} AS _elements",
-    ).withColumn("_element", F.explode_outer("_elements"))
-    return rows.where("shape <> 'array' OR _element IS NOT NULL").select(
+    one = Layout.of(fields)
+    any_shape = replace(Layout.of(T.StringType()), members=one.members, element=one)
+    records = with_document(framed, read_payload(Layout(members={key: any_shape})).sql)
+    elements, other, element = F.col("doc")[key], F.col("doc")[MARK + key], F.col("_element")
+    shape = (
+        F.when(elements.isNotNull(), "array")
+        .when(other[SCALARS].isNotNull(), "scalar")
+        .when(other.isNotNull(), "object")
+        .otherwise("none")
+    )
+    rows = only_records(records).withColumn("_element", F.explode_outer(elements))
+    return rows.where(elements.isNull() | element.isNotNull()).select(
         *map(column, keep),
-        "shape",
-        restore_numbers(F.col("_scalar")).alias(key),
-        *(_member("_element", field).alias(f"{key}_{field.name}") for field in fields),
-        *(_member("_object", field).alias(f"{key}_{key}_{field.name}") for field in fields),
+        shape.alias("shape"),
+        other[SCALARS].alias(key),
+        *(element[name].alias(f"{key}_{name}") for name in one.members),
+        *(other[name].alias(f"{key}_{key}_{name}") for name in one.members),
     )
-
-
-def _member(struct: str, field: T.StructField) -> Column:
-    value = F.col(struct)[field.name]
-    return restore_numbers(value) if isinstance(field.dataType, T.StringType) else value

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.functions import trees
+from rowmill.functions.batches import per_document
 from rowmill.operators.aggregates import explode_tokens
 from rowmill.operators.framing import framed_lines
 
@@ -27,7 +28,7 @@ def sample_paths(lines: DataFrame, fraction: float = 0.1, seed: int = 0) -> Data
     """
     draw = F.pmod(F.xxhash64(F.lit(seed), "line_id"), F.lit(_HASH_RANGE))
     sample = framed_lines(lines.where(draw < fraction * _HASH_RANGE))
-    paths = F.explode(trees.per_document(trees.path_set, "array<string>")).alias("path")
+    paths = F.explode(per_document(trees.path_set, "array<string>")).alias("path")
     estimate = F.rint(F.count("*") / fraction).cast("bigint")
     return sample.select(paths).groupBy("path").agg(estimate.alias("est_records"))
 
@@ -37,7 +38,7 @@ def distinct_values_per_path(framed: DataFrame) -> DataFrame:
 
     Numbers compare by value, and a string never equals a number or a boolean.
     """
-    found = trees.per_document(trees.scalars, _SCALARS)
+    found = per_document(trees.scalars, _SCALARS)
     sketch = F.hll_sketch_agg(F.xxhash64("kind", "text"), _HLL_PRECISION)
     return (
         framed.select(F.inline(found))

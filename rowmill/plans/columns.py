@@ -2,32 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Set
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from rowmill.functions.sql import MARK
+from pyspark.sql import Column
+
+from rowmill.functions.batches import Document, per_document
+from rowmill.functions.documents import is_too_deep
+from rowmill.functions.sql import MARK, any_of, bind, ddl
+from rowmill.functions.stand_ins import COLUMN, DEEP, FOLDED, ROWS, listed
 from rowmill.plans.layout import Layout, Steps, prefixed
-from rowmill.plans.reading import CORRUPT, SCALARS, SEAL, Typed, read_payload
-from rowmill.plans.types import rename_fields
+from rowmill.plans.reading import CORRUPT, SCALARS, SEAL, Route, Typed, any_at, read_payload
+from rowmill.plans.types import number_fields, rename_fields
 
 # Beyond this many nested arrays, planning an explode per level costs more than it saves.
-MAX_EXPLODED_LEVELS = 6
+_EXPLODED_LEVELS = 6
 
 
 @dataclass(frozen=True)
 class RowPlan:
     """How records become rows.
 
+    An irregular record is too deep for Spark's types, or is a tree: it has many levels of arrays,
+    or prefixed names that recur further down. There a written null hides the value of an ancestor,
+    which a struct cannot express. Just those records are first rewritten as lists of their rows.
+
     Attributes:
         layout: the places to read.
         prefix: whether nested keys take their parent's key as a prefix.
-        has_deep_trees: whether some payloads are deeper than the layout shows.
+        header: the names that the line supplies, and no payload key.
+        root_keys: the names that only the root supplies.
+        lists_trees: whether trees count as irregular.
+        has_deep_records: whether some payloads are deeper than the layout shows.
     """
 
     layout: Layout
     prefix: bool = True
-    has_deep_trees: bool = False
+    header: tuple[str, ...] = ()
+    root_keys: tuple[str, ...] = ()
+    lists_trees: bool = False
+    has_deep_records: bool = False
 
     def name(self, parent_key: str, key: str) -> str:
         return prefixed(parent_key, key) if self.prefix else key
@@ -41,76 +56,123 @@ class RowPlan:
         """
         found: dict[str, tuple[str, Layout]] = {}
         for _, parent_key, layout in self.layout.branch_objects():
-            for name, key in self._cells(parent_key, layout):
+            for key, name in self._cells(parent_key, layout).items():
                 first_key, known = found.get(name, (key, Layout()))
                 found[name] = first_key, known.merged(layout.members[key].without_arrays())
         return found
 
     def flat_name(self, steps: Steps) -> str:
         """The flat column in which the values at a place end up."""
-        parent_key = ""
-        while len(steps) > 2 and steps[1] is None and steps[2] is not None:
-            parent_key, steps = steps[0], steps[2:]
         keys = [key for key in steps if key is not None]
-        return "_".join(map(self.name, [parent_key, *keys], keys)).replace(".", "_")
+        # The keys of the arrays that a path starts with are left out, but never its last key.
+        plain = [after for key, after in zip(steps, steps[1:]) if key is not None][: len(keys) - 1]
+        first = next((n for n, after in enumerate(plain) if after is not None), len(plain))
+        names = list(map(self._field_name, ["", *keys], keys))[first:]
+        return "_".join(name for name in names if name != SCALARS).replace(".", "_")
 
-    def document(self, wanted: Callable[[str, Layout], bool], scalar_field: str) -> Typed:
+    def document(self, wanted: Set[str], scalar_field: str) -> Typed:
         """SQL that reads ``payload`` as a struct with keys as written, and the type to cast it to.
 
         That type has the names of the columns. Only the ``wanted`` ones are read; Spark's parser
         skips over the others. Where a key holds objects in some records and scalars in others, the
         scalars get the ``scalar_field`` of the key's struct.
         """
-        extra_fields = {SEAL: SEAL, CORRUPT: CORRUPT, SCALARS: scalar_field}
 
         def field_name(parent_field: str, field: str) -> str:
-            keys = parent_field.removeprefix(MARK), field.removeprefix(MARK)
-            return extra_fields.get(field) or self.name(*keys)
-
-        columns = {name: each for name, (_, each) in self.columns.items() if wanted(name, each)}
-        typed = read_payload(self._with_columns(self.layout, "", columns))
+            name = self._field_name(parent_field, field)
+            return scalar_field if name == SCALARS else name
+
+        columns = {name: each for name, (_, each) in self.columns.items() if name in wanted}
+        members = dict(self._with_columns(self.layout, "", columns, self._trees).items())
+        if self.has_deep_records or self._trees.members:
+            row = Layout(members={COLUMN + name: each for name, each in columns.items()})
+            members[ROWS] = Layout(element=row)
+        typed = read_payload(Layout(members=members))
         return typed._replace(data_type=rename_fields(typed.data_type, "", field_name))
 
-    @property
-    def is_tree(self) -> bool:
-        """Whether payloads are very deep, or have prefixed names that recur further down.
-
-        In a tree a written null hides the value of an ancestor, which a struct cannot express.
-        """
-        levels = max(depth for depth, _, _ in self.layout.branch_objects())
-        too_deep = self.has_deep_trees or levels > MAX_EXPLODED_LEVELS
-        return too_deep or self.prefix and self._recurs(self.layout, "", frozenset())
-
-    def of_listed_branches(self) -> RowPlan:
-        """The plan for the same payloads once they are renamed and rewritten as a list of rows."""
-        row = {
-            name: layout.with_prefixes(key) if self.prefix else layout
-            for name, (key, layout) in self.columns.items()
+    def is_irregular(self) -> str | None:
+        """SQL for whether ``payload`` is irregular; None if no record is."""
+        tests = [is_too_deep()] if self.has_deep_records else []
+        if self._trees.members:
+            arrays = read_payload(self._trees)
+            numbered = f"CAST({arrays.sql} AS {ddl(number_fields(arrays.data_type))})"
+            reached = any_at("arrays", _ends(self._trees), "{} IS NOT NULL".format)
+            tests.append(bind("arrays", numbered, reached))
+        return any_of(tests) if tests else None
+
+    def listed_rows(self, wanted: Set[str], where: str = "true") -> Column:
+        """``payload`` as the list of its rows; NULL if it is malformed or ``where`` is not true."""
+        prefix, header, of_root = self.prefix, self.header, {*self.header, *self.root_keys}
+        deep = {
+            name
+            for name in wanted
+            if any(DEEP in (each.members or ()) for each in self.columns[name][1].beneath())
         }
-        return RowPlan(Layout(members={"branches": Layout(element=Layout(members=row))}), False)
-
-    def _recurs(self, layout: Layout, parent_key: str, inherited: frozenset[str]) -> bool:
-        own = {name for name, _ in self._cells(parent_key, layout)}
-        return bool(own & inherited) or any(
-            self._recurs(member.element, key, inherited | own)
-            for key, member in layout.items()
-            if member.element is not None
-        )
-
-    def _with_columns(self, layout: Layout, parent_key: str, columns: dict[str, Layout]) -> Layout:
-        """The layout with only these columns, each typed alike on all branches that share it."""
+
+        def rewrite(document: Document) -> str:
+            tree = {key: value for key, value in document.items() if key not in header}
+            return listed(tree, prefix, wanted, of_root, deep)
+
+        return per_document(rewrite, "string", where=where)
+
+    def _field_name(self, parent_field: str, field: str) -> str:
+        if field in (SEAL, CORRUPT, SCALARS, ROWS):
+            return field
+        if field.startswith(COLUMN):
+            return field.removeprefix(COLUMN)
+        if field.startswith(DEEP):
+            keys = field.removeprefix(DEEP).split(MARK)
+            return "_".join(map(self.name, keys, keys[1:])) if keys[1:] else SCALARS
+        if parent_field.startswith(COLUMN):
+            parent_field, _ = self.columns[parent_field.removeprefix(COLUMN)]
+        return self.name(parent_field.removeprefix(MARK), field.removeprefix(MARK))
+
+    @cached_property
+    def _trees(self) -> Layout:
+        """The arrays that make a record a tree, shown with empty elements, and those above."""
+
+        def leading_on(layout: Layout, inherited: set[str], level: int) -> Layout:
+            members = {}
+            for key, member in layout.items():
+                if member.element is None or key == FOLDED:
+                    continue
+                own = set(self._cells(key, member.element).values())
+                if level == _EXPLODED_LEVELS or self.prefix and own & inherited:
+                    members[key] = Layout(element=Layout(members={}))
+                elif (beneath := leading_on(member.element, inherited | own, level + 1)).members:
+                    members[key] = Layout(element=beneath)
+            return Layout(members=members)
+
+        if not self.lists_trees:
+            return Layout(members={})
+        return leading_on(self.layout, set(self._cells("", self.layout).values()), 0)
+
+    def _with_columns(
+        self, layout: Layout, parent_key: str, columns: dict[str, Layout], trees: Layout | None
+    ) -> Layout:
+        """The regular layout with only these columns, typed alike on the branches sharing them."""
         if layout.members is None:
             return layout
-        members = {}
+        members, cells = {}, self._cells(parent_key, layout)
         for key, member in layout.items():
-            found = None if member.only_arrays else columns.get(self.name(parent_key, key))
-            element = member.element and self._with_columns(member.element, key, columns)
+            beneath = trees and trees.members.get(key, Layout()).element
+            found, element = columns.get(cells.get(key)), None
+            if member.element and key != FOLDED and beneath != Layout(members={}):
+                element = self._with_columns(member.element, key, columns, beneath)
             if found or element:
                 members[key] = replace(found or Layout(), element=element)
         return Layout(members=members)
 
-    def _cells(self, parent_key: str, layout: Layout) -> Iterator[tuple[str, str]]:
-        """The column name and key of each member of an object that can be other than an array."""
-        for key, member in layout.items():
-            if not member.only_arrays:
-                yield self.name(parent_key, key), key
+    def _cells(self, parent_key: str, layout: Layout) -> dict[str, str]:
+        """The column of each member of an object that can be other than an array, by key."""
+        taken = () if layout is self.layout else (*self.header, *self.root_keys)
+        names = {k: self.name(parent_key, k) for k, each in layout.items() if not each.only_arrays}
+        return {key: name for key, name in names.items() if name not in taken}
+
+
+def _ends(trees: Layout) -> Iterator[Route]:
+    for position, (_, array) in enumerate(trees.items()):
+        if array.element.members:
+            yield from ((position, None, *rest) for rest in _ends(array.element))
+        else:
+            yield (position,)

@@ -2,11 +2,13 @@
 
 Spark's ``schema_of_variant_agg`` merges the records' types inside each task, so only type
 descriptions are shuffled. Where records disagree about a place it just says VARIANT. Those places,
-if there are any, get a further pass in which their values are aggregated kind by kind.
+if there are any, get a further pass in which their values are aggregated kind by kind. So do
+records that nest too deep for Spark's types, which are rewritten as shallow stand-ins first.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
@@ -19,26 +21,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowmill.errors import LimitExceeded
+from rowmill.functions.batches import per_document
 from rowmill.functions.documents import (
     MAY_HAVE_EMPTY_ARRAY,
     MAY_HAVE_NULL_AMONG_OBJECTS,
-    SAFE_NESTING,
     Json,
     accept_repeated_keys,
     is_too_deep,
     parse_document,
 )
 from rowmill.functions.sql import ddl, quoted
-from rowmill.functions.trees import folded, per_document
+from rowmill.functions.stand_ins import folded
+from rowmill.functions.trees import typed_places
 from rowmill.plans.layout import Layout, Steps
 from rowmill.plans.reading import read_payload
 from rowmill.plans.reuse import collect_bounded, with_column_once
 from rowmill.plans.types import number_fields
 
-# A log with more places than this uses data as keys, and has no usable flat form.
-MAX_PLACES = 100_000
-MAX_DESCRIPTION_BYTES = 8 * 2**20
-MAX_GROUPS = 100_000
+# The setting that bounds the places of one census. A log with more than the default uses data as
+# keys; a load then leaves out the keys that it does not select.
+MAX_PATHS = "spark.rowmill.maxPaths"
+_DEFAULT_MAX_PATHS = 100_000
+_BYTES_PER_PATH = 100
 
 # The value of the column by which payloads are grouped, such as a date; None for all of them.
 Part = str | None
@@ -57,31 +61,41 @@ class Census:
     Attributes:
         records, malformed: the framed lines whose payload is, or is not, one JSON object.
         null_suspects: the payloads that may have a null in a branching array, which types hide.
-        has_deep_trees: whether some payloads were too deep for Spark, and were counted folded.
+        has_deep_records: whether some payloads nest too deep for Spark's types.
         type_names: the types seen at each place, as ``schema_of_variant`` names them.
         unbroken: the places seen in records without such a null or any empty array.
+        is_complete: False if there were more places than ``MAX_PATHS`` allows.
     """
 
     records: int = 0
     malformed: int = 0
     null_suspects: int = 0
-    has_deep_trees: bool = False
+    has_deep_records: bool = False
     type_names: dict[Steps, set[str]] = field(default_factory=dict)
     unbroken: set[Steps] = field(default_factory=set)
+    is_complete: bool = True
+
+    @property
+    def places(self) -> dict[Steps, set[str]]:
+        """The types at each place beneath the root. Raises unless the census is complete."""
+        if not self.is_complete:
+            raise LimitExceeded(f"the payloads have more distinct paths than {MAX_PATHS} allows")
+        return {steps: names for steps, names in self.type_names.items() if steps}
 
     @cached_property
     def layout(self) -> Layout:
-        return Layout.observed(self.type_names)
+        return Layout.observed(self.places)
 
     @property
     def certain_places(self) -> set[Steps]:
         """The places that are sure to reach a row. Others may lie only in branches that vanish."""
         return set() if self.layout.has_bad_elements else self.unbroken
 
-    def note(self, start: Steps, description: str | None, unbroken: bool) -> list[Steps]:
+    def note(self, start: Steps, description: str | None, unbroken: bool, most: int) -> list[Steps]:
         """Take in the type of the values at ``start``. Returns the places that it leaves open."""
-        if description is None:
-            raise LimitExceeded(f"payload paths that take more than {MAX_DESCRIPTION_BYTES} bytes")
+        if description is None or not self.is_complete:
+            self.is_complete = False
+            return []
         unsettled = []
         for steps, type_name in _places(start, description):
             if type_name in _UNSETTLED and steps != start:
@@ -90,27 +104,29 @@ class Census:
             self.type_names.setdefault(steps, set()).add(type_name)
             if unbroken:
                 self.unbroken.add(steps)
-        if len(self.type_names) > MAX_PLACES:
-            raise LimitExceeded(f"more than {MAX_PLACES} distinct payload paths")
-        return unsettled
+        self.is_complete = len(self.type_names) + len(unsettled) <= most
+        return unsettled if self.is_complete else []
 
 
-def take_census(framed: DataFrame, strict: bool = False) -> Census:
+def take_census(framed: DataFrame, strict: bool = False, fold: bool = True) -> Census:
     """The census of the column ``payload``, which is NULL for lines that are not framed.
 
     Only a ``strict`` census has ``null_suspects`` and ``unbroken``, which cost a scan of the text.
+    A load needs the places of a deep record's stand-in. Without ``fold``, it gives its own.
     """
     # Dates are merged here, not by Spark, so that a conflict makes only its own date be reread.
     date = next((name for name in _DATE_COLUMNS if name in framed.columns), None)
     whole = Census()
-    _gather(_payloads(framed, date, strict), defaultdict(lambda: whole))
+    _gather(_payloads(framed, date, strict), defaultdict(lambda: whole), fold)
     return whole
 
 
-def take_census_by(framed: DataFrame, key: str, strict: bool = False) -> defaultdict[str, Census]:
+def take_census_by(
+    framed: DataFrame, key: str, strict: bool = False, fold: bool = True
+) -> defaultdict[str, Census]:
     """A census for each value of the column ``key``, all taken in the same passes."""
     censuses: defaultdict[str, Census] = defaultdict(Census)
-    _gather(_payloads(framed, key, strict), censuses)
+    _gather(_payloads(framed, key, strict), censuses, fold)
     return censuses
 
 
@@ -124,10 +140,7 @@ def infer_keys(framed: DataFrame, keys: Iterable[str]) -> Layout:
 
 def infer_schema(framed: DataFrame) -> T.StructType:
     """The nested schema of all payloads, with keys as written, fit to be declared to a load."""
-    census = take_census(framed)
-    if census.has_deep_trees:
-        raise LimitExceeded(f"no schema can describe trees that nest over {SAFE_NESTING} deep")
-    return census.layout.to_schema()
+    return take_census(framed, fold=False).layout.to_schema()
 
 
 def _payloads(framed: DataFrame, key: str | None = None, strict: bool = False) -> DataFrame:
@@ -140,71 +153,88 @@ def _payloads(framed: DataFrame, key: str | None = None, strict: bool = False) -
     )
 
 
-def _gather(payloads: DataFrame, censuses: Mapping[Part, Census]) -> None:
+def _gather(payloads: DataFrame, censuses: Mapping[Part, Census], fold: bool) -> None:
     """Add what each ``part`` of the payloads holds to that part's census."""
-    unsettled: set[tuple[Part, Steps]] = set()
     with _case_sensitive_tasks(payloads.sparkSession):
-        groups = collect_bounded(_roots(payloads), MAX_GROUPS, "groups to infer")
-        if deep_parts := {row.part for row in groups if row.too_deep}:
-            payloads = _with_deep_trees_folded(payloads)
-            groups = collect_bounded(_roots(payloads), MAX_GROUPS, "groups to infer")
-        for row in groups:
-            if row.too_deep:
-                raise LimitExceeded(f"a value that does not branch nests over {SAFE_NESTING} deep")
-            census = censuses[row.part]
-            census.has_deep_trees |= row.part in deep_parts
-            census.records += row.records
-            census.malformed += row.malformed
-            census.null_suspects += row.null_suspects
-            left_open = census.note((), row.description, row.unbroken and row.records > 0)
-            unsettled.update((row.part, steps) for steps in left_open)
+        unsettled = _note_roots(payloads, censuses, skipped=is_too_deep())
+        if any(census.has_deep_records for census in censuses.values()):
+            deep, payloads = payloads.where(is_too_deep()), payloads.where(f"NOT {is_too_deep()}")
+            if fold:
+                stand_in = F.coalesce(per_document(folded, "string"), F.lit(""))
+                stand_ins = deep.withColumns({"payload": stand_in, "unbroken": F.lit(False)})
+                unsettled |= _note_roots(stand_ins, censuses, skipped="false")
+                payloads = payloads.union(stand_ins)
+            else:
+                _note_walked(deep, censuses)
         _settle(payloads, unsettled, censuses)
 
 
-def _with_deep_trees_folded(payloads: DataFrame) -> DataFrame:
-    deep = F.expr(is_too_deep())
-    stand_ins = payloads.where(deep).withColumns(
-        {"payload": F.coalesce(per_document(folded, "string"), F.lit("")), "unbroken": F.lit(False)}
+def _note_roots(
+    payloads: DataFrame, censuses: Mapping[Part, Census], skipped: str
+) -> set[tuple[Part, Steps]]:
+    """Take in the counts and the merged type of the records. Returns the places left open."""
+    most, unsettled = _max_paths(payloads), set()
+    measured = payloads.withColumn("skipped", F.expr(skipped))
+    groups = (
+        with_column_once(measured, "doc", f"IF(skipped, NULL, {parse_document()})")
+        .groupBy("part", "unbroken")
+        .agg(
+            _description("doc", most),
+            F.expr("count(doc) AS records"),
+            F.expr("count_if(doc IS NULL AND NOT skipped) AS malformed"),
+            F.expr("count_if(suspect AND NOT skipped) AS null_suspects"),
+            F.expr("any(skipped) AS skipped"),
+        )
     )
-    return payloads.where(~deep).union(stand_ins)
+    for row in collect_bounded(groups, 2 * most, f"groups to infer; see {MAX_PATHS}"):
+        census = censuses[row.part]
+        census.has_deep_records |= row.skipped
+        census.records += row.records
+        census.malformed += row.malformed
+        census.null_suspects += row.null_suspects
+        left_open = census.note((), row.description, row.unbroken and row.records > 0, most)
+        unsettled.update((row.part, steps) for steps in left_open)
+    return unsettled
+
+
+def _note_walked(deep: DataFrame, censuses: Mapping[Part, Census]) -> None:
+    """Take in every place of some deep payloads. Each record has the root once."""
+    most = _max_paths(deep)
+    found = per_document(typed_places, "array<struct<steps: string, type_name: string>>")
+    walked = deep.select("part", F.inline_outer(found))
+    places = walked.groupBy("part", "steps", "type_name").count()
+    for part, steps, type_name, count in collect_bounded(places, most, f"paths; see {MAX_PATHS}"):
+        if steps is None:
+            censuses[part].malformed += count
+        else:
+            censuses[part].records += count * (steps == "[]")
+            censuses[part].note(tuple(json.loads(steps)), type_name, False, most)
 
 
 def _settle(
     payloads: DataFrame, unsettled: set[tuple[Part, Steps]], censuses: Mapping[Part, Census]
 ) -> None:
     """Look into these places of these parts, and then into any mixed places beneath them."""
+    most = _max_paths(payloads)
     while unsettled:
         parts, places = {part for part, _ in unsettled}, list({steps for _, steps in unsettled})
         affected = payloads if None in parts else payloads.where(F.col("part").isin(parts))
-        unsettled = set()
-        for row in collect_bounded(_by_kind(affected, places), MAX_GROUPS, "mixed places"):
-            left_open = censuses[row.part].note(places[row.place], row.description, row.unbroken)
+        kinds, unsettled = _by_kind(affected, places), set()
+        for row in collect_bounded(kinds, len(parts) * most, f"mixed places; see {MAX_PATHS}"):
+            census, start = censuses[row.part], places[row.place]
+            left_open = census.note(start, row.description, row.unbroken, most)
             unsettled.update((row.part, steps) for steps in left_open)
 
 
-def _roots(payloads: DataFrame) -> DataFrame:
-    """The merged type of all records, and the counts of a census."""
-    measured = payloads.withColumn("too_deep", F.expr(is_too_deep()))
-    return (
-        with_column_once(measured, "doc", f"IF(too_deep, NULL, {parse_document()})")
-        .groupBy("part", "unbroken")
-        .agg(
-            _description("doc"),
-            F.expr("count(doc) AS records"),
-            F.expr("count_if(doc IS NULL) AS malformed"),
-            F.expr("count_if(suspect) AS null_suspects"),
-            F.expr("any(too_deep) AS too_deep"),
-        )
-    )
-
-
 def _by_kind(payloads: DataFrame, places: list[Steps]) -> DataFrame:
     """The merged type of the objects, of the arrays and of each scalar type at these places.
 
     Only the root keys above the places are parsed.
     """
     keys = sorted({steps[0] for steps in places})
-    roots = read_payload(Layout(members=dict.fromkeys(keys, Layout(scalar=T.VariantType()))))
+    roots = read_payload(Layout(members=dict.fromkeys(keys, Layout.of(T.VariantType()))))
+    # Spark takes a large number with only zeros in its fraction for an integer.
+    fractions = F.regexp_replace("payload", r"\.(?<=\d{19}\.)0++(?=\s*+[,\]}])", ".5")
     by_position = f"CAST({roots.sql} AS {ddl(number_fields(roots.data_type))})"
     found = ", ".join(_values_at(Json(f"doc.c{keys.index(s[0])}"), s[1:]) for s in places)
     value = Json("value")
@@ -213,18 +243,23 @@ def _by_kind(payloads: DataFrame, places: list[Steps]) -> DataFrame:
         "ELSE schema_of_variant(value) END"
     )
     return (
-        with_column_once(payloads, "doc", by_position)
+        with_column_once(payloads.withColumn("payload", fractions), "doc", by_position)
         .selectExpr("part", "unbroken", f"posexplode(array({found})) AS (place, found)")
         .selectExpr("part", "unbroken", "place", "explode(found) AS value")
         .groupBy("part", "unbroken", "place", F.expr(kind))
-        .agg(_description("value"))
+        .agg(_description("value", _max_paths(payloads)))
     )
 
 
-def _description(variant: str) -> Column:
+def _description(variant: str, max_paths: int) -> Column:
     """The merged type of a group's values, as text; NULL if that is too long to be fetched."""
     merged = F.schema_of_variant_agg(variant)
-    return F.when(F.octet_length(merged) <= MAX_DESCRIPTION_BYTES, merged).alias("description")
+    fits = F.octet_length(merged) <= max_paths * _BYTES_PER_PATH
+    return F.when(fits, merged).alias("description")
+
+
+def _max_paths(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MAX_PATHS, str(_DEFAULT_MAX_PATHS)))
 
 
 def _values_at(start: Json, steps: Steps) -> str:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
 from pyspark.sql import types as T
 
+from rowmill.functions.documents import TYPED_NESTING
 from rowmill.plans.types import BIG_INTEGER, as_struct, widen
 
 # The way to a place in a payload: a key for each object, None for each array.
@@ -24,6 +25,11 @@ def prefixed(parent_key: str, key: str) -> str:
     return f"{parent_key}_{key}" if parent_key else key
 
 
+def path_of(steps: Steps) -> str:
+    """The keys joined by slashes, with ``[]`` for the elements of an array."""
+    return "".join("[]" if step is None else f"/{step}" for step in steps)[1:]
+
+
 @dataclass(frozen=True)
 class Layout:
     """What one place in the payloads holds.
@@ -36,7 +42,8 @@ class Layout:
         scalar: the type of its strings, numbers and booleans, if it has any.
         members: the layout under each key, if it has objects.
         element: the layout of the elements, if it has arrays.
-        declared: whether ``scalar`` is the caller's word, against which values must be checked.
+        declared: whether values may be of another kind than ``scalar`` and must be checked, because
+            it is the caller's word or the text that several kinds widen to.
     """
 
     scalar: T.DataType | None = None
@@ -63,8 +70,8 @@ class Layout:
             element = children.pop(None, cls())
             scalars = seen - {"OBJECT", "ARRAY", "VOID"}
             types = [_SCALAR_TYPES.get(name, T.DoubleType()) for name in scalars]
-            beneath[steps[:-1]][steps[-1]] = cls(
-                scalar=reduce(widen, types) if types else None,
+            beneath[steps[:-1]][steps[-1]] = replace(
+                reduce(cls.merged, map(cls, types), cls()),
                 members=dict(sorted(children.items())) if "OBJECT" in seen else None,
                 element=element if "ARRAY" in seen else None,
             )
@@ -90,7 +97,14 @@ class Layout:
         return any(each.scalar or each.element for _, _, each in self.branch_objects())
 
     def has_arrays(self) -> bool:
-        return self.element is not None or any(member.has_arrays() for _, member in self.items())
+        return any(each.element is not None for each in self.beneath())
+
+    def beneath(self) -> list[Layout]:
+        """This place and all places in it, parents first."""
+        found = [self]
+        for each in found:
+            found += [member for _, member in each.items()] + [each.element] * bool(each.element)
+        return found
 
     def items(self) -> Iterable[tuple[str, Layout]]:
         return (self.members or {}).items()
@@ -103,14 +117,11 @@ class Layout:
         dropped = set(keys)
         return Layout(members={key: each for key, each in self.items() if key not in dropped})
 
-    def with_prefixes(self, parent_key: str) -> Layout:
-        """The layout of the same values once each nested key has its parent's key in front."""
-        members = {prefixed(parent_key, key): each.with_prefixes(key) for key, each in self.items()}
-        return replace(
-            self,
-            members=None if self.members is None else members,
-            element=self.element and self.element.with_prefixes(parent_key),
-        )
+    def rebuilt(self, change: Callable[[Layout], Layout]) -> Layout:
+        """The layout with ``change`` applied to each place, from the top down."""
+        own = change(self)
+        members = own.members and {key: each.rebuilt(change) for key, each in own.items()}
+        return replace(own, members=members, element=own.element and own.element.rebuilt(change))
 
     def merged(self, other: Layout) -> Layout:
         """A layout that holds the values of both."""
@@ -123,11 +134,13 @@ class Layout:
             keys = {**first, **second}
             return {key: either(first.get(key), second.get(key), Layout.merged) for key in keys}
 
+        scalar = either(self.scalar, other.scalar, widen)
+        kinds_meet = scalar == T.StringType() and {self.scalar, other.scalar} - {scalar, None}
         return Layout(
-            scalar=either(self.scalar, other.scalar, widen),
+            scalar=scalar,
             members=either(self.members, other.members, all_members),
             element=either(self.element, other.element, Layout.merged),
-            declared=self.declared or other.declared,
+            declared=self.declared or other.declared or bool(kinds_meet),
         )
 
     def with_hints(self, hints: Layout, add_missing: bool, branching: bool = True) -> Layout:
@@ -162,16 +175,41 @@ class Layout:
     def to_schema(self) -> T.StructType:
         """The schema that JSON inference would give.
 
-        Places of mixed kinds, or of nulls only, are strings. Empty keys, objects without fields
-        and arrays of such objects are left out.
+        Places of mixed kinds, or of nulls only, are strings. So is what lies too deep for a Spark
+        type, and it then reads as JSON text. Empty keys, objects without fields and arrays of such
+        objects are left out.
         """
-        types = {key: each._to_type() for key, each in self.items() if key}
-        return T.StructType([T.StructField(k, t) for k, t in types.items() if t is not None])
-
-    def _to_type(self) -> T.DataType | None:
+        return self._to_type(TYPED_NESTING) or T.StructType()
+
+    def described_paths(self) -> list[tuple[str, str]]:
+        """The path and type name of each place by the rules of ``to_schema``, to any depth."""
+        places = [(key, each, None) for key, each in self.items() if key]
+        for index, (path, layout, _) in enumerate(places):
+            if not layout.is_mixed:
+                places += [(f"{path}/{key}", each, index) for key, each in layout.items() if key]
+                places += [(f"{path}[]", layout.element, index)] * layout.only_arrays
+        described, filled = [], set()
+        for index, (path, layout, parent) in reversed(list(enumerate(places))):
+            if leaf := layout._leaf_type():
+                described.append((path, leaf.simpleString().partition("(")[0]))
+            elif index in filled:
+                described.append((path, "array" if layout.only_arrays else "struct"))
+            else:
+                continue
+            filled.add(parent)
+        return described[::-1]
+
+    def _leaf_type(self) -> T.DataType | None:
         if self.is_mixed or self == Layout():
             return T.StringType()
+        return self.scalar
+
+    def _to_type(self, levels: int) -> T.DataType | None:
+        if (leaf := self._leaf_type()) or not levels:
+            return leaf or T.StringType()
         if self.element is not None:
-            element = self.element._to_type()
+            element = self.element._to_type(levels - 1)
             return None if element is None else T.ArrayType(element)
-        return self.scalar if self.members is None else self.to_schema() or None
+        types = {key: each._to_type(levels - 1) for key, each in self.items() if key}
+        fields = [T.StructField(key, each) for key, each in types.items() if each is not None]
+        return T.StructType(fields) or None

@@ -1,21 +1,25 @@
 """From a layout to the expression that reads a payload as a typed struct.
 
 Nearly all payloads are read by ``from_json`` alone. It gives up on one in which a value has an
-unexpected type, so those few are parsed again as a VARIANT and converted place by place. Either way
-the result has the same type, and everything after this works on plain structs and arrays.
+unexpected type, and respells a fraction, object or array that it reads as text. Those few payloads
+are parsed again as a VARIANT and converted place by place. Either way the result is the same, and
+everything after this works on plain structs and arrays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import types as T
 
-from rowmill.functions.documents import LENIENT_OPTIONS, Json, parse_document
-from rowmill.functions.sql import MARK, bind, ddl, literal, named_struct
+from rowmill.functions.documents import MAY_HAVE_FRACTION, Json, parse_document, parser_options
+from rowmill.functions.numbers import protected
+from rowmill.functions.sql import MARK, any_of, bind, ddl, literal, named_struct
 from rowmill.plans.layout import Layout
+from rowmill.plans.types import number_fields
 
 # A place that holds several kinds of value needs more fields than it has keys. The extra ones have
 # marked names: SCALARS for the scalars of a place that also holds objects, and MARK + key for what
@@ -25,32 +29,73 @@ SCALARS = MARK + MARK
 # The last two fields of a document, which tell whether ``from_json`` read all of it.
 SEAL, CORRUPT = f"{MARK * 3}sealed", f"{MARK * 3}corrupt"
 
+# The way to a value in a struct: a position for each field, None for each array.
+Route = tuple[int | None, ...]
+
 
 class Typed(NamedTuple):
+    """SQL for a value. ``texts`` are its strings that may stand for values of other kinds."""
+
     sql: str
     data_type: T.DataType
+    texts: tuple[Route, ...] = ()
 
 
 def read_payload(layout: Layout) -> Typed:
     """The column ``payload`` as a struct; NULL unless it is exactly one JSON object.
 
-    Keys outside the layout are skipped. A value of another type reads as its JSON text where the
-    layout has a string, and otherwise as NULL.
+    Keys outside the layout are skipped, however deep. A value of another type reads as NULL or,
+    where the layout has a string, as its JSON text: numbers as written, and keys sorted.
     """
     checks = {SEAL: Layout(scalar=T.BooleanType()), CORRUPT: Layout(scalar=T.StringType())}
     careful = read_object(Json("loose"), Layout(members={**layout.members, **checks}))
     # ``from_json`` ignores text after the object. A key put before the last brace is only reached
     # if that brace is the one that closes the object.
-    unclosed = "string(substring(binary(payload), 1, octet_length(payload) - 1))"
+    unclosed = (
+        "IF(endswith(payload, '}'), string(left(binary(payload), octet_length(payload) - 1)), "
+        r"regexp_substr(payload, r'(?s)\A.*(?=\}[ \t\r\n]++\z)'))"
+    )
     seal = literal(f',"{SEAL}":true}}')
+    options = parser_options(any(each.scalar == T.VariantType() for each in layout.beneath()))
     quick = (
-        f"from_json(IF(endswith(payload, '}}'), {unclosed} || {seal}, NULL), "
-        f"{literal(ddl(careful.data_type))}, "
-        f"map({LENIENT_OPTIONS}, 'columnNameOfCorruptRecord', {literal(CORRUPT)}))"
+        f"from_json({unclosed} || {seal}, {literal(ddl(careful.data_type))}, "
+        f"map({options}, 'columnNameOfCorruptRecord', {literal(CORRUPT)}))"
     )
     complete = f"quick[{literal(SEAL)}] AND quick[{literal(CORRUPT)}] IS NULL"
-    either = f"IF({complete}, quick, {bind('loose', parse_document(), careful.sql)})"
-    return Typed(bind("quick", quick, either), careful.data_type)
+    if careful.texts:
+        complete += f" AND {_may_be_respelt(careful)} IS NOT TRUE"
+    again = bind("loose", parse_document(protected("payload")), careful.sql)
+    return Typed(bind("quick", quick, f"IF({complete}, quick, {again})"), careful.data_type)
+
+
+def any_at(value: str, routes: Iterable[Route], test: Callable[[str], str]) -> str:
+    """Whether ``test`` is true at the end of any route from a value whose fields are numbered."""
+    tests, onward = [], defaultdict(list)
+    for route in routes:
+        if route:
+            onward[route[0]].append(route[1:])
+        else:
+            tests.append(test(value))
+    for step, rest in onward.items():
+        if step is None:
+            tests.append(f"exists({value}, item -> {any_at('item', rest, test)})")
+        else:
+            tests.append(any_at(f"{value}.c{step}", rest, test))
+    return tests[0] if len(tests) == 1 else any_of(tests)
+
+
+def _may_be_respelt(typed: Typed) -> str:
+    """Whether a text in ``quick`` looks like what ``from_json`` makes of another kind of value."""
+
+    def like_json(text: str) -> str:
+        return f"""left({text}, 1) IN ('{{', '[', '"')"""
+
+    def like_any(text: str) -> str:
+        return f"({like_json(text)} OR {text} = '0' OR {text} < ':' AND contains({text}, '.'))"
+
+    odd, nested = (any_at("read", typed.texts, test) for test in (like_any, like_json))
+    numbered = f"CAST(quick AS {ddl(number_fields(typed.data_type))})"
+    return bind("read", numbered, f"{odd} AND ({MAY_HAVE_FRACTION} OR {nested})")
 
 
 def read_object(place: Json, layout: Layout) -> Typed:
@@ -84,7 +129,9 @@ def read_value(place: Json, layout: Layout) -> Typed:
         return _array(elements, read_value(Json("element"), either))
     if layout.members is None:
         scalar = layout.scalar or T.StringType()
-        return Typed(place.checked(scalar) if layout.declared else place.cast(ddl(scalar)), scalar)
+        if not layout.declared:
+            return Typed(place.cast(ddl(scalar)), scalar)
+        return Typed(place.checked(scalar), scalar, ((),) if scalar == T.StringType() else ())
 
     fields = [(key, read_value(place[key], member)) for key, member in layout.items()]
     if layout.scalar is None:
@@ -95,7 +142,9 @@ def read_value(place: Json, layout: Layout) -> Typed:
 
 
 def _array(elements: str, element: Typed) -> Typed:
-    return Typed(f"transform({elements}, element -> {element.sql})", T.ArrayType(element.data_type))
+    sql = f"transform({elements}, element -> {element.sql})"
+    texts = tuple((None, *route) for route in element.texts)
+    return Typed(sql, T.ArrayType(element.data_type), texts)
 
 
 def _struct(place: Json, layout: Layout, fields: list[tuple[str, Typed]], exists: str) -> Typed:
@@ -103,4 +152,5 @@ def _struct(place: Json, layout: Layout, fields: list[tuple[str, Typed]], exists
     if layout.is_uniform:
         return Typed(place.cast(ddl(struct_type)), struct_type)
     values = named_struct((name, each.sql) for name, each in fields)
-    return Typed(f"IF({exists}, {values}, NULL)", struct_type)
+    texts = tuple((n, *route) for n, (_, each) in enumerate(fields) for route in each.texts)
+    return Typed(f"IF({exists}, {values}, NULL)", struct_type, texts)

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import types as T
 
+from rowmill.functions.numbers import spells_number
 from rowmill.functions.sql import literal, named_struct
 
 BIG_INTEGER = T.DecimalType(38, 0)
@@ -67,6 +68,8 @@ def widen(first: T.DataType, second: T.DataType) -> T.DataType:
     if isinstance(first, T.NullType):
         return second
     both = (first, second)
+    if T.VariantType() in both:
+        return T.VariantType()
     if all(isinstance(each, T.StructType) for each in both):
         fields: dict[str, T.StructField] = {}
         for field in [*first, *second]:
@@ -94,7 +97,8 @@ def _is_whole(data_type: T.DataType) -> bool:
 def convert(value: str, source: T.DataType, target: T.DataType) -> str:
     """SQL for ``value`` as the type ``target``, or NULL if that cannot hold it.
 
-    Unlike a cast, this matches struct fields by name.
+    Unlike a cast, this matches struct fields by name and invents no value: 5 is no boolean, and 1.5
+    no integer. Text, which mixed kinds widen to, gives back a value that it spells as JSON does.
     """
     if same_type(source, target):
         return value
@@ -108,8 +112,16 @@ def convert(value: str, source: T.DataType, target: T.DataType) -> str:
     if isinstance(target, T.ArrayType):
         return f"IF(true, NULL, array({convert('NULL', T.NullType(), target.elementType)}))"
     if isinstance(source, _NESTED):
-        return f"to_json({value})"
-    return f"try_cast({value} AS {target.simpleString()})"
+        return convert(f"to_json({value})", T.StringType(), target)
+    cast = f"try_cast({value} AS {target.simpleString()})"
+    if isinstance(source, T.NullType) or not isinstance(target, (T.NumericType, T.BooleanType)):
+        return cast
+    if isinstance(source, T.NumericType) and isinstance(target, T.NumericType):
+        fits = "true" if isinstance(target, T.FractionalType) else f"{cast} = {value}"
+        return f"IF({fits}, {cast}, NULL)"
+    if isinstance(source, T.StringType) and isinstance(target, T.NumericType):
+        return f"IF({spells_number(value)}, {cast}, NULL)"
+    return f"IF(string({cast}) = string({value}), {cast}, NULL)"
 
 
 def convert_fields(sources: dict[str, T.StructField], target: T.StructType) -> list[str]:

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmill.operators import paths, sketches
-from rowmill.operators.flatten import TOLERANT, flatten_lines
+from rowmill.operators.flatten import TOLERANT
 from rowmill.operators.framing import framed_lines
 from rowmill.operators.learning import cluster_shapes, held_out_accuracy, predict_labels
-from rowmill.operators.profile import profile_columns
-from rowmill.plans.inference import infer_schema
+from rowmill.operators.profile import profile_records
+from rowmill.plans.inference import take_census
 from rowmill.plans.reuse import report_frame
 from rowmill.queries.payloads import AGREED_ORDER
 from rowmill.session import scratch_folder
@@ -35,11 +35,11 @@ def payload_schema_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     The schema is also saved as JSON, which a later load takes as its declared schema.
     """
-    schema = infer_schema(_gateway_lines(spark, sf_dir))
+    layout = take_census(_gateway_lines(spark, sf_dir), fold=False).layout
     path = f"{scratch_folder(spark, 'schema')}/gateway_log.json"
-    save_schema(spark, schema, path)
+    save_schema(spark, layout.to_schema(), path)
     log.info("schema saved as %s", path)
-    return report_frame(spark, paths.schema_paths(schema), "path string, data_type string")
+    return report_frame(spark, layout.described_paths(), "path string, data_type string")
 
 
 def field_list_check(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -73,8 +73,9 @@ def undeclared_key_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def flat_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How full and how varied each column of the fully flattened order log is."""
-    lines = read_log(spark, sf_dir, "order_log")
-    return profile_columns(flatten_lines(lines, "*", TOLERANT.but(on_clash="fail")))
+    framed = framed_lines(read_log(spark, sf_dir, "order_log"))
+    profile = profile_records(framed, TOLERANT.but(on_clash="fail"))
+    return profile.selectExpr("* EXCEPT (row_count)", "filled_rows / row_count AS fill_rate")
 
 
 def sampled_schema_discovery(spark: SparkSession, sf_dir: str) -> DataFrame:

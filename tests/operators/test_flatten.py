@@ -4,8 +4,18 @@ import pytest
 from pyspark.errors import PySparkException
 
 from rowmill.errors import BadFieldList, BadInput, LimitExceeded
-from rowmill.operators.flatten import STRICT, TOLERANT, FlattenOptions, flatten_dated, flatten_lines
-from rowmill.operators.projection import may_use, split_names
+from rowmill.operators.flatten import (
+    STRICT,
+    TOLERANT,
+    FlattenOptions,
+    flatten_dated,
+    flatten_lines,
+    plan_rows,
+)
+from rowmill.operators.framing import framed_lines
+from rowmill.operators.projection import name_test, split_names
+from rowmill.plans.inference import MAX_PATHS, take_census
+from rowmill.session import temporary_settings
 from tests.support.compare import assert_filled, assert_rows, lines_of, physical_plan
 
 EXAMPLES = {
@@ -54,7 +64,7 @@ def test_each_record_goes_by_its_own_shape(spark):
     assert_rows(nested, (None, None), (None, None), (3, None), (None, "text"))
 
 
-@pytest.mark.parametrize("levels", [10, 300, 3000])
+@pytest.mark.parametrize("levels", [10, 300, 3000, 12_000])
 def test_trees_of_any_depth_load(spark, levels):
     opening, closing = '"nodes":[{"id":1,' * levels, "}]" * levels
     tree = '{"m":"[[",' + opening + '"id":2,"leaf":{"x":3}' + closing + "}"
@@ -67,9 +77,41 @@ def test_trees_of_any_depth_load(spark, levels):
         flatten_lines(lines_of(spark, tree[:-1]))
 
 
-def test_endless_nesting_of_objects_is_refused_before_it_overflows_a_stack(spark):
-    with pytest.raises(LimitExceeded):
-        flatten_lines(lines_of(spark, '{"a":' * 900 + "1" + "}" * 900))
+@pytest.mark.parametrize("levels", [39, 41, 130, 1100, 12_000])
+def test_objects_of_any_depth_are_flattened(spark, levels):
+    deep = '{"n":1,"a":' + '{"a":' * (levels - 1) + '{"xs":[1,2],"y":0.5}' + "}" * levels
+    lines, stem = lines_of(spark, deep, {"n": 2, "a": {"z": "near"}}), "a_" * 2 * levels
+    far = [{"n": 1, f"{stem}xs": x, f"{stem}y": 0.5} for x in (1, 2)]
+    assert_filled(flatten_lines(lines), *far, {"n": 2, "a_a_z": "near"})
+    assert_rows(flatten_lines(lines, "n"), [1], [1], [2])
+
+
+def test_only_irregular_records_leave_the_jvm(spark):
+    tree, deep = {"a": [{"k": 1, "a": [{"k": 2}]}]}, '{"d":' * 50 + "1" + "}" * 50
+    ordinary = [{"a": [{"k": 3}]}, {"items": [{"lots": [{"q": "[["}] * 50}]}]
+    framed = framed_lines(lines_of(spark, tree, deep, *ordinary))
+    is_irregular = plan_rows(take_census(framed), STRICT).is_irregular()
+    assert_rows(framed.where(is_irregular).select("line_id"), [1], [2])
+
+
+def test_ids_used_as_keys_stop_only_a_load_that_selects_them(spark):
+    seen = {f"user{n}": {"n": n} for n in range(30)}
+    lines = lines_of(spark, {"n": 1, "seen": seen, "xs": [{"by": seen}, {}], "w": {"ys": [1, 2]}})
+    with temporary_settings(spark, {MAX_PATHS: "20"}):
+        assert_rows(flatten_lines(lines, "n"), *[[1]] * 4)
+        with pytest.raises(LimitExceeded, match=MAX_PATHS):
+            flatten_lines(lines, "*")
+
+
+@pytest.mark.parametrize("levels", [1, 9])
+def test_without_prefixes_no_element_replaces_the_header_or_a_root_key(spark, levels):
+    item = {"serialNumber": "own", "orderNo": "own", "status": "own"}
+    for _ in range(levels):
+        item = {"items": [item]}
+    lines = lines_of(spark, {"orderNo": "root", "status": "root", **item}, item)
+    options = STRICT.but(prefix=False, root_keys=("orderNo",))
+    rows = flatten_lines(lines, "serialNumber, orderNo, status", options)
+    assert_rows(rows, ("S1", "root", "own"), ("S1", None, "own"))
 
 
 def test_header_fields_replace_payload_keys(spark):
@@ -145,7 +187,7 @@ def test_a_load_has_no_shuffle_no_python_and_skips_unused_keys(spark):
 
 @pytest.mark.parametrize("fields", ["*", "t.*", "struct(*)", "* EXCEPT (a)", "1, *", "NOTE_x"])
 def test_lists_that_may_use_a_column(fields):
-    assert may_use(fields, "note")
+    assert name_test(fields)("note")
 
 
 def test_names_are_trimmed_and_taken_once():

@@ -4,7 +4,8 @@ from itertools import product
 
 import pytest
 
-from rowmill.functions.trees import path_set, per_document
+from rowmill.functions.batches import per_document
+from rowmill.functions.trees import path_set
 from rowmill.operators.framing import LineFormat, framed_lines, reframe_overlong, rejected_lines
 from rowmill.operators.records import classify_lines, once_per_record, parse_fields, read_records
 from tests.support.compare import SEPARATOR, assert_rows, line, lines_of, raw_lines

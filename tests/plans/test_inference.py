@@ -6,10 +6,10 @@ from rowmill.jobs.load import load_collected
 from rowmill.operators.flatten import TOLERANT
 from rowmill.operators.framing import framed_lines
 from rowmill.operators.paths import schema_paths
-from rowmill.plans import inference
-from rowmill.plans.inference import infer_schema, take_census_by
+from rowmill.plans.inference import MAX_PATHS, infer_schema, take_census, take_census_by
 from rowmill.plans.reuse import collect_bounded
 from rowmill.plans.types import widen
+from rowmill.session import temporary_settings
 from rowmill.sources.schemas import read_schema, save_schema
 from rowmill.sources.tables import read_log
 from tests.support import model
@@ -78,11 +78,24 @@ def test_each_group_gets_its_own_census(spark):
     assert found == {"20240101": (1, 1, "struct<a:bigint>"), "2": (2, 0, "struct<a:string>")}
 
 
-@pytest.mark.parametrize("bound", ["MAX_PLACES", "MAX_DESCRIPTION_BYTES"])
-def test_planning_data_beyond_its_bound_is_refused(spark, monkeypatch, bound):
-    monkeypatch.setattr(inference, bound, 3)
-    with pytest.raises(LimitExceeded):
-        paths_of(lines_of(spark, dict.fromkeys("abcd", 1)))
+def test_a_large_number_with_a_fraction_of_zeros_is_no_integer(spark):
+    lines = lines_of(spark, '{"a":12345678901234567890.0,"b":[12345678901234567890]}')
+    assert paths_of(lines) == {"a": "double", "b": "array", "b[]": "decimal"}
+
+
+def test_paths_are_described_to_any_depth_and_the_schema_takes_the_rest_as_text(spark):
+    lines = lines_of(spark, '{"a":' * 1100 + "[1,2.5]" + "}" * 1100, {"a": {"b": True}})
+    layout = take_census(framed_lines(lines), fold=False).layout
+    paths = ["/".join("a" * levels) for levels in range(1, 1101)]
+    leaves = {paths[-1]: "array", f"{paths[-1]}[]": "double", "a/b": "boolean"}
+    assert dict(layout.described_paths()) == dict.fromkeys(paths, "struct") | leaves
+    assert dict(schema_paths(layout.to_schema()))[paths[39]] == "string"
+
+
+@pytest.mark.parametrize("keys", ["abcd", ["long" * 100]])
+def test_planning_data_beyond_its_bound_is_refused(spark, keys):
+    with temporary_settings(spark, {MAX_PATHS: "3"}), pytest.raises(LimitExceeded):
+        paths_of(lines_of(spark, dict.fromkeys(keys, 1)))
     with pytest.raises(LimitExceeded):
         collect_bounded(spark.range(4), 3, "rows")
     assert len(collect_bounded(spark.range(3), 3, "rows")) == 3

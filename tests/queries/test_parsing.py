@@ -136,10 +136,12 @@ def test_flat_rows_json(spark, data_dir):
         "device_device_version string, slots_pos bigint, slots_offer string"
     )
     names = [column.split()[0] for column in columns.split(",")]
+    # The export has a declared schema, so arrays under other keys multiply nothing.
+    declared = [*names, "device", "slots"]
     expected = [
         {"line_id": action.line_id, **dict(zip(names, model.typed(row, columns)))}
         for action in model.records(data_dir, "action_log")
-        for row in model.flat_rows(action.root)
+        for row in model.flat_rows({k: v for k, v in action.root.items() if k in declared})
     ]
     exported = dicts(parsing.flat_rows_json(spark, data_dir))
     assert_same_rows([json.loads(row["row_json"]) for row in exported], expected)

@@ -56,6 +56,12 @@ _NO_OBJECTS = [" ", "null", "[{}]", "timed out", '{"a":', '{"a":1} x', "{},{}",
 MALFORMED = [line(payload) for payload in _NO_OBJECTS]
 
 
+def _with_deep_object(fields, levels):
+    """A line whose payload also has an object of this many levels, with an array at the bottom."""
+    deep = '{"in":' * levels + '{"xs":[1,2]}' + "}" * levels
+    return line(fields).removesuffix("}") + f',"extra":{deep}}}'
+
+
 def _orders():
     full = {
         "orderNo": "N1",
@@ -96,6 +102,7 @@ def _orders():
             line(
                 {"orderNo": "N5", "extras": [{"a": 1}, {"more": [{}, {}]}], "x": {"y": [1, [2, 3]]}}
             ),
+            *(_with_deep_object({"orderNo": f"D{levels}"}, levels) for levels in (130, 1100)),
             line({"orderNo": "N6", "x": {"y": 4}, "promo": {"codes": [], "gifts": None}}),
         ],
         [line(full, "S2"), *MALFORMED],
@@ -121,7 +128,13 @@ def _actions():
         "slots": [{"pos": 1, "offer": "o"}, {"pos": None, "offer": "o"}, {}],
     }
     return [
-        [line(full), line(full) + "|#$", line({**full, "action": "click"}, code="B9"), *UNFRAMED],
+        [
+            line(full),
+            line(full) + "|#$",
+            line({**full, "action": "click"}, code="B9"),
+            *(_with_deep_object(full, levels) for levels in (130, 1100)),
+            *UNFRAMED,
+        ],
         [line(full), line({**full, "userId": None, "action": "read", "slots": []}), *MALFORMED],
         [line({**full, "userId": "guest", "ts": None, "stayMs": " 5 ", "topics": None}, code="")],
         [
@@ -146,6 +159,7 @@ def _gateway():
         [
             *(call(f"c{n}", f"c{n - 1}" if n else None) for n in range(11)),
             call("c3", "elsewhere"),
+            *(_with_deep_object({"kind": "deep"}, levels) for levels in (130, 1100)),
             call("lost", "unknown"),
             call("below-lost", "lost"),
             call("self", "self"),

@@ -2,6 +2,7 @@
 
 import json
 import re
+import sys
 from collections import Counter, defaultdict
 from decimal import Decimal
 from functools import cache
@@ -12,6 +13,9 @@ import pyarrow.parquet as pq
 
 from tests.support.compare import SEPARATOR
 
+# The model recurses, and some test records have over a thousand levels.
+sys.setrecursionlimit(20_000)
+
 _LOOSE = re.compile(r""""(?:[^"\\]|\\.)*"|'((?:[^'\\]|\\.)*)'|([\w$]+)(?=\s*:)""")
 
 
