@@ -72,9 +72,14 @@ def valid_sum(text: str) -> Measure:
     return F.sum, F.coalesce(integer_text(column(text)), F.lit(0))
 
 
-def token_counts(rows: DataFrame, text: str, keys: Sequence[str] = ()) -> DataFrame:
+def token_counts(
+    rows: DataFrame,
+    text: str,
+    keys: Sequence[str] = (),
+    count_type: Literal["int", "bigint"] = "int",
+) -> DataFrame:
     """Per group, the map ``token_counts`` of a comma-separated column; empty without tokens."""
-    return summarise(rows, keys, {"token_counts": text})
+    return summarise(rows, keys, {"token_counts": text}, count_type=count_type)
 
 
 def summarise(

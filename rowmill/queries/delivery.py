@@ -60,7 +60,7 @@ def file_delivery_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     daily = is_daily_file(F.col("log_name")).alias("daily")
     delivery = F.when(~F.col("daily"), "stray").when(overdue_ms < 0, "on_time").otherwise("late")
     return (
-        read_logs_together(spark, sf_dir, ALL_LOGS)
+        read_logs_together(spark, sf_dir, ALL_LOGS, for_parsing=False)
         .groupBy("log_name", F.col("folder").alias("dt"), "file_name", daily)
         .agg(F.count("*").alias("lines"), F.max("arrived_at").alias("arrived_at"))
         .groupBy("log_name", "dt", delivery.alias("delivery"))

@@ -106,8 +106,9 @@ def token_map_by_group(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_map_global(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each token occurs in the whole table, as one map."""
-    return token_counts(read_table(spark, sf_dir, "usage_rows"), "tokens").selectExpr(
-        "token_counts",
+    usage = read_table(spark, sf_dir, "usage_rows")
+    return token_counts(usage, "tokens", count_type="bigint").selectExpr(
+        "CAST(token_counts AS map<string,int>) AS token_counts",
         "bigint(size(token_counts)) AS distinct_tokens",
         "aggregate(map_values(token_counts), 0L, (total, n) -> total + n) AS total_tokens",
     )

@@ -88,7 +88,12 @@ def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return CollectedLog(spark, data_dir, name).lines()
 
 
-def read_logs_together(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
+def read_logs_together(
+    spark: SparkSession, data_dir: str, names: Sequence[str], for_parsing: bool = True
+) -> DataFrame:
     """Several collected logs as one, told apart by ``log_name``."""
-    logs = [read_log(spark, data_dir, name).withColumn("log_name", F.lit(name)) for name in names]
-    return reduce(DataFrame.union, logs)
+
+    def named(log: CollectedLog) -> DataFrame:
+        return (log.lines() if for_parsing else log.stored).withColumn("log_name", F.lit(log.name))
+
+    return reduce(DataFrame.union, (named(CollectedLog(spark, data_dir, name)) for name in names))
