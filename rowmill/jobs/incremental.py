@@ -14,8 +14,9 @@ from rowmill.operators.aggregates import row_count, summarise, valid_sum
 from rowmill.operators.framing import STANDARD
 from rowmill.operators.records import read_records, record_digest
 from rowmill.plans.types import as_struct
+from rowmill.sources.buckets import DEFAULT_BUCKETS, append_new_keys
 from rowmill.sources.dated_table import DatedTable, replace_partitions
-from rowmill.sources.snapshots import SnapshotTable
+from rowmill.sources.snapshots import SEGMENT, SnapshotTable
 
 
 def load_by_event_date(
@@ -47,20 +48,24 @@ def load_by_event_date(
 
 
 def append_new_records(
-    lines: DataFrame, table: DatedTable, date: str, schema: T.StructType | str
+    lines: DataFrame,
+    table: DatedTable,
+    date: str,
+    schema: T.StructType | str,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> None:
     """Append the root keys in ``schema`` of the records that no date of the table holds yet.
 
     Copies have the same header fields and payload text. Of new copies, the smallest ``line_id`` is
-    stored. Of the table only the ``digest`` column is read, and no stored file is rewritten.
+    stored. The table is kept in ``buckets`` by ``digest``. Only that column is read, it is never
+    shuffled, and no stored file is rewritten.
     """
     fields = map(column, as_struct(schema).names)
     records = read_records(lines, schema).select(
         record_digest(), F.struct("line_id", *STANDARD.header, *fields).alias("record")
     )
     firsts = records.groupBy("digest").agg(F.min("record").alias("record"))
-    new = firsts.join(table.scan("digest binary"), "digest", "left_anti")
-    table.append(date, new.select("record.*", "digest"))
+    append_new_keys(table, date, firsts.select("record.*", "digest"), "digest", buckets)
 
 
 class OrderState(SnapshotTable):
@@ -71,7 +76,7 @@ class OrderState(SnapshotTable):
             "orderNo string, item_no int, items_sku bigint, status string, ts bigint, "
             "line_id bigint"
         )
-        super().__init__(spark, path, columns)
+        super().__init__(spark, path, columns, self._newest)
 
     def merge_lines(self, lines: DataFrame) -> None:
         """Insert new orders and replace changed ones.
@@ -79,7 +84,7 @@ class OrderState(SnapshotTable):
         The record with the greatest ``ts``, then ``line_id``, is current, whenever it arrives.
         An order without items has one row with ``item_no`` 0.
         """
-        self.merge(self._latest_items(lines), self._newer_of, progress=None)
+        self.merge(self._latest_items(lines), progress=None)
 
     @staticmethod
     def _latest_items(lines: DataFrame) -> DataFrame:
@@ -99,11 +104,10 @@ class OrderState(SnapshotTable):
         )
 
     @staticmethod
-    def _newer_of(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        # Both sides hold one record per order, so a window has the items of two records at most.
-        both = stored.withColumn("side", F.lit(0)).unionByName(changes.withColumn("side", F.lit(1)))
-        newest = Window.partitionBy("orderNo").orderBy(F.desc("ts"), F.desc("line_id"), "side")
-        return both.withColumn("rank", F.rank().over(newest)).where("rank = 1")
+    def _newest(rows: DataFrame) -> DataFrame:
+        # A segment holds one record per order, so a window has the items of a few records at most.
+        newest = Window.partitionBy("orderNo").orderBy(F.desc("ts"), F.desc("line_id"), SEGMENT)
+        return rows.withColumn("rank", F.rank().over(newest)).where("rank = 1")
 
 
 class UsageSummary(SnapshotTable):
@@ -114,7 +118,7 @@ class UsageSummary(SnapshotTable):
             "user_id bigint, row_count bigint, active_days bigint, last_dt string, "
             "amount_sum bigint, token_counts map<string,int>"
         )
-        super().__init__(spark, path, columns)
+        super().__init__(spark, path, columns, self._added)
 
     def merge_day(self, usage: DataFrame, date: str) -> bool:
         """Add the rows of one ``dt``. Returns False, and does nothing, if it is merged already."""
@@ -127,24 +131,17 @@ class UsageSummary(SnapshotTable):
             {"token_counts": "tokens"},
             {"row_count": row_count(), "amount_sum": valid_sum("amount")},
         ).withColumns({"active_days": F.lit(1), "last_dt": F.lit(date)})
-        self.merge(day, self._added, sorted([*merged_days, date]))
+        self.merge(day, sorted([*merged_days, date]))
         return True
 
     @staticmethod
-    def _added(stored: DataFrame, day: DataFrame) -> DataFrame:
-        same_user = F.expr("old.user_id <=> new.user_id")
-        return (
-            stored.alias("old")
-            .join(day.alias("new"), same_user, "full")
-            .selectExpr(
-                "coalesce(old.user_id, new.user_id) AS user_id",
-                *(
-                    f"coalesce(old.{name}, 0) + coalesce(new.{name}, 0) AS {name}"
-                    for name in ("row_count", "active_days", "amount_sum")
-                ),
-                "greatest(old.last_dt, new.last_dt) AS last_dt",
-                "coalesce(map_zip_with(old.token_counts, new.token_counts, "
-                "(token, before, today) -> coalesce(before, 0) + coalesce(today, 0)), "
-                "old.token_counts, new.token_counts) AS token_counts",
-            )
+    def _added(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id").agg(
+            *(F.sum(name).alias(name) for name in ("row_count", "active_days", "amount_sum")),
+            F.max("last_dt").alias("last_dt"),
+            F.expr(
+                "aggregate(collect_list(token_counts), CAST(map() AS map<string,int>), "
+                "(total, more) -> map_zip_with(total, more, "
+                "(token, before, added) -> coalesce(before, 0) + coalesce(added, 0)))"
+            ).alias("token_counts"),
         )

@@ -2,87 +2,112 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import Any
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import count
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmill.operators.projection import conform, empty_frame
-from rowmill.plans.reuse import MAX_DATES, cached, collect_bounded
-from rowmill.sources.dated_table import replace_partitions, write_orc
+from rowmill.sources.dated_table import write_orc
 from rowmill.sources.files import Files
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-_WHOLE = "all"
+# The column that tells ``combine`` which segment a row is from, 0 for the oldest.
+SEGMENT = "_segment"
+
+# This many segments of a like size are folded into one.
+_FOLD_AT = 4
+
+
+class _Segment(NamedTuple):
+    slot: int
+    size: int
+
+
+class _Manifest(NamedTuple):
+    version: int
+    progress: Any
+    segments: list[_Segment]
 
 
 class SnapshotTable:
-    """An ORC table with two copies of each part, of which a small manifest names the current one.
+    """An ORC table kept as a few segments, of which a small manifest lists the current ones.
 
-    A merge overwrites the spare copies and then writes a new manifest, which also records the
-    caller's progress. So rows and progress change together or not at all. There must be only one
-    writer at a time, and a reader has until the second next merge to finish.
+    A merge stores its changes as a new segment, and neither reads nor shuffles what is there.
+    ``combine`` makes the current rows of those of several segments. It is applied when the table
+    is read, and to fold the newest segments once they match the size of the one before them. So
+    there are only logarithmically many, and a row is rewritten only that often.
 
-    ``part`` is SQL for an integer, such as the day of a row. If it is given, a merge reads and
-    rewrites only the parts that its changes touch.
+    The manifest also records the caller's progress, so rows and progress change together or not
+    at all. There must be only one writer at a time, and a reader has until the second next merge
+    to finish: the folders of folded segments are then written over.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: str, part: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: str,
+        combine: Callable[[DataFrame], DataFrame],
     ) -> None:
-        self.spark, self.path, self.columns, self.part = spark, path, columns, part
-        self._files = Files(spark, path)
+        self.spark, self.path, self.columns = spark, path, columns
+        self._combine, self._files = combine, Files(spark, path)
 
     @property
     def progress(self) -> Any:
         """What the last completed merge recorded; None before the first."""
-        return self._manifest()["progress"]
+        return self._manifests()[-1].progress
 
     def read(self) -> DataFrame:
-        return self._read(self._manifest()["copies"])
-
-    def merge(self, changes: DataFrame, combine: Combine, progress: Any) -> None:
-        """Replace the stored rows by ``combine(stored, changes)`` and record ``progress``."""
-        manifest = self._manifest()
-        current = manifest["copies"]
-        if self.part is None:
-            spare = {_WHOLE: 1 - current.get(_WHOLE, 1)}
-            merged = conform(combine(self._read(current), changes), self.columns)
-            write_orc(merged, self._folder(_WHOLE, spare[_WHOLE]), "overwrite")
-        else:
-            with cached(changes):
-                spare = self._merge_parts(current, changes, combine)
-        version = manifest["version"] + 1
-        content = {"version": version, "progress": progress, "copies": current | spare}
-        self._files.write_json(self._manifest_path(version % 2), content)
-
-    def _merge_parts(
-        self, current: dict[str, int], changes: DataFrame, combine: Combine
-    ) -> dict[str, int]:
-        part = F.coalesce(F.expr(self.part).cast("bigint").cast("string"), F.lit("none"))
-        touched = collect_bounded(changes.select(part).distinct(), MAX_DATES, "parts in one merge")
-        spare = {name: 1 - current.get(name, 1) for (name,) in touched}
-        stored = self._read({name: copy for name, copy in current.items() if name in spare})
-        second = part.isin([name for name, copy in spare.items() if copy == 1])
-        merged = conform(combine(stored, changes), self.columns)
-        placed = merged.withColumns({"part": part, "copy": second.cast("int")})
-        replace_partitions(placed, self.path, ["part", "copy"], spare.items())
-        return spare
-
-    def _manifest(self) -> dict[str, Any]:
-        written = [self._files.read_json(self._manifest_path(slot)) for slot in (0, 1)]
-        initial = {"version": 0, "progress": None, "copies": {}}
-        return max(filter(None, written), key=lambda each: each["version"], default=initial)
-
-    def _manifest_path(self, slot: int) -> str:
-        return f"{self.path}/_manifest-{slot}.json"
-
-    def _folder(self, part: str, copy: int) -> str:
-        return f"{self.path}/part={part}/copy={copy}"
-
-    def _read(self, copies: dict[str, int]) -> DataFrame:
-        if not copies:
-            return empty_frame(self.spark, self.columns)
-        folders = [self._folder(part, copy) for part, copy in copies.items()]
-        return self.spark.read.schema(self.columns).orc(folders)
+        return self._combined(self._manifests()[-1].segments)
+
+    def merge(self, changes: DataFrame, progress: Any) -> None:
+        """Take in ``changes``, which are combined among themselves, and record ``progress``."""
+        slots = self._free_slots()
+        segments = [*self._manifests()[-1].segments, self._write(changes, next(slots))]
+        first = len(segments) - 1
+        while first and segments[first - 1].size <= 2 * sum(each.size for each in segments[first:]):
+            first -= 1
+        if len(segments) - first >= _FOLD_AT:
+            segments[first:] = [self._write(self._combined(segments[first:]), next(slots))]
+        self._commit(segments, progress)
+
+    def compact(self) -> None:
+        """Fold all segments into one, which is then read without a shuffle."""
+        self._commit([self._write(self.read(), next(self._free_slots()))], self.progress)
+
+    def _combined(self, segments: list[_Segment]) -> DataFrame:
+        scans = [self.spark.read.schema(self.columns).orc(self._folder(s.slot)) for s in segments]
+        if len(scans) < 2:
+            return scans[0] if scans else empty_frame(self.spark, self.columns)
+        numbered = (scan.withColumn(SEGMENT, F.lit(age)) for age, scan in enumerate(scans))
+        return conform(self._combine(reduce(DataFrame.union, numbered)), self.columns)
+
+    def _write(self, rows: DataFrame, slot: int) -> _Segment:
+        write_orc(conform(rows, self.columns), self._folder(slot), "overwrite")
+        return _Segment(slot, self._files.size(self._folder(slot)))
+
+    def _free_slots(self) -> Iterator[int]:
+        taken = {segment.slot for each in self._manifests() for segment in each.segments}
+        return (slot for slot in count() if slot not in taken)
+
+    def _commit(self, segments: list[_Segment], progress: Any) -> None:
+        manifest = _Manifest(self._manifests()[-1].version + 1, progress, segments)
+        self._files.write_json(self._manifest_path(manifest.version % 2), manifest._asdict())
+
+    def _manifests(self) -> list[_Manifest]:
+        """The initial manifest and up to two written ones, the current one last."""
+        written = filter(None, (self._files.read_json(self._manifest_path(n)) for n in (0, 1)))
+        found = [
+            _Manifest(each["version"], each["progress"], [*map(_Segment._make, each["segments"])])
+            for each in written
+        ]
+        return [_Manifest(0, None, []), *sorted(found, key=lambda each: each.version)]
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/_manifest-{number}.json"
+
+    def _folder(self, slot: int) -> str:
+        return f"{self.path}/segment-{slot}"

@@ -6,10 +6,11 @@ follows that log, so every row is seen exactly once whatever was retried.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -28,7 +29,6 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_SALTS = 256
 
 
 def start_append(
@@ -59,17 +59,17 @@ def start_first_copies(
     """Append each record, with its fields and the root keys in ``schema``, when first seen.
 
     A copy may come at any time, so nothing expires. The state holds only 32-byte digests, and on
-    disk. Copies are thinned out per input split before they meet, so a line that is resent
+    disk. Each task thins out its own copies first, without any state, so a line that is resent
     millions of times does not land on one task. Only what is left is parsed.
     """
-    salt = (F.spark_partition_id() % _SALTS).alias("salt")
-    firsts = (
-        framed_lines(lines)
-        .select(*STANDARD.header, "payload", record_digest(), salt)
-        .dropDuplicates(["digest", "salt"])
-        .dropDuplicates(["digest"])
-    )
-    rows = parse_fields(firsts.drop("digest", "salt"), schema).where("parsed").drop("parsed")
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+
+    framed = framed_lines(lines).select(*STANDARD.header, "payload", record_digest())
+    firsts = framed.mapInArrow(thinned, framed.schema).dropDuplicates(["digest"])
+    rows = parse_fields(firsts.drop("digest"), schema).where("parsed").drop("parsed")
     # A query copies the session's settings when it starts, so the choice does not outlast that.
     with temporary_settings(lines.sparkSession, _STATE_ON_DISK):
         return start(_orc_writer(rows, output_dir), output_dir, every)

@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowmill.functions.dates import DAY_MS, hour_start
+from rowmill.functions.dates import hour_start
 from rowmill.operators.aggregates import bad_integers, explode_tokens, int_sum
 from rowmill.operators.framing import framed_lines
 from rowmill.operators.paths import path_kinds
 from rowmill.operators.records import read_records
-from rowmill.sources.snapshots import SnapshotTable
+from rowmill.sources.snapshots import SEGMENT, SnapshotTable
 from rowmill.streaming.control import start
 
 
@@ -31,13 +31,11 @@ class RunningTotals:
         columns: the table's schema. Columns that are not in ``merged_by`` are its key.
         of_batch: the totals of one batch, a row per key.
         merged_by: for each other column, how stored and new values combine.
-        part: SQL that divides the table, so that a batch rewrites only the parts that it changes.
     """
 
     columns: str
     of_batch: Callable[[DataFrame], DataFrame]
     merged_by: Mapping[str, Callable[[str], Column]]
-    part: str | None = None
 
     def start(self, rows: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
         writer = rows.writeStream.foreachBatch(lambda batch, n: self.add(batch, n, output_dir))
@@ -48,19 +46,19 @@ class RunningTotals:
         table = self._table(batch.sparkSession, output_dir)
         last_added = table.progress
         if last_added is None or batch_id > last_added:
-            table.merge(self.of_batch(batch), self._merged, batch_id)
+            table.merge(self.of_batch(batch), batch_id)
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The totals as of the last finished batch."""
         return self._table(spark, output_dir).read()
 
     def _table(self, spark: SparkSession, output_dir: str) -> SnapshotTable:
-        return SnapshotTable(spark, f"{output_dir}/totals", self.columns, self.part)
+        return SnapshotTable(spark, f"{output_dir}/totals", self.columns, self._merged)
 
-    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        keys = [name for name in stored.columns if name not in self.merged_by]
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        keys = [name for name in rows.columns if name not in (*self.merged_by, SEGMENT)]
         totals = [combine(name).alias(name) for name, combine in self.merged_by.items()]
-        return stored.unionByName(changes).groupBy(keys).agg(*totals)
+        return rows.groupBy(keys).agg(*totals)
 
 
 def _count_tokens(usage: DataFrame) -> DataFrame:
@@ -108,7 +106,6 @@ HOURLY_SUMS = RunningTotals(
     "hour_start timestamp, bizCode string, records bigint, stay_ms bigint, bad_values bigint",
     _sum_hours,
     {"records": F.sum, "stay_ms": F.sum, "bad_values": F.sum},
-    part=f"unix_millis(hour_start) div {DAY_MS}",
 )
 
 # Every payload path and kind of value, with the records that have it and when they arrived.

@@ -1,5 +1,8 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from rowmill.errors import LoadError
+from rowmill.jobs.compaction import compact_table
 from rowmill.jobs.incremental import (
     OrderState,
     UsageSummary,
@@ -7,7 +10,7 @@ from rowmill.jobs.incremental import (
     load_by_event_date,
 )
 from rowmill.plans.reuse import report_frame
-from tests.support.compare import assert_rows, data_files, lines_of
+from tests.support.compare import assert_rows, data_files, lines_of, physical_plan
 from tests.support.tree import DAY_1, DAY_2
 
 START_OF_DAY_2 = 1704153600000
@@ -35,6 +38,21 @@ def test_resent_lines_are_stored_once_and_earlier_dates_stay(spark, tree):
     assert data_files(tree.table.folder(DAY_1)) == earlier
 
 
+def test_stored_digests_are_not_shuffled(spark, tree, monkeypatch):
+    append_new_records(lines_of(spark, {"n": 1}), tree.table, DAY_1, "n bigint", buckets=3)
+    plans = []
+
+    def note_plan(writer, name):
+        plans.append(physical_plan(writer._df))
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", note_plan)
+    append_new_records(lines_of(spark, {"n": 2}), tree.table, DAY_2, "n bigint")
+    stored_side = [step for step in plans[0].split("Join")[1].splitlines() if ":" not in step[:12]]
+    assert "3 out of 3" in stored_side[-1] and "Exchange" not in "".join(stored_side), plans[0]
+    with pytest.raises(LoadError, match="buckets"):
+        compact_table(tree.table)
+
+
 @in_any_order
 def test_the_newest_change_replaces_all_items_of_an_order(spark, tmp_path, dates):
     changes = {

@@ -1,39 +1,50 @@
 import pytest
-from pyspark.sql import DataFrame
 
 from rowmill.sources.files import Files
 from rowmill.sources.snapshots import SnapshotTable
-from tests.support.compare import assert_rows, data_files
+from tests.support.compare import assert_rows, data_files, physical_plan
 from tests.support.tree import killed_at
 
 
-@pytest.mark.parametrize("part", [None, "id % 2"])
-def test_rows_and_progress_change_together_or_not_at_all(spark, tmp_path, part):
-    table = SnapshotTable(spark, str(tmp_path), "id bigint", part)
-    for step in range(2):
-        table.merge(spark.range(step, step + 1), DataFrame.union, progress=step)
+@pytest.fixture
+def table(spark, tmp_path):
+    return SnapshotTable(spark, str(tmp_path), "id long", lambda rows: rows.dropDuplicates(["id"]))
+
+
+@pytest.mark.parametrize("done", [2, 3], ids=["adding", "folding"])
+def test_rows_and_progress_change_together_or_not_at_all(spark, table, done):
+    for step in range(done):
+        table.merge(spark.range(step, step + 1), progress=step)
     with killed_at(Files, "write_json"):
-        table.merge(spark.range(10, 12), DataFrame.union, progress=2)
-    assert table.progress == 1
-    assert_rows(table.read(), [0], [1])
+        table.merge(spark.range(10, 12), progress=done)
+    assert table.progress == done - 1
+    assert_rows(table.read(), *zip(range(done)))
 
-    table.merge(spark.range(2, 3), DataFrame.union, progress=2)
-    assert table.progress == 2
-    assert_rows(table.read(), [0], [1], [2])
+    table.merge(spark.range(done, done + 1), progress=done)
+    assert table.progress == done
+    assert_rows(table.read(), *zip(range(done + 1)))
 
 
-def test_a_torn_manifest_leaves_the_previous_version(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path), "id bigint")
-    table.merge(spark.range(1), DataFrame.union, progress="first")
+def test_a_torn_manifest_leaves_the_previous_version(spark, table, tmp_path):
+    table.merge(spark.range(1), progress="first")
     # Made up for the test: what a writer leaves that is killed in mid-file.
     (tmp_path / "_manifest-0.json").write_text('{"version": 2, "prog')
     assert table.progress == "first"
     assert_rows(table.read(), [0])
 
 
-def test_parts_without_changes_are_not_rewritten(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path), "id bigint", part="id % 2")
-    table.merge(spark.range(2), DataFrame.union, progress=None)
-    odd = data_files(tmp_path / "part=1")
-    table.merge(spark.range(4, 5), DataFrame.union, progress=None)
-    assert odd and data_files(tmp_path / "part=1") == odd
+def test_small_merges_neither_read_nor_rewrite_the_bulk(spark, table, tmp_path):
+    table.merge(spark.range(50_000).selectExpr("xxhash64(id) AS id"), progress=None)
+    bulk = data_files(tmp_path)
+    for path in bulk:
+        # Made up for the test: any reader of these files would fail.
+        path.write_bytes(b"unreadable")
+    for step in range(12):
+        table.merge(spark.range(step % 6, step % 6 + 1), progress=None)
+    assert {path.read_bytes() for path in bulk} == {b"unreadable"}
+    assert len(list(tmp_path.glob("segment-*"))) < 10
+
+    for path, content in bulk.items():
+        path.write_bytes(content)
+    table.compact()
+    assert table.read().count() == 50_006 and "Exchange" not in physical_plan(table.read())

@@ -51,7 +51,9 @@ def test_a_streaming_load_needs_a_schema(tree):
 def test_copies_are_recognised_after_a_restart(spark, tree):
     for date, numbers in ((DAY_1, [1, 1]), (DAY_2, [1, 2])):
         tree.write(date, *({"n": n} for n in numbers))
-        start_first_copies(arriving(tree), tree.output, "n bigint").awaitTermination()
+        query = start_first_copies(arriving(tree), tree.output, "n bigint")
+        query.awaitTermination()
+        assert len(query.lastProgress.stateOperators) == 1
     assert_rows(spark.read.orc(tree.output).select("n"), [1], [2])
 
 
