@@ -39,14 +39,14 @@ _ARGUMENTS = {
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Flatten one date's log files and replace that date of the table."""
-    options = _options(spark, args)
-    load_date(spark, args.input_dir, args.output_dir, args.date, args.table, args.fields, options)
+    run = (args.input_dir, args.output_dir, args.date, args.table, args.fields)
+    load_date(spark, *run, _options(spark, args), cache=args.cache)
 
 
 def append(spark: SparkSession, args: Namespace) -> None:
     """Flatten the log files at a path and add the rows to one date of the table."""
     run = (args.input_path, args.output_dir, args.date, args.table, args.fields)
-    append_path(spark, *run, _options(spark, args), files=args.files)
+    append_path(spark, *run, _options(spark, args), files=args.files or None, cache=args.cache)
 
 
 def rejects(spark: SparkSession, args: Namespace) -> None:
@@ -124,9 +124,14 @@ def build_parser() -> ArgumentParser:
             job.add_argument(name, help=_ARGUMENTS[name])
         return job
 
-    _add_switches(add(load, "input_dir", "output_dir", "date", "table", "fields"))
-    _add_switches(add(append, "input_path", "output_dir", "date", "table", "fields")).add_argument(
-        "--files", type=int, help="data files to add; by default one, unless the input is large"
+    daily = add(load, "input_dir", "output_dir", "date", "table", "fields")
+    appending = add(append, "input_path", "output_dir", "date", "table", "fields")
+    for job in (daily, appending):
+        _add_switches(job).add_argument(
+            "--cache", action="store_true", help="read the files once, for inference and writing"
+        )
+    appending.add_argument(
+        "--files", type=int, default=1, help="data files to add; 0 for one per input split"
     )
     add(rejects, "input_dir", "output_dir", "date", "table")
     add(salvage, "input_dir", "output_dir", "date", "table")

@@ -31,12 +31,6 @@ class NameClash(LoadError):
     status = "name_clash"
 
 
-class SchemaMismatch(LoadError):
-    """New rows do not fit the columns of the folder that they are to be appended to."""
-
-    status = "schema_mismatch"
-
-
 class LimitExceeded(LoadError):
     """Planning data, such as the distinct paths of a log, is larger than its stated bound."""
 

@@ -8,7 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from rowmill.errors import LoadError
 from rowmill.session import side_by_side
+from rowmill.sources.buckets import is_bucketed
 from rowmill.sources.dated_table import DatedTable
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -23,10 +25,13 @@ class Compacted(NamedTuple):
 def compact_table(table: DatedTable, target_bytes: int = TARGET_FILE_BYTES) -> list[Compacted]:
     """Rewrite each date into files of about ``target_bytes``, without changing a row.
 
-    A date is rewritten beside the table and compared with the original by row count and checksum.
-    Only then are the two folders swapped. The old files are kept under ``<table>/_rewrites``, for
-    the table's retention rule to expire. Nothing else may write to the table meanwhile.
+    A date is rewritten beside the table, under the widened schema of its files, and compared with
+    the original by row count and checksum. Only then are the two folders swapped. The old files
+    are kept under ``<table>/_rewrites``, for the table's retention rule to expire. Nothing else
+    may write to the table meanwhile.
     """
+    if is_bucketed(table):
+        raise LoadError(f"the files of {table.path} are buckets, which must stay apart")
     drafts = {date: table.draft_folder(date) for date in table.dates()}
     return side_by_side(
         table.spark, lambda date: _compact_date(table, date, drafts[date], target_bytes), drafts
@@ -40,7 +45,7 @@ def _compact_date(table: DatedTable, date: str, draft: str, target_bytes: int) -
     if wanted >= len(before):
         return Compacted(date, len(before), len(before))
 
-    rows, original = table.spark.read.orc(folder), Observation()
+    rows, original = table.read(dates=[date]).drop("dt"), Observation()
     checks = F.expr("count(*) AS rows"), F.expr("sum(xxhash64(*)::decimal(28, 0)) AS checksum")
     rows.observe(original, *checks).coalesce(wanted).write.orc(draft)
     copy = table.spark.read.schema(rows.schema).orc(draft)

@@ -35,7 +35,7 @@ class Intake:
     into the date's folder, and the next run finishes a move that was interrupted. So a stop at any
     point neither loses nor doubles a file.
 
-    Give ``options`` hints or a schema, so that a small late file has the columns of the rest.
+    Each run stores its own types. Give ``options`` hints if a small file may lack a listed column.
     """
 
     input_dir: str
@@ -92,7 +92,7 @@ class Intake:
             self.table.replace(date, rows)
         else:
             folder = f"{self.table.path}/_incoming/{uuid.uuid4().hex}"
-            write_orc(self.table.fitted(date, rows), folder)
+            write_orc(self.table.appendable(rows), folder)
         return {
             "write_mode": "overwrite" if first else "append",
             "files": [file.name for file in files],

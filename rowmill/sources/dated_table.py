@@ -8,30 +8,44 @@ import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowmill.errors import BadFieldList, LoadError, SchemaMismatch
+from rowmill.errors import BadFieldList, LoadError
 from rowmill.functions.sql import quoted
 from rowmill.operators.names import ORIGIN, check_distinct
 from rowmill.operators.projection import conform, empty_frame
-from rowmill.plans.types import as_struct, same_type, widen
+from rowmill.plans.types import as_struct, rename_fields, same_type, widen
 from rowmill.session import side_by_side
 from rowmill.sources.files import Files
 
-# The folders beside a table's dates: for unframed lines, lines set aside and rewritten dates.
+# The folders beside a table's dates: for exported rejects, lines set aside and rewritten dates.
+# Other readers of the table's folder skip those that start with an underscore.
 REJECT_FOLDER = "errRecode"
-QUARANTINE_FOLDER = "quarantine"
+UNFRAMED_FOLDER, QUARANTINE_FOLDER = "_unframed", "_quarantine"
 REWRITE_FOLDER = "_rewrites"
 
+# The column for an empty key. ORC cannot store one without a name.
+UNNAMED = "_unnamed"
+
 # Flat rows repeat their parent's values, which compression finds by itself. Building dictionaries
 # as well makes the files a fifth smaller, but takes more than twice as long.
 ORC_OPTIONS = {"orc.dictionary.key.threshold": "0"}
 
 _DATE = T.StructField("dt", T.StringType())
 _FOLDER_NAME = re.compile(r"[^\W_][\w.-]*")
+# Spark puts one id into the names of all files of a write.
+_WRITE_ID = re.compile(r"[\da-f]{8}(?:-[\da-f]{4}){3}-[\da-f]{12}")
+
+
+class _Batch(NamedTuple):
+    """Files or folders that hold the same columns."""
+
+    schema: T.StructType
+    paths: list[str]
 
 
 class DatedTable:
@@ -49,6 +63,9 @@ class DatedTable:
     def reject_folder(self, date: str) -> str:
         return f"{self.path}/{REJECT_FOLDER}/{_folder_name(date)}"
 
+    def unframed_folder(self, date: str) -> str:
+        return f"{self.path}/{UNFRAMED_FOLDER}/dt={_folder_name(date)}"
+
     def quarantine_folder(self, date: str) -> str:
         return f"{self.path}/{QUARANTINE_FOLDER}/dt={_folder_name(date)}"
 
@@ -77,24 +94,15 @@ class DatedTable:
         replace_partitions(lines.select("line", "dt"), root, ["dt"], _partitions(dates), "text")
 
     def append(self, date: str, rows: DataFrame, files: int | None = None) -> None:
-        """Add ``rows`` to a date as this many files, or by default as one per task."""
-        rows = self.fitted(date, rows)
+        """Add ``rows``, with their own columns, as this many files or else as one per task."""
+        rows = self.appendable(rows)
         write_orc(rows.repartition(files) if files else rows, self.folder(date), "append")
 
-    def fitted(self, date: str, rows: DataFrame) -> DataFrame:
-        """``rows`` with the schema that the date has already, so that one folder has one schema."""
+    def appendable(self, rows: DataFrame) -> DataFrame:
+        """``rows`` as they can be stored in a date's folder. Raises if they or the table cannot."""
         self._before_change()
         check_distinct([_DATE.name, *rows.columns])
-        rows = storable(rows)
-        stored = self.schema_of(date)
-        if stored is None:
-            return rows
-        if not same_type(widen(stored, rows.schema), stored):
-            raise SchemaMismatch(
-                f"{rows.schema.simpleString()} does not fit the stored {stored.simpleString()}; "
-                "declare a schema or hints so that all runs of a date agree"
-            )
-        return conform(rows, stored)
+        return storable(rows)
 
     def draft_folder(self, date: str) -> str:
         """Name a new folder beside the dates, in which one can be rewritten for ``swap_in``."""
@@ -110,33 +118,26 @@ class DatedTable:
         self._finish_swap(draft)
 
     def schema_of(self, date: str) -> T.StructType | None:
-        """The columns stored for a date, from one file's footer; None if it has no file."""
-        sample = next(self.files.data_files(self.folder(date)), None)
-        return self.spark.read.orc(sample.path).schema if sample else None
+        """The columns stored for a date, united and widened; None if it has no file."""
+        schemas = [batch.schema for batch in self._batches([date])]
+        return reduce(widen, schemas) if schemas else None
 
     def count(self, date: str) -> int:
         return count_orc(self.spark, self.folder(date))
 
-    def read(self, schema: T.StructType | str | None = None) -> DataFrame:
-        """All dates as one table, with ``dt`` as text, although each may have its own columns.
+    def read(
+        self, schema: T.StructType | str | None = None, dates: Sequence[str] | None = None
+    ) -> DataFrame:
+        """All or some dates as one table, with ``dt`` as text, though each run has its own columns.
 
         Columns are united by name and conflicting types are widened, or brought to ``schema`` if
-        one is given. Dates with equal columns share one scan, and filters on ``dt`` prune it.
+        one is given. Runs with equal columns share one scan, and filters on ``dt`` prune it.
         """
-        dates = self.dates()
-        folders: dict[str, list[str]] = defaultdict(list)
-        schemas = {}
-        for date, stored in zip(dates, side_by_side(self.spark, self.schema_of, dates)):
-            schemas[stored.json()] = T.StructType([*stored, _DATE])
-            folders[stored.json()].append(self.folder(date))
-        target = schema or reduce(widen, schemas.values(), T.StructType([_DATE]))
+        batches = self._batches(self.dates() if dates is None else dates)
+        target = schema or reduce(widen, (each.schema for each in batches), T.StructType([_DATE]))
         if self.is_streamed:
             return self.scan(target)
-        scans = [
-            self.spark.read.schema(schemas[key]).option("basePath", self.path).orc(paths)
-            for key, paths in folders.items()
-        ]
-        conformed = [conform(scan, target) for scan in scans]
+        conformed = [conform(self._scan_batch(batch), target) for batch in batches]
         return reduce(DataFrame.union, conformed or [empty_frame(self.spark, target)])
 
     def register(self) -> None:
@@ -162,6 +163,41 @@ class DatedTable:
         date = F.element_at(F.split("_metadata.file_path", "/"), -2)
         return self.spark.read.schema("line string").text(folders).select(date.alias("dt"), "line")
 
+    def _batches(self, dates: Sequence[str]) -> list[_Batch]:
+        """What these dates store, by schema."""
+        found: dict[str, _Batch] = {}
+        for of_date in side_by_side(self.spark, self._batches_of, dates):
+            for schema, paths in of_date:
+                found.setdefault(schema.json(), _Batch(schema, [])).paths.extend(paths)
+        fields = [field for batch in found.values() for field in batch.schema]
+        typed = {field.name.lower() for field in fields if field.dataType != T.StringType()}
+        return [self._without_void_columns(batch, typed) for batch in found.values()]
+
+    def _batches_of(self, date: str) -> list[_Batch]:
+        """The files of each write to a date, with the schema in the footer of one of them."""
+        writes, is_streamed = defaultdict(list), self.is_streamed
+        for file in self.files.data_files(self.folder(date)):
+            write_id = _WRITE_ID.search(file.name)
+            writes[is_streamed or (write_id[0] if write_id else file.name)].append(file.path)
+        batches = [_Batch(self.spark.read.orc(each[0]).schema, each) for each in writes.values()]
+        if len({batch.schema.json() for batch in batches}) == 1:
+            return [_Batch(batches[0].schema, [self.folder(date)])]
+        return batches
+
+    def _without_void_columns(self, batch: _Batch, typed: set[str]) -> _Batch:
+        """A column of only nulls is stored as text, which must not widen the type of other runs."""
+        void = [
+            field
+            for field in batch.schema
+            if field.dataType == T.StringType() and field.name.lower() in typed
+            if self._scan_batch(batch).where(f"{quoted(field.name)} IS NOT NULL").isEmpty()
+        ]
+        return batch._replace(schema=T.StructType([f for f in batch.schema if f not in void]))
+
+    def _scan_batch(self, batch: _Batch) -> DataFrame:
+        reader = self.spark.read.schema(T.StructType([*batch.schema, _DATE]))
+        return reader.option("basePath", self.path).orc(batch.paths)
+
     def _folders(self) -> list[str]:
         self._finish_swaps()
         return [folder.path for folder in self.files.glob(f"{self.path}/dt=*")]
@@ -238,8 +274,12 @@ def count_orc(spark: SparkSession, folder: str) -> int:
 def storable(rows: DataFrame) -> DataFrame:
     """``rows`` in types that ORC accepts. Raises ``NameClash`` for names that it would confuse.
 
-    Untyped NULLs become strings. Nameless fields and structs without fields are left out.
+    Untyped NULLs become strings, and nameless fields ``UNNAMED``. Structs without fields, which
+    hold nothing, are left out.
     """
+    named = rename_fields(rows.schema, "", lambda _, name: name or UNNAMED)
+    if not same_type(named, rows.schema):
+        rows = rows.select(F.struct("*").cast(named).alias("row")).select("row.*")
     schema = _storable_type(rows.schema)
     if schema is None:
         raise BadFieldList("the field list gives no column that can be stored")
@@ -249,7 +289,7 @@ def storable(rows: DataFrame) -> DataFrame:
 def _storable_type(data_type: T.DataType) -> T.DataType | None:
     if isinstance(data_type, T.StructType):
         check_distinct(data_type.names, [f.metadata.get(ORIGIN, f.name) for f in data_type])
-        types = {field.name: _storable_type(field.dataType) for field in data_type if field.name}
+        types = {field.name: _storable_type(field.dataType) for field in data_type}
         fields = [T.StructField(name, each) for name, each in types.items() if each is not None]
         return T.StructType(fields) if fields else None
     if isinstance(data_type, T.ArrayType):

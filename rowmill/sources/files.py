@@ -8,7 +8,6 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -44,11 +43,6 @@ class Files:
         """The bytes of a file, or of everything in a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
-    def exceeds(self, pattern: str, limit: int) -> bool:
-        """Whether what matches a pattern has more than ``limit`` bytes in all."""
-        totals = accumulate(self.size(entry.path) for entry in self.glob(pattern))
-        return any(total > limit for total in totals)
-
     def glob(self, pattern: str) -> Iterator[Entry]:
         """The entries that match a pattern, in the order of their names."""
         for status in self._system.globStatus(self._path(pattern)) or ():

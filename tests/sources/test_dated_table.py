@@ -2,7 +2,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from rowmill.errors import NameClash, SchemaMismatch
+from rowmill.errors import NameClash
 from rowmill.sources.dated_table import DatedTable, table_name_for
 from tests.support.compare import assert_filled, assert_rows, data_files
 from tests.support.tree import DAY_1, DAY_2
@@ -36,12 +36,16 @@ def test_dates_with_different_columns_are_one_sql_table(spark, tree):
     )
 
 
-def test_an_append_takes_the_schema_of_its_folder(spark, tree):
-    tree.table.append(DAY_1, spark.sql("SELECT 0.5D AS price, 'x' AS note"))
-    tree.table.append(DAY_1, spark.sql("SELECT 2L AS price"))
-    assert_rows(spark.read.orc(tree.table.folder(DAY_1)), (0.5, "x"), (2.0, None))
-    with pytest.raises(SchemaMismatch):
-        tree.table.append(DAY_1, spark.sql("SELECT 'free' AS price"))
+def test_reading_under_a_schema_invents_no_value(spark, tree):
+    for flag, sdk in [("5", "true"), ("'yes'", "1.5D"), ("'true'", "'7'"), ("false", "2D")]:
+        tree.table.append(DAY_1, spark.sql(f"SELECT {flag} AS flag, {sdk} AS sdk"))
+    stored = tree.table.read("flag boolean, sdk bigint")
+    assert_rows(stored, (None, None), (None, None), (True, 7), (False, 2))
+
+
+def test_a_nameless_column_is_stored(spark, tree):
+    tree.table.replace(DAY_1, spark.sql("SELECT 1 AS ``, named_struct('', 2) AS s"))
+    assert_filled(tree.table.read(), {"dt": DAY_1, "_unnamed": 1, "s": {"_unnamed": 2}})
 
 
 @pytest.mark.parametrize("columns", ["1 AS a, 2 AS A", "1 AS DT", "struct(1 AS a, 2 AS A) AS s"])
