@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack, suppress
+from functools import cache
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rowmill.errors import LoadError
 from rowmill.jobs.load import attempt
-from rowmill.operators.flatten import STRICT, FlattenOptions, flatten_framed
+from rowmill.operators.flatten import STRICT, FlattenOptions, flat_columns
 from rowmill.operators.framing import framed_lines
-from rowmill.operators.projection import FieldList, split_names
-from rowmill.plans.inference import take_census_by
-from rowmill.plans.reuse import collect_bounded, report_frame
+from rowmill.operators.projection import FieldList, select_fields, split_names
+from rowmill.plans.inference import Census, take_census_by
+from rowmill.plans.reuse import cached, collect_bounded, report_frame
 from rowmill.session import side_by_side
 from rowmill.sources.dated_table import DatedTable, table_name_for
 from rowmill.sources.tables import CollectedLog
@@ -27,28 +29,45 @@ _RUN_FAILURES = (LoadError, PySparkException, Py4JJavaError)
 
 
 class DailyRuns:
-    """The daily loads of one collected log. One pass infers a separate layout for each folder."""
+    """The daily loads of one collected log.
+
+    One pass infers a separate layout for each folder. If that pass fails, each date infers its
+    own, so that the cause stops only the date that holds it.
+    """
 
     def __init__(self, log: CollectedLog, options: FlattenOptions = STRICT) -> None:
         self.dates = log.dates
         self._log, self._options = log, options
-        framed = framed_lines(log.lines(), options.line_format)
-        self._censuses = take_census_by(framed, "folder", options.is_strict)
+        self._censuses: dict[str, Census] = {}
+        with suppress(*_RUN_FAILURES):
+            framed = framed_lines(log.lines(), options.line_format)
+            self._censuses = take_census_by(framed, "folder", options.is_strict)
+
+    def run(self, date: str, targets: Sequence[tuple[DatedTable, FieldList]]) -> list[tuple]:
+        """Replace one date of each table, from one parse. Gives rows of ``OUTCOME_COLUMNS``."""
+        lists = ([fields] if isinstance(fields, str) else fields for _, fields in targets)
+        wanted = [entry for entries in lists for entry in entries]
+
+        @cache
+        def flat_rows() -> DataFrame:
+            day = framed_lines(self._log.day(date), self._options.line_format)
+            rows = flat_columns(day, wanted, self._options, census=self._censuses.get(date))
+            return kept.enter_context(cached(rows)) if len(targets) > 1 else rows
 
-    def run(self, table: DatedTable, date: str, fields: FieldList) -> tuple:
-        """Replace one date of ``table``. Returns the outcome, as in ``OUTCOME_COLUMNS``."""
+        def run_one(table: DatedTable, fields: FieldList) -> tuple:
+            written = Observation()
 
-        def load() -> None:
-            day = framed_lines(self._log.day(date), self._options.line_format)
-            census = self._censuses[date]
-            rows = flatten_framed(day, fields, self._options, table=table.name, census=census)
-            table.replace(date, rows)
+            def load() -> None:
+                rows = select_fields(flat_rows(), fields, table.name)
+                sizes = F.lit(len(rows.columns)).alias("columns"), F.count("*").alias("rows")
+                table.replace(date, rows.observe(written, *sizes))
+
+            outcome = attempt(f"{table.name} {date}", load, _RUN_FAILURES)
+            sizes = written.get.values() if outcome.loaded else (0, 0)
+            return date, outcome.status, *sizes, outcome.cause
 
-        outcome = attempt(f"{table.name} {date}", load, _RUN_FAILURES)
-        if not outcome.loaded:
-            return date, outcome.status, 0, 0, outcome.cause
-        stored = table.spark.read.orc(table.folder(date))
-        return date, outcome.status, len(stored.columns), stored.count(), None
+        with ExitStack() as kept:
+            return [run_one(*target) for target in targets]
 
 
 def load_each_date(
@@ -56,8 +75,8 @@ def load_each_date(
 ) -> DataFrame:
     """Load each folder of a collected log with its own schema, and return each date's outcome."""
     runs = DailyRuns(log, options)
-    outcomes = side_by_side(table.spark, lambda date: runs.run(table, date, fields), runs.dates)
-    return report_frame(table.spark, outcomes, OUTCOME_COLUMNS)
+    outcomes = side_by_side(table.spark, lambda date: runs.run(date, [(table, fields)]), runs.dates)
+    return report_frame(table.spark, (only for (only,) in outcomes), OUTCOME_COLUMNS)
 
 
 def run_nightly(lists: DataFrame, logs: Sequence[CollectedLog], output_dir: str) -> DataFrame:
@@ -73,14 +92,17 @@ def run_nightly(lists: DataFrame, logs: Sequence[CollectedLog], output_dir: str)
     needed = {log.name: log for log in logs if any(e.log_name == log.name for e in entries)}
     runs = dict(zip(needed, side_by_side(spark, DailyRuns, needed.values())))
 
-    def run(job: tuple[Row, str]) -> tuple:
-        entry, date = job
-        table = DatedTable(spark, output_dir, table_name_for(entry.list_name))
-        outcome = runs[entry.log_name].run(table, date, split_names(entry.field_list))
-        return entry.list_name, *outcome
+    def run(job: tuple[str, str]) -> list[tuple]:
+        log_name, date = job
+        own = [entry for entry in entries if entry.log_name == log_name]
+        tables = [DatedTable(spark, output_dir, table_name_for(entry.list_name)) for entry in own]
+        targets = [(table, split_names(entry.field_list)) for table, entry in zip(tables, own)]
+        outcomes = runs[log_name].run(date, targets)
+        return [(entry.list_name, *outcome) for entry, outcome in zip(own, outcomes)]
 
-    jobs = [(entry, date) for entry in entries for date in runs[entry.log_name].dates]
+    jobs = [(log_name, date) for log_name in runs for date in runs[log_name].dates]
+    outcomes = [outcome for of_job in side_by_side(spark, run, jobs) for outcome in of_job]
     columns, folder = f"list_name string, {OUTCOME_COLUMNS}", f"{output_dir}/_report"
-    report = report_frame(spark, side_by_side(spark, run, jobs), columns)
+    report = report_frame(spark, outcomes, columns)
     report.write.mode("overwrite").orc(folder)
     return spark.read.schema(columns).orc(folder)

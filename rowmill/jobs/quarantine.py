@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowmill.jobs.load import export_rejects
+from rowmill.functions.sql import quoted
 from rowmill.operators.fanout import with_fanout
 from rowmill.operators.flatten import (
-    ONLY_ARRAYS,
     TOLERANT,
     FlattenOptions,
     expand_records,
@@ -26,11 +25,11 @@ from rowmill.operators.framing import (
     reframe_overlong,
     split_lines,
 )
-from rowmill.operators.projection import FieldList
-from rowmill.operators.records import MALFORMED, classify_lines, only_records, parse_fields
+from rowmill.operators.projection import FieldList, select_fields
+from rowmill.operators.records import only_records, parse_fields
 from rowmill.operators.validate import fits_schema
 from rowmill.plans.inference import take_census
-from rowmill.plans.reuse import materialise
+from rowmill.plans.reuse import cached, materialise
 from rowmill.sources.dated_table import DatedTable, replace_partitions
 from rowmill.sources.logs import read_dated_logs, read_logs
 
@@ -49,6 +48,8 @@ class Account(NamedTuple):
 
 ACCOUNT_COLUMNS = "dt string, " + ", ".join(f"{name} bigint" for name in Account._fields[1:])
 
+_IS_UNFRAMED, _IS_MALFORMED = "NOT is_framed", "is_framed AND line IS NOT NULL"
+
 
 def load_with_quarantine(
     spark: SparkSession,
@@ -58,43 +59,46 @@ def load_with_quarantine(
     table: str,
     options: FlattenOptions = TOLERANT,
 ) -> Account:
-    """Load all columns of a date, keep every line that cannot be loaded, and account for each.
+    """``salvage_lines`` with all columns, for the files of one table and date."""
+    lines = read_dated_logs(spark, input_dir, date, table)
+    return salvage_lines(lines, DatedTable(spark, output_dir, table), date, "*", options)
 
-    Unframed lines go to the date's reject folder, and lines with a malformed payload go unchanged
-    to its quarantine folder. A rerun replaces all three outputs. The account is taken from the
-    lines on their way into the table, and then checked against what is stored.
+
+def salvage_lines(
+    lines: DataFrame, table: DatedTable, date: str, fields: FieldList, options: FlattenOptions
+) -> Account:
+    """Load a date, keep every line that cannot be loaded, and account for each.
+
+    Unframed lines and lines with a malformed payload go unchanged to the date's unframed and
+    quarantine folders, which readers of the table's folder skip. A rerun replaces all three
+    outputs. One parse feeds them and the account, which is then checked against what is stored.
     """
-    target, line_format = DatedTable(spark, output_dir, table), options.line_format
     options = options.but(on_bad_element="skip")
-    lines = read_dated_logs(spark, input_dir, date, table)
-    split = split_lines(lines, line_format)
+    split = split_lines(lines, options.line_format)
     plan = plan_rows(take_census(split) if options.schema is None else None, options)
-    rows = f"IF(doc IS NULL, NULL, {'flat_rows' if options.normalise else 'branch_rows'})"
-    seen = Observation()
-    watched = with_fanout(parse_by_plan(split, plan, options)).observe(
-        seen,
-        F.expr("count(*) AS line_count"),
-        F.expr("count_if(payload IS NULL) AS rejected"),
-        F.expr("count_if(payload IS NOT NULL AND doc IS NULL) AS quarantined"),
-        F.expr(f"count_if({rows} = 0) AS rowless"),
-        F.expr(f"count_if({rows} > 0) AS loaded"),
-        F.expr(f"coalesce(sum({rows}), 0) AS row_count"),
+    classified = with_fanout(parse_by_plan(split, plan, options, fields)).selectExpr(
+        *map(quoted, options.line_format.header),
+        "doc",
+        "payload IS NOT NULL AS is_framed",
+        "IF(doc IS NULL, line, NULL) AS line",
+        f"IF(doc IS NULL, NULL, {'flat_rows' if options.normalise else 'branch_rows'}) AS rows",
     )
-    target.replace(date, expand_records(only_records(watched), options))
-    account = Account(date, **seen.get)
-
-    export_rejects(spark, input_dir, output_dir, date, table, line_format)
-    # Most dates have no malformed payload, and are not parsed again to find none.
-    suspects = classify_lines(lines if account.quarantined else lines.limit(0), line_format)
-    malformed = suspects.where(F.col("line_class") == MALFORMED).select("line")
-    malformed.write.mode("overwrite").text(target.quarantine_folder(date))
-    _check_stored(target, account)
+    with cached(classified):
+        rows = expand_records(only_records(classified), options)
+        table.replace(date, select_fields(rows, fields, table.name))
+        folders = table.unframed_folder(date), table.quarantine_folder(date)
+        for kind, folder in zip((_IS_UNFRAMED, _IS_MALFORMED), folders):
+            classified.where(kind).select("line").write.mode("overwrite").text(folder)
+        kinds = ("true", _IS_UNFRAMED, _IS_MALFORMED, "rows = 0", "rows > 0")
+        counts = classified.selectExpr(*map("count_if({})".format, kinds), "coalesce(sum(rows), 0)")
+        account = Account(date, *counts.first())
+    _check_stored(table, account)
     return account
 
 
 def _check_stored(table: DatedTable, account: Account) -> None:
     stored = account._replace(
-        rejected=read_logs(table.spark, table.reject_folder(account.dt)).count(),
+        rejected=read_logs(table.spark, table.unframed_folder(account.dt)).count(),
         quarantined=read_logs(table.spark, table.quarantine_folder(account.dt)).count(),
         row_count=table.count(account.dt),
     )
@@ -126,30 +130,22 @@ def load_within_limit(
     """Load collected lines, and quarantine whole any record that would give over ``max_rows`` rows.
 
     Rows are counted without being produced, so such a record is never expanded. Returns the
-    verdict on each record, which is stored beside the table's dates.
+    verdict on each record, which is stored beside the table's dates. One parse feeds all outputs.
     """
     framed = framed_lines(lines.withColumnRenamed("folder", "dt"))
     plan = plan_rows(take_census(framed), TOLERANT)
-    over_limit = F.col("flat_rows") > max_rows
-
-    def counted(fields: FieldList) -> DataFrame:
-        return with_fanout(only_records(parse_by_plan(framed, plan, TOLERANT, fields)))
-
-    verdicts = counted(ONLY_ARRAYS).select(
-        "line_id",
-        "branch_rows",
-        "flat_rows",
-        over_limit.alias("over_limit"),
-        "dt",
-        F.when(over_limit, F.col("line")).alias("line"),
+    keep, verdict = ["dt", "line_id"], ["line_id", "branch_rows", "flat_rows", "over_limit"]
+    judged = (
+        with_fanout(only_records(parse_by_plan(framed, plan, TOLERANT)))
+        .withColumn("over_limit", F.coalesce(F.col("flat_rows") > max_rows, F.lit(True)))
+        .selectExpr("dt", *verdict, *STANDARD.header, "doc", "IF(over_limit, line, NULL) AS line")
     )
     folder = f"{table.path}/_fanout"
-    replace_partitions(verdicts, folder, ["dt"], [(date,) for date in dates])
-    stored = table.spark.read.schema(verdicts.schema).orc(folder)
-    table.quarantine(stored.where("over_limit"), dates)
-    rows = expand_records(counted("*").where(~over_limit), TOLERANT, ["dt", "line_id"])
-    table.replace_dates(rows, dates)
-    return stored.drop("dt", "line")
+    with cached(judged):
+        table.replace_dates(expand_records(judged.where("NOT over_limit"), TOLERANT, keep), dates)
+        table.quarantine(judged.where("over_limit"), dates)
+        replace_partitions(judged.select(*verdict, "dt"), folder, ["dt"], [(d,) for d in dates])
+    return table.spark.read.schema(judged.select(verdict).schema).orc(folder).select(verdict)
 
 
 def recover_rejects(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -12,16 +13,13 @@ from rowmill.functions.sql import any_of, bind, ddl
 from rowmill.plans.reuse import with_column_once
 from rowmill.plans.types import number_fields
 
-# Counts are multiplied as doubles, which are exact below 2**53 and cannot overflow on a hostile
-# record. Larger counts are reported as this.
-_SATURATED = "9E18"
-
 
 def with_fanout(records: DataFrame) -> DataFrame:
     """Add the ``branch_rows`` of the struct column ``doc``, and its ``flat_rows`` once normalised.
 
     The work is proportional to the size of a record, not to its number of rows. Elements of
-    branching arrays that are no objects count for nothing.
+    branching arrays that are no objects count for nothing. Counts are exact; ``flat_rows`` is
+    NULL for a record that would give more rows than 64 bits can count.
     """
     doc_type = records.schema["doc"].dataType
     uses = Counter(_cell_names(doc_type))
@@ -37,20 +35,23 @@ def with_fanout(records: DataFrame) -> DataFrame:
                 if uses[field.name] == 1:
                     factors.append(factor)
                 else:
-                    above = shared.get(field.name, "1D")
+                    above = shared.get(field.name, "1L")
                     shared = {**shared, field.name: f"IF({member} IS NULL, {above}, {factor})"}
-        rows, element = " * ".join(["1D", *(shared or {}).values()]), f"{value}_element"
+        rows, element = _product([*(shared or {}).values()]) or "1L", f"{value}_element"
         sums = [
-            f"coalesce(aggregate({array}, 0D, (total, {element}) -> "
-            f"total + IF({element} IS NULL, 0D, {count(element, each, shared)})), 0D)"
+            f"IF({array} IS NULL, 0L, aggregate({array}, 0L, (total, {element}) -> "
+            f"try_add(total, IF({element} IS NULL, 0L, {count(element, each, shared)}))))"
             for array, each in arrays.items()
             if isinstance(each, T.StructType)
         ]
         branches = any_of(f"{array} IS NOT NULL" for array in arrays)
-        return " * ".join([*factors, f"IF({branches}, {' + '.join(sums) or '0D'}, {rows})"])
+        own = f"IF({branches}, {reduce('try_add({}, {})'.format, sums, '0L')}, {rows})"
+        # No row stays no row, even if the factors overflow.
+        multiplied = f"IF(own = 0, 0L, {_product([*factors, 'own'])})"
+        return bind("own", own, multiplied) if factors else own
 
     counts = ", ".join(
-        f"bigint(least({count('root', doc_type, shared)}, {_SATURATED})) AS {name}"
+        f"{count('root', doc_type, shared)} AS {name}"
         for name, shared in (("branch_rows", None), ("flat_rows", {}))
     )
     root = f"CAST(doc AS {ddl(number_fields(doc_type))})"
@@ -87,9 +88,14 @@ def _combinations(value: str, data_type: T.DataType) -> str | None:
     """SQL for the rows that a value cross-multiplies into; None if that is always one."""
     if isinstance(data_type, T.StructType):
         factors = (_combinations(f"{value}.c{i}", f.dataType) for i, f in enumerate(data_type))
-        return " * ".join(filter(None, factors)) or None
+        return _product([*filter(None, factors)])
     if not isinstance(data_type, T.ArrayType):
         return None
     each = _combinations("item", data_type.elementType)
-    total = f"aggregate({value}, 0D, (total, item) -> total + {each})" if each else None
-    return f"greatest({total or f'array_size({value})'}, 1D)"
+    total = each and f"aggregate({value}, 0L, (total, item) -> try_add(total, {each}))"
+    return f"IF(array_size({value}) > 0, {total or f'array_size({value})'}, 1L)"
+
+
+def _product(factors: list[str]) -> str | None:
+    """SQL for a product that is NULL if it overflows; None without factors."""
+    return reduce("try_multiply({}, {})".format, factors) if factors else None

@@ -1,13 +1,23 @@
 """Jobs that write several tables, checked by what they store."""
 
 from rowmill.jobs.child_tables import load_child_tables
-from rowmill.jobs.nightly import run_nightly
+from rowmill.jobs.nightly import load_each_date, run_nightly
 from rowmill.jobs.per_code import load_per_code
+from rowmill.plans.inference import MAX_PATHS
 from rowmill.plans.reuse import report_frame
+from rowmill.session import temporary_settings
 from rowmill.sources.dated_table import DatedTable
 from rowmill.sources.tables import CollectedLog
-from tests.support.compare import assert_filled, assert_rows, dicts, line, lines_of, raw_lines
-from tests.support.tree import DAY_1
+from tests.support.compare import (
+    assert_filled,
+    assert_rows,
+    data_files,
+    dicts,
+    line,
+    lines_of,
+    raw_lines,
+)
+from tests.support.tree import DAY_1, DAY_2
 
 
 def test_each_code_gets_its_own_columns_and_types(spark, tree):
@@ -36,6 +46,28 @@ def test_child_tables_join_back_to_the_values_of_each_record(spark, tree):
     assert_rows(joined, ("A", 1, 2), ("A", 1, 3), ("A", 4, None), ("B", None, None))
 
 
+def test_a_date_with_too_many_paths_stops_no_other(spark, tree):
+    crowded = lines_of(spark, {f"id{n}": n for n in range(30)}, folder=DAY_2)
+    lines_of(spark, {"n": 1}).union(crowded).write.parquet(f"{tree.input}/shop.parquet")
+    with temporary_settings(spark, {MAX_PATHS: "20"}):
+        report = load_each_date(CollectedLog(spark, tree.input, "shop"), tree.table)
+    assert_rows(report.select("dt", "status"), (DAY_1, "loaded"), (DAY_2, "limit_exceeded"))
+    assert_filled(tree.table.read(), {"dt": DAY_1, "n": 1})
+
+
+def test_a_date_that_cannot_be_read_stops_no_other_and_is_reported(spark, tree):
+    lines = lines_of(spark, {"n": 1}).union(lines_of(spark, {"n": 2}, folder=DAY_2))
+    lines.write.partitionBy("folder").parquet(f"{tree.input}/shop.parquet")
+    for path in data_files(f"{tree.input}/shop.parquet/folder={DAY_2}"):
+        # Made up for the test: a file whose pages are damaged, but not its footer.
+        damaged = path.with_name("damaged.parquet")
+        damaged.write_bytes(b"PAR1" + bytes(80) + path.read_bytes()[84:])
+    lists = spark.sql("SELECT 'list' AS list_name, 'shop' AS log_name, 'n' AS field_list")
+    run_nightly(lists, [CollectedLog(spark, tree.input, "shop")], tree.output)
+    report = spark.read.orc(f"{tree.output}/_report")
+    assert_rows(report.select("dt", "status"), (DAY_1, "loaded"), (DAY_2, "failed"))
+
+
 def test_a_night_stores_its_loaded_runs_and_its_report(spark, tree, awkward_dir):
     lists = report_frame(
         spark,

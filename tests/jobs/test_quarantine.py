@@ -15,13 +15,14 @@ def test_every_line_is_accounted_for_and_a_rerun_replaces_all_outputs(spark, tre
     account = load_with_quarantine(spark, tree.input, tree.output, DAY_1, "shop")
     assert account == Account(DAY_1, 4, rejected=1, quarantined=1, rowless=1, loaded=1, row_count=2)
     assert_rows(set_aside(tree), [line("{cut")])
-    assert_rows(tree.table.read_rejects(), (DAY_1, "stack trace"))
+    assert_rows(read_logs(spark, tree.table.unframed_folder(DAY_1)), ["stack trace"])
+    assert_rows(spark.read.orc(tree.table.path).select("xs_n"), [1], [2])
 
     tree.write(DAY_1, {"xs": [{"n": 5}]})
     load_with_quarantine(spark, tree.input, tree.output, DAY_1, "shop")
     assert_rows(tree.table.read(), (DAY_1, "S1", "B1", 5))
     assert_rows(set_aside(tree))
-    assert_rows(tree.table.read_rejects())
+    assert_rows(read_logs(spark, tree.table.unframed_folder(DAY_1)))
 
 
 def test_records_that_break_a_declared_schema_are_set_aside(spark, tree):
@@ -47,6 +48,13 @@ def test_a_record_of_a_trillion_rows_is_counted_but_never_expanded(spark, tree):
     assert_rows(set_aside(tree), [line(huge)])
 
 
+def test_row_counts_are_exact_until_they_overflow(spark, tree):
+    exact, beyond = ({"w": {f"k{n}": [0] * 1001 for n in range(arrays)}} for arrays in (6, 7))
+    lines = lines_of(spark, exact, beyond, {**beyond, "xs": []})
+    verdicts = load_within_limit(lines, tree.table, [DAY_1], max_rows=2)
+    assert_rows(verdicts, (1, 1, 1001**6, True), (2, 1, None, True), (3, 0, 0, False))
+
+
 def test_recovered_records_can_be_appended(spark, tree):
     glued = line('{"memo":"cut') + line({"memo": "next"})
     lines, folder = raw_lines(spark, line({"memo": f"a{SEPARATOR}b"}), glued), f"{tree.root}/found"
