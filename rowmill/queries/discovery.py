@@ -74,8 +74,7 @@ def undeclared_key_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def flat_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How full and how varied each column of the fully flattened order log is."""
     framed = framed_lines(read_log(spark, sf_dir, "order_log"))
-    profile = profile_records(framed, TOLERANT.but(on_clash="fail"))
-    return profile.selectExpr("* EXCEPT (row_count)", "filled_rows / row_count AS fill_rate")
+    return profile_records(framed, TOLERANT.but(on_clash="fail")).drop("row_count")
 
 
 def sampled_schema_discovery(spark: SparkSession, sf_dir: str) -> DataFrame:
