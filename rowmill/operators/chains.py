@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import math
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.plans.reuse import materialise
@@ -14,6 +13,8 @@ ROOTED, ORPHANED, RING = "rooted", "orphaned", "ring"
 
 # About the most nodes with the same ancestor that one task is given.
 NODES_PER_TASK = 50_000
+# Only a key with more than this share of all nodes is heavy, so there are few enough to broadcast.
+_HEAVY_SHARE = 1e-4
 
 
 def chain_roots(links: DataFrame, nodes_per_task: int = NODES_PER_TASK) -> DataFrame:
@@ -28,7 +29,7 @@ def chain_roots(links: DataFrame, nodes_per_task: int = NODES_PER_TASK) -> DataF
     again. A pass that finishes none proves that the rest lead into rings.
     """
     links = materialise(links, "links")
-    lookup = partial(_lookup, salts=math.ceil(links.count() / nodes_per_task))
+    lookup = partial(_lookup, nodes=links.count(), nodes_per_task=nodes_per_task)
     parents = links.selectExpr("node AS parent", "true AS has_parent")
     pending = lookup(links, parents, "parent").selectExpr(
         "node",
@@ -60,15 +61,24 @@ def chain_roots(links: DataFrame, nodes_per_task: int = NODES_PER_TASK) -> DataF
     )
 
 
-def _lookup(rows: DataFrame, table: DataFrame, key: str, salts: int) -> DataFrame:
+def _lookup(
+    rows: DataFrame, table: DataFrame, key: str, nodes: int, nodes_per_task: int
+) -> DataFrame:
     """Left-join ``table``, which has one row per ``key``, however many nodes share a key.
 
-    The nodes of a key are split into up to ``salts`` groups. Each group asks once and is joined
-    to its own answer, so a hot key spreads over many tasks and no row of ``table`` is copied more
-    often than it is needed.
+    The nodes of a heavy key are split into groups of about ``nodes_per_task``, and each group gets
+    its own copy of the key's row. All other keys are joined as they are.
     """
-    if salts <= 1:
+    if nodes <= nodes_per_task:
         return rows.join(table, key, "left")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("node"), F.lit(salts)))
-    answers = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(answers, [key, "_salt"], "left").drop("_salt")
+    is_heavy = F.col("count") > max(nodes_per_task, nodes * _HEAVY_SHARE)
+    groups = F.ceil(F.col("count") / nodes_per_task).alias("_groups")
+    heavy = F.broadcast(rows.groupBy(key).count().where(is_heavy).select(key, groups))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        known = side.join(heavy, key, "left").fillna(1, "_groups")
+        return known.withColumn("_salt", salt).drop("_groups")
+
+    spread = salted(rows, F.pmod(F.xxhash64("node"), "_groups"))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), F.col("_groups") - 1)))
+    return spread.join(copied, [key, "_salt"], "left").drop("_salt")
