@@ -12,6 +12,7 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowmill.llm import queries
 from rowmill.llm.corpus import read_documents
@@ -34,7 +35,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that three documents share. Every row stays, even one left empty."""
-    return drop_shared_lines(docs, with_counts=False)
+    cleaned = drop_shared_lines(docs, with_counts=False)
+    if "n_chars" not in docs.columns:
+        return cleaned
+    return cleaned.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
