@@ -31,9 +31,9 @@ SOURCE_WEIGHTS, MIX_TOTAL, MAX_COPIES = (5, 2, 1), 1.5, 2
 # The same results in DuckDB's SQL, where it can state them.
 TOP_INNER_PRODUCTS_SQL = """
 WITH whole AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(64 * x::DOUBLE)) AS terms
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS terms
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scored AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.terms, c.terms)::BIGINT AS score
     FROM whole q JOIN whole c ON c.vec_id <> q.vec_id
