@@ -99,9 +99,13 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, share: float = 0.5) -> DataFrame:
-    """The rows, unchanged, that have at least ``share`` of their words in learned languages."""
-    shares = F.map_values(language_of(F.col("text"), model)["shares"])
-    return documents.where(F.aggregate(shares, F.lit(0.0), lambda a, b: a + b) >= share)
+    """The rows, unchanged, with at least ``share`` of their words in one learned language.
+
+    A model that has learned no language cannot judge, and rejects only texts without a letter.
+    """
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    return documents.where(language_of(F.col("text"), model)["score"] >= share)
 
 
 def _ngrams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -39,9 +39,10 @@ def test_proportions_cover_the_whole_text_and_a_stray_word_is_no_language(spark,
     assert found[1]["lang_pred"] == "south" and found[2]["shares"] == {"north": 1.0}
 
 
-def test_texts_in_no_learned_language_are_rejected(spark, languages):
+def test_texts_without_a_main_learned_language_are_rejected(spark, languages):
     good = prose(9, 20)
     texts = [None, "", "12 ... \u0301 🙂", "语言识别 模型训练"]
+    texts.append(" ".join(prose(0, 50, name) for name in SYLLABLES))
     table = corpus(spark, [*enumerate(texts), (None, good), (7, good), (7, good)])
     found = {row[0]: row[1:3] for row in tuples(identify_languages(table, languages))}
     assert [found[i] for i in range(4)] == [("und", 0.0)] * 3 + [("east", 0.0)]
@@ -50,8 +51,10 @@ def test_texts_in_no_learned_language_are_rejected(spark, languages):
 
 
 def test_languages_without_examples_and_beyond_their_bound(spark):
-    table = corpus(spark, [(1, "text", None)], LABELLED)
-    assert tuples(identify_languages(table, fit_languages(table))) == [(1, "und", 0.0, {})]
+    table = corpus(spark, [(1, "text", None), (1, "7", None)], LABELLED)
+    model = fit_languages(table)
+    assert tuples(identify_languages(table, model)) == [(1, "und", 0.0, {})] * 2
+    assert tuples(keep_identified(table, model).select("text")) == [("text",)]
     twins = corpus(spark, [(1, "same", "b"), (2, "same", "a")], LABELLED)
     assert {row[1] for row in tuples(identify_languages(twins, fit_languages(twins)))} == {"a"}
     with pytest.raises(LimitExceeded):
