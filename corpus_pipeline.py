@@ -26,7 +26,7 @@ from rowmill.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that ``lang`` names, and drop texts that are mostly in none of them.
+    """Learn the languages that ``lang`` names, and drop texts that are not half in one of them.
 
     Null, empty and letterless texts go. A row with a null ``lang`` is judged like any other.
     """
