@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.llm.tokens import TOKEN, Tokens, encode_texts, load_tokenizer
-from rowmill.llm.words import ranges, text_slices
+from rowmill.llm.words import SLICE_BYTES, ranges, text_slices
 
 _PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -96,7 +96,7 @@ def pack_documents(
         parts = (
             _Stream(rows["doc_id"], _closed(encode_texts(rows["text"], *shared.value), end_id))
             for batch in batches
-            for rows in (batch[part] for part in text_slices(batch["text"]))
+            for rows in (batch[part] for part in text_slices(batch["text"], 2 * SLICE_BYTES))
         )
         return _pack(parts, TaskContext.get().partitionId() << 32, options)
 

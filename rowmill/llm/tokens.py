@@ -7,17 +7,20 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from rowmill.llm.words import bytes_of, ends_sentence, offsets_of, split_words
+from rowmill.llm.words import Words, bytes_of, ends_sentence, offsets_of, split_words
 
 TOKEN = np.dtype("<u4")
 
 # Words whose ids a worker remembers, at some 150 bytes each, and the longest that qualifies.
 _REMEMBERED_WORDS, _LONGEST_REMEMBERED = 690_000, 40
 _WORDS_PER_CALL = 512
+# Latin-1 letters, which stay letters in lower case, and perhaps a full stop or a comma.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 # Words in the surroundings that make a tokenizer encode them differently, if anything does.
-_PROBE = " It's  a\ttest,\n\nof 12 34 ... words: é \u0301x 語 語 "
+_PROBE = " It's  a\tTest,\n\nof 12 34 ... WORDS: é, É. \u0301x 語 語 "
 
 
 @dataclass(frozen=True)
@@ -40,29 +43,44 @@ def load_tokenizer(path: str) -> Tokenizer:
 def encode_texts(texts: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes]) -> Tokens:
     """Encode whole texts without special tokens. A null text is an empty one.
 
-    A tokenizer that drops white space encodes a word alike wherever it stands. It is then asked
-    only for words that are not yet ``known``, which gives the same ids several times faster.
+    A tokenizer that drops white space and case encodes a word alike wherever it stands. It is then
+    asked only for words that are not yet ``known``, which gives the same ids several times faster.
     """
     whole = tokenizer.encode(_PROBE, add_special_tokens=False).ids
-    if np.array(whole, TOKEN).tobytes() != b"".join(_encode_words(_PROBE.split(), tokenizer)):
-        return _encode_whole(texts, tokenizer)
+    if _encode_by_word(pa.array([_PROBE]), tokenizer, {}).ids.tolist() == whole:
+        return _encode_by_word(texts, tokenizer, known)
+    return _encode_whole(texts, tokenizer)
 
+
+def _encode_by_word(texts: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes]) -> Tokens:
     words = split_words(texts)
-    vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-    encoded = list(map(known.get, vocabulary))
+    parts = _common_forms(words.vocabulary)
+    forms = parts.vocabulary.to_numpy(zero_copy_only=False)
+    encoded = list(map(known.get, forms))
     missing = [place for place, ids in enumerate(encoded) if ids is None]
-    new = vocabulary[missing].tolist()
-    for place, word, ids in zip(missing, new, _encode_words(new, tokenizer), strict=True):
+    new = forms[missing].tolist()
+    for place, form, ids in zip(missing, new, _encode_words(new, tokenizer), strict=True):
         encoded[place] = ids
-        if len(known) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
-            known[word] = ids
+        if len(known) < _REMEMBERED_WORDS and len(form) <= _LONGEST_REMEMBERED:
+            known[form] = ids
 
-    data, offsets = bytes_of(pa.array(encoded, pa.large_binary()).take(words.codes))
+    of_parts = pa.array(encoded, pa.large_binary()).take(parts.codes)
+    nothing = pa.scalar(b"", of_parts.type)
+    of_words = pc.binary_join(pa.LargeListArray.from_arrays(parts.offsets, of_parts), nothing)
+    data, offsets = bytes_of(of_words.take(words.codes))
     offsets //= TOKEN.itemsize
     sentence_ends = offsets[1:][ends_sentence(words.vocabulary)[words.codes]]
     return Tokens(data.view(TOKEN), offsets[words.offsets], sentence_ends)
 
 
+def _common_forms(words: pa.Array) -> Words:
+    """The parts of each word. "Word." is "word" and ".", which many other words share."""
+    spaced = pc.ascii_lower(words)
+    for mark in ".,":
+        spaced = pc.replace_substring(spaced, mark, f" {mark}")
+    return split_words(pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), spaced, words))
+
+
 def _encode_words(words: list[str], tokenizer: Tokenizer) -> list[bytes]:
     encoded = []
     for start in range(0, len(words), _WORDS_PER_CALL):

@@ -4,11 +4,13 @@ from collections import defaultdict
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from rowmill.llm.packing import PackingOptions, choose_cuts, pack_documents
 from rowmill.llm.queries import tokenizer_path
+from rowmill.llm.tokens import encode_texts, load_tokenizer
 from tests.llm.support import corpus, prose
 from tests.support.compare import dicts, physical_plan
 
@@ -18,6 +20,7 @@ ODD_TEXTS = [
     "",
     " \n\t ",
     "IT'S  İstanbul\u00a0ΟΔΟΣ e\u0301 \u0301x 12.50 語語 🙂\x1c\u2003x <|endoftext|>y",
+    "J\u030c. Ǆa, ſ.'s a.. A,b İ. ÀB, ’Tis.",
     "x" * 3000,
     prose(1, 400_000),
 ]
@@ -61,6 +64,16 @@ def test_sequences_hold_every_token_once_and_in_order(spark, file):
     assert max(filled.values()) <= 256 and sum(filled.values()) > 0.9 * 256 * len(filled)
 
 
+def test_remembered_words_give_the_ids_of_whole_texts():
+    chance, tokenizer, known = random.Random(0), load_tokenizer(tokenizer_path()), {}
+    characters = [*map(chr, range(0x500)), *"Aa.,' \n" * 200]
+    texts = ["".join(chance.choices(characters, k=60)) for _ in range(2000)]
+    texts += [f"{each}. A{each}, {each}B" for each in characters]
+    expected = [i for text in tokenizer.encode_batch(texts, False, False) for i in text.ids]
+    for _ in range(2):
+        assert encode_texts(pa.array(texts), tokenizer, known).ids.tolist() == expected and known
+
+
 def test_a_cut_falls_between_documents_or_else_between_sentences(spark):
     rows = [(1, "a b c d e."), (2, "a b. c d."), (3, "a b c d e f g. a b c d e f g.")]
     documents = corpus(spark, rows).coalesce(1).sortWithinPartitions("doc_id")
