@@ -1,30 +1,26 @@
 """An n-gram Jaccard self-join, reported as classes of near duplicates.
 
 Documents with the same shingles are folded into one set first. Chosen paths gather the sets that
-may be similar into groups, and the sets of a group are then compared exactly, in tiles of bounded
-size. A tile reports counts and one link per set, so the pairs of a group never become rows.
+may be similar into groups, and the links within each group are then found exactly.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.llm.chosen_path import JoinOptions, candidate_links
-from rowmill.llm.components import connected_components, spanning_stars
+from rowmill.llm.components import connected_components
 from rowmill.llm.corpus import row_key, unwrap, with_findings
-from rowmill.llm.joins import join_lookup, salted_join, with_group_totals
-from rowmill.llm.shingles import overlaps, shingle_sets, sketches
+from rowmill.llm.exact_links import exact_links
+from rowmill.llm.joins import salted_join, with_group_totals
+from rowmill.llm.shingles import shingle_sets, sketches
 from rowmill.llm.words import per_text
 from rowmill.plans.reuse import materialise
 
-# A tile compares two blocks. A block has about this many shingles at most.
-_BLOCK_SHINGLES = 2**20
-
 
 def near_duplicate_classes(
     documents: DataFrame, options: JoinOptions = JoinOptions(), block_size: int = 1024
@@ -71,20 +67,20 @@ def _classify(documents: DataFrame, options: JoinOptions, block_size: int) -> Da
     texts = documents.select(row_key(), F.col("text").cast("string"))
     summary = per_text(
         lambda some: _summarise(some, options.width),
-        "struct<digest: binary, size: long, sketch: binary>",
+        "struct<digest: binary, size: long, checksum: long, sketch: binary>",
         F.col("text"),
     )
     rows = materialise(texts.select("key", summary.alias("of")).select("key", "of.*"), "sketches")
     nulls_last = F.struct(F.col("key.doc_id").isNull().alias("nameless"), "key")
     sets = materialise(
-        rows.groupBy("digest", "size", "sketch")
+        rows.groupBy("digest", "size", "checksum", "sketch")
         .agg(F.count("*").alias("copies"), F.min(nulls_last).alias("first_copy"))
         .withColumn("set_id", F.monotonically_increasing_id()),
         "sets",
     )
 
     groups = connected_components(candidate_links(sets, options))
-    found = materialise(_compare_groups(groups, sets, texts, options, block_size), "links")
+    found = materialise(exact_links(groups, sets, texts, options, block_size), "links")
     classes = connected_components(found.select("set_id", "linked_to")).toDF("set_id", "root")
     linked = (
         found.groupBy("set_id")
@@ -110,55 +106,7 @@ def _summarise(texts: pa.Array, width: int) -> pa.Array:
     fields = {
         "digest": pa.array([xxhash.xxh3_128_digest(each) for each in sets], pa.binary()),
         "size": pa.array(map(len, sets), pa.int64()),
+        "checksum": pa.array([np.bitwise_xor.reduce(each.view(np.int64)) for each in sets]),
         "sketch": pa.array([row.tobytes() for row in sketches(sets)], pa.binary()),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-
-def _compare_groups(
-    groups: DataFrame, sets: DataFrame, texts: DataFrame, options: JoinOptions, block_size: int
-) -> DataFrame:
-    """Per tile and set that has links there: the rows that are its ``partners``, and one link."""
-    members = (
-        groups.select(F.explode(F.array("node", "root")).alias("set_id"), "root")
-        .distinct()
-        .join(sets.select("set_id", "first_copy.key", "size", "copies"), "set_id")
-    )
-    blocks = F.ceil(F.greatest(F.count("*") / block_size, F.sum("size") / _BLOCK_SHINGLES))
-    members = with_group_totals(members, ["root"], {"blocks": blocks}, "set_id").drop("size")
-    tiled = (
-        join_lookup(texts, materialise(members, "candidates"), ["key"])
-        .dropDuplicates(["key"])
-        .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"row": F.least("block", "other"), "column": F.greatest("block", "other")})
-        .select("root", "row", "column", "block", "set_id", "copies", "text")
-    )
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, options)
-
-    tiles = tiled.groupBy("root", "row", "column")
-    return tiles.applyInArrow(compare, "set_id long, linked_to long, partners long")
-
-
-def _compare_tile(tile: pa.Table, options: JoinOptions) -> pa.Table:
-    ids, copies = tile["set_id"].to_numpy(), tile["copies"].to_numpy()
-    sets = shingle_sets(tile["text"].combine_chunks(), options.width)
-    sizes = np.array(list(map(len, sets)))
-    left = np.flatnonzero(pc.equal(tile["block"], tile["row"]))
-    right = np.flatnonzero(pc.equal(tile["block"], tile["column"]))
-    on_diagonal = tile["row"][0] == tile["column"][0]
-
-    similar = np.zeros((len(left), len(right)), bool)
-    if similar.size:
-        own = [sets[each] for each in left]
-        shared = overlaps(own, own if on_diagonal else [sets[each] for each in right])
-        similar = shared / (sizes[left, None] + sizes[right] - shared) >= options.threshold
-    rows, columns = np.nonzero(np.triu(similar, 1) if on_diagonal else similar)
-    a, b = left[rows], right[columns]
-
-    partners = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
-    linked, roots = spanning_stars(ids[a], ids[b])
-    ascending = partners[np.argsort(ids)].astype(np.int64)
-    return pa.table({"set_id": linked, "linked_to": roots, "partners": ascending[ascending > 0]})

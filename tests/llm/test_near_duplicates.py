@@ -45,6 +45,7 @@ def test_classes_and_links_equal_brute_force(spark):
         *[popular] * 100,
         *(edited(popular, seed) for seed in range(150)),
         *(f"{passage} {prose(seed, seed)}" for seed in range(3, 60)),
+        *(f"{passage} {numbered_words(name, 0, 8)}" for name in range(10)),
         *(numbered_words("chain", start, start + 100) for start in range(0, 200, 8)),
         *[long, edited(long, 0), long[: len(long) // 2], popular.upper().replace(" ", "\n")],
         *[None, "", " ", "two words", "Two  words", "three more words"],
@@ -54,6 +55,13 @@ def test_classes_and_links_equal_brute_force(spark):
     assert_rows(found.drop("copy_of"), *brute_force(rows))
 
 
+def test_pages_of_one_template_are_compared_as_one(spark):
+    pages = map(f"{prose(0, 60)} page {{}}".format, range(20_000))
+    # With blocks this small, comparing every page with every other would take two million tiles.
+    found = near_duplicate_classes(corpus(spark, enumerate(pages)), block_size=10)
+    assert_rows(found.groupBy("class_id", "n_links").count(), (0, 19_999, 20_000))
+
+
 def test_pairs_right_at_the_threshold_are_found_and_those_just_below_are_not(spark):
     # Pairs of texts with 45 shingles each, of which they share 40 or 39.
     shifts = [5] * 400 + [6] * 100
