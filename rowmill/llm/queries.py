@@ -149,7 +149,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and links, at a Jaccard similarity of 0.8 over five-word shingles."""
-    return near_duplicate_classes(read_documents(spark, data_dir))
+    return near_duplicate_classes(read_documents(spark, data_dir)).drop("copy_of")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
