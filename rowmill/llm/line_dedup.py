@@ -29,7 +29,8 @@ def drop_shared_lines(
     """
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
     hashed = (
-        documents.select(row_key(), F.posexplode(lines).alias("position", "line"))
+        documents.select(row_key(), lines.alias("lines"))
+        .select("key", F.posexplode_outer("lines").alias("position", "line"))
         .withColumn("line", F.btrim("line", F.lit(string.whitespace)))
         .where(F.length("line") >= min_length)
         .select("key", "position", _digest(_ascii_lower(F.col("line"))).alias("digest"))
