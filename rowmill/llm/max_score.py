@@ -66,14 +66,16 @@ def top_inner_products(
     stored = one_per_id(finite_vectors(vectors))
     asked = one_per_id(finite_vectors(queries)).toDF("query_id", "query")
     shards = math.ceil(max(vectors.count(), 1) / shard_size)
-    blocks = math.ceil(max(queries.count(), 1) / block_size)
-    entries = stored.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
-    probes = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    blocks = F.lit(math.ceil(max(queries.count(), 1) / block_size))
+    own_shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
+    each_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    entries = stored.withColumns({"shard": own_shard, "blocks": blocks})
+    probes = asked.withColumns({"shard": each_shard, "blocks": blocks})
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return hit_table(_search_shard(shard.sort_by("vec_id"), block, k), np.int64)
 
-    return best_hits(search_shards(entries, probes, blocks, search, "long"), k, F.desc("score"))
+    return best_hits(search_shards(entries, probes, search, "long"), k, F.desc("score"))
 
 
 def competitors(

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.llm.corpus import bounded_sample
+from rowmill.llm.joins import join_lookup
 from rowmill.llm.vectors import (
     as_matrix,
     best_hits,
@@ -186,13 +187,15 @@ def search_multi_index(
         return hit_table(_rerank_cells(entries, probes, books.width, k), float)
 
     asked = _usable(queries).select("vec_id", F.col("embedding").cast("array<double>"))
-    probes = asked.toDF("query_id", "query").mapInArrow(
-        probe, "query_id long, query array<double>, shard long, cells array<int>"
-    )
-    place = F.arrow_udf(shard, "long")
-    entries = index.entries.withColumn("shard", place("cell", F.xxhash64("vec_id")))
-    blocks = math.ceil(max(asked.count(), 1) / block_size)
-    return best_hits(search_shards(entries, probes, blocks, search, "double"), k, F.asc("score"))
+    # A traversal costs far more than its query's few bytes suggest, so every core gets some.
+    asked = asked.repartition(asked.sparkSession.sparkContext.defaultParallelism, "vec_id")
+    columns = "query_id long, query array<double>, shard long, cells array<int>"
+    probes = materialise(asked.toDF("query_id", "query").mapInArrow(probe, columns), "probes")
+    visited = probes.groupBy("shard").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    place = F.arrow_udf(shard, "long")("cell", F.xxhash64("vec_id"))
+    entries = join_lookup(index.entries.withColumn("shard", place), visited, ["shard"])
+    probes = join_lookup(probes, visited, ["shard"], spread_by="query_id")
+    return best_hits(search_shards(entries, probes, search, "double"), k, F.asc("score"))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 
@@ -35,18 +35,22 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, dtype: type = flo
 def search_shards(
     entries: DataFrame,
     probes: DataFrame,
-    blocks: int,
     search: Callable[[pa.Table, pa.Table], pa.Table],
     score_type: str,
 ) -> DataFrame:
     """Call ``search`` with the entries of each ``shard`` and one block of its probes at a time.
 
-    Both are of bounded size, so nothing is broadcast however many queries there are.
+    Both tables say into how many ``blocks`` a shard's probes are cut. Shards and blocks are of
+    bounded size, so no query is broadcast and no task is swamped, however many there are.
     """
-    numbers = F.sequence(F.lit(0), F.lit(blocks - 1))
-    block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")
-    left = entries.withColumn("block", F.explode(numbers)).groupBy("shard", "block")
-    right = probes.withColumn("block", block).groupBy("shard", "block")
+
+    def grouped(rows: DataFrame, block: Column) -> GroupedData:
+        # New aliases, because a cogroup cannot tell apart columns that both sides have joined in.
+        rows = rows.withColumn("block", block).drop("blocks")
+        return rows.toDF(*rows.columns).groupBy("shard", "block")
+
+    left = grouped(entries, F.explode(F.sequence(F.lit(0), F.col("blocks").cast("long") - 1)))
+    right = grouped(probes, F.pmod(F.xxhash64("query_id"), "blocks"))
     return left.cogroup(right).applyInArrow(search, hit_schema(score_type))
 
 
