@@ -206,11 +206,12 @@ def _disclosing_terms(texts: DataFrame, entities: DataFrame, policy: DisclosureP
     )
 
     strongest = F.max("disclosure").alias("disclosure")
-    beside = near.join(links, ["entity", "term"]).select("key", "term", "disclosure")
+    beside = join_lookup(near, links, ["entity", "term"], spread_by="key")
     established = links.where("established").groupBy("term").agg(strongest)
     anywhere = join_lookup(held, established, ["term"], spread_by="key")
     return (
-        beside.unionByName(anywhere)
+        beside.select("key", "term", "disclosure")
+        .unionByName(anywhere)
         .groupBy("key", "term")
         .agg(strongest)
         .groupBy("key")
