@@ -17,6 +17,8 @@ FieldPath = tuple[str, ...]
 MAX_CHAINED_EXPLODES = 16
 # The combinations of such arrays are built this many at a time, however many a row has.
 _COMBINATIONS_AT_ONCE = 4096
+# Spark's time to compile a projection doubles with each level of structs that its columns share.
+_LEVELS_AT_ONCE = 12
 
 
 class _Value(NamedTuple):
@@ -36,7 +38,7 @@ def flatten_structs(table: DataFrame) -> DataFrame:
     Arrays and maps are leaves. Two paths that get the same name raise ``NameClash``.
     """
     names = _flat_names(leaf_paths(table.schema))
-    return _select(numbered(table), _leaves(_columns(table)), names)
+    return _select(*_without_structs(numbered(table), _columns(table)), names)
 
 
 def cross_explode(table: DataFrame) -> DataFrame:
@@ -54,10 +56,9 @@ def normalise(table: DataFrame, names: Sequence[str] | None = None) -> DataFrame
     The loop only reads types. Its result is one lazy plan without a shuffle.
     """
     names = names or _flat_names(leaf_paths(table.schema, through_arrays=True))
-    rows, values = numbered(table), _leaves(_columns(table))
+    rows, values = _without_structs(numbered(table), _columns(table))
     while any(value.is_array for value in values):
-        rows, elements = _explode_arrays(rows, values)
-        values = _leaves(elements)
+        rows, values = _without_structs(*_explode_arrays(rows, values))
     return _select(rows, values, names)
 
 
@@ -84,18 +85,32 @@ def _select(rows: DataFrame, values: list[_Value], names: Sequence[str]) -> Data
     return rows.selectExpr(*(value.sql for value in values)).toDF(*names)
 
 
-def _leaves(values: Iterable[_Value]) -> list[_Value]:
-    """The values, with each struct replaced by its fields at any depth."""
+def _without_structs(rows: DataFrame, values: list[_Value]) -> tuple[DataFrame, list[_Value]]:
+    """Replace each struct by its fields at any depth. Returns the rows, and the values in those.
+
+    Very deep structs take several steps, which the explode of an array of one keeps apart.
+    """
+    values = _leaves(values, _LEVELS_AT_ONCE)
+    while any(isinstance(value.data_type, T.StructType) for value in values):
+        packed = named_struct((f"c{n}", value.sql) for n, value in enumerate(values))
+        rows = rows.selectExpr(f"inline(array({packed}))")
+        unpacked = (value._replace(sql=f"c{n}") for n, value in enumerate(values))
+        values = _leaves(unpacked, _LEVELS_AT_ONCE)
+    return rows, values
+
+
+def _leaves(values: Iterable[_Value], levels: int) -> list[_Value]:
     leaves = []
     for sql, data_type in values:
-        if not isinstance(data_type, T.StructType):
+        if not (levels and isinstance(data_type, T.StructType)):
             leaves.append(_Value(sql, data_type))
             continue
         names, types = list(number_clashes(data_type.names)), [f.dataType for f in data_type]
         if names != data_type.names:
             # Spark cannot address fields whose names differ only in case.
             sql = f"CAST({sql} AS {ddl(T.StructType(list(map(T.StructField, names, types))))})"
-        leaves += _leaves(map(_Value, (f"{sql}[{literal(name)}]" for name in names), types))
+        fields = (f"{sql}[{literal(name)}]" for name in names)
+        leaves += _leaves(map(_Value, fields, types), levels - 1)
     return leaves
 
 

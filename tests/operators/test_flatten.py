@@ -86,6 +86,11 @@ def test_objects_of_any_depth_are_flattened(spark, levels):
     assert_rows(flatten_lines(lines, "n"), [1], [1], [2])
 
 
+def test_an_object_with_a_value_at_each_of_many_levels_compiles(spark):
+    rows = flatten_lines(lines_of(spark, '{"v":1,"a":' * 130 + "{}" + "}" * 130))
+    assert_filled(rows, {"a_" * 2 * level + "v": 1 for level in range(130)})
+
+
 def test_only_irregular_records_leave_the_jvm(spark):
     tree, deep = {"a": [{"k": 1, "a": [{"k": 2}]}]}, '{"d":' * 50 + "1" + "}" * 50
     ordinary = [{"a": [{"k": 3}]}, {"items": [{"lots": [{"q": "[["}] * 50}]}]
