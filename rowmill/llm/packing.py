@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmill.llm.tokens import TOKEN, Tokens, encode_texts, load_tokenizer
+from rowmill.llm.tokens import Tokens, WordMemory, as_binaries, encode_texts, load_tokenizer
 from rowmill.llm.words import SLICE_BYTES, ranges, text_slices
 
 _PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -93,8 +93,10 @@ def pack_documents(
     shared = documents.sparkSession.sparkContext.broadcast((load_tokenizer(tokenizer_path), {}))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer, kept = shared.value
+        known = kept.setdefault("words", WordMemory())
         parts = (
-            _Stream(rows["doc_id"], _closed(encode_texts(rows["text"], *shared.value), end_id))
+            _Stream(rows["doc_id"], _closed(encode_texts(rows["text"], tokenizer, known), end_id))
             for batch in batches
             for rows in (batch[part] for part in text_slices(batch["text"], 2 * SLICE_BYTES))
         )
@@ -176,7 +178,6 @@ def _pieces(stream: _Stream, cuts: np.ndarray, first_sequence: int) -> pa.Record
     begins = edges[:-1]
     document = np.searchsorted(offsets, begins, "right") - 1
     sequence = np.searchsorted(cuts, begins, "right") - 1
-    buffers = [None, pa.py_buffer((edges * TOKEN.itemsize).astype(np.int32)), pa.py_buffer(ids)]
     return pa.record_batch(
         {
             "doc_id": stream.doc_ids.take(document),
@@ -185,6 +186,6 @@ def _pieces(stream: _Stream, cuts: np.ndarray, first_sequence: int) -> pa.Record
             "doc_tokens": np.diff(offsets)[document],
             "sequence_id": first_sequence + sequence,
             "offset": begins - cuts[sequence],
-            "ids": pa.Array.from_buffers(pa.binary(), len(begins), buffers),
+            "ids": as_binaries(ids, edges),
         }
     )

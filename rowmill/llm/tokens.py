@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from rowmill.llm.words import Words, bytes_of, ends_sentence, offsets_of, split_words
+from rowmill.llm.words import Words, bytes_of, ends_sentence, offsets_of, split_words, word_hashes
 
 TOKEN = np.dtype("<u4")
 
-# Words whose ids a worker remembers, at some 150 bytes each, and the longest that qualifies.
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 690_000, 40
+# What a worker spends on remembered words: enough for about a million.
+_MEMORY_BYTES = 48 * 2**20
 _WORDS_PER_CALL = 512
 # Latin-1 letters, which stay letters in lower case, and perhaps a full stop or a comma.
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
@@ -32,6 +31,39 @@ class Tokens:
     sentence_ends: np.ndarray
 
 
+class WordMemory:
+    """The ids of the words met so far, in flat arrays: a third of what a dict would take.
+
+    A word is found by its hash and then compared in full. Once the memory is full, further words
+    are encoded each time; the frequent ones have come by then.
+    """
+
+    def __init__(self) -> None:
+        # An empty word stands last among the sorted hashes, so that every search ends at a row.
+        self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+
+    def ids_of(self, words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
+        """The ids of each of some distinct words, as bytes."""
+        hashes = word_hashes(words)
+        places = np.searchsorted(self._hashes, hashes)
+        rows = self._rows[places]
+        is_new = pc.not_equal(self._words.take(rows), words)
+        new_words = words.filter(is_new).cast(pa.string())
+        new_ids = _encode_words(new_words, tokenizer)
+        ids = pc.replace_with_mask(self._ids.take(rows), is_new, new_ids)
+
+        held = (self._hashes, self._rows, self._words, self._ids, new_words, new_ids)
+        if sum(each.nbytes for each in held) <= _MEMORY_BYTES:
+            new = np.flatnonzero(is_new)
+            order = np.argsort(hashes[new])
+            self._hashes = np.insert(self._hashes, places[new[order]], hashes[new[order]])
+            self._rows = np.insert(self._rows, places[new[order]], len(self._words) + order)
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        return ids
+
+
 def load_tokenizer(path: str) -> Tokenizer:
     """A tokenizer from its JSON file, set to encode whole texts as they are."""
     tokenizer = Tokenizer.from_file(path)
@@ -40,31 +72,28 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-def encode_texts(texts: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes]) -> Tokens:
+def encode_texts(texts: pa.Array, tokenizer: Tokenizer, known: WordMemory) -> Tokens:
     """Encode whole texts without special tokens. A null text is an empty one.
 
     A tokenizer that drops white space and case encodes a word alike wherever it stands. It is then
     asked only for words that are not yet ``known``, which gives the same ids several times faster.
     """
     whole = tokenizer.encode(_PROBE, add_special_tokens=False).ids
-    if _encode_by_word(pa.array([_PROBE]), tokenizer, {}).ids.tolist() == whole:
+    if _encode_by_word(pa.array([_PROBE]), tokenizer, WordMemory()).ids.tolist() == whole:
         return _encode_by_word(texts, tokenizer, known)
     return _encode_whole(texts, tokenizer)
 
 
-def _encode_by_word(texts: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes]) -> Tokens:
+def as_binaries(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The runs of ids between these offsets, each as one binary value, without a copy."""
+    buffers = [None, pa.py_buffer((offsets * TOKEN.itemsize).astype(np.int32)), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _encode_by_word(texts: pa.Array, tokenizer: Tokenizer, known: WordMemory) -> Tokens:
     words = split_words(texts)
     parts = _common_forms(words.vocabulary)
-    forms = parts.vocabulary.to_numpy(zero_copy_only=False)
-    encoded = list(map(known.get, forms))
-    missing = [place for place, ids in enumerate(encoded) if ids is None]
-    new = forms[missing].tolist()
-    for place, form, ids in zip(missing, new, _encode_words(new, tokenizer), strict=True):
-        encoded[place] = ids
-        if len(known) < _REMEMBERED_WORDS and len(form) <= _LONGEST_REMEMBERED:
-            known[form] = ids
-
-    of_parts = pa.array(encoded, pa.large_binary()).take(parts.codes)
+    of_parts = known.ids_of(parts.vocabulary, tokenizer).take(parts.codes)
     nothing = pa.scalar(b"", of_parts.type)
     of_words = pc.binary_join(pa.LargeListArray.from_arrays(parts.offsets, of_parts), nothing)
     data, offsets = bytes_of(of_words.take(words.codes))
@@ -81,15 +110,14 @@ def _common_forms(words: pa.Array) -> Words:
     return split_words(pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), spaced, words))
 
 
-def _encode_words(words: list[str], tokenizer: Tokenizer) -> list[bytes]:
-    encoded = []
+def _encode_words(words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
+    ids, lengths = [], np.zeros(len(words), np.int64)
     for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words[start : start + _WORDS_PER_CALL]
+        some = words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
         encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        data = np.array(encoding.ids, TOKEN).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * TOKEN.itemsize
-        encoded += [data[begin:end] for begin, end in pairwise(bounds.tolist())]
-    return encoded
+        ids += encoding.ids
+        np.add.at(lengths, start + np.array(encoding.word_ids, np.int64), 1)
+    return as_binaries(np.array(ids, TOKEN), offsets_of(lengths))
 
 
 def _encode_whole(texts: pa.Array, tokenizer: Tokenizer) -> Tokens:

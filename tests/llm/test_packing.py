@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from rowmill.llm.packing import PackingOptions, choose_cuts, pack_documents
 from rowmill.llm.queries import tokenizer_path
-from rowmill.llm.tokens import encode_texts, load_tokenizer
+from rowmill.llm.tokens import WordMemory, encode_texts, load_tokenizer
 from tests.llm.support import corpus, prose
 from tests.support.compare import dicts, physical_plan
 
@@ -64,14 +64,16 @@ def test_sequences_hold_every_token_once_and_in_order(spark, file):
     assert max(filled.values()) <= 256 and sum(filled.values()) > 0.9 * 256 * len(filled)
 
 
-def test_remembered_words_give_the_ids_of_whole_texts():
-    chance, tokenizer, known = random.Random(0), load_tokenizer(tokenizer_path()), {}
+@pytest.mark.parametrize("memory_bytes", [2**24, 2**14])
+def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch, memory_bytes):
+    monkeypatch.setattr("rowmill.llm.tokens._MEMORY_BYTES", memory_bytes)
+    chance, tokenizer, known = random.Random(0), load_tokenizer(tokenizer_path()), WordMemory()
     characters = [*map(chr, range(0x500)), *"Aa.,' \n" * 200]
     texts = ["".join(chance.choices(characters, k=60)) for _ in range(2000)]
     texts += [f"{each}. A{each}, {each}B" for each in characters]
-    expected = [i for text in tokenizer.encode_batch(texts, False, False) for i in text.ids]
-    for _ in range(2):
-        assert encode_texts(pa.array(texts), tokenizer, known).ids.tolist() == expected and known
+    for some in (texts[:20], texts, texts[::-1]):
+        expected = [i for text in tokenizer.encode_batch(some, False, False) for i in text.ids]
+        assert encode_texts(pa.array(some), tokenizer, known).ids.tolist() == expected
 
 
 def test_a_cut_falls_between_documents_or_else_between_sentences(spark):
