@@ -35,10 +35,14 @@ def row_key(*more: str) -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"), *more).alias("key")
 
 
-def with_findings(documents: DataFrame, findings: DataFrame, *more: str) -> DataFrame:
-    """Each row as the struct ``document``, beside the stored findings of its ``row_key``."""
-    rows = documents.select(F.struct("*").alias("document"), row_key(*more))
-    return join_lookup(rows, findings, ["key"], "left")
+def wrap(documents: DataFrame, *more: str) -> DataFrame:
+    """Each row as the struct ``document``, where no name of its can clash, and its ``row_key``."""
+    return documents.select(F.struct("*").alias("document"), row_key(*more))
+
+
+def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each wrapped row beside the stored findings of its key, if there are any."""
+    return join_lookup(wrap(documents), findings, ["key"], "left")
 
 
 def unwrap(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowmill.llm.corpus import row_key, uniform, unwrap, with_findings
+from rowmill.llm.corpus import row_key, uniform, unwrap, wrap
 from rowmill.llm.joins import join_lookup
 from rowmill.plans.reuse import materialise
 
@@ -62,7 +62,8 @@ def mix_documents(
     The copies of a document are thus stored apart, and do not end up in one training sequence.
     """
     plan = _plan(documents, weights, total, max_copies, seed, fan_in).select("key", "copies")
-    rows = with_findings(documents, materialise(plan, "copies"), "source")
+    # The plan has a row per document, so it is never broadcast. The passes share one shuffle.
+    rows = wrap(documents, "source").join(materialise(plan, "copies").hint("merge"), "key")
     passes = [unwrap(rows.where(F.col("copies") > done), {}) for done in range(max_copies)]
     return reduce(DataFrame.union, passes)
 
