@@ -26,6 +26,7 @@ from rowmill.llm.words import (
     ranges,
     reduce_runs,
     text_slices,
+    use_small_batches,
 )
 from rowmill.plans.reuse import collect_bounded
 
@@ -59,6 +60,7 @@ def fit_languages(documents: DataFrame, max_languages: int = 512) -> LanguageMod
     add up their own counts, so a dominant language is no hot key. The model takes 0.5 MiB per
     language whatever the corpus, and more than ``max_languages`` raise ``LimitExceeded``.
     """
+    use_small_batches(documents.sparkSession)
     labelled = documents.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     labelled = labelled.where(F.col("lang").isNotNull())
     found = collect_bounded(labelled.select("lang").distinct(), max_languages, "languages")

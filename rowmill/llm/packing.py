@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.llm.tokens import Tokens, WordMemory, as_binaries, encode_texts, load_tokenizer
-from rowmill.llm.words import SLICE_BYTES, ranges, text_slices
+from rowmill.llm.words import ranges, text_slices, use_small_batches
 
 _PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -85,6 +85,7 @@ def pack_documents(
     needs. Every row is packed, also one that repeats or has a null id; ties in the order are
     broken by id and text. An empty table gives no piece.
     """
+    use_small_batches(documents.sparkSession)
     id_type = documents.select("doc_id").schema[0].dataType.simpleString()
     if order_by:
         order = [*order_by, "doc_id", F.xxhash64("text")]
@@ -98,7 +99,7 @@ def pack_documents(
         parts = (
             _Stream(rows["doc_id"], _closed(encode_texts(rows["text"], tokenizer, known), end_id))
             for batch in batches
-            for rows in (batch[part] for part in text_slices(batch["text"], 2 * SLICE_BYTES))
+            for rows in (batch[part] for part in text_slices(batch["text"]))
         )
         return _pack(parts, TaskContext.get().partitionId() << 32, options)
 

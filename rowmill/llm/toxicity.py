@@ -26,6 +26,7 @@ from rowmill.llm.words import (
     per_text,
     reduce_runs,
     text_slices,
+    use_small_batches,
     word_hashes,
 )
 
@@ -95,6 +96,7 @@ def fit_toxicity(
     Null and unknown ids in ``confirmed`` are ignored, and repeated ones count once. A repeated
     document counts again. Without any confirmed document the model scores every text ``prior``.
     """
+    use_small_batches(documents.sparkSession)
     texts = documents.select("doc_id", F.col("text").cast("string"))
     ids = bounded_sample(confirmed.select("doc_id").distinct(), max_examples, "doc_id")
     marks = F.broadcast(ids.withColumn("confirmed", F.lit(True)))

@@ -14,11 +14,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Text that a task works on at once. Its arrays take some twenty times as much memory.
 SLICE_BYTES = 2 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # What lies between runs of letters. Combining marks stay with the letter before them.
 _NOT_LETTERS = r"^\PL+|[^\pL\pM]\PL*"
@@ -115,7 +116,19 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts, none larger than ``size`` bytes plus one text."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // size)) + 1
-    return (slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(texts)]))
+    for bounds in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield slice(*bounds)
+        # Arrow would keep what the slice freed, even while the worker is idle.
+        pa.default_memory_pool().release_unused()
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand over a slice at a time, unless the session has chosen a size itself.
+
+    The JVM and the worker each hold several copies of a batch, all of them outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES)
 
 
 def per_text(
@@ -126,4 +139,5 @@ def per_text(
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts, size)])
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(in_slices, returns)(text.cast("string"))
