@@ -1,9 +1,15 @@
 """Comparing the sets of each candidate group exactly, in tiles of bounded size.
 
 A tile reports counts and one link per set, so the pairs of a group never become rows. Nearly every
-group is a single tile. In a larger one, sets are first folded with their twins: sets of the same
-size that differ only in shingles which no other set of the group has. Twins are equally similar to
-everything, so a million pages from one template, each with its own number, are compared as one.
+group is a single tile. A larger one is thinned first, in two ways that change no result.
+
+Twins are sets of the same size that differ only in shingles which no other set of the group has.
+They are equally similar to everything, so a million pages from one template, each with its own
+number, are compared as one.
+
+The centre of a group is the shingles that most of its sets have. Inner sets are so close to it
+that any two of them must be similar. Their links are counted and not searched for, so a million
+lightly edited copies of a text are compared only with the outer sets.
 """
 
 from __future__ import annotations
@@ -11,7 +17,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.llm.chosen_path import JoinOptions
@@ -36,21 +42,33 @@ def exact_links(
     members = _with_blocks(
         groups.select(F.explode(F.array("node", "root")).alias("set_id"), "root")
         .distinct()
-        .join(sets.select("set_id", "first_copy.key", "size", "checksum", "copies"), "set_id"),
+        .join(sets.select("set_id", "first_copy.key", "size", "checksum", "copies"), "set_id")
+        .withColumn("is_inner", F.lit(False)),
         block_size,
     )
     if members.where("blocks > 1").isEmpty():
         return _compare_tiles(members, texts, options)
 
-    twins = _with_twins(members, texts, options.width)
+    extremes = _private_and_central(members.where("blocks > 1"), texts, options.width)
+    twins = _with_twins(members, extremes.where("holders = 1"))
     firsts = twins.where("set_id = twin").withColumn("copies", F.col("twin_copies"))
-    found = materialise(_compare_tiles(_with_blocks(firsts, block_size), texts, options), "tiles")
+    firsts = _mark_inner(firsts, extremes.where("holders > 1"), texts, options)
+    firsts = _with_blocks(firsts, block_size)
+    found = _compare_tiles(firsts, texts, options).union(_links_of_inner(firsts))
+    found = materialise(found, "tiles")
     return found.union(_links_of_twins(twins, found, options.threshold))
 
 
 def _with_blocks(members: DataFrame, block_size: int) -> DataFrame:
-    blocks = F.ceil(F.greatest(F.count("*") / block_size, F.sum("size") / _BLOCK_SHINGLES))
-    counted = with_group_totals(members, ["root"], {"blocks": blocks}, "set_id")
+    """Add the group's ``n_sets`` and ``blocks``, of which the ``outer_blocks`` come first."""
+
+    def blocks_for(wanted: Column) -> Column:
+        shingles = F.sum(F.when(wanted, F.col("size")))
+        return F.ceil(F.greatest(F.count_if(wanted) / block_size, shingles / _BLOCK_SHINGLES))
+
+    outer, inner = blocks_for(~F.col("is_inner")), blocks_for(F.col("is_inner"))
+    totals = {"n_sets": F.count("*"), "outer_blocks": outer, "blocks": outer + inner}
+    counted = with_group_totals(members.drop(*totals), ["root"], totals, "set_id")
     return materialise(counted, "candidates")
 
 
@@ -58,27 +76,35 @@ def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
     return join_lookup(texts, members, ["key"]).dropDuplicates(["key"])
 
 
-def _with_twins(members: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """Add each set's least ``twin``, the documents of all its twins, and the size ``shared``."""
+def _shingles(width: int) -> Column:
+    def signed(some: pa.Array) -> pa.Array:
+        sets = [each.view(np.int64) for each in shingle_sets(some, width)]
+        return pa.array(sets, pa.list_(pa.int64()))
 
-    def shingles(some: pa.Array) -> pa.Array:
-        signed = [each.view(np.int64) for each in shingle_sets(some, width)]
-        return pa.array(signed, pa.list_(pa.int64()))
+    return per_text(signed, "array<long>", F.col("text"))
 
-    private = (
-        _with_texts(members.where("blocks > 1"), texts)
-        .withColumn("shingle", F.explode(per_text(shingles, "array<long>", F.col("text"))))
-        .groupBy("root", "shingle")
+
+def _private_and_central(members: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """The shingles whose ``holders`` in a group are just one ``set_id``, or most of its sets."""
+    counted = (
+        _with_texts(members.select("key", "set_id", "root", "n_sets"), texts)
+        .withColumn("shingle", F.explode(_shingles(width)))
+        .groupBy("root", "n_sets", "shingle")
         .agg(F.count("*").alias("holders"), F.min("set_id").alias("set_id"))
-        .where("holders = 1")
-        .groupBy("set_id")
-        .agg(F.count("*").alias("n_private"), F.bit_xor("shingle").alias("private"))
+    )
+    return materialise(counted.where("holders = 1 OR 2 * holders > n_sets"), "shingles")
+
+
+def _with_twins(members: DataFrame, private: DataFrame) -> DataFrame:
+    """Add each set's least ``twin``, the documents of all its twins, and the size ``shared``."""
+    own = private.groupBy("set_id").agg(
+        F.count("*").alias("n_private"), F.bit_xor("shingle").alias("private")
     )
     common = {
         "shared": F.col("size") - F.col("n_private"),
         "checksum": F.col("checksum").bitwiseXOR(F.col("private")),
     }
-    cores = members.drop("blocks").join(private, "set_id", "left").fillna(0).withColumns(common)
+    cores = members.join(own, "set_id", "left").fillna(0).withColumns(common)
     totals = {"twin": F.min("set_id"), "twin_copies": F.sum("copies")}
     alike = ["root", "size", "shared", "checksum"]
     return materialise(with_group_totals(cores, alike, totals, "set_id"), "twins")
@@ -98,14 +124,52 @@ def _links_of_twins(twins: DataFrame, found: DataFrame, threshold: float) -> Dat
     )
 
 
+def _mark_inner(
+    members: DataFrame, central: DataFrame, texts: DataFrame, options: JoinOptions
+) -> DataFrame:
+    """Set ``is_inner`` where a set would be similar to one that strays as far in other shingles.
+
+    Two sets share at least the centre less what either lacks, and their union is at most the
+    centre plus what either adds. That ratio lies between the two sets' own worst cases. A centre
+    has under twice the shingles of its group's average set, however large the group is.
+    """
+    centres = central.groupBy("root").agg(F.collect_list("shingle").alias("centre"))
+    large = _with_texts(members.where("blocks > 1").select("key", "set_id", "root"), texts)
+    beside = join_lookup(large, materialise(centres, "centres"), ["root"], spread_by="set_id")
+    measured = beside.select(
+        "set_id",
+        F.size("centre").alias("n_central"),
+        F.size(F.array_intersect(_shingles(options.width), "centre")).alias("n_held"),
+    )
+    lacks, adds = F.col("n_central") - F.col("n_held"), F.col("size") - F.col("n_held")
+    at_worst = (F.col("n_central") - 2 * lacks) / (F.col("n_central") + 2 * adds)
+    is_inner = F.coalesce(at_worst >= options.threshold, F.lit(False))
+    marked = members.join(measured, "set_id", "left").withColumn("is_inner", is_inner)
+    return materialise(marked, "inner-sets")
+
+
+def _links_of_inner(members: DataFrame) -> DataFrame:
+    """Give each inner set all the others of its group as partners, and link it to the least."""
+    totals = {"least": F.min("set_id"), "inner_copies": F.sum("copies")}
+    inner = with_group_totals(members.where("is_inner"), ["root"], totals, "set_id")
+    partners = F.col("inner_copies") - F.col("copies")
+    return inner.where(partners > 0).select("set_id", "least", partners)
+
+
 def _compare_tiles(members: DataFrame, texts: DataFrame, options: JoinOptions) -> DataFrame:
+    """Compare each outer block with every block of its group."""
+
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, options)
 
+    is_inner, outer, blocks = F.col("is_inner"), F.col("outer_blocks"), F.col("blocks")
+    draw = F.xxhash64("set_id")
+    block = F.when(is_inner, outer + F.pmod(draw, blocks - outer)).otherwise(F.pmod(draw, outer))
+    meets = F.when(is_inner, outer).otherwise(blocks)
+    placed = members.where(outer > 0).withColumns({"block": block, "meets": meets})
     return (
-        _with_texts(members.select("key", "set_id", "root", "copies", "blocks"), texts)
-        .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        _with_texts(placed.select("key", "set_id", "root", "copies", "block", "meets"), texts)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
         .withColumns({"row": F.least("block", "other"), "column": F.greatest("block", "other")})
         .select("root", "row", "column", "block", "set_id", "copies", "text")
         .groupBy("root", "row", "column")

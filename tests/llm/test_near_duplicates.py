@@ -62,6 +62,22 @@ def test_pages_of_one_template_are_compared_as_one(spark):
     assert_rows(found.groupBy("class_id", "n_links").count(), (0, 19_999, 20_000))
 
 
+def test_lightly_edited_copies_are_not_compared_with_each_other(spark):
+    text = prose(0, 400)
+    copies = (edited(text, seed) for seed in range(10_000))
+    # Most of them are no twins, so blocks this small would make over a million tiles.
+    found = near_duplicate_classes(corpus(spark, enumerate(copies)), block_size=4)
+    assert_rows(found.groupBy("class_id", "n_links").count(), (0, 9_999, 10_000))
+
+
+def test_links_are_exact_at_every_distance_from_the_centre_of_a_group(spark):
+    # Each text lacks or adds some words at either end. Many pairs are right at the threshold.
+    ends = [(first, 94 + last) for first in range(-12, 13) for last in range(-12, 13, 3)]
+    rows = list(enumerate(numbered_words("a", *each) for each in ends + ends[::7]))
+    found = near_duplicate_classes(corpus(spark, rows), block_size=30)
+    assert_rows(found.drop("copy_of"), *brute_force(rows))
+
+
 def test_pairs_right_at_the_threshold_are_found_and_those_just_below_are_not(spark):
     # Pairs of texts with 45 shingles each, of which they share 40 or 39.
     shifts = [5] * 400 + [6] * 100
