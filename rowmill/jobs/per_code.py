@@ -2,39 +2,45 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from collections import defaultdict
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.operators.flatten import TOLERANT, flatten_framed
 from rowmill.operators.framing import STANDARD, framed_lines
-from rowmill.plans.inference import take_census_by
+from rowmill.plans.inference import Census, take_census_by
 from rowmill.plans.reuse import report_frame
 from rowmill.session import scratch_folder, side_by_side
-from rowmill.sources.dated_table import DatedTable, row_counts_of, table_name_for
+from rowmill.sources.dated_table import REWRITE_FOLDER, DatedTable, row_counts_of, table_name_for
 
 
 def load_per_code(lines: DataFrame, output_dir: str, log_name: str) -> DataFrame:
     """Load a mixed log into one flat dated table per business code, each with its own schema.
 
     Codes are compared in upper case and without surrounding spaces. Lines without a code get a
-    table too. Returns the columns and rows that are stored per code and date.
+    table too. Codes with the same layout share one plan and one job, so a producer that invents
+    codes adds folders but no jobs. Returns the columns and rows that are stored per code and date.
     """
     spark = lines.sparkSession
     shelved = _shelve_by_code(lines)
-    censuses = take_census_by(shelved, "code")
+    found = take_census_by(shelved, "code")
+    censuses = {code: census for code, census in found.items() if census.records}
     tables = {
         code: DatedTable(spark, output_dir, table_name_for(f"{log_name}_{code.lower()}"))
-        for code, census in censuses.items()
-        if census.records
+        for code in censuses
     }
 
-    def load(code: str) -> tuple[str, str, int]:
-        own = shelved.where(F.col("shelf") == F.sha1(F.lit(code)))
-        rows = flatten_framed(own, "*", TOLERANT, keep=["dt"], census=censuses[code])
-        tables[code].replace_dates(rows)
-        return code, tables[code].name, len(rows.columns) - 1
+    def load(codes: list[str]) -> list[tuple[str, str, int]]:
+        by_shelf = {hashlib.sha1(code.encode()).hexdigest(): tables[code] for code in codes}
+        own = shelved.where(F.col("shelf").isin(*by_shelf))
+        width = _load_together(own, censuses[codes[0]], by_shelf, output_dir)
+        return [(code, tables[code].name, width) for code in codes]
 
-    loaded = side_by_side(spark, load, tables)
+    loaded = [each for some in side_by_side(spark, load, _by_layout(censuses)) for each in some]
     return (
         report_frame(spark, loaded, "biz_code string, table_name string, column_count bigint")
         .join(row_counts_of(spark, list(tables.values())), "table_name")
@@ -42,6 +48,38 @@ def load_per_code(lines: DataFrame, output_dir: str, log_name: str) -> DataFrame
     )
 
 
+def _by_layout(censuses: Mapping[str, Census]) -> list[list[str]]:
+    """The codes, in groups that one plan can load. One with too many paths to tell stays alone."""
+    groups = defaultdict(list)
+    for code, census in censuses.items():
+        plan = (repr(census.layout), census.has_deep_records) if census.is_complete else code
+        groups[plan].append(code)
+    return list(groups.values())
+
+
+def _load_together(
+    shelved: DataFrame, census: Census, by_shelf: Mapping[str, DatedTable], output_dir: str
+) -> int:
+    """Load the table of each shelf in one job, and return the number of their columns.
+
+    The job writes a folder per shelf and date beside the tables, which then take those over.
+    """
+    if len(by_shelf) == 1:
+        return _load(shelved, census, *by_shelf.values())
+    drafts = DatedTable(shelved.sparkSession, f"{output_dir}/{REWRITE_FOLDER}", uuid.uuid4().hex)
+    width = _load(shelved.withColumn("dt", F.concat_ws("-", "shelf", "dt")), census, drafts)
+    for name in drafts.dates():
+        shelf, _, date = name.partition("-")
+        by_shelf[shelf].adopt(date, drafts.folder(name))
+    return width
+
+
+def _load(shelved: DataFrame, census: Census, table: DatedTable) -> int:
+    rows = flatten_framed(shelved, "*", TOLERANT, keep=["dt"], census=census)
+    table.replace_dates(rows)
+    return len(rows.columns) - 1
+
+
 def _shelve_by_code(lines: DataFrame) -> DataFrame:
     """The framed lines, written out with a folder per code so that each load reads only its own."""
     spark, code = lines.sparkSession, F.upper(F.trim("bizCode"))

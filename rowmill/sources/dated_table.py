@@ -117,6 +117,16 @@ class DatedTable:
         self.files.move(self.folder(date), _displaced(draft))
         self._finish_swap(draft)
 
+    def adopt(self, date: str, folder: str) -> None:
+        """Make a folder of ORC files on the same file system the content of one date."""
+        self._before_change()
+        if self.files.exists(self.folder(date)):
+            draft = self.draft_folder(date)
+            self.files.move(folder, draft)
+            self.swap_in(date, draft)
+        else:
+            self.files.move(folder, self.folder(date))
+
     def schema_of(self, date: str) -> T.StructType | None:
         """The columns stored for a date, united and widened; None if it has no file."""
         schemas = [batch.schema for batch in self._batches([date])]

@@ -33,6 +33,29 @@ def test_each_code_gets_its_own_columns_and_types(spark, tree):
     assert_filled(tables["../OTHER"].read(), {"dt": DAY_1, "n": "text", "xs_k": True})
 
 
+def test_codes_with_one_layout_are_written_by_one_job(spark, tree):
+    lines = raw_lines(spark, *(line({"shelf": n}, code=f"B{n}") for n in range(12)))
+    report = load_per_code(lines, tree.output, "calls")
+    assert_rows(report, *((f"B{n}", f"calls_b{n}", DAY_1, 3, 1) for n in range(12)))
+    tables = [DatedTable(spark, tree.output, f"calls_b{n}") for n in range(12)]
+    for n, table in enumerate(tables):
+        assert_filled(table.read(), {"dt": DAY_1, "shelf": n})
+    # A file is named part-<task>-<id of its job>.
+    files = [path.name for table in tables for path in data_files(table.folder(DAY_1))]
+    assert len({name.split("-", 2)[2] for name in files}) == 1
+
+
+def test_a_shared_job_replaces_only_the_dates_that_each_code_brings(spark, tree):
+    old, new = ([line({"n": n}, code=code) for code in ("A", "B")] for n in (1, 2))
+    both_days = raw_lines(spark, *old).union(raw_lines(spark, *old, folder=DAY_2))
+    load_per_code(both_days, tree.output, "calls")
+    corrected = raw_lines(spark, new[0]).union(raw_lines(spark, new[1], folder=DAY_2))
+    load_per_code(corrected, tree.output, "calls")
+    a, b = (DatedTable(spark, tree.output, name).read() for name in ("calls_a", "calls_b"))
+    assert_filled(a, {"dt": DAY_1, "n": 2}, {"dt": DAY_2, "n": 1})
+    assert_filled(b, {"dt": DAY_1, "n": 1}, {"dt": DAY_2, "n": 2})
+
+
 def test_child_tables_join_back_to_the_values_of_each_record(spark, tree):
     items = [{"sku": 1, "lots": [{"qty": 2}, {"qty": 3}]}, {"sku": 4, "lots": []}]
     lines = lines_of(spark, {"no": "A", "items": items}, {"no": "B", "items": []})
