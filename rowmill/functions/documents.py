@@ -23,7 +23,8 @@ MAY_HAVE_FRACTION = r"(payload RLIKE r'[:,\[]\s*+(?:-0|-?\d++[.eE])')"
 # Spark infers, plans and compiles types recursively, which gets slow and then overflows a stack.
 # A record that nests deeper than this is therefore given to it as a shallow stand-in.
 TYPED_NESTING = 40
-# A VARIANT is built recursively too. This many levels fit the stack of a task.
+# A VARIANT is built recursively too. This many levels can be parsed on the default stack of a task.
+# Reading such a value as text, or a key with odd characters beside it, needs a larger one: -Xss8m.
 _VARIANT_NESTING = 2000
 _UNLIMITED = 2**31 - 1
 
@@ -60,12 +61,15 @@ class Json:
         if isinstance(data_type, T.StringType):
             return restored(value)
         if isinstance(data_type, T.IntegralType):
-            return f"IF({json_type} = 'BIGINT' OR {is_number}, {value}, NULL)"
-        if isinstance(data_type, T.NumericType):
-            return f"IF({json_type} NOT IN ('STRING', 'BOOLEAN') OR {is_number}, {value}, NULL)"
-        if isinstance(data_type, T.BooleanType):
-            return f"IF({json_type} = 'BOOLEAN', {value}, NULL)"
-        return value
+            agrees = f"{json_type} = 'BIGINT' OR {is_number}"
+        elif isinstance(data_type, T.NumericType):
+            agrees = f"{json_type} NOT IN ('STRING', 'BOOLEAN') OR {is_number}"
+        elif isinstance(data_type, T.BooleanType):
+            agrees = f"{json_type} = 'BOOLEAN'"
+        else:
+            return value
+        # The cast comes first, because it refuses an object or array without walking through it.
+        return f"IF({value} IS NOT NULL AND ({agrees}), {value}, NULL)"
 
     @property
     def value(self) -> str:

@@ -47,8 +47,14 @@ def read_payload(layout: Layout) -> Typed:
     Keys outside the layout are skipped, however deep. A value of another type reads as NULL or,
     where the layout has a string, as its JSON text: numbers as written, and keys sorted.
     """
-    checks = {SEAL: Layout(scalar=T.BooleanType()), CORRUPT: Layout(scalar=T.StringType())}
-    careful = read_object(Json("loose"), Layout(members={**layout.members, **checks}))
+    # The marked fields are not looked up in the VARIANT. That would copy every value of the root
+    # recursively, and a deep one that nobody reads would overflow the task's stack.
+    checks = [
+        (SEAL, Typed("boolean(NULL)", T.BooleanType())),
+        (CORRUPT, Typed("string(NULL)", T.StringType())),
+    ]
+    loose, root = Json("loose"), Layout(members=layout.members)
+    careful = _struct(loose, root, [*_branching_fields(loose, root), *checks], loose.is_object)
     # ``from_json`` ignores text after the object. A key put before the last brace is only reached
     # if that brace is the one that closes the object.
     unclosed = (

@@ -62,6 +62,13 @@ def test_an_unread_key_may_have_any_depth_and_a_record_is_never_called_malformed
         parse_fields(framed, "other string").collect()
 
 
+def test_deep_values_are_not_walked_beside_or_in_place_of_a_number(spark):
+    deep = '{"a":' * 1900 + "1" + "}" * 1900
+    payloads = [f'{{"n":1,"ts":"wrong","other":{deep}}}', f'{{"n":1,"ts":{deep}}}'] * 100
+    found = parse_fields(framed_lines(lines_of(spark, *payloads)), "n bigint, ts bigint")
+    assert_rows(found.groupBy("n", "ts").count(), (1, None, 200))
+
+
 def test_numbers_keep_their_digits_in_cells_and_their_spelling_as_scalars(spark):
     framed = framed_lines(lines_of(spark, '{"r":1e10000}', '{"r":-0}', f'{{"r":{"7" * 4400}}}'))
     assert_rows(flat_cells(framed).select("cell_value"), ["1" + "0" * 10_000], ["0"], ["7" * 4400])
