@@ -22,7 +22,7 @@ from rowmill.llm.near_duplicates import near_duplicate_classes
 from rowmill.llm.packing import pack_documents
 from rowmill.llm.pii import ENTITY_KINDS, TERM, sanitise
 from rowmill.llm.quality import score_quality
-from rowmill.llm.toxicity import fit_toxicity, toxicity_of
+from rowmill.llm.toxicity import fit_toxicity, toxic_share, toxicity_of
 from rowmill.sources.tables import read_table
 
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 1
@@ -102,7 +102,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     ever taken as known to be clean.
     """
     documents, labels = read_documents(spark, data_dir), _training_labels(spark, data_dir)
-    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    prior = toxic_share(documents, labels)
     model = fit_toxicity(documents, labels.where(F.col("toxic") == 1), prior)
     scored = documents.select("doc_id", toxicity_of(F.col("text"), model).alias("score"))
     return _predictions(scored, threshold=0.7)

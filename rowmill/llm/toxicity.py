@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.llm.corpus import bounded_sample
+from rowmill.llm.joins import join_lookup
 from rowmill.llm.words import (
     Words,
     bytes_of,
@@ -29,6 +30,7 @@ from rowmill.llm.words import (
     use_small_batches,
     word_hashes,
 )
+from rowmill.plans.reuse import materialise
 
 _BUCKET_BITS = 22
 # Besides whole words, their first four to eight bytes are features: inflections share evidence.
@@ -80,42 +82,55 @@ class ToxicityModel:
     bias: float
 
 
+def toxic_share(documents: DataFrame, labels: DataFrame) -> float:
+    """The share of toxic texts by the ``doc_id`` and ``toxic`` (0 or 1) of ``labels``; 0 if none.
+
+    Copies of a text count once, with the mean of their labels, as ``fit_toxicity`` needs it.
+    """
+    labelled = _digested(documents).join(labels.select("doc_id", "toxic"), "doc_id")
+    by_text = labelled.groupBy("digest").agg(F.avg("toxic").alias("toxic"))
+    return by_text.agg(F.avg("toxic")).first()[0] or 0.0
+
+
 def fit_toxicity(
-    documents: DataFrame,
-    confirmed: DataFrame,
-    prior: float,
-    max_examples: int = 20_000,
-    max_cues: int = 4096,
+    documents: DataFrame, confirmed: DataFrame, prior: float, max_examples: int = 20_000
 ) -> ToxicityModel:
     """Learn from the ``doc_id`` values in ``confirmed``, with all ``documents`` as unlabelled text.
 
-    ``prior`` is the share of toxic documents. A pass over the whole corpus finds the cues: the
-    ``max_cues`` words and stems whose documents are most clearly confirmed more often than others.
-    The weights are fitted on at most ``max_examples`` confirmed and as many unlabelled rows.
+    ``prior`` is the share of distinct texts that are toxic. A pass over the whole corpus finds the
+    cues: all words and stems whose texts are clearly confirmed more often than others. The weights
+    are fitted on at most ``max_examples`` confirmed and as many unlabelled texts.
 
-    Null and unknown ids in ``confirmed`` are ignored, and repeated ones count once. A repeated
-    document counts again. Without any confirmed document the model scores every text ``prior``.
+    Exact copies count as one text, which is confirmed if any of them is. Otherwise every harmless
+    word of a much copied toxic text would be a cue. Null and unknown ids in ``confirmed`` are
+    ignored, and repeated ones count once. Without any confirmed document the model scores every
+    text ``prior``.
     """
     use_small_batches(documents.sparkSession)
-    texts = documents.select("doc_id", F.col("text").cast("string"))
-    ids = bounded_sample(confirmed.select("doc_id").distinct(), max_examples, "doc_id")
-    marks = F.broadcast(ids.withColumn("confirmed", F.lit(True)))
-    marked = texts.join(marks, "doc_id", "left").fillna(False, "confirmed")
-    n_all, n_confirmed = marked.agg(F.count("*"), F.count_if("confirmed")).first()
+    texts = _digested(documents)
+    marks = confirmed.select("doc_id").distinct().withColumn("mark", F.lit(True))
+    groups = materialise(
+        texts.join(marks, "doc_id", "left")
+        .groupBy("digest")
+        .agg((F.count("*") > 1).alias("copied"), (F.count("mark") > 0).alias("confirmed")),
+        "copies",
+    )
+    n_all, n_confirmed = groups.agg(F.count("*"), F.count_if("confirmed")).first()
     prior = float(np.clip(prior, 1e-6, 1 - 1e-6))
     if not n_confirmed:
         none = Cues(np.zeros(0, int), np.zeros(0, int))
         return ToxicityModel(none, np.zeros(none.width), _logit(prior))
 
-    cues = _find_cues(marked, n_confirmed / n_all, prior, max_cues)
+    cues = _find_cues(_one_of_each(texts, groups), n_confirmed / n_all, prior)
 
-    def examples(rows: DataFrame, total: int) -> pa.Array:
+    def examples(among: DataFrame, total: int) -> pa.Array:
+        chosen = bounded_sample(among.select("digest"), max_examples, "digest", total)
         inputs = per_text(cues.inputs, "array<int>", F.col("text")).alias("inputs")
-        described = rows.select(F.xxhash64("doc_id", "text").alias("row"), inputs)
-        sample = bounded_sample(described, max_examples, "row", total)
-        return sample.toArrow()["inputs"].combine_chunks()
+        described = texts.join(F.broadcast(chosen), "digest").select("digest", inputs)
+        sample = described.dropDuplicates(["digest"]).toArrow().sort_by("digest")
+        return sample["inputs"].combine_chunks()
 
-    positive, unlabelled = examples(marked.where("confirmed"), n_confirmed), examples(texts, n_all)
+    positive, unlabelled = examples(groups.where("confirmed"), n_confirmed), examples(groups, n_all)
     return ToxicityModel(cues, *minimise_risk(positive, unlabelled, cues.width, prior))
 
 
@@ -165,7 +180,20 @@ def minimise_risk(
     return parameters[:-1], float(parameters[-1])
 
 
-def _find_cues(marked: DataFrame, base_rate: float, prior: float, max_cues: int) -> Cues:
+def _digested(documents: DataFrame) -> DataFrame:
+    texts = documents.select("doc_id", F.col("text").cast("string"))
+    return texts.withColumn("digest", F.xxhash64("text"))
+
+
+def _one_of_each(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each distinct ``text`` and whether it is ``confirmed``. Only copied texts are regrouped."""
+    notable = groups.where("copied OR confirmed")
+    rows = join_lookup(texts, notable, ["digest"], "left", spread_by="doc_id")
+    rows = rows.fillna(False, ["copied", "confirmed"])
+    return rows.where("NOT copied").unionByName(rows.where("copied").dropDuplicates(["digest"]))
+
+
+def _find_cues(marked: DataFrame, base_rate: float, prior: float) -> Cues:
     """A feature's documents are toxic in proportion to the rate at which they are confirmed."""
     counts = (
         marked.select("text", "confirmed")
@@ -178,10 +206,9 @@ def _find_cues(marked: DataFrame, base_rate: float, prior: float, max_cues: int)
         (n - k) * F.log(F.try_divide(1 - k / n, F.lit(1 - base_rate))), F.lit(0.0)
     )
     precision = k / n * prior / base_rate
+    # There is at most one row per bucket, however large the corpus is.
     found = (
         counts.where((precision >= _LEAST_PRECISION) & (evidence >= _LEAST_EVIDENCE))
-        .orderBy(evidence.desc(), "bucket")
-        .limit(max_cues)
         .toArrow()
         .sort_by("bucket")
     )

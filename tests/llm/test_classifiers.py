@@ -1,13 +1,17 @@
 """Held-out accuracy and odd rows. All texts, the insults too, are made up for the tests."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rowmill.errors import LimitExceeded
+from rowmill.llm import joins
 from rowmill.llm.language import fit_languages, identify_languages, keep_identified
 from rowmill.llm.quality import Gaussian, score_quality
+from rowmill.llm.queries import toxicity_scores
 from rowmill.llm.toxicity import fit_toxicity, minimise_risk, toxicity_of
 from tests.llm.support import SYLLABLES, corpus, passes_extras_through, prose
 from tests.support.compare import dicts, tuples
@@ -113,6 +117,44 @@ def test_unconfirmed_toxic_documents_are_found_and_clean_ones_left_alone(spark):
     assert scores[2002] >= 0.7 and scores[None] >= 0.7
 
 
+RARE_WORDS = ["".join(letters) for letters in product("bcdfghjmp", repeat=4)]
+
+
+def test_thousands_of_stronger_cues_do_not_crowd_out_a_weaker_one(spark):
+    rows = [(i, prose(i, 40) + " blorg" * (i < 20)) for i in range(400)]
+    rows += [(400 + i, " ".join([prose(i, 5), *RARE_WORDS])) for i in range(20)]
+    table = corpus(spark, rows)
+    confirmed = corpus(spark, [[i] for i in [*range(15), *range(400, 420)]], "doc_id bigint")
+    model = fit_toxicity(table, confirmed, prior=40 / 420)
+
+    scores = dict(toxicity(table, model))
+    assert [i for i in range(400) if scores[i] >= 0.7] == list(range(20))
+    assert len(model.cues.buckets) > len(RARE_WORDS)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_hundreds_of_copies_of_a_long_toxic_text_change_no_score(
+    spark, tmp_path, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    texts = [f"{prose(i, 40)} {RARE_WORDS[i]}" + " blorg" * (i % 7 == 0) for i in range(700)]
+    rows = [(i, text, int(i % 7 == 0)) for i, text in enumerate(texts)]
+    long_text = " ".join([*RARE_WORDS, "blorg"])
+
+    def scores(name, ids):
+        copies = [(i, long_text, 1) for i in ids]
+        table = corpus(spark, rows + copies, "doc_id bigint, text string, toxic int")
+        table.drop("toxic").write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        table.select("doc_id", "toxic").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        found = dicts(toxicity_scores(spark, f"{tmp_path}/{name}"))
+        return {row["doc_id"]: row["score"] for row in found}
+
+    once = scores("once", [1000])
+    copied = scores("copied", [*range(1000, 1300), *[1000, None] * 9])
+    assert [i for i in range(700) if copied[i] >= 0.7] == list(range(0, 700, 7))
+    assert {i: copied[i] for i in once} == pytest.approx(once)
+
+
 @pytest.mark.parametrize("confirmed", [[], [[1], [2]]])
 def test_without_cues_no_text_is_called_toxic(spark, confirmed):
     table = corpus(spark, [(1, "some text"), (2, None)])
