@@ -70,16 +70,21 @@ KINDS = (*(kind.name for kind in ENTITY_KINDS), TERM)
 class DisclosurePolicy:
     """When a term gives too much away.
 
-    A term co-occurs with an entity if it lies within ``window`` code points of it. From a
-    disclosure of ``generalise_at`` it is replaced by its class, and from ``remove_at`` it is
-    removed. That happens in the documents where the two co-occur. A link seen in ``min_settings``
-    different surroundings is no accident of one text and its copies: that term goes everywhere.
+    A term co-occurs with an entity in every document that holds both, however far apart. The two
+    are linked if they ever lie within ``window`` code points, or else if they share ``min_texts``
+    distinct texts, so that one text does not lose every rare word to an address in it.
+
+    From a disclosure of ``generalise_at`` a linked term is replaced by its class, and from
+    ``remove_at`` it is removed. That happens in the documents where the two co-occur. A link seen
+    in ``min_settings`` different surroundings is no accident of one text and its copies: that term
+    goes everywhere.
     """
 
     window: int = 60
     generalise_at: float = 0.9
     remove_at: float = 0.999
     min_settings: int = 3
+    min_texts: int = 3
 
 
 def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
@@ -176,6 +181,31 @@ def _find_entities(texts: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _held_terms(texts: DataFrame) -> DataFrame:
+    """A row for each row's ``key`` and each distinct ``term`` of its whole text."""
+    lowered = texts.select("key", F.lower("text").alias("text"))
+    held = lowered.select("key", F.explode(F.array_distinct(_terms("text"))).alias("term"))
+    return held.withColumn("term", F.xxhash64("term"))
+
+
+def _meetings(texts: DataFrame, mentions: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Each mention with each ``term`` of its document, its ``n_term`` and whether it is ``near``.
+
+    Far terms are listed only where they can matter: for the mentions that are marked ``recurs``.
+    """
+    near = mentions.withColumn("term", F.explode("terms")).drop("terms")
+    near = salted_join(near, frequencies, ["term"], spread_by="key")
+    recurring = mentions.where("recurs")
+    holders = join_lookup(texts, recurring.select("key").distinct(), ["key"]).distinct()
+    far = (
+        salted_join(_held_terms(holders), frequencies, ["term"], spread_by="key")
+        .join(recurring, "key")
+        .where(~F.array_contains("terms", F.col("term")))
+        .drop("terms")
+    )
+    return near.withColumn("near", F.lit(True)).unionByName(far.withColumn("near", F.lit(False)))
+
+
 def _disclosing_terms(texts: DataFrame, entities: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """For each ``key`` that has any, a map from its disclosing terms to their disclosure."""
     # Copies of a text, even edited ones, mostly agree in the outermost words of a window.
@@ -184,29 +214,42 @@ def _disclosing_terms(texts: DataFrame, entities: DataFrame, policy: DisclosureP
         F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"),
         F.min(setting).alias("setting"),
     )
-    mentions = with_group_totals(mentions, ["entity"], {"n_entity": F.sum("rows")}, "key")
-    near = materialise(mentions.withColumn("term", F.explode("terms")).drop("terms"), "contexts")
-    pairs = near.groupBy("entity", "n_entity", "term").agg(
-        F.sum("rows").alias("n_both"), F.count_distinct("setting").alias("settings")
+    recurs = (F.min("key.text_hash") < F.max("key.text_hash")) | F.lit(policy.min_texts <= 1)
+    totals = {"n_entity": F.sum("rows"), "recurs": recurs}
+    mentions = materialise(with_group_totals(mentions, ["entity"], totals, "key"), "mentions")
+    held = _held_terms(texts)
+    frequencies = materialise(held.groupBy("term").agg(F.count("*").alias("n_term")), "frequencies")
+    information = F.log(texts.count() / F.col("n_entity"))
+
+    def disclosure(n_both: str) -> Column:
+        return F.try_divide(information + F.log(F.col(n_both) / F.col("n_term")), information)
+
+    # A term is too common if it would fall short even by being in all of the entity's documents.
+    possible = disclosure("n_entity") >= policy.generalise_at
+    together = materialise(_meetings(texts, mentions, frequencies).where(possible), "contexts")
+    near = F.col("near")
+    pairs = together.groupBy("entity", "n_entity", "term", "n_term").agg(
+        F.sum("rows").alias("n_both"),
+        F.sum(F.when(near, F.col("rows")).otherwise(0)).alias("n_near"),
+        F.count_distinct("key.text_hash").alias("texts"),
+        F.count_distinct("setting").alias("settings"),
+        F.count_distinct(F.when(near, F.col("setting"))).alias("near_settings"),
     )
-    lowered = texts.select("key", F.lower("text").alias("text"))
-    held = lowered.select("key", F.explode(F.array_distinct(_terms("text"))).alias("term"))
-    held = held.withColumn("term", F.xxhash64("term"))
-    frequencies = held.groupBy("term").agg(F.count("*").alias("n_term"))
 
-    information = F.log(texts.count() / F.col("n_entity"))
-    mutual_information = information + F.log(F.col("n_both") / F.col("n_term"))
-    independent = F.col("settings") >= F.greatest(F.lit(policy.min_settings), F.col("n_both") / 2)
+    def varied(settings: str, documents: str) -> Column:
+        return F.col(settings) >= F.greatest(F.lit(policy.min_settings), F.col(documents) / 2)
+
+    independent = varied("settings", "n_both") | varied("near_settings", "n_near")
     links = materialise(
-        salted_join(pairs, frequencies, ["term"], spread_by="entity")
-        .withColumn("disclosure", F.try_divide(mutual_information, information))
+        pairs.where((F.col("n_near") > 0) | (F.col("texts") >= policy.min_texts))
+        .withColumn("disclosure", disclosure("n_both"))
         .where(F.col("disclosure") >= policy.generalise_at)
         .select("entity", "term", "disclosure", independent.alias("established")),
         "disclosures",
     )
 
     strongest = F.max("disclosure").alias("disclosure")
-    beside = join_lookup(near, links, ["entity", "term"], spread_by="key")
+    beside = join_lookup(together, links, ["entity", "term"], spread_by="key")
     established = links.where("established").groupBy("term").agg(strongest)
     anywhere = join_lookup(held, established, ["term"], spread_by="key")
     return (

@@ -93,3 +93,22 @@ def test_terms_go_by_how_much_they_disclose(spark, monkeypatch, broadcast_bytes)
     table = corpus(spark, enumerate([*expected, *[common] * 2000]))
     found = sorted(dicts(sanitise(table)), key=lambda row: row["doc_id"])
     assert [row["text"] for row in found] == [*expected.values(), *[common] * 2000]
+
+
+def test_terms_far_from_an_entity_count_and_need_several_texts_if_never_near(spark):
+    body = "the day is today " * 10
+    letters = [
+        # Three of this name's ten letters have it beside the address.
+        *((i, "{} at {} " + body, "Zelmira", "z@example.org", "") for i in range(3)),
+        *((i, "dear {} " + body + "{}", "Zelmira", "z@example.org", "") for i in range(7)),
+        # This one is always in the greeting, and its address in the same signature.
+        *((i, "dear {} " + body + "{}", "Quorvin", "q@example.org", "") for i in range(3)),
+        # Two texts are too few, however often they are copied.
+        *((i % 2, "dear {} " + body + "{}", "Ostrel", "o@example.org", "Ostrel") for i in range(6)),
+    ]
+    texts = ["the " * i + form.format(name, address) for i, form, name, address, _ in letters]
+    expected = ["the " * i + form.format(left, "[EMAIL]") for i, form, _, _, left in letters]
+    common = ["dear z q o, the day is today at example org"] * 2000
+    rows = list(enumerate(texts + common))
+    found = sorted(dicts(sanitise(corpus(spark, rows))), key=lambda row: row["doc_id"])
+    assert [row["text"] for row in found] == expected + common
