@@ -17,10 +17,21 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmill.llm.tokens import Tokens, WordMemory, as_binaries, encode_texts, load_tokenizer
+from rowmill.llm.tokens import (
+    Tokens,
+    WordMemory,
+    as_binaries,
+    bounded_runs,
+    encode_texts,
+    load_tokenizer,
+)
 from rowmill.llm.words import ranges, text_slices, use_small_batches
 
 _PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+# What a piece takes beside its ids.
+_PIECE_BYTES = 52
+# Pieces are returned in batches of this size, since the JVM holds each outside its heap.
+_BATCH_BYTES = 2**19
 
 
 @dataclass(frozen=True)
@@ -60,7 +71,8 @@ class _Stream:
     def after(self, place: int) -> _Stream:
         ids, offsets, ends = self.tokens.ids, self.tokens.offsets, self.tokens.sentence_ends
         first = np.searchsorted(offsets, place, "right") - 1
-        rest = Tokens(ids[place:], offsets[first:] - place, ends[ends > place] - place)
+        # A view of the ids would keep all those that are packed already.
+        rest = Tokens(ids[place:].copy(), offsets[first:] - place, ends[ends > place] - place)
         return _Stream(self.doc_ids[first:], rest)
 
 
@@ -95,7 +107,7 @@ def pack_documents(
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, kept = shared.value
-        known = kept.setdefault("words", WordMemory())
+        known = kept["words"] = kept.get("words") or WordMemory()
         parts = (
             _Stream(rows["doc_id"], _closed(encode_texts(rows["text"], tokenizer, known), end_id))
             for batch in batches
@@ -148,45 +160,45 @@ def _pack(
     for part in parts:
         waiting.append(part)
         if sum(len(each.tokens.ids) for each in waiting) > options.horizon * options.length:
-            stream = _Stream.joined(waiting)
+            waiting = [_Stream.joined(waiting)]
             # The last sequence stays open for the documents that follow.
-            cuts = _plan(stream.tokens, options)[:-1]
-            yield _pieces(stream, cuts, sequence_id)
-            waiting, sequence_id = [stream.after(cuts[-1])], sequence_id + len(cuts) - 1
+            cuts = _plan(waiting[0].tokens, options)[:-1]
+            yield from _pieces(waiting[0], cuts, sequence_id)
+            waiting, sequence_id = [waiting[0].after(cuts[-1])], sequence_id + len(cuts) - 1
     if waiting:
-        stream = _Stream.joined(waiting)
-        yield _pieces(stream, _plan(stream.tokens, options), sequence_id)
+        waiting = [_Stream.joined(waiting)]
+        yield from _pieces(waiting[0], _plan(waiting[0].tokens, options), sequence_id)
 
 
 def _plan(tokens: Tokens, options: PackingOptions) -> np.ndarray:
-    penalties = np.full(len(tokens.ids) + 1, -1, np.int32)
-    penalties[tokens.sentence_ends] = options.sentence_penalty
-    penalties[tokens.offsets.clip(0)] = 0
+    document_ends, stride = tokens.offsets.clip(0), min(options.stride, options.length)
+    boundaries = np.union1d(tokens.sentence_ends, document_ends)
+    counts = np.append((np.diff(boundaries) - 1) // stride, 0) + 1
+    places = np.repeat(boundaries, counts) + ranges(np.zeros_like(counts), counts) * stride
 
-    boundaries, stride = np.flatnonzero(penalties >= 0), min(options.stride, options.length)
-    inner = (np.diff(boundaries) - 1) // stride
-    steps = ranges(np.ones_like(inner), inner)
-    penalties[np.repeat(boundaries[:-1], inner) + steps * stride] = options.truncation_penalty
+    penalties = np.full(len(places), options.truncation_penalty, np.int32)
+    penalties[np.searchsorted(places, tokens.sentence_ends)] = options.sentence_penalty
+    penalties[np.searchsorted(places, document_ends)] = 0
+    return np.array(choose_cuts(places.tolist(), penalties.tolist(), options.length))
 
-    places = np.flatnonzero(penalties >= 0)
-    return np.array(choose_cuts(places.tolist(), penalties[places].tolist(), options.length))
 
-
-def _pieces(stream: _Stream, cuts: np.ndarray, first_sequence: int) -> pa.RecordBatch:
+def _pieces(stream: _Stream, cuts: np.ndarray, first_sequence: int) -> Iterator[pa.RecordBatch]:
     """The pieces into which the cuts and the document ends divide the stream up to the last cut."""
     ids, offsets = stream.tokens.ids, stream.tokens.offsets
-    edges = np.union1d(cuts, offsets.clip(0, cuts[-1]))
-    begins = edges[:-1]
-    document = np.searchsorted(offsets, begins, "right") - 1
-    sequence = np.searchsorted(cuts, begins, "right") - 1
-    return pa.record_batch(
-        {
-            "doc_id": stream.doc_ids.take(document),
-            "start": begins - offsets[document],
-            "length": np.diff(edges),
-            "doc_tokens": np.diff(offsets)[document],
-            "sequence_id": first_sequence + sequence,
-            "offset": begins - cuts[sequence],
-            "ids": as_binaries(ids, edges),
-        }
-    )
+    all_edges = np.union1d(cuts, offsets.clip(0, cuts[-1]))
+    for first, last in bounded_runs(np.diff(all_edges) * ids.itemsize + _PIECE_BYTES, _BATCH_BYTES):
+        edges = all_edges[first : last + 1]
+        begins = edges[:-1]
+        document = np.searchsorted(offsets, begins, "right") - 1
+        sequence = np.searchsorted(cuts, begins, "right") - 1
+        yield pa.record_batch(
+            {
+                "doc_id": stream.doc_ids.take(document),
+                "start": begins - offsets[document],
+                "length": np.diff(edges),
+                "doc_tokens": offsets[document + 1] - offsets[document],
+                "sequence_id": first_sequence + sequence,
+                "offset": begins - cuts[sequence],
+                "ids": as_binaries(ids[edges[0] : edges[-1]].copy(), edges - edges[0]),
+            }
+        )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,8 @@ TOKEN = np.dtype("<u4")
 
 # What a worker spends on remembered words: enough for about a million.
 _MEMORY_BYTES = 48 * 2**20
-_WORDS_PER_CALL = 512
+# The tokenizer takes some hundred bytes for each byte of a call, and a word may be a paragraph.
+_BYTES_PER_CALL = 2**13
 # Latin-1 letters, which stay letters in lower case, and perhaps a full stop or a comma.
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 # Words in the surroundings that make a tokenizer encode them differently, if anything does.
@@ -32,36 +35,45 @@ class Tokens:
 
 
 class WordMemory:
-    """The ids of the words met so far, in flat arrays: a third of what a dict would take.
+    """The ids of the words met so far, in arrays of a fixed size that are filled in place.
 
-    A word is found by its hash and then compared in full. Once the memory is full, further words
-    are encoded each time; the frequent ones have come by then.
+    A word lies in one of the two slots that its hash names, and is compared in full. One that finds
+    no free slot or no room is encoded each time; the frequent ones have come by then.
     """
 
     def __init__(self) -> None:
-        # An empty word stands last among the sorted hashes, so that every search ends at a row.
-        self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
-        self._words, self._ids = pa.array([""]), pa.array([b""])
+        # A word takes two slots, two offsets, and about 32 bytes for its letters and ids.
+        words = _MEMORY_BYTES // 48
+        self._slots = np.zeros(2 * words, np.int32)
+        self._offsets = np.zeros(2 * words + 1, np.int32)
+        self._data = np.empty(32 * words, np.uint8)
+        # Words and their ids alternate. Free slots point to the first word, which is empty.
+        self._values = 2
 
     def ids_of(self, words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
         """The ids of each of some distinct words, as bytes."""
-        hashes = word_hashes(words)
-        places = np.searchsorted(self._hashes, hashes)
-        rows = self._rows[places]
-        is_new = pc.not_equal(self._words.take(rows), words)
-        new_words = words.filter(is_new).cast(pa.string())
-        new_ids = _encode_words(new_words, tokenizer)
-        ids = pc.replace_with_mask(self._ids.take(rows), is_new, new_ids)
-
-        held = (self._hashes, self._rows, self._words, self._ids, new_words, new_ids)
-        if sum(each.nbytes for each in held) <= _MEMORY_BYTES:
-            new = np.flatnonzero(is_new)
-            order = np.argsort(hashes[new])
-            self._hashes = np.insert(self._hashes, places[new[order]], hashes[new[order]])
-            self._rows = np.insert(self._rows, places[new[order]], len(self._words) + order)
-            self._words = pa.concat_arrays([self._words, new_words])
-            self._ids = pa.concat_arrays([self._ids, new_ids])
-        return ids
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        held = pa.Array.from_buffers(pa.binary(), self._values, buffers)
+        spelled = words.cast(pa.binary())
+        slots = word_hashes(words).view(np.uint32).reshape(-1, 2).T % len(self._slots)
+        first, second = self._slots[slots[0]], self._slots[slots[1]]
+        rows = np.where(pc.equal(held.take(first), spelled), first, second)
+        is_new = pc.not_equal(held.take(rows), spelled)
+        new_ids = _encode_words(words.filter(is_new), tokenizer)
+        wanted = np.where(first == 0, slots[0], slots[1])[np.flatnonzero(is_new)]
+        self._remember(spelled.filter(is_new), new_ids, wanted)
+        return pc.replace_with_mask(held.take(rows + 1), is_new, new_ids)
+
+    def _remember(self, words: pa.Array, ids: pa.Array, slots: np.ndarray) -> None:
+        free = np.flatnonzero(self._slots[slots] == 0)
+        in_turn = np.column_stack([free, free + len(words)]).ravel()
+        data, offsets = bytes_of(pa.concat_arrays([words, ids]).take(in_turn))
+        row, start = self._values, int(self._offsets[self._values])
+        if row + len(offsets) <= len(self._offsets) and start + len(data) <= len(self._data):
+            self._data[start : start + len(data)] = data
+            self._offsets[row : row + len(offsets)] = start + offsets
+            self._slots[slots[free]] = row + 2 * np.arange(len(free))
+            self._values += len(in_turn)
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -79,7 +91,7 @@ def encode_texts(texts: pa.Array, tokenizer: Tokenizer, known: WordMemory) -> To
     asked only for words that are not yet ``known``, which gives the same ids several times faster.
     """
     whole = tokenizer.encode(_PROBE, add_special_tokens=False).ids
-    if _encode_by_word(pa.array([_PROBE]), tokenizer, WordMemory()).ids.tolist() == whole:
+    if _encode_by_word(pa.array([_PROBE]), tokenizer, known).ids.tolist() == whole:
         return _encode_by_word(texts, tokenizer, known)
     return _encode_whole(texts, tokenizer)
 
@@ -90,6 +102,12 @@ def as_binaries(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """The bounds of consecutive runs of items, none larger than ``limit`` plus one item."""
+    firsts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // limit, prepend=-1))
+    return pairwise([*firsts.tolist(), len(sizes)])
+
+
 def _encode_by_word(texts: pa.Array, tokenizer: Tokenizer, known: WordMemory) -> Tokens:
     words = split_words(texts)
     parts = _common_forms(words.vocabulary)
@@ -111,13 +129,13 @@ def _common_forms(words: pa.Array) -> Words:
 
 
 def _encode_words(words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
-    ids, lengths = [], np.zeros(len(words), np.int64)
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+    ids, lengths = [np.zeros(0, TOKEN)], np.zeros(len(words), np.int64)
+    for start, end in bounded_runs(pc.binary_length(words).to_numpy(), _BYTES_PER_CALL):
+        some = words[start:end].to_numpy(zero_copy_only=False).tolist()
         encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids += encoding.ids
+        ids.append(np.array(encoding.ids, TOKEN))
         np.add.at(lengths, start + np.array(encoding.word_ids, np.int64), 1)
-    return as_binaries(np.array(ids, TOKEN), offsets_of(lengths))
+    return as_binaries(np.concatenate(ids), offsets_of(lengths))
 
 
 def _encode_whole(texts: pa.Array, tokenizer: Tokenizer) -> Tokens:

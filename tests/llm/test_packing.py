@@ -1,16 +1,18 @@
 import os
 import random
+import tracemalloc
 from collections import defaultdict
 from itertools import pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from rowmill.llm.packing import PackingOptions, choose_cuts, pack_documents
+from rowmill.llm.packing import PackingOptions, _pack, _Stream, choose_cuts, pack_documents
 from rowmill.llm.queries import tokenizer_path
-from rowmill.llm.tokens import WordMemory, encode_texts, load_tokenizer
+from rowmill.llm.tokens import TOKEN, Tokens, WordMemory, encode_texts, load_tokenizer
 from tests.llm.support import corpus, prose
 from tests.support.compare import dicts, physical_plan
 
@@ -26,6 +28,15 @@ ODD_TEXTS = [
 ]
 
 
+def peak_bytes(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_cuts_cost_as_little_as_by_exhaustive_transitions(seed):
     chance, length = random.Random(seed), 12
@@ -76,6 +87,47 @@ def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch, memory_bytes)
         assert encode_texts(pa.array(some), tokenizer, known).ids.tolist() == expected
 
 
+def test_a_new_word_is_remembered_without_copying_the_known_ones():
+    tokenizer, known = load_tokenizer(tokenizer_path()), WordMemory()
+    known.ids_of(pa.array([f"w{number}" for number in range(30_000)]), tokenizer)
+    assert peak_bytes(lambda: known.ids_of(pa.array(["novel"]), tokenizer)) < 2**16
+
+    watched = Mock(wraps=tokenizer)
+    ids = known.ids_of(pa.array(["novel"]), watched)[0].as_py()
+    assert np.frombuffer(ids, TOKEN).tolist() == tokenizer.encode("novel").ids
+    watched.encode.assert_not_called()
+
+
+def test_texts_without_spaces_reach_the_tokenizer_a_few_at_a_time():
+    # Random ideographs, made up for the test.
+    chance, ideographs = random.Random(0), [*map(chr, range(0x4E00, 0x5000))]
+    texts = ["".join(chance.choices(ideographs, k=300)) for _ in range(100)]
+    tokenizer = load_tokenizer(tokenizer_path())
+    watched = Mock(wraps=tokenizer)
+    expected = [i for text in tokenizer.encode_batch(texts, False, False) for i in text.ids]
+    assert encode_texts(pa.array(texts), watched, WordMemory()).ids.tolist() == expected
+    assert max(len("".join(call.args[0]).encode()) for call in watched.encode.mock_calls) < 2**14
+
+
+def test_a_task_returns_small_batches_and_lets_go_of_packed_tokens():
+    options, documents, size, parts = PackingOptions(), 200, 1000, 35
+    sizes, lengths = [], []
+
+    def part():
+        ids, offsets = np.ones(documents * size, TOKEN), np.arange(documents + 1) * size
+        return _Stream(pa.array(np.arange(documents)), Tokens(ids, offsets, offsets[1:] - 300))
+
+    def pack():
+        for batch in _pack((part() for _ in range(parts)), 0, options):
+            sizes.append(batch.nbytes)
+            lengths.append(batch["length"].to_numpy().sum())
+
+    # The first call imports modules, which would count as memory.
+    list(_pack([part()], 0, options))
+    assert peak_bytes(pack) < 2.5 * options.horizon * options.length * TOKEN.itemsize
+    assert max(sizes) < 2**20 and sum(lengths) == parts * documents * size
+
+
 def test_a_cut_falls_between_documents_or_else_between_sentences(spark):
     rows = [(1, "a b c d e."), (2, "a b. c d."), (3, "a b c d e f g. a b c d e f g.")]
     documents = corpus(spark, rows).coalesce(1).sortWithinPartitions("doc_id")
