dated_load_with_quarantine: count without rescanning

Symptom: After loading a date, the job scanned its parsed lines and every stored row again only to count them.
Evidence: On 300,000 lines it read 2,661,137 rows, of which 1,724,976 were stored ORC rows being counted; each date took four scans of its cache and three of its outputs.
Fix: Take the account during the write of unframed lines, skip the scan for malformed lines when there are none, count both set-aside folders in one scan, and count stored rows from the ORC footers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 863 -> 694 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 8.83 -> 5.37 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 2827 -> 2078 s, shuffle 2.99 -> 2.99 GB, spill 1.26 -> 1.26 GB, read 53.01 -> 32.23 GB, longest task 58 -> 25 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 951 -> 649 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 8.83 -> 5.37 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -30,7 +30,12 @@ from rowmill.operators.records import only_records, parse_fields
 from rowmill.operators.validate import fits_schema
 from rowmill.plans.inference import take_census
 from rowmill.plans.reuse import cached, materialise
-from rowmill.sources.dated_table import DatedTable, replace_partitions
+from rowmill.sources.dated_table import (
+    QUARANTINE_FOLDER,
+    UNFRAMED_FOLDER,
+    DatedTable,
+    replace_partitions,
+)
 from rowmill.sources.logs import read_dated_logs, read_logs
 
 
@@ -86,21 +91,33 @@ def salvage_lines(
     with cached(classified):
         rows = expand_records(only_records(classified), options)
         table.replace(date, select_fields(rows, fields, table.name))
-        folders = table.unframed_folder(date), table.quarantine_folder(date)
-        for kind, folder in zip((_IS_UNFRAMED, _IS_MALFORMED), folders):
-            classified.where(kind).select("line").write.mode("overwrite").text(folder)
-        kinds = ("true", _IS_UNFRAMED, _IS_MALFORMED, "rows = 0", "rows > 0")
-        counts = classified.selectExpr(*map("count_if({})".format, kinds), "coalesce(sum(rows), 0)")
-        account = Account(date, *counts.first())
+        account = _set_aside(classified, table, date)
     _check_stored(table, account)
     return account
 
 
+def _set_aside(classified: DataFrame, table: DatedTable, date: str) -> Account:
+    """Replace the date's unframed and malformed lines. The first write takes the account."""
+    kinds = ("true", _IS_UNFRAMED, _IS_MALFORMED, "rows = 0", "rows > 0")
+    counts = [*map("count_if({})".format, kinds), "coalesce(sum(rows), 0)"]
+    named = [F.expr(count).alias(name) for count, name in zip(counts, Account._fields[1:])]
+    seen = Observation()
+    unframed = classified.observe(seen, *named).where(_IS_UNFRAMED)
+    unframed.select("line").write.mode("overwrite").text(table.unframed_folder(date))
+    account = Account(date, **seen.get)
+    # Without malformed lines there is nothing to scan for, but those of an earlier run must go.
+    malformed = classified.where(_IS_MALFORMED) if account.quarantined else classified.limit(0)
+    malformed.select("line").write.mode("overwrite").text(table.quarantine_folder(date))
+    return account
+
+
 def _check_stored(table: DatedTable, account: Account) -> None:
+    folders = [table.unframed_folder(account.dt), table.quarantine_folder(account.dt)]
+    kind = F.element_at(F.split("_metadata.file_path", "/"), -3)
+    counts = [F.count_if(kind == name) for name in (UNFRAMED_FOLDER, QUARANTINE_FOLDER)]
+    rejected, quarantined = read_logs(table.spark, folders).select(counts).first()
     stored = account._replace(
-        rejected=read_logs(table.spark, table.unframed_folder(account.dt)).count(),
-        quarantined=read_logs(table.spark, table.quarantine_folder(account.dt)).count(),
-        row_count=table.count(account.dt),
+        rejected=rejected, quarantined=quarantined, row_count=table.count(account.dt)
     )
     if stored != account:
         raise RuntimeError(f"{table.path} should hold {account} but holds {stored}")

@@ -35,6 +35,14 @@ UNNAMED = "_unnamed"
 # as well makes the files a fifth smaller, but takes more than twice as long.
 ORC_OPTIONS = {"orc.dictionary.key.threshold": "0"}
 
+# Only Spark's V2 reader answers a count from the footers of ORC files. Without isolation, the
+# sessions that count share their compiled code.
+_FOOTER_COUNTS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.orc.aggregatePushdown": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 _DATE = T.StructField("dt", T.StringType())
 _FOLDER_NAME = re.compile(r"[^\W_][\w.-]*")
 # Spark puts one id into the names of all files of a write.
@@ -277,8 +285,12 @@ def write_orc(rows: DataFrame, folder: str, mode: str = "error") -> None:
 
 
 def count_orc(spark: SparkSession, folder: str) -> int:
-    """The rows in a folder of ORC files. No column is read."""
-    return spark.read.orc(folder).count()
+    """The rows in a folder of ORC files. Tasks read only the footer of each file."""
+    # The settings go to a session of their own, because loads in other threads must not see them.
+    counting = spark.newSession()
+    for name, value in _FOOTER_COUNTS.items():
+        counting.conf.set(name, value)
+    return counting.read.orc(folder).count()
 
 
 def storable(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,19 @@
 """All lines here, the corrupted ones too, are made up for the tests."""
 
-from rowmill import append_path, load_with_quarantine, read_logs
-from rowmill.jobs.quarantine import Account, load_declared, load_within_limit, recover_rejects
-from tests.support.compare import SEPARATOR, assert_rows, line, lines_of, raw_lines
+from functools import partial
+
+import pytest
+
+from rowmill import TOLERANT, append_path, load_with_quarantine, read_logs
+from rowmill.jobs.quarantine import (
+    Account,
+    _check_stored,
+    load_declared,
+    load_within_limit,
+    recover_rejects,
+    salvage_lines,
+)
+from tests.support.compare import SEPARATOR, assert_rows, count_jobs, line, lines_of, raw_lines
 from tests.support.tree import DAY_1, DAY_2
 
 
@@ -25,6 +36,37 @@ def test_every_line_is_accounted_for_and_a_rerun_replaces_all_outputs(spark, tre
     assert_rows(read_logs(spark, tree.table.unframed_folder(DAY_1)))
 
 
+def test_the_account_takes_no_job_and_set_aside_lines_are_checked_together(spark, tree):
+    tree.write(DAY_1, {"n": 1}, "{cut", raw=["stack trace"])
+    load = partial(load_with_quarantine, spark, tree.input, tree.output, DAY_1, "shop")
+    inference, writes, checks = 2, 3, 4
+    assert count_jobs(spark, load) == inference + writes + checks
+
+
+@pytest.mark.parametrize(
+    "texts, counts",
+    [
+        ([], (0, 0, 0, 0, 0, 0)),
+        ([None, "", ""], (3, 3, 0, 0, 0, 0)),
+        ([line("{cut")] * 2, (2, 0, 2, 0, 0, 0)),
+        ([None, line({"xs": []}), *[line({"xs": [{}, {}]})] * 2], (4, 1, 0, 1, 2, 4)),
+    ],
+)
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_null_empty_and_repeated_lines_each_count(spark, tree, texts, counts, shuffled):
+    lines = raw_lines(spark, *texts)
+    lines = lines.repartition(3, "line_id") if shuffled else lines
+    assert salvage_lines(lines, tree.table, DAY_1, "*", TOLERANT) == (DAY_1, *counts)
+
+
+@pytest.mark.parametrize("count", ["rejected", "quarantined", "row_count"])
+def test_an_account_that_differs_from_any_stored_output_is_refused(spark, tree, count):
+    tree.write(DAY_1, {"n": 1}, "{cut", raw=["stack trace"])
+    account = load_with_quarantine(spark, tree.input, tree.output, DAY_1, "shop")
+    with pytest.raises(RuntimeError, match="should hold"):
+        _check_stored(tree.table, account._replace(**{count: 2}))
+
+
 def test_records_that_break_a_declared_schema_are_set_aside(spark, tree):
     misfits = [{"n": "1"}, {"n": 1.5}, {"xs": {}}, {"xs": [None]}, {"xs": [{"k": True}]}]
     lines = lines_of(spark, {"n": 1, "new": [1, 2]}, *misfits, "{cut")

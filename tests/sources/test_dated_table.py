@@ -4,7 +4,7 @@ from pyspark.errors import PySparkException
 
 from rowmill.errors import NameClash
 from rowmill.sources.dated_table import DatedTable, table_name_for
-from tests.support.compare import assert_filled, assert_rows, data_files
+from tests.support.compare import assert_filled, assert_rows, data_files, physical_plan
 from tests.support.tree import DAY_1, DAY_2
 
 
@@ -25,6 +25,22 @@ def test_an_empty_result_empties_only_its_date(spark, tree):
     assert tree.table.count(DAY_1) == 0
 
 
+def test_a_date_is_counted_from_the_footers_of_its_files(spark, tree, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+    count = frame.count
+
+    def explained_count(rows):
+        plans.append(physical_plan(rows.groupBy().count()))
+        return count(rows)
+
+    tree.table.append(DAY_1, spark.range(5), files=2)
+    tree.table.append(DAY_1, spark.range(0))
+    tree.table.append(DAY_1, spark.range(2).selectExpr("NULL AS id", "array(struct(1 AS a)) AS s"))
+    monkeypatch.setattr(frame, "count", explained_count)
+    assert tree.table.count(DAY_1) == 7
+    assert "PushedAggregation: [COUNT(*)]" in plans[0]
+
+
 def test_dates_with_different_columns_are_one_sql_table(spark, tree):
     tree.table.replace(DAY_1, spark.sql("SELECT 1L AS code, struct(1 AS a) AS s, NULL AS void"))
     tree.table.replace(DAY_2, spark.sql("SELECT 'x' AS CODE, struct(2 AS b) AS s, true AS new"))

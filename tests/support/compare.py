@@ -1,6 +1,7 @@
 """Building small inputs, and comparing results as multisets of rows."""
 
 import json
+import uuid
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -84,3 +85,15 @@ def assert_matches_sql(frame, sql, data_dir):
 
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def count_jobs(spark, run):
+    """The number of Spark jobs that a call starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        run()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
