published_table_query: fetch and shuffle each date once

Symptom: Each date's lines were scanned and shuffled twice, once to infer their layout and once to load them.
Evidence: On 750,000 lines, 15 scans of the log read 3,937,502 rows and wrote 121 of the 136 MB of shuffle.
Fix: Both passes now read the same shuffle files, so nothing more is cached; a log that is not shuffled for parsing is still read by each pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 882 -> 799 s, shuffle 1.43 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 1.94 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 2617 -> 2586 s, shuffle 8.64 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 30.76 -> 11.56 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 871 -> 838 s, shuffle 1.43 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 1.94 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -38,6 +38,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def shuffled_once(rows: DataFrame) -> DataFrame:
+    """``rows`` for several actions, which share its shuffle files instead of each writing its own.
+
+    Spark shares them between jobs on one RDD, but plans a new RDD for each action on a DataFrame.
+    Nothing more is stored, lost files are recomputed, and rows without a shuffle are read again.
+    Filter and select first: what follows does not reach the scan.
+    """
+    spark, frame = rows.sparkSession, rows._jdf
+    # ``rows.rdd`` would send every row through Python.
+    planned = frame.queryExecution().toRdd()
+    shared = spark._jsparkSession.internalCreateDataFrame(planned, frame.schema(), False)
+    return DataFrame(shared, spark)
+
+
 def materialise(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to shared scratch space and read them back.
 
