@@ -16,7 +16,15 @@ from rowmill.operators.framing import framed_lines
 from rowmill.operators.projection import name_test, split_names
 from rowmill.plans.inference import MAX_PATHS, take_census
 from rowmill.session import temporary_settings
-from tests.support.compare import assert_filled, assert_rows, lines_of, physical_plan
+from tests.support.compare import (
+    assert_filled,
+    assert_rows,
+    count_jobs,
+    line,
+    lines_of,
+    physical_plan,
+    raw_lines,
+)
 
 EXAMPLES = {
     "no arrays give one row": ({"id": 1, "note": "x"}, [{"id": 1, "note": "x"}]),
@@ -155,6 +163,22 @@ def test_strict_load_accepts_nulls_in_arrays_that_do_not_branch(spark):
     assert_rows(flatten_lines(lines, "w_w_xs_xs_k"), [None], [1])
 
 
+def test_harmless_nulls_cost_a_strict_load_no_further_pass(spark):
+    harmless = line({"xs": [{"k": 1, "w": {"ys": [None]}}], "text": "[null]"})
+    overridden = line('{"xs":[null],"xs":[{"k":2}]}')
+    lines = raw_lines(spark, harmless, harmless, overridden, line({"xs": [{"k": 3}]}), "", None)
+    inference = count_jobs(spark, lambda: take_census(framed_lines(lines), strict=True))
+    assert count_jobs(spark, lambda: flatten_lines(lines, "xs_k")) == inference
+    assert_rows(flatten_lines(lines, "xs_k"), [1], [1], [2], [3])
+
+
+@pytest.mark.parametrize("levels", [1, 2, 7, 20, 21])
+def test_a_null_in_a_branching_array_is_refused_at_any_depth(spark, levels):
+    tree = '{"xs":[' * levels + "null" + "]}" * levels
+    with pytest.raises(BadInput, match="no object"):
+        flatten_lines(lines_of(spark, {"w": {"ys": [None]}}, tree))
+
+
 def test_a_field_list_is_sql_over_the_named_table(spark):
     lines = lines_of(spark, {"items": [{"price": 2.5, "qty": 2}], "nick name": "n"})
     fields = "concat(SERIALNUMBER, ',{x}') AS s, shop.items_price * items_qty, `nick name`"
